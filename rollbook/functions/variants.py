@@ -1,0 +1,63 @@
+"""JSON values held as Spark variants, which keep `85`, `85.0` and `"85"` apart.
+
+Arguments are column names or SQL expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+OBJECT = "MAP<STRING, VARIANT>"
+ARRAY = "ARRAY<VARIANT>"
+
+_LARGEST_BIGINT = 2**63 - 1
+
+
+def parse_document(text: str) -> Column:
+    """Parse text that must be exactly one JSON value; null if it is anything else.
+
+    `try_parse_json` stops after the first value and ignores the rest, which would silently lose
+    records. So the text is parsed inside an array, followed by its own hash, and counts only if
+    that hash is the next element.
+    """
+    padded = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
+    first = f"IF({is_whole}, variant_get(pair, '$[0]'), NULL)"
+    return F.expr(f"transform(array({padded}), pair -> {first})[0]")
+
+
+def json_type(value: str) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array'; null for an absent value."""
+    return F.expr(
+        f"""CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'VOID' THEN 'null'
+            WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array'
+            ELSE IF({value} IS NULL, NULL, 'number')
+        END"""
+    )
+
+
+def source_text(value: str, sql_type: str) -> Column:
+    """The text from which a JSON value is to be read as `sql_type`; null if it has none.
+
+    A string is its own text for every type. A string column also takes an integer, as its digits,
+    and an int column takes any number, cut toward zero.
+    """
+    kind = f"schema_of_variant({value})"
+    text = f"try_cast({value} AS STRING)"
+    if sql_type == "string":
+        is_long_integer = (
+            f"{kind} LIKE 'DECIMAL(%,0)'"
+            f" AND abs(try_cast({value} AS DECIMAL(38, 0))) > {_LARGEST_BIGINT}"
+        )
+        return F.expr(f"IF({kind} IN ('STRING', 'BIGINT') OR {is_long_integer}, {text}, NULL)")
+    if sql_type == "int":
+        cut = f"CAST(try_cast({value} AS INT) AS STRING)"
+        return F.expr(
+            f"CASE {kind} WHEN 'STRING' THEN {text} WHEN 'BOOLEAN' THEN NULL ELSE {cut} END"
+        )
+    return F.expr(text)

@@ -1,0 +1,5 @@
+SELECT student_id, count(*) AS estimated_records, (sum(count(*)) OVER ())::BIGINT AS total_records
+FROM attendance_feed
+WHERE student_id IS NOT NULL
+GROUP BY student_id
+QUALIFY 100 * estimated_records >= total_records
