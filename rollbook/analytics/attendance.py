@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.exact import decimal_literal, hundredths, rounded_ratio
 from rollbook.layers.silver import with_class
-from rollbook.layers.student_days import student_months, unpack_days
+from rollbook.layers.student_days import student_months, unpack_days, unpack_days_by_class
+from rollbook.operators.skew import lookup_join
 
 
 def rollup(students: DataFrame, marks: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def students_below(figures: DataFrame, threshold: float) -> DataFrame:
     low = figures.where("is_active AND total_attendance_days > 0").where(
         F.col("attendance_rate") < decimal_literal(threshold)
     )
-    return low.join(class_rates, "class_id").select(
+    return lookup_join(low, class_rates, ["class_id"]).select(
         "student_id",
         "class_id",
         "absent_days",
@@ -138,7 +139,7 @@ def by_class_at_the_time(class_periods: DataFrame, marks: DataFrame) -> DataFram
     `class_periods` is the result of `rollbook.analytics.roster.class_periods`. Packed months are
     joined to the few periods that they overlap, and only then unpacked.
     """
-    days = unpack_days(
+    days = unpack_days_by_class(
         student_months(marks)
         .join(class_periods, "student_id")
         .where("(last_day(month_start) < first_day OR month_start >= end_day) IS NOT TRUE")

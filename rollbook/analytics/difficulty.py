@@ -1,46 +1,122 @@
-"""Each student's level net of how easy or hard their tests were."""
+"""Each student's level net of how easy or hard their tests were.
+
+The model is score = overall mean + student's ability + test's ease, fitted by alternating shrunk
+means. A test belongs to one class and so does a student, so every class can be fitted by itself.
+A class of checked size is fitted inside a task, after one shuffle. Only a larger class takes joins
+and aggregations for every iteration.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.exact import hundredths
 from rollbook.layers.silver import with_class
+from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize
 
-_STUDENT = ["student_id"]
-_TEST = ["class_id", "subject", "assessment_date"]
+SITTINGS_PER_TASK = 2_000_000
+
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def adjusted_scores(students: DataFrame, results: DataFrame, iterations: int) -> DataFrame:
-    """Fit score = overall mean + student's ability + test's ease by alternating shrunk means.
+def adjusted_scores(
+    students: DataFrame,
+    results: DataFrame,
+    iterations: int,
+    sittings_per_task: int = SITTINGS_PER_TASK,
+) -> DataFrame:
+    """One row per student with `assessments`, `raw_score` and `adjusted_score`.
 
-    A test is one class, subject and date. Only percentages from 0 to 100 take part.
+    A test is one class, subject and date, and a sitting is one student's results in one test. Only
+    percentages from 0 to 100 take part. `sittings_per_task` does not change the result.
     """
-    sittings = (
-        results.where("score_percentage BETWEEN 0 AND 100")
-        .groupBy("student_id", "subject", "assessment_date")
-        .agg(F.expr("count(*) AS results"), F.expr(f"sum({hundredths('score_percentage')}) AS points"))
+    sittings = materialize(with_class(_sittings(results), students))
+    classes = sittings.groupBy("class_id").agg(F.expr("count(*) AS size"), *_totals())
+    mean, largest = classes.selectExpr(
+        "coalesce(sum(points) / sum(results) / 100, 0)", "coalesce(max(size), 0)"
+    ).first()
+    sittings = sittings.withColumn("residual", F.col("points") / 100 - F.col("results") * mean)
+
+    if largest <= sittings_per_task:
+        fitted = _fit_inside_tasks(sittings, iterations)
+    else:
+        large = materialize(classes.where(F.col("size") > sittings_per_task))
+        of_small, of_large = (
+            lookup_join(sittings, large, ["class_id"], how) for how in ("left_anti", "left_semi")
+        )
+        fitted = _fit_inside_tasks(of_small, iterations).unionByName(
+            _fit_across_tasks(materialize(of_large), iterations)
+        )
+    return fitted.select(
+        "student_id",
+        F.expr("results AS assessments"),
+        F.expr("points / results / 100 AS raw_score"),
+        (F.col("effect") + mean).alias("adjusted_score"),
     )
-    sittings = materialize(with_class(sittings, students))
-    mean = sittings.selectExpr("sum(points) / sum(results) / 100").first()[0] or 0.0
-    residuals = sittings.withColumn("residual", F.col("points") / 100 - F.col("results") * mean)
 
-    totals = sittings.groupBy(_STUDENT).agg(
-        F.expr("sum(results) AS assessments"), F.expr("sum(points) / sum(results) / 100 AS raw_score")
+
+def _sittings(results: DataFrame) -> DataFrame:
+    test = F.expr("concat(unix_date(assessment_date), ' ', subject) AS test")
+    return (
+        results.where("score_percentage BETWEEN 0 AND 100")
+        .groupBy("student_id", test)
+        .agg(
+            F.expr("count(*) AS results"),
+            F.expr(f"sum({hundredths('score_percentage')}) AS points"),
+        )
     )
+
+
+def _totals() -> list[Column]:
+    return [F.expr("sum(results) AS results"), F.expr("sum(points) AS points")]
+
+
+def _fit_inside_tasks(sittings: DataFrame, iterations: int) -> DataFrame:
+    def fit_class(rows: pa.Table) -> pa.Table:
+        ids = rows["student_id"].combine_chunks().dictionary_encode()
+        student = ids.indices.to_numpy()
+        test = rows["test"].combine_chunks().dictionary_encode().indices.to_numpy()
+        results, points, residual = (
+            rows[name].to_numpy() for name in ("results", "points", "residual")
+        )
+
+        def shrunk_means(group: np.ndarray, other_effect: np.ndarray) -> np.ndarray:
+            unexplained = np.bincount(group, residual - results * other_effect)
+            return unexplained / (np.bincount(group, results) + 1)
+
+        ability = np.zeros(len(ids.dictionary))
+        for _ in range(iterations):
+            ease = shrunk_means(test, ability[student])
+            ability = shrunk_means(student, ease[test])
+        return pa.table(
+            {
+                "student_id": ids.dictionary,
+                "results": np.bincount(student, results).astype("int64"),
+                "points": np.bincount(student, points).astype("int64"),
+                "effect": ability,
+            }
+        )
+
+    schema = "student_id string, results bigint, points bigint, effect double"
+    return sittings.groupBy("class_id").applyInArrow(fit_class, schema)
+
+
+def _fit_across_tasks(sittings: DataFrame, iterations: int) -> DataFrame:
+    student, test = ["student_id"], ["class_id", "test"]
+
+    def shrunk_means(group: list[str], others: list[str], other_effects: DataFrame) -> DataFrame:
+        effect = F.expr("sum(residual - results * effect) / (sum(results) + 1) AS effect")
+        return lookup_join(sittings, other_effects, others).groupBy(group).agg(effect)
+
+    totals = sittings.groupBy(student).agg(*_totals())
     ability = totals.selectExpr("student_id", "0D AS effect")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             ability = materialize(ability)
-        ease = _shrunk_means(residuals.join(ability, _STUDENT), _TEST)
-        ability = _shrunk_means(residuals.join(ease, _TEST), _STUDENT)
-    return totals.join(ability.select("student_id", (F.col("effect") + mean).alias("adjusted_score")), _STUDENT)
-
-
-def _shrunk_means(rows: DataFrame, group: list[str]) -> DataFrame:
-    return rows.groupBy(group).agg(
-        F.expr("sum(residual - results * effect) / (sum(results) + 1) AS effect")
-    )
+        ease = shrunk_means(test, student, ability)
+        ability = shrunk_means(student, test, ease)
+    return totals.join(ability, student)

@@ -54,7 +54,9 @@ def attendance_rollup(spark: SparkSession, location: str) -> DataFrame:
     return attendance.rollup(layers.students, layers.marks)
 
 
-def low_attendance_students(spark: SparkSession, location: str, threshold: float = 0.80) -> DataFrame:
+def low_attendance_students(
+    spark: SparkSession, location: str, threshold: float = 0.80
+) -> DataFrame:
     """List the active students who attend less than the threshold, next to their class's rate."""
     layers = open_layers(spark, location)
     figures = student_figures(layers.students, layers.marks, layers.results)
@@ -72,7 +74,9 @@ def rolling_class_attendance(spark: SparkSession, location: str) -> DataFrame:
     return attendance.rolling_rates(open_layers(spark, location).class_days)
 
 
-def class_attendance_drops(spark: SparkSession, location: str, deviations: float = 3.0) -> DataFrame:
+def class_attendance_drops(
+    spark: SparkSession, location: str, deviations: float = 3.0
+) -> DataFrame:
     """Flag the days on which a class's attendance fell far below what is usual for it."""
     return attendance.unusual_drops(open_layers(spark, location).class_days, deviations)
 
@@ -115,13 +119,17 @@ def attendance_score_correlation(spark: SparkSession, location: str) -> DataFram
     return scores.correlation_with_attendance(layers.students, layers.student_summary)
 
 
-def scores_by_recent_absence(spark: SparkSession, location: str, window_days: int = 14) -> DataFrame:
+def scores_by_recent_absence(
+    spark: SparkSession, location: str, window_days: int = 14
+) -> DataFrame:
     """Compare scores in each subject by how many days the student missed just before."""
     layers = open_layers(spark, location)
     return scores.by_recent_absence(layers.students, layers.marks, layers.results, window_days)
 
 
-def difficulty_adjusted_scores(spark: SparkSession, location: str, iterations: int = 10) -> DataFrame:
+def difficulty_adjusted_scores(
+    spark: SparkSession, location: str, iterations: int = 10
+) -> DataFrame:
     """Estimate each student's level net of how easy or hard their tests were."""
     layers = open_layers(spark, location)
     return difficulty.adjusted_scores(layers.students, layers.results, iterations)

@@ -16,8 +16,9 @@ def monthly_report_cards(students: DataFrame, marks: DataFrame, results: DataFra
 
     Facts are reduced to months first. After that, one shuffle by student serves every step.
     """
+    month_start = F.trunc("assessment_date", "month").alias("month_start")
     subjects = (
-        results.groupBy("student_id", F.trunc("assessment_date", "month").alias("month_start"), "subject")
+        results.groupBy("student_id", month_start, "subject")
         .agg(
             F.expr("count(*) AS assessments"),
             F.expr("count(score_percentage) AS scores"),

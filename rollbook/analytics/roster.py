@@ -14,6 +14,7 @@ from rollbook.functions.text import normalized_name
 from rollbook.layers.bronze import row_per_load
 from rollbook.layers.silver import UNKNOWN
 from rollbook.operators.components import linked_components
+from rollbook.operators.skew import lookup_join
 from rollbook.schemas import STUDENTS, Table
 from rollbook.storage.scratch import materialize
 
@@ -133,7 +134,7 @@ def same_person_clusters(roster: DataFrame) -> DataFrame:
     people = linked_components(sightings, "student_id", ["name", "class_id"])
     people = people.withColumnRenamed("component", "person_id")
     sizes = people.groupBy("person_id").agg(F.expr("count(*) AS cluster_size"))
-    return people.join(sizes, "person_id").select("student_id", "person_id", "cluster_size")
+    return lookup_join(people, sizes, ["person_id"]).select(*people.columns, "cluster_size")
 
 
 def transfer_groups(roster: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def transfer_groups(roster: DataFrame) -> DataFrame:
     sizes = classes.groupBy("group_id").agg(
         F.expr("count(*) AS group_classes"), F.expr("sum(students) AS group_students")
     )
-    return classes.join(sizes, "group_id").select(
+    return lookup_join(classes, sizes, ["group_id"]).select(
         "class_id", "group_id", "group_classes", "group_students"
     )
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.exact import hundredths, mean_of_hundredths, rounded_mean, spread
 from rollbook.layers.silver import of_known_students, with_class
-from rollbook.layers.student_days import student_months, unpack_days
+from rollbook.layers.student_days import dates_in, student_months
 from rollbook.operators.frames import union_all
 from rollbook.operators.histograms import median, value_positions, with_positions
+from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize
 
 
@@ -65,9 +66,11 @@ def rankings(students: DataFrame, results: DataFrame) -> DataFrame:
     for group, rank in (("class_id", "class_rank"), ("grade_level", "grade_rank")):
         ranks = value_positions(listed, [group], "avg_score")
         ranks = ranks.selectExpr(group, "avg_score", f"above + 1 AS {rank}")
-        ranked = ranked.join(ranks, [group, "avg_score"])
+        ranked = lookup_join(ranked, ranks, [group, "avg_score"])
     overall = value_positions(listed, [], "avg_score").selectExpr(
-        "avg_score", "above + 1 AS overall_rank", "below / (below + frequency + above) AS share_below"
+        "avg_score",
+        "above + 1 AS overall_rank",
+        "below / (below + frequency + above) AS share_below",
     )
     # One row per decimal(5,2) value: fewer than 200,000 at any scale.
     return ranked.join(F.broadcast(overall), "avg_score").select(
@@ -120,7 +123,9 @@ def correlation_with_attendance(students: DataFrame, summary: DataFrame) -> Data
         summary.where("total_attendance_days > 0 AND total_assessments > 0")
         .join(students.select("student_id", "grade_level"), "student_id")
         .selectExpr(
-            "grade_level", f"{hundredths('attendance_rate')} AS x", f"{hundredths('avg_score')} AS y"
+            "grade_level",
+            f"{hundredths('attendance_rate')} AS x",
+            f"{hundredths('avg_score')} AS y",
         )
     )
     grades = points.groupBy("grade_level").agg(
@@ -148,8 +153,8 @@ def by_recent_absence(
     Absences and assessments are merged into one timeline per student and counted by a sliding
     window, which avoids a range join. Both are reduced to days first.
     """
-    absent = student_months(marks).withColumn("marked", F.expr("marked & ~present"))
-    absences = unpack_days(absent).selectExpr("student_id", "date", "true AS is_absence")
+    absent_days = dates_in(student_months(marks), "marked & ~present")
+    absences = absent_days.selectExpr("student_id", "date", "true AS is_absence")
     assessed = (
         _points(results)
         .groupBy("student_id", F.expr("assessment_date AS date"), "subject")

@@ -12,9 +12,13 @@ links AS (
 reached AS (
     FROM links
     UNION
-    SELECT reached.class_id, links.partner FROM reached JOIN links ON links.class_id = reached.partner
+    SELECT reached.class_id, links.partner
+    FROM reached
+    JOIN links ON links.class_id = reached.partner
+),
+members AS (
+    SELECT class_id, min(partner) AS group_id, count(*) AS group_classes FROM reached GROUP BY ALL
 ),
-members AS (SELECT class_id, min(partner) AS group_id, count(*) AS group_classes FROM reached GROUP BY ALL),
 sizes AS (
     SELECT group_id, count(DISTINCT student_id) AS group_students
     FROM members

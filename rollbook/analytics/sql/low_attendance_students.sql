@@ -8,7 +8,9 @@ summary AS (
         ) AS class_percent
     FROM {{student_performance_summary}}
 ),
-seen AS (SELECT student_id, max(date) AS last_present FROM {{student_days}} WHERE is_present GROUP BY ALL)
+seen AS (
+    SELECT student_id, max(date) AS last_present FROM {{student_days}} WHERE is_present GROUP BY ALL
+)
 SELECT
     student_id,
     class_id,

@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT *, json_array(student_name, class_id, grade_level, enrollment_status) AS details
     FROM {{roster_per_load}}
-    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY student_id ORDER BY ingested_at)
+    QUALIFY
+        details IS DISTINCT FROM lag(details) OVER (PARTITION BY student_id ORDER BY ingested_at)
 )
 SELECT
     student_id,

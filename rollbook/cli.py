@@ -16,6 +16,7 @@ from rollbook.plans import run
 from rollbook.plans.backfill import backfill
 from rollbook.plans.corrections import roll_back_load
 from rollbook.plans.ingest import daily_account, ingest_files
+from rollbook.plans.maintenance import compact, unused_folders
 from rollbook.plans.refresh import refresh
 from rollbook.plans.transform import transform
 from rollbook.reports import overview
@@ -110,7 +111,19 @@ def _rollback(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on an inbox folder."""
-    _STREAMS[options.job](_warehouse(options), options.inbox).start(options.every).awaitTermination()
+    job = _STREAMS[options.job](_warehouse(options), options.inbox)
+    job.start(options.every).awaitTermination()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small parts that frequent loads leave."""
+    compact(_existing_warehouse(options))
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the data folders that no recent version needs."""
+    for folder in unused_folders(_existing_warehouse(options), options.keep_versions):
+        print(folder)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -134,8 +147,9 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
+    width = max(map(len, QUERIES))
     for name, query in QUERIES.items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -211,12 +225,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--every", help="keep running at an interval such as '1 minute'")
 
+    add(_compact, "warehouse")
+    add(_unused, "warehouse").add_argument("--keep-versions", type=int, default=1)
     add(_sql, "warehouse").add_argument("statement")
     add(_overview, "warehouse").add_argument("--table", choices=overview.TABLES_BY_NAME)
 
     command = add(_query)
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("location")
-    command.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    command.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE"
+    )
     add(_list)
     return parser

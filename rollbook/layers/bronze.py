@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import first_per_key
+from rollbook.operators.keyed import first_per_key, stored_keys
 from rollbook.schemas import Feed
 
 
@@ -25,8 +25,18 @@ def kept_rows(
     are settled in one shuffle, however many there are. Records without a key are left out.
     """
     by_arrival = [F.desc(name) if feed.is_full_load else F.asc(name) for name in arrival]
-    order = by_arrival + _order_within_load(records, feed)
-    return first_per_key(records.where(f"{feed.key} IS NOT NULL"), [feed.key], order)
+    return _first_in_order(records, feed, by_arrival)
+
+
+def added_rows(
+    stored: DataFrame, records: DataFrame, feed: Feed, arrival: Sequence[str] = ("_ingested_at",)
+) -> DataFrame:
+    """The first delivery of each key that a bronze table does not hold yet.
+
+    Repeats are dropped before the join, so a key that was sent very often skews nothing.
+    """
+    firsts = _first_in_order(records, feed, [F.asc(name) for name in arrival])
+    return firsts.join(stored_keys(stored, records, [feed.key]), feed.key, "left_anti")
 
 
 def row_per_load(loads: DataFrame, feed: Feed) -> DataFrame:
@@ -35,6 +45,11 @@ def row_per_load(loads: DataFrame, feed: Feed) -> DataFrame:
     return first_per_key(keyed, [feed.key, "ingested_at"], _order_within_load(loads, feed))
 
 
+def _first_in_order(records: DataFrame, feed: Feed, by_arrival: list[Column]) -> DataFrame:
+    order = by_arrival + _order_within_load(records, feed)
+    return first_per_key(records.where(f"{feed.key} IS NOT NULL"), [feed.key], order)
+
+
 def _order_within_load(records: DataFrame, feed: Feed) -> list[Column]:
     """Newest at the source first. The remaining values break ties, so row order never matters."""
     values = [name for name in feed.columns if name not in (feed.key, feed.recency)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.exact import hundredths, mean_of_hundredths, rounded_mean, rounded_ratio
 from rollbook.layers.silver import with_class
-from rollbook.layers.student_days import attendance_totals, student_months, unpack_days
+from rollbook.layers.student_days import attendance_totals, student_months, unpack_days_by_class
 from rollbook.operators.frames import union_all
 
 
@@ -27,7 +27,7 @@ def class_daily_performance(students: DataFrame, marks: DataFrame, results: Data
     Attendance and assessment days are stacked and counted in one aggregation, which keeps the
     days that have only one of the two without an outer join.
     """
-    marked = unpack_days(with_class(student_months(marks), students))
+    marked = unpack_days_by_class(with_class(student_months(marks), students))
     assessed = results.groupBy("student_id", F.expr("assessment_date AS date")).agg(
         F.expr("count(*) AS assessments"),
         F.expr("count(score_percentage) AS scores"),
@@ -90,7 +90,8 @@ def student_performance_summary(
     students: DataFrame, marks: DataFrame, results: DataFrame
 ) -> DataFrame:
     """One row per student on the roster, with or without facts."""
-    return student_figures(students, marks, results).drop("grade_level", "is_active", "last_present")
+    figures = student_figures(students, marks, results)
+    return figures.drop("grade_level", "is_active", "last_present")
 
 
 def _count(name: str, value: str | None = None) -> Column:

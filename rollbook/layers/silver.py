@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.exact import rounded_ratio
+from rollbook.operators.skew import lookup_join
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, FACT_ASSESSMENTS, FACT_ATTENDANCE, Feed, Table
 
 UNKNOWN = "UNKNOWN"
@@ -63,34 +64,44 @@ class Fact:
     @cached_property
     def quarantine(self) -> Table:
         """The bronze rows that silver refuses, whole, with the reason."""
-        bronze = self.feed.bronze
-        return Table("quarantine", self.table.name, {**bronze.columns, "reason": "string"}, bronze.key)
+        columns = {**self.feed.bronze.columns, "reason": "string"}
+        return Table("quarantine", self.table.name, columns, self.table.key)
 
     def cleaned(self, bronze_rows: DataFrame) -> DataFrame:
         """The usable rows with their derived columns, before they meet the roster."""
         faulty = " OR ".join(["student_id IS NULL", *self.faults.values()])
         return self.derive(bronze_rows.where(f"NOT ({faulty})"))
 
-    def accepted(self, bronze_rows: DataFrame, students: DataFrame) -> DataFrame:
-        """The rows of the fact table."""
-        return with_class(self.cleaned(bronze_rows), students).selectExpr(*self.table.columns)
-
-    def with_reason(self, bronze_rows: DataFrame, students: DataFrame) -> DataFrame:
-        """Add `reason`: why silver refuses a bronze row, or null if it takes it."""
+    def accepted(
+        self, bronze_rows: DataFrame, students: DataFrame, hot_students: Collection[str] = ()
+    ) -> DataFrame:
+        """The rows of the fact table. The facts of `hot_students` are spread over all tasks."""
+        own_columns = [name for name in self.table.columns if name != "class_id"]
+        facts = self.cleaned(bronze_rows).selectExpr(*own_columns)
+        classes = students.select("student_id", "class_id")
+        joined = lookup_join(facts, classes, ["student_id"], hot=hot_students)
+        return joined.selectExpr(*self.table.columns)
+
+    def with_reason(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
+        """Add `reason`: why silver refuses a bronze row, or null if it takes it.
+
+        `unknown_ids` comes from `ids_not_on_roster`. They are far fewer than the students, so
+        Spark can mostly broadcast them, and the facts need no shuffle.
+        """
         reasons = {
             "null_student": "student_id IS NULL",
-            "unknown_student": "is_known IS NULL",
+            "unknown_student": "is_unknown",
             **self.faults,
         }
         cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items())
-        known = students.selectExpr("student_id", "true AS is_known")
-        return bronze_rows.join(known, "student_id", "left").selectExpr(
-            "* EXCEPT (is_known)", f"CASE {cases} END AS reason"
+        flags = unknown_ids.selectExpr("student_id", "true AS is_unknown")
+        return lookup_join(bronze_rows, flags, ["student_id"], "left").selectExpr(
+            "* EXCEPT (is_unknown)", f"CASE {cases} END AS reason"
         )
 
-    def refused(self, bronze_rows: DataFrame, students: DataFrame) -> DataFrame:
+    def refused(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
         """The rows of the quarantine table."""
-        return self.with_reason(bronze_rows, students).where("reason IS NOT NULL")
+        return self.with_reason(bronze_rows, unknown_ids).where("reason IS NOT NULL")
 
 
 MARKS = Fact(
@@ -113,15 +124,19 @@ RESULTS = Fact(
 FACTS = (MARKS, RESULTS)
 
 
-def with_class(rows: DataFrame, students: DataFrame) -> DataFrame:
+def with_class(totals: DataFrame, students: DataFrame) -> DataFrame:
     """Add each student's current class, and leave out students who are not on the roster.
 
-    The roster grows with the data, so there is no broadcast hint: Spark broadcasts it while it is
-    small, and beyond that shuffles and splits the partitions of a student with very many rows.
+    This is for totals, of which a student has few. Single facts need `lookup_join`.
     """
-    return rows.join(students.select("student_id", "class_id"), "student_id")
+    return totals.join(students.select("student_id", "class_id"), "student_id")
 
 
 def of_known_students(rows: DataFrame, students: DataFrame) -> DataFrame:
-    """The rows whose student is on the roster."""
-    return rows.join(students.select("student_id"), "student_id", "left_semi")
+    """The facts or totals whose student is on the roster."""
+    return lookup_join(rows, students.select("student_id"), ["student_id"]).select(rows.columns)
+
+
+def ids_not_on_roster(facts: DataFrame, students: DataFrame) -> DataFrame:
+    """The distinct `student_id` values of facts that no student has."""
+    return facts.select("student_id").distinct().join(students, "student_id", "left_anti")

@@ -15,34 +15,57 @@ from pyspark.sql import functions as F
 def student_months(marks: DataFrame) -> DataFrame:
     """One row per `student_id` and `month_start`. Bit 0 of `marked` and `present` is the 1st."""
     day_bit = "shiftleft(1, day(attendance_date) - 1)"
-    return marks.groupBy("student_id", F.expr("trunc(attendance_date, 'month') AS month_start")).agg(
+    month_start = F.expr("trunc(attendance_date, 'month') AS month_start")
+    return marks.groupBy("student_id", month_start).agg(
         F.expr(f"bit_or({day_bit}) AS marked"),
         F.expr(f"bit_or(IF(is_present, {day_bit}, 0)) AS present"),
     )
 
 
-def unpack_days(months: DataFrame) -> DataFrame:
-    """One row per marked day, with `date` and `is_present`. Other columns are carried along."""
+def dates_in(months: DataFrame, mask: str) -> DataFrame:
+    """Repeat each row for every `date` in one of its masks, with the bit as `day_offset`."""
     return (
         months.selectExpr("*", "explode(sequence(0, 30)) AS day_offset")
-        .where("getbit(marked, day_offset) = 1")
-        .selectExpr(
-            "* EXCEPT (month_start, marked, present, day_offset)",
-            "date_add(month_start, day_offset) AS date",
-            "getbit(present, day_offset) = 1 AS is_present",
-        )
+        .where(f"getbit({mask}, day_offset) = 1")
+        .selectExpr("*", "date_add(month_start, day_offset) AS date")
+    )
+
+
+def unpack_days(months: DataFrame) -> DataFrame:
+    """One row per marked day, with `date` and `is_present`. Other columns are carried along."""
+    return dates_in(months, "marked").selectExpr(
+        "* EXCEPT (month_start, marked, present, day_offset)",
+        "getbit(present, day_offset) = 1 AS is_present",
     )
 
 
+def unpack_days_by_class(months: DataFrame) -> DataFrame:
+    """Like `unpack_days`, for counting per `class_id` and date.
+
+    Classmates are brought together while their days are still packed, so the counts combine before
+    the next shuffle. Rebalancing splits a class that is too large for one task.
+    """
+    return unpack_days(months.hint("rebalance", "class_id"))
+
+
+def last_day(mask: str) -> str:
+    """SQL for the latest date in a month's mask; null if it holds none."""
+    return f"IF(({mask}) = 0, NULL, date_add(month_start, length(bin({mask})) - 1))"
+
+
+def first_day(mask: str) -> str:
+    """SQL for the earliest date in a month's mask. Only the lowest bit survives `x & -x`."""
+    return last_day(f"{mask} & -{mask}")
+
+
 def attendance_totals(marks: DataFrame) -> DataFrame:
     """Per student: `total_attendance_days`, `present_days` and the date `last_present`."""
-    last_present = "IF(present = 0, NULL, date_add(month_start, length(bin(present)) - 1))"
     return (
         student_months(marks)
         .groupBy("student_id")
         .agg(
             F.expr("sum(bit_count(marked)) AS total_attendance_days"),
             F.expr("sum(bit_count(present)) AS present_days"),
-            F.expr(f"max({last_present}) AS last_present"),
+            F.expr(f"max({last_day('present')}) AS last_present"),
         )
     )

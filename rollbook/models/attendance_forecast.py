@@ -68,7 +68,7 @@ def fit_forecast_model(training: DataFrame) -> LinearModel:
 
 
 def forecast_from(model: LinearModel, examples: DataFrame, cutoff: date) -> DataFrame:
-    """The class-days from the cutoff on with their `forecast`, and the earlier rate as `baseline`."""
+    """The class-days from the cutoff on with a `forecast`, and the earlier rate as `baseline`."""
     training = examples.where(F.col("date") < cutoff)
     rate = F.expr("sum(present_count) / sum(students) AS class_rate")
     later = examples.where(F.col("date") >= cutoff).withColumn("prediction", model.value())

@@ -30,7 +30,9 @@ class Quality(StoredAsJson):
         self.save(spark, model_dir)
 
 
-def root_mean_squared_error(rows: DataFrame, actual: str, estimate: str, weight: str = "1") -> Quality:
+def root_mean_squared_error(
+    rows: DataFrame, actual: str, estimate: str, weight: str = "1"
+) -> Quality:
     """The weighted error of the `estimate` and `baseline` columns."""
     errors = [
         f"sqrt(sum({weight} * pow({name} - {actual}, 2)) / sum({weight}))"

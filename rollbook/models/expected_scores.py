@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.exact import hundredths
 from rollbook.layers.silver import of_known_students
+from rollbook.operators.skew import lookup_join
+from rollbook.schemas import ddl
 from rollbook.storage.paths import SharedPath
 from rollbook.storage.scratch import materialize
 
@@ -26,10 +28,11 @@ class _Effect:
     prior_results: int
 
 
+_CELL = ["student_id", "subject"]
 _EFFECTS = (
     _Effect("subject_effect", ["subject"], prior_results=20),
     _Effect("student_effect", ["student_id"], prior_results=1),
-    _Effect("talent_effect", ["student_id", "subject"], prior_results=5),
+    _Effect("talent_effect", _CELL, prior_results=5),
 )
 
 
@@ -45,7 +48,7 @@ class ScoreModel:
         """Fit a model to the results of known students, and store it in a new folder."""
         spark = results.sparkSession
         folder = SharedPath(spark, model_dir)
-        cells = results.groupBy("student_id", "subject").agg(
+        cells = results.groupBy(_CELL).agg(
             F.expr("count(*) AS results"),
             F.expr(f"sum({hundredths('score_percentage')}) AS points"),
         )
@@ -70,26 +73,25 @@ class ScoreModel:
         return cls(folder, json.loads((folder / "mean.json").read_text()))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted`, and as `baseline` the student's plain mean, to rows of student and subject.
+        """Add `predicted` to rows of student and subject, and the student's mean as `baseline`.
 
         A model that was fitted to no results gives no rows.
         """
-        columns = rows.columns
         mean = F.lit(self.mean).cast("double")
-        rows = rows.where(mean.isNotNull()).withColumn("explained", mean)
+        cells = rows.select(_CELL).distinct().where(mean.isNotNull()).withColumn("explained", mean)
         for effect in _EFFECTS:
-            rows = _add_effect(rows, effect, self.folder)
-        return rows.select(
-            *columns,
+            cells = _add_effect(cells, effect, self.folder)
+        return lookup_join(rows, cells, _CELL).select(
+            *rows.columns,
             F.coalesce("student_effect_mean", mean).alias("baseline"),
             F.expr("least(greatest(explained, 0), 100) AS predicted"),
         )
 
 
-def _add_effect(rows: DataFrame, effect: _Effect, folder: SharedPath) -> DataFrame:
-    schema = ", ".join([*(f"{name} string" for name in effect.key), "effect double, mean_score double"])
-    fitted = rows.sparkSession.read.schema(schema).parquet(str(folder / effect.name))
-    return rows.join(fitted, effect.key, "left").selectExpr(
+def _add_effect(cells: DataFrame, effect: _Effect, folder: SharedPath) -> DataFrame:
+    columns = dict.fromkeys(effect.key, "string") | {"effect": "double", "mean_score": "double"}
+    fitted = cells.sparkSession.read.schema(ddl(columns)).parquet(str(folder / effect.name))
+    return lookup_join(cells, fitted, effect.key, "left").selectExpr(
         "* EXCEPT (explained, effect, mean_score)",
         "explained + coalesce(effect, 0) AS explained",
         f"mean_score AS {effect.name}_mean",

@@ -51,7 +51,7 @@ def predict_withdrawal(
 def predict_assessment_scores(
     spark: SparkSession, location: str, cutoff: str = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Put the expected score next to each result from the cutoff on, so that surprises stand out."""
+    """Put the expected score next to each later result, so that surprises stand out."""
     model_dir = model_dir or scratch_folder(spark, "model")
     layers = open_layers(spark, location)
     results = layers.results.where("score_percentage BETWEEN 0 AND 100")

@@ -14,6 +14,7 @@ from rollbook.storage.scratch import materialize
 
 _MEASURES = ("attendance_rate", "avg_score")
 _ATTEMPTS = 20
+_ONE_CENTRE = [[0.0, 0.0]]
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class Segments(StoredAsJson):
         """
         points = materialize(students.groupBy(*_MEASURES).agg(F.expr("double(count(*)) AS weight")))
         distinct, *scales = points.agg(F.count("*"), *map(_scale, _MEASURES)).first()
+        if not distinct:
+            return cls(scales, _ONE_CENTRE, means=[[None, None]])
         means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in _MEASURES]
         count = min(count, distinct)
 
@@ -84,7 +87,7 @@ def _scaled(scales: list[float]) -> list[Column]:
 
 def _k_means(points: DataFrame, scales: list[float], count: int, seed: int) -> list[list[float]]:
     if count < 2:
-        return [[0.0, 0.0]]
+        return _ONE_CENTRE
     start = "random" if seed else "k-means||"
     k_means = KMeans(k=count, weightCol="weight", initMode=start, seed=seed, maxIter=100, tol=2e-3)
     model = k_means.fit(points.withColumn("features", array_to_vector(F.array(_scaled(scales)))))

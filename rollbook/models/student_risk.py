@@ -60,7 +60,8 @@ def withdrawal_examples(
         F.expr("max(ingested_at) FILTER (WHERE ingested_at < origin) AS first_load"),
         F.expr("max(ingested_at) AS last_load"),
     )
-    ends = ends.selectExpr("*", "explode(array_distinct(array(first_load, last_load))) AS ingested_at")
+    either_end = F.expr("explode(array_distinct(array(first_load, last_load)))")
+    ends = ends.withColumn("ingested_at", either_end)
     # `ends` has at most four rows: two loads for each of the two origins.
     compared = roster.drop("source_file").join(F.broadcast(ends), "ingested_at", "left_semi")
     outcomes = (

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize, materialize_counted
 
 
@@ -29,7 +30,7 @@ def linked_components(memberships: DataFrame, node: str, link: Sequence[str]) ->
         .agg(F.min(node).alias("hub"), F.max(node).alias("last"))
         .where("hub <> last")
     )
-    spokes = memberships.join(hubs, list(link)).selectExpr("hub AS a", f"{node} AS b")
+    spokes = lookup_join(memberships, hubs, link).selectExpr("hub AS a", f"{node} AS b")
     return connected_components(spokes).withColumnRenamed("node", node)
 
 
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _final_targets(merges)
     smallest = labels.groupBy("target").agg(F.min("node").alias("component"))
-    return labels.join(smallest, "target").select("node", "component")
+    return lookup_join(labels, smallest, ["target"]).select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -55,14 +56,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
-    better_end = f"least(struct(xxhash64({seed}, a), a AS id), struct(xxhash64({seed}, b), b AS id))"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS candidate")
+    hashed = ", ".join(f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("a", "b"))
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({hashed}) AS candidate")
     return ends.groupBy("node").agg(F.expr("min(candidate).id AS target"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(merge.toDF(end, f"merged_{end}"), end)
+        edges = lookup_join(edges, merge.toDF(end, f"merged_{end}"), [end])
     return _simplified(edges.selectExpr("merged_a AS a", "merged_b AS b"))
 
 
@@ -70,6 +71,6 @@ def _final_targets(merges: Sequence[DataFrame]) -> DataFrame:
     """Follow the merges to their end, starting from the last and smallest of them."""
     labels = merges[-1]
     for merge in reversed(merges[:-1]):
-        followed = merge.join(labels.toDF("target", "final"), "target", "left")
+        followed = lookup_join(merge, labels.toDF("target", "final"), ["target"], "left")
         labels = followed.select("node", F.coalesce("final", "target").alias("target"))
     return materialize(labels)

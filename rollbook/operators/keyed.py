@@ -25,15 +25,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 
-def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not stored yet.
+def stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of a batch that are stored already, for an anti join that leaves the new rows.
 
-    A plain anti join can only broadcast the stored side, so it shuffles every stored key. Finding
-    the clashing keys first lets Spark broadcast a small batch and merely scan the stored ones.
+    An anti join with the table itself could only broadcast the table, so it would shuffle every
+    stored key. This way round Spark broadcasts a small batch and merely scans the stored keys.
     """
-    key = list(key)
-    clashes = stored.select(key).join(batch.select(key), key, "left_semi")
-    return batch.join(clashes, key, "left_anti")
+    return stored.select(*key).join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

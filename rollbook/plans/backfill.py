@@ -9,8 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rollbook.layers.bronze import kept_rows, with_lineage
-from rollbook.operators.keyed import new_rows
+from rollbook.layers.bronze import added_rows, kept_rows, with_lineage
 from rollbook.schemas import FEEDS, Feed
 from rollbook.session import in_parallel
 from rollbook.sources.history import read_history
@@ -28,7 +27,9 @@ class LoadCounts:
     rows_quarantined: int
 
 
-def backfill(warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> list[LoadCounts]:
+def backfill(
+    warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = FEEDS
+) -> list[LoadCounts]:
     """Bring bronze to the state that loading the whole history, load by load, would leave."""
     spark = warehouse.spark
     with warehouse.transaction() as transaction:
@@ -58,8 +59,8 @@ def store_loads(transaction: Transaction, feed: Feed, loads: DataFrame) -> LoadC
 
 
 def _append_unknown(transaction: Transaction, feed: Feed, records: DataFrame) -> int:
-    unknown = new_rows(transaction.read(feed.bronze), records, [feed.key])
-    return transaction.append(feed.bronze, kept_rows(unknown, feed)).row_count
+    added = added_rows(transaction.read(feed.bronze), records, feed)
+    return transaction.append(feed.bronze, added).row_count
 
 
 def _keep_newest(transaction: Transaction, feed: Feed, records: DataFrame) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import timestamp_literal
 from rollbook.layers.bronze import kept_rows, with_lineage
 from rollbook.operators.frames import literal_rows, union_all
+from rollbook.operators.skew import lookup_join
 from rollbook.quality.gates import require_sound
 from rollbook.schemas import CLASS_DAYS, Feed, Table
 from rollbook.storage.warehouse import Warehouse, months_of
@@ -62,7 +63,7 @@ def roll_back_load(
         stored = transaction.read(feed.bronze, parts)
         removed = stored.where(is_from_load).select(feed.key)
         other_loads = with_lineage(history).where(~is_from_load)
-        candidates = other_loads.join(removed, feed.key, "left_semi")
+        candidates = lookup_join(other_loads, removed, [feed.key], "left_semi")
         refills = kept_rows(candidates.join(undone, "_ingested_at", "left_anti"), feed)
         written = transaction.replace(
             feed.bronze, stored.where(~is_from_load).unionByName(refills), parts
@@ -87,12 +88,15 @@ def insert_class_days(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     require_sound(rows, CLASS_DAYS)
     key = list(CLASS_DAYS.key)
     with warehouse.transaction() as transaction:
-        stored = transaction.read(CLASS_DAYS, transaction.parts(CLASS_DAYS, months_of(rows, "date")))
+        stored = transaction.read_months(CLASS_DAYS, months_of(rows, "date"))
         clashes = stored.join(rows, key, "left_semi")
         written = transaction.append(CLASS_DAYS, rows.join(clashes, key, "left_anti"))
 
     for class_id, date in clashes.select(key).orderBy(key).take(_EXAMPLES):
         log.warning("%s on %s is stored already; the offered row was refused", class_id, date)
     inserted = transaction.read(CLASS_DAYS, written.parts)
-    outcome = [clashes.selectExpr("*", "false AS inserted"), inserted.selectExpr("*", "true AS inserted")]
+    outcome = [
+        clashes.withColumn("inserted", F.lit(False)),
+        inserted.withColumn("inserted", F.lit(True)),
+    ]
     return union_all(outcome).drop(CLASS_DAYS.stamp)

@@ -1,7 +1,7 @@
 """Load landed CSV and JSON files into bronze.
 
 A feed's bronze rows, its quarantine and its ledger of files are published together. Files in the
-ledger are not read again, so a retry neither stores nor quarantines anything twice.
+ledger are not parsed again, so a retry neither stores nor quarantines anything twice.
 """
 
 from __future__ import annotations
@@ -10,16 +10,16 @@ import logging
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name
-from rollbook.layers.bronze import kept_rows
+from rollbook.layers.bronze import added_rows, kept_rows
 from rollbook.operators.frames import cached, union_all
-from rollbook.operators.keyed import first_per_key, new_rows, upsert
+from rollbook.operators.keyed import upsert
 from rollbook.quality import rules
 from rollbook.quality.gates import QualityError
-from rollbook.schemas import ATTENDANCE, FEEDS, FILE_IDENTITY, STUDENTS, Feed
+from rollbook.schemas import FEEDS, FILE_IDENTITY, Feed
 from rollbook.session import in_parallel
 from rollbook.sources.landing import landed_files, parse_files
 from rollbook.sources.records import file_rows, record_rows
@@ -87,22 +87,19 @@ def ingest_files(
             quarantine that file and load the others.
     """
     with warehouse.transaction() as transaction:
-        pending = new_rows(transaction.read(feed.ledger), files, feed.ledger.key)
-        with cached(parse_files(pending, feed)) as parsed:
-            counts, warnings = _tally(parsed, feed)
-            if counts["files_rejected"]:
-                message = _describe_rejections(parsed, feed, counts["files_rejected"])
-                if strict:
-                    raise QualityError(message)
-                log.warning(message)
-            _log_warnings(parsed, feed, warnings)
-
-            before = transaction.row_count(feed.bronze)
-            if counts["files_received"]:
-                _store(transaction, feed, parsed, source_name)
-            after = transaction.row_count(feed.bronze)
-
-    report = IngestReport(feed.name, after, after - before, warnings=warnings, **counts)
+        pending = files.join(transaction.read(feed.ledger), list(feed.ledger.key), "left_anti")
+        parsed = transaction.stage(parse_files(pending, feed))
+        jobs = [
+            partial(_review, parsed, feed, strict),
+            partial(transaction.base.row_count, feed.bronze),
+        ]
+        counts, rows_before = in_parallel(warehouse.spark, jobs)
+        table_rows = rows_before
+        if counts["files_received"]:
+            written = _store(transaction, feed, parsed, source_name)
+            table_rows = written if feed.is_full_load else rows_before + written
+
+    report = IngestReport(feed.name, table_rows, table_rows - rows_before, **counts)
     log.info(
         "%s: %d records read, %d rows added, %d rows in all",
         feed.bronze.full_name,
@@ -134,35 +131,59 @@ def daily_account(snapshot: Snapshot) -> DataFrame:
     return days.withColumn("table_rows", F.col("rows_now") - added_later).drop("rows_now")
 
 
-def _store(transaction: Transaction, feed: Feed, parsed: DataFrame, source_name: str | None) -> None:
+def quarantine_summary(snapshot: Snapshot) -> DataFrame:
+    """Per feed and problem, the files and the records that bronze has refused, and since when."""
+    refusals = []
+    for feed in FEEDS:
+        files = snapshot.read(feed.refused_files).select(
+            F.lit("file"), "problem", "received_at", file_name("file_path")
+        )
+        records = snapshot.read(feed.refused_records).select(
+            F.lit("record"), "problem", "_ingested_at", "_source_file"
+        )
+        both = files.union(records).toDF("unit", "problem", "received_at", "source_file")
+        refusals.append(both.withColumn("feed", F.lit(feed.name)))
+    return (
+        union_all(refusals)
+        .groupBy("feed", "unit", "problem")
+        .agg(
+            F.expr("count(*) AS refused"),
+            F.expr("count(DISTINCT source_file) AS source_files"),
+            F.expr("min(received_at) AS first_received"),
+            F.expr("max(received_at) AS last_received"),
+        )
+    )
+
+
+def _store(transaction: Transaction, feed: Feed, parsed: DataFrame, source_name: str | None) -> int:
+    """Write bronze, the two quarantines and the ledger. Returns the rows written to bronze."""
     source_file = F.lit(source_name) if source_name else file_name("file_path")
     records = record_rows(parsed).withColumns(
         {"_ingested_at": F.col("received_at"), "_source_file": source_file}
     )
-    loadable = records.where("problem IS NULL")
+    loadable = records.where("problem IS NULL").selectExpr(*feed.bronze.columns, *FILE_IDENTITY)
     stored = transaction.read(feed.bronze)
 
-    with cached(new_rows(stored, loadable, [feed.key])) as unknown:
+    with cached(added_rows(stored, loadable, feed, _ARRIVAL)) as added:
         if feed.is_full_load:
             merged = upsert(stored, kept_rows(loadable, feed, _ARRIVAL), [feed.key])
             write_bronze = partial(transaction.replace, feed.bronze, merged)
         else:
-            write_bronze = partial(transaction.append, feed.bronze, kept_rows(unknown, feed, _ARRIVAL))
+            write_bronze = partial(transaction.append, feed.bronze, added)
         appends = {
             feed.refused_records: records.where("problem IS NOT NULL"),
-            feed.refused_files: file_rows(parsed).where("problem IS NOT NULL"),
-            feed.ledger: _ledger_entries(parsed, unknown, feed),
+            feed.refused_files: _rejected_files(parsed),
+            feed.ledger: _ledger_entries(parsed, added),
         }
         write_others = [partial(transaction.append, table, rows) for table, rows in appends.items()]
-        in_parallel(transaction.spark, [write_bronze, *write_others])
+        return in_parallel(transaction.spark, [write_bronze, *write_others])[0].row_count
 
 
-def _ledger_entries(parsed: DataFrame, unknown: DataFrame, feed: Feed) -> DataFrame:
+def _ledger_entries(parsed: DataFrame, added: DataFrame) -> DataFrame:
     """One row per file. A new key is credited to the first file that brought it."""
-    firsts = first_per_key(unknown.select(feed.key, *FILE_IDENTITY), [feed.key], _ARRIVAL)
     events = [
         parsed.selectExpr(*FILE_IDENTITY, "record_no", "problem"),
-        firsts.selectExpr(*FILE_IDENTITY, "true AS is_added"),
+        added.selectExpr(*FILE_IDENTITY, "true AS is_added"),
     ]
     return (
         union_all(events)
@@ -176,20 +197,12 @@ def _ledger_entries(parsed: DataFrame, unknown: DataFrame, feed: Feed) -> DataFr
     )
 
 
-def _soft_rules(feed: Feed) -> dict[str, Column]:
-    if feed is STUDENTS:
-        return {
-            "bad_student_id": rules.bad_student_id(),
-            "bad_class_id": rules.bad_class_id(),
-            "bad_grade": rules.bad_grade(),
-        }
-    return {"bad_status": rules.bad_status()} if feed is ATTENDANCE else rules.score_faults()
-
-
-def _tally(parsed: DataFrame, feed: Feed) -> tuple[dict[str, int], dict[str, int]]:
-    """The file and record counts, and the records that break each soft rule, in one pass."""
+def _review(parsed: DataFrame, feed: Feed, strict: bool) -> dict:
+    """Count and warn about what the files hold. Returns those fields of `IngestReport`."""
     is_record = F.expr("record_no > 0")
-    broken = [F.count_if(is_record & rule).alias(name) for name, rule in _soft_rules(feed).items()]
+    broken = [
+        F.count_if(is_record & rule).alias(name) for name, rule in rules.record_rules(feed).items()
+    ]
     (totals,) = parsed.agg(
         F.expr("count_if(record_no = 0) AS files_received"),
         F.expr("count_if(record_no = 0 AND problem IS NOT NULL) AS files_rejected"),
@@ -197,15 +210,25 @@ def _tally(parsed: DataFrame, feed: Feed) -> tuple[dict[str, int], dict[str, int
         F.expr("count_if(record_no > 0 AND problem IS NOT NULL) AS records_quarantined"),
         F.struct(*broken).alias("warnings"),
     ).collect()
-    counts = totals.asDict(recursive=True)
-    return counts, counts.pop("warnings")
+
+    if totals.files_rejected:
+        message = _describe_rejections(parsed, feed, totals.files_rejected)
+        if strict:
+            raise QualityError(message)
+        log.warning(message)
+    _log_warnings(parsed, feed, totals.warnings.asDict())
+    return totals.asDict(recursive=True)
+
+
+def _rejected_files(parsed: DataFrame) -> DataFrame:
+    return file_rows(parsed).where("problem IS NOT NULL")
 
 
 def _describe_rejections(parsed: DataFrame, feed: Feed, count: int) -> str:
-    verdict = F.expr("trim(concat_ws(' ', file_path || ':', problem, missing_columns)) AS verdict")
-    rejected = file_rows(parsed).where("problem IS NOT NULL").select(verdict)
-    examples = [row.verdict for row in rejected.orderBy("verdict").take(_EXAMPLES)]
-    return f"{count} {feed.name} files rejected, such as {'; '.join(examples)}"
+    verdict = "trim(concat_ws(' ', file_path || ':', problem, missing_columns)) AS verdict"
+    examples = _rejected_files(parsed).selectExpr(verdict).orderBy("verdict").take(_EXAMPLES)
+    listed = "; ".join(row.verdict for row in examples)
+    return f"{count} {feed.name} files rejected, such as {listed}"
 
 
 def _log_warnings(parsed: DataFrame, feed: Feed, warnings: dict[str, int]) -> None:

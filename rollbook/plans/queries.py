@@ -8,24 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.layers.access import DerivedLayers, StoredLayers
-from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact
+from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact, ids_not_on_roster
 from rollbook.operators.frames import literal_rows, union_all
-from rollbook.plans import refresh, transform
+from rollbook.plans import transform
 from rollbook.plans.backfill import backfill
 from rollbook.plans.corrections import largest_load, roll_back_load
-from rollbook.plans.ingest import daily_account, ingest_files, ingest_landing
+from rollbook.plans.ingest import daily_account, ingest_files, ingest_landing, quarantine_summary
 from rollbook.plans.recovery import Stop, StoppingWarehouse
+from rollbook.plans.refresh import refresh
 from rollbook.plans.run import run_ingestion, run_warehouse, with_retries
+from rollbook.quality.lineage import restated_class_days
 from rollbook.schemas import (
     ASSESSMENTS,
     ATTENDANCE,
     CLASS_DAYS,
     DIM_STUDENTS,
     FEEDS,
+    LINEAGE,
     STUDENT_SUMMARY,
     STUDENTS,
     Feed,
@@ -34,7 +38,7 @@ from rollbook.schemas import (
 from rollbook.session import in_parallel
 from rollbook.sources.history import read_history
 from rollbook.sources.landing import landed_files
-from rollbook.storage.warehouse import Warehouse, open_warehouse
+from rollbook.storage.warehouse import Transaction, Warehouse, open_warehouse
 
 _CHECK_COLUMNS = {
     "layer": "string",
@@ -45,32 +49,53 @@ _CHECK_COLUMNS = {
 }
 
 
-def bronze_students(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def bronze_students(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Backfill the bronze student table: each student's row from their latest roster load."""
     return _backfilled(spark, data_dir, warehouse_dir, [STUDENTS]).read(STUDENTS.bronze)
 
 
-def bronze_attendance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def bronze_attendance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Backfill the bronze attendance table: the first delivery of each mark."""
     return _backfilled(spark, data_dir, warehouse_dir, [ATTENDANCE]).read(ATTENDANCE.bronze)
 
 
-def bronze_assessments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def bronze_assessments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Backfill the bronze assessment table: the first delivery of each result."""
     return _backfilled(spark, data_dir, warehouse_dir, [ASSESSMENTS]).read(ASSESSMENTS.bronze)
 
 
-def ingest_students_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, source_name: str | None = None) -> DataFrame:
+def ingest_students_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    source_name: str | None = None,
+) -> DataFrame:
     """Upsert the landed roster files into the backfilled table, and return the whole table."""
     return _written_by_ingest(spark, data_dir, warehouse_dir, STUDENTS, source_name)
 
 
-def ingest_attendance_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, source_name: str | None = None) -> DataFrame:
+def ingest_attendance_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    source_name: str | None = None,
+) -> DataFrame:
     """Append the landed attendance files to the backfilled table, and return the rows added."""
     return _written_by_ingest(spark, data_dir, warehouse_dir, ATTENDANCE, source_name)
 
 
-def ingest_assessments_json(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, source_name: str | None = None) -> DataFrame:
+def ingest_assessments_json(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    source_name: str | None = None,
+) -> DataFrame:
     """Append the landed assessment documents to the backfilled table, and return the rows added."""
     return _written_by_ingest(spark, data_dir, warehouse_dir, ASSESSMENTS, source_name)
 
@@ -80,53 +105,67 @@ def dim_students(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return _published(spark, data_dir, warehouse_dir, DIM_STUDENTS)
 
 
-def fact_attendance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_attendance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the silver attendance facts: one row per mark, with its class and a presence flag."""
     return _published_facts(spark, data_dir, warehouse_dir, MARKS)
 
 
-def fact_assessments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_assessments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the silver assessment facts: one row per result, with its class and percentage."""
     return _published_facts(spark, data_dir, warehouse_dir, RESULTS)
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_quarantine(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the bronze facts that silver refuses, and list them with their reason and lineage."""
     layers = DerivedLayers(spark, data_dir)
-    with open_warehouse(spark, warehouse_dir).transaction() as transaction:
 
-        def refused(fact: Fact) -> DataFrame:
-            transform.write_refused(transaction, fact, layers.table(fact.feed.bronze), layers.students)
-            return transaction.read(fact.quarantine).selectExpr(
-                f"'{fact.feed.name}' AS feed",
-                f"{fact.feed.key} AS record_key",
-                "student_id",
-                "reason",
-                "_ingested_at",
-                "_source_file",
-            )
+    def store(transaction: Transaction, fact: Fact) -> DataFrame:
+        unknown_ids = ids_not_on_roster(read_history(spark, data_dir, fact.feed), layers.students)
+        transform.write_refused(transaction, fact, layers.table(fact.feed.bronze), unknown_ids)
+        return transaction.read(fact.quarantine).selectExpr(
+            f"'{fact.feed.name}' AS feed",
+            f"{fact.feed.key} AS record_key",
+            "student_id",
+            "reason",
+            *LINEAGE,
+        )
 
-        return union_all(in_parallel(spark, [lambda fact=fact: refused(fact) for fact in FACTS]))
+    with open_warehouse(spark, warehouse_dir).transaction() as transaction:
+        return union_all(in_parallel(spark, [partial(store, transaction, fact) for fact in FACTS]))
 
 
-def class_daily_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def class_daily_performance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the gold table of attendance and assessment figures per class and day."""
     return _published(spark, data_dir, warehouse_dir, CLASS_DAYS)
 
 
-def student_performance_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def student_performance_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the gold table of overall attendance and assessment figures per student."""
     return _published(spark, data_dir, warehouse_dir, STUDENT_SUMMARY)
 
 
-def daily_ingestion_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_ingestion_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Run the bronze-only job, and account for each day's files and records."""
     warehouse = _backfilled(spark, data_dir, warehouse_dir)
     run_ingestion(warehouse, data_dir)
     return daily_account(warehouse.snapshot())
 
 
-def transform_and_test_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def transform_and_test_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build and check silver, then gold, and report the checks. An empty table is an error."""
     rows = [
         (check.table.layer, check.table.name, check.row_count, check.key_errors, check.warning_rows)
@@ -135,12 +174,16 @@ def transform_and_test_run(spark: SparkSession, data_dir: str, warehouse_dir: st
     return literal_rows(spark, rows, _CHECK_COLUMNS)
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_full_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Take the landed files through bronze and silver to gold, and report the eight tables."""
     return run_warehouse(_backfilled(spark, data_dir, warehouse_dir), data_dir).summary(spark)
 
 
-def warehouse_run_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_run_restart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stop a run twice, let its retries finish it, and return the gold student summary.
 
     The first attempt stops in the write of attendance, and the second between silver and gold.
@@ -151,46 +194,95 @@ def warehouse_run_restart(spark: SparkSession, data_dir: str, warehouse_dir: str
     return StoredLayers(warehouse.snapshot()).student_summary
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the class-per-day table, load the landed files, and refresh only what they affect."""
-    warehouse = _backfilled(spark, data_dir, warehouse_dir)
-    refresh.refresh(warehouse, [CLASS_DAYS])
-    ingest_landing(warehouse, data_dir)
-    refresh.refresh(warehouse, [CLASS_DAYS])
-    return StoredLayers(warehouse.snapshot()).class_days
+    _, after = _refreshed(spark, data_dir, warehouse_dir, CLASS_DAYS)
+    return after
+
+
+def student_summary_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the student summary, load the landed files, and redo only the students they affect."""
+    _, after = _refreshed(spark, data_dir, warehouse_dir, STUDENT_SUMMARY)
+    return after
+
+
+def class_day_restatements(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the class-days that the landed files add, remove or change, old next to new."""
+    return restated_class_days(*_refreshed(spark, data_dir, warehouse_dir, CLASS_DAYS))
 
 
-def attendance_load_rollback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: str | None = None) -> DataFrame:
+def landing_quarantine_summary(
+    spark: SparkSession, landing: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the landed files, and count by feed and problem what had to be quarantined."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    run_ingestion(warehouse, landing)
+    return quarantine_summary(warehouse.snapshot())
+
+
+def attendance_load_rollback(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: str | None = None
+) -> DataFrame:
     """Undo one attendance load, by default the largest, and tell what became of its marks."""
     warehouse = _backfilled(spark, data_dir, warehouse_dir, [ATTENDANCE])
     undone = load or largest_load(warehouse.read(ATTENDANCE.bronze)) or datetime.min
     return roll_back_load(warehouse, ATTENDANCE, read_history(spark, data_dir, ATTENDANCE), undone)
 
 
-def _backfilled(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feeds: Iterable[Feed] = FEEDS) -> Warehouse:
+def _backfilled(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, feeds: Iterable[Feed] = FEEDS
+) -> Warehouse:
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, feeds)
     return warehouse
 
 
-def _written_by_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed, source_name: str | None) -> DataFrame:
+def _written_by_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    feed: Feed,
+    source_name: str | None,
+) -> DataFrame:
     warehouse = _backfilled(spark, data_dir, warehouse_dir, [feed])
     before = warehouse.snapshot()
     ingest_files(warehouse, feed, landed_files(spark, data_dir, feed), source_name)
     after = warehouse.snapshot()
-    return after.read(feed.bronze) if feed.is_full_load else after.written_since(before, feed.bronze)
+    if feed.is_full_load:
+        return after.read(feed.bronze)
+    return after.written_since(before, feed.bronze)
+
+
+def _refreshed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
+) -> tuple[DataFrame, DataFrame]:
+    """A stored gold table before the landed files are loaded, and after the refresh."""
+    warehouse = _backfilled(spark, data_dir, warehouse_dir)
+    refresh(warehouse, [table])
+    before = StoredLayers(warehouse.snapshot())
+    ingest_landing(warehouse, data_dir)
+    refresh(warehouse, [table])
+    return before.table(table), StoredLayers(warehouse.snapshot()).table(table)
 
 
-def _published(spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table) -> DataFrame:
+def _published(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, table: Table
+) -> DataFrame:
     with open_warehouse(spark, warehouse_dir).transaction() as transaction:
         transform.write_checked(transaction, table, DerivedLayers(spark, data_dir).table(table))
     return StoredLayers(transaction).table(table)
 
 
-def _published_facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None, fact: Fact) -> DataFrame:
+def _published_facts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, fact: Fact
+) -> DataFrame:
     warehouse = _backfilled(spark, data_dir, warehouse_dir, [STUDENTS, fact.feed])
     with warehouse.transaction() as transaction:
-        transform.build_dim_students(transaction)
-        bronze_rows, students = map(transaction.read, (fact.feed.bronze, DIM_STUDENTS))
-        transform.write_facts(transaction, fact, bronze_rows, students)
+        transform.build_silver(transaction, [fact])
     return StoredLayers(transaction).table(fact.table)

@@ -14,24 +14,24 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from rollbook.layers import gold
-from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact
+from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact, ids_not_on_roster
 from rollbook.operators.frames import union_all
+from rollbook.operators.skew import lookup_join
 from rollbook.plans import transform
 from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, GOLD_TABLES, STUDENT_SUMMARY, STUDENTS, Table
 from rollbook.session import in_parallel
-from rollbook.storage.scratch import materialize, materialize_counted
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse, months_of
 
 
 class Changes:
     """What has happened to bronze and the student dimension since an earlier version."""
 
-    def __init__(self, now: Snapshot, then: Snapshot):
+    def __init__(self, now: Transaction, then: Snapshot):
         self._now = now
         self._then = then
 
     @classmethod
-    def since(cls, now: Snapshot, bookmark: str) -> Changes | None:
+    def since(cls, now: Transaction, bookmark: str) -> Changes | None:
         """The changes that a table built from silver has not seen; None if it must be rebuilt."""
         built = now.at_bookmark(bookmark)
         then = built and built.at_bookmark(transform.SILVER_BUILT)
@@ -57,12 +57,12 @@ class Changes:
     def moves(self) -> DataFrame:
         """Students who changed class or are new: `student_id`, `old_class_id`, `new_class_id`.
 
-        They are written out, so that Spark sees how few they are before it joins them to facts.
+        They are staged, so that Spark sees how few they are before it joins them to facts.
         """
         new = self._now.read(DIM_STUDENTS).selectExpr("student_id", "class_id AS new_class_id")
         old = self._then.read(DIM_STUDENTS).selectExpr("student_id", "class_id AS old_class_id")
         both = new.join(old, "student_id", "left")
-        return materialize(both.where("old_class_id IS DISTINCT FROM new_class_id"))
+        return self._now.stage(both.where("old_class_id IS DISTINCT FROM new_class_id"))
 
     def resized_classes(self) -> DataFrame:
         """The classes whose number of active students is not what it was."""
@@ -82,7 +82,7 @@ class Changes:
             touched.append(added.selectExpr("student_id", "class_id", date))
             if self.roster_was_loaded:
                 classes = "explode(array_compact(array(old_class_id, new_class_id))) AS class_id"
-                moved = self._now.read(fact.table).join(self.moves, "student_id")
+                moved = lookup_join(self._now.read(fact.table), self.moves, ["student_id"])
                 touched.append(moved.selectExpr("student_id", classes, date))
         return union_all(touched)
 
@@ -92,7 +92,8 @@ def refresh(warehouse: Warehouse, gold_tables: Iterable[Table] = GOLD_TABLES) ->
     updates = {CLASS_DAYS: update_class_days, STUDENT_SUMMARY: update_student_summary}
     with warehouse.transaction() as transaction:
         update_silver(transaction)
-        in_parallel(warehouse.spark, [partial(updates[table], transaction) for table in gold_tables])
+        jobs = [partial(updates[table], transaction) for table in gold_tables]
+        in_parallel(warehouse.spark, jobs)
 
 
 def update_silver(transaction: Transaction) -> None:
@@ -105,7 +106,9 @@ def update_silver(transaction: Transaction) -> None:
         transform.build_dim_students(transaction)
     facts = [fact for fact in FACTS if changes.affect(fact)]
     moves = changes.moves if facts and changes.roster_was_loaded else None
-    jobs = [partial(_update_facts, transaction, fact, changes.arrivals(fact), moves) for fact in facts]
+    jobs = [
+        partial(_update_facts, transaction, fact, changes.arrivals(fact), moves) for fact in facts
+    ]
     in_parallel(transaction.spark, jobs)
     transaction.set_bookmark(transform.SILVER_BUILT)
 
@@ -127,15 +130,15 @@ def update_class_days(transaction: Transaction) -> None:
     if changes.roster_was_loaded:
         resized = transaction.read(CLASS_DAYS).join(changes.resized_classes(), "class_id")
         affected = affected.unionByName(resized.select(key))
-    affected = materialize(affected.distinct())
+    affected = transaction.stage(affected.distinct())
     months = months_of(affected, "date")
     if not months:
         return
 
     def affected_facts(fact: Fact) -> DataFrame:
-        rows = transaction.read(fact.table, transaction.parts(fact.table, months))
+        rows = transaction.read_months(fact.table, months)
         days = affected.withColumnRenamed("date", fact.date_column)
-        return rows.join(days, days.columns, "left_semi").drop("class_id")
+        return lookup_join(rows, days, days.columns, "left_semi").drop("class_id")
 
     students = transaction.read(DIM_STUDENTS)
     recomputed = gold.class_daily_performance(students, *map(affected_facts, (MARKS, RESULTS)))
@@ -145,7 +148,7 @@ def update_class_days(transaction: Transaction) -> None:
 
 
 def update_student_summary(transaction: Transaction) -> None:
-    """Recompute the summary of the students with new facts or details. Silver must be up to date."""
+    """Recompute the summary of students with new facts or details. Silver must be up to date."""
     changes = Changes.since(transaction, transform.STUDENT_SUMMARY_BUILT)
     if changes is None:
         transform.build_student_summary(transaction)
@@ -155,18 +158,18 @@ def update_student_summary(transaction: Transaction) -> None:
     stored = transaction.read(STUDENT_SUMMARY)
     details = ["student_id", "class_id", "student_name"]
     restated = transaction.read(DIM_STUDENTS).join(stored, details, "left_anti")
-    affected, count = materialize_counted(
-        union_all(rows.select("student_id") for rows in (changes.touched_days(), restated)).distinct()
-    )
-    if not count:
+    candidates = union_all(rows.select("student_id") for rows in (changes.touched_days(), restated))
+    affected = transaction.stage(candidates.distinct())
+    if affected.isEmpty():
         return
 
-    inputs = (DIM_STUDENTS, MARKS.table, RESULTS.table)
-    recomputed = gold.student_performance_summary(
-        *(transaction.read(table).join(affected, "student_id", "left_semi") for table in inputs)
-    )
+    def affected_rows(table: Table) -> DataFrame:
+        return lookup_join(transaction.read(table), affected, ["student_id"], "left_semi")
+
+    inputs = map(affected_rows, (DIM_STUDENTS, MARKS.table, RESULTS.table))
     untouched = stored.join(affected, "student_id", "left_anti")
-    transform.write_checked(transaction, STUDENT_SUMMARY, union_all([untouched, recomputed]))
+    rows = union_all([untouched, gold.student_performance_summary(*inputs)])
+    transform.write_checked(transaction, STUDENT_SUMMARY, rows)
 
 
 def _update_facts(
@@ -176,22 +179,26 @@ def _update_facts(
     students = transaction.read(DIM_STUDENTS)
     retried_parts = [] if moves is None else transaction.parts(fact.quarantine)
     offered = arrivals.unionByName(transaction.read(fact.quarantine, retried_parts).drop("reason"))
-    rows = fact.accepted(offered, students)
-
-    moved_parts = []
-    if moves is not None:
-        moved = transaction.read(fact.table).join(moves, "student_id", "left_semi")
-        moved_parts = transaction.parts(fact.table, months_of(moved, fact.date_column))
-        carried = transaction.read(fact.table, moved_parts).join(moves, "student_id", "left")
-        carried = carried.selectExpr(
-            "* EXCEPT (class_id, _processed_at)",
-            "coalesce(new_class_id, class_id) AS class_id",
-            "IF(new_class_id IS NULL, _processed_at, NULL) AS _processed_at",
-        )
-        rows = union_all([carried, rows])
 
-    jobs = [
-        partial(transaction.replace, fact.table, rows, moved_parts),
-        partial(transaction.replace, fact.quarantine, fact.refused(offered, students), retried_parts),
-    ]
-    in_parallel(transaction.spark, jobs)
+    def accept() -> None:
+        rows, moved_parts = fact.accepted(offered, students), []
+        if moves is not None:
+            moved = lookup_join(transaction.read(fact.table), moves, ["student_id"], "left_semi")
+            moved_parts = transaction.parts(fact.table, months_of(moved, fact.date_column))
+            rows = union_all([_moved_along(transaction.read(fact.table, moved_parts), moves), rows])
+        transaction.replace(fact.table, rows, moved_parts)
+
+    def refuse() -> None:
+        refused = fact.refused(offered, ids_not_on_roster(offered, students))
+        transaction.replace(fact.quarantine, refused, retried_parts)
+
+    in_parallel(transaction.spark, [accept, refuse])
+
+
+def _moved_along(facts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Facts in their student's new class. Only those that moved lose their `_processed_at`."""
+    return lookup_join(facts, moves, ["student_id"], "left").selectExpr(
+        "* EXCEPT (class_id, _processed_at)",
+        "coalesce(new_class_id, class_id) AS class_id",
+        "IF(new_class_id IS NULL, _processed_at, NULL) AS _processed_at",
+    )

@@ -1,6 +1,8 @@
 WITH
 bronze AS (FROM {{bronze_attendance}}),
-undone AS (SELECT _ingested_at FROM bronze GROUP BY ALL ORDER BY count(*) DESC, _ingested_at LIMIT 1),
+undone AS (
+    SELECT _ingested_at FROM bronze GROUP BY ALL ORDER BY count(*) DESC, _ingested_at LIMIT 1
+),
 remaining AS (
     SELECT * RENAME (ingested_at AS _ingested_at, source_file AS _source_file)
     FROM attendance_feed

@@ -48,7 +48,8 @@ runs AS (
 )
 SELECT
     *,
-    (SELECT count(*) FROM added WHERE added.feed = runs.feed AND first_day = run_date) AS rows_added,
+    (SELECT count(*) FROM added WHERE added.feed = runs.feed AND first_day = run_date)
+        AS rows_added,
     (SELECT count(*) FROM added WHERE added.feed = runs.feed AND first_day <= run_date)
         + (SELECT count(*) FROM earlier WHERE earlier.feed = runs.feed) AS table_rows
 FROM runs

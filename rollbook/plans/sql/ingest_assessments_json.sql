@@ -9,5 +9,6 @@ WHERE problem IS NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY assessment_id
     ORDER BY
-        received_at, file_id, created_at DESC, student_id, subject, score, max_score, assessment_date
+        received_at, file_id, created_at DESC,
+        student_id, subject, score, max_score, assessment_date
 )

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from rollbook.layers import gold
 from rollbook.layers.access import StoredLayers
-from rollbook.layers.silver import FACTS, RESULTS, Fact, dim_students
+from rollbook.layers.silver import FACTS, RESULTS, Fact, dim_students, ids_not_on_roster
+from rollbook.operators.skew import hot_values
 from rollbook.quality.gates import TableCheck, require_known_students, require_rows, require_sound
 from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, STUDENT_SUMMARY, STUDENTS, Table
 from rollbook.session import in_parallel
-from rollbook.storage.warehouse import Transaction, Warehouse
+from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +44,40 @@ def transform(warehouse: Warehouse, allow_empty: bool = False) -> list[TableChec
     return checks
 
 
-def build_silver(transaction: Transaction) -> list[TableCheck]:
-    """Replace the three silver tables and the quarantine of refused facts."""
-    roster_check = build_dim_students(transaction)
-    students = transaction.read(DIM_STUDENTS)
-    jobs = [
-        partial(write_facts, transaction, fact, transaction.read(fact.feed.bronze), students)
-        for fact in FACTS
-    ]
-    fact_checks = in_parallel(transaction.spark, jobs)
-    transaction.set_bookmark(SILVER_BUILT)
-    return [roster_check, *fact_checks]
+def build_silver(transaction: Transaction, facts: Sequence[Fact] = FACTS) -> list[TableCheck]:
+    """Replace and check the student dimension and fact tables.
+
+    Every bronze fact ends up either in its fact table or in that table's quarantine.
+    """
+    students = dim_students(transaction.read(STUDENTS.bronze))
+
+    def accept(fact: Fact) -> None:
+        bronze_rows = transaction.read(fact.feed.bronze)
+        hot_students = hot_values(bronze_rows, "student_id")
+        transaction.replace(fact.table, fact.accepted(bronze_rows, students, hot_students))
+
+    def refuse(fact: Fact) -> None:
+        bronze_rows = transaction.read(fact.feed.bronze)
+        unknown_ids = transaction.stage(ids_not_on_roster(bronze_rows, students))
+        write_refused(transaction, fact, bronze_rows, unknown_ids)
+
+    writes = [partial(write, fact) for fact in facts for write in (accept, refuse)]
+    in_parallel(transaction.spark, [*writes, partial(transaction.replace, DIM_STUDENTS, students)])
+    if set(facts) == set(FACTS):
+        transaction.set_bookmark(SILVER_BUILT)
+    return check_silver(transaction, facts)
+
+
+def check_silver(snapshot: Snapshot, facts: Sequence[Fact] = FACTS) -> list[TableCheck]:
+    """Check the stored student dimension and fact tables, each by itself and against each other."""
+    tables = [DIM_STUDENTS, *(fact.table for fact in facts)]
+    stored = {table: snapshot.read(table) for table in tables}
+    checks = [partial(require_sound, rows, table) for table, rows in stored.items()]
+    for table in tables[1:]:
+        checks.append(partial(require_known_students, stored[table], stored[DIM_STUDENTS], table))
+    if RESULTS in facts:
+        checks.append(partial(_report_oversized_percentages, stored[RESULTS.table]))
+    return in_parallel(snapshot.spark, checks)[: len(tables)]
 
 
 def build_dim_students(transaction: Transaction) -> TableCheck:
@@ -80,31 +104,11 @@ def build_student_summary(transaction: Transaction) -> TableCheck:
     return write_checked(transaction, STUDENT_SUMMARY, rows)
 
 
-def write_facts(
-    transaction: Transaction, fact: Fact, bronze_rows: DataFrame, students: DataFrame
-) -> TableCheck:
-    """Replace a fact table and its quarantine. Every bronze row ends up in one of the two."""
-
-    def write_accepted() -> TableCheck:
-        transaction.replace(fact.table, fact.accepted(bronze_rows, students))
-        written = transaction.read(fact.table)
-        checks = [
-            partial(require_sound, written, fact.table),
-            partial(require_known_students, written, students, fact.table),
-        ]
-        if fact is RESULTS:
-            checks.append(partial(_report_oversized_percentages, written))
-        return in_parallel(transaction.spark, checks)[0]
-
-    jobs = [write_accepted, partial(write_refused, transaction, fact, bronze_rows, students)]
-    return in_parallel(transaction.spark, jobs)[0]
-
-
 def write_refused(
-    transaction: Transaction, fact: Fact, bronze_rows: DataFrame, students: DataFrame
+    transaction: Transaction, fact: Fact, bronze_rows: DataFrame, unknown_ids: DataFrame
 ) -> None:
     """Replace the quarantine of a fact table."""
-    written = transaction.replace(fact.quarantine, fact.refused(bronze_rows, students))
+    written = transaction.replace(fact.quarantine, fact.refused(bronze_rows, unknown_ids))
     log.info("%s: %d rows", fact.quarantine.full_name, written.row_count)
 
 

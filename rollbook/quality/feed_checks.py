@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.layers.bronze import row_per_load
 from rollbook.operators.frames import union_all
+from rollbook.operators.skew import lookup_join
 from rollbook.quality import rules
 from rollbook.schemas import Feed
 
@@ -60,7 +61,7 @@ def repeated_keys(loads: DataFrame, feed: Feed) -> DataFrame:
     unit = [feed.key, "ingested_at"] if feed.is_full_load else [feed.key]
     repeated = loads.groupBy(*unit).count().where("count > 1")
     return (
-        loads.join(repeated, unit, "left_semi")
+        lookup_join(loads, repeated, unit, "left_semi")
         .groupBy(F.col(feed.key).alias("record_key"))
         .agg(
             F.expr("count(*) AS copies"),
@@ -91,11 +92,12 @@ def load_growth(loads: DataFrame, feed: Feed) -> DataFrame:
         )
     )
     # The window has one row per load, however many records there are.
-    return per_load.withColumn("table_rows", F.sum("rows_added").over(Window.orderBy("ingested_at")))
+    added_so_far = F.sum("rows_added").over(Window.orderBy("ingested_at"))
+    return per_load.withColumn("table_rows", added_so_far)
 
 
 def latest_versions(loads: DataFrame, feed: Feed) -> DataFrame:
-    """The last delivery of each key, and whether it `corrected` the first one, which bronze kept."""
+    """The last delivery of each key, and whether it `corrected` the first, which bronze kept."""
     fields = ", ".join(name for name in loads.columns if name != feed.key)
     compared = [name for name in feed.columns if name not in (feed.key, feed.recency)]
     is_unchanged = " AND ".join(f"latest.{name} <=> earliest.{name}" for name in compared)

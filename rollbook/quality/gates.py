@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.layers.silver import ids_not_on_roster
 from rollbook.quality.rules import breaks_soft_rule
 from rollbook.schemas import Table
 
@@ -55,7 +56,9 @@ def require_sound(rows: DataFrame, table: Table) -> TableCheck:
     """Check a table, log its warnings and raise `QualityError` if it breaks a hard rule."""
     check = check_table(rows, table)
     if check.key_errors:
-        raise QualityError(f"{table.full_name}: {check.key_errors} rows with a null or repeated key")
+        raise QualityError(
+            f"{table.full_name}: {check.key_errors} rows with a null or repeated key"
+        )
     if check.incomplete_rows:
         raise QualityError(
             f"{table.full_name}: {check.incomplete_rows} rows with a null in one of"
@@ -68,7 +71,7 @@ def require_sound(rows: DataFrame, table: Table) -> TableCheck:
 
 def require_known_students(facts: DataFrame, students: DataFrame, table: Table) -> None:
     """Raise `QualityError` if a fact belongs to a student who is not on the roster."""
-    unknown = facts.select("student_id").distinct().join(students, "student_id", "left_anti").count()
+    unknown = ids_not_on_roster(facts, students).count()
     if unknown:
         raise QualityError(f"{table.full_name}: {unknown} students are not on the roster")
 

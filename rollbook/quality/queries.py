@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.layers.access import DerivedLayers, open_layers
-from rollbook.layers.silver import FACTS, MARKS
+from rollbook.layers.silver import FACTS, MARKS, ids_not_on_roster
 from rollbook.operators.frames import union_all
-from rollbook.quality import feed_checks, layer_checks, register_checks, sketches
+from rollbook.operators.skew import heavy_hitters
+from rollbook.quality import feed_checks, layer_checks, lineage, register_checks, sketches
 from rollbook.quality.rules import STUDENT_ID_PATTERN
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, FEEDS, STUDENTS
 from rollbook.sources.history import read_history
@@ -91,7 +92,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = DerivedLayers(spark, data_dir)
     judged = {STUDENTS: layers.students.selectExpr("string(NULL) AS reason")}
     for fact in FACTS:
-        judged[fact.feed] = fact.with_reason(layers.table(fact.feed.bronze), layers.students)
+        unknown_ids = ids_not_on_roster(read_history(spark, data_dir, fact.feed), layers.students)
+        judged[fact.feed] = fact.with_reason(layers.table(fact.feed.bronze), unknown_ids)
     return _labelled(
         "feed",
         {
@@ -115,6 +117,20 @@ def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def class_day_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Trace every gold class-day back to the loads and files that it has facts from."""
+    layers = open_layers(spark, location)
+    return _labelled(
+        "feed",
+        {
+            fact.feed.name: lineage.contributing_files(
+                layers.table(fact.feed.bronze), layers.students, fact
+            )
+            for fact in FACTS
+        },
+    )
+
+
 def attendance_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Find students who were marked more than once on a day, and whether the marks disagree."""
     layers = open_layers(spark, location)
@@ -149,7 +165,7 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_student_ids(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Spot ids with an implausible share of the attendance records, such as shared cards."""
-    return sketches.heavy_hitters(read_history(spark, data_dir, ATTENDANCE), "student_id", share)
+    return heavy_hitters(read_history(spark, data_dir, ATTENDANCE), "student_id", share)
 
 
 def approx_students_seen(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layers.silver import with_class
-from rollbook.layers.student_days import student_months, unpack_days
+from rollbook.layers.student_days import dates_in, first_day, last_day, student_months
 from rollbook.operators.keyed import top_per_key
+from rollbook.operators.skew import lookup_join
+from rollbook.storage.scratch import materialize
 
 
 def double_marks(students: DataFrame, marks: DataFrame) -> DataFrame:
@@ -33,29 +35,38 @@ def double_marks(students: DataFrame, marks: DataFrame) -> DataFrame:
 def register_gaps(students: DataFrame, marks: DataFrame) -> DataFrame:
     """Days on which a class was marked but an active student of it was not.
 
-    Only days between a student's own first and last mark count. Each class's register dates are
-    numbered, and a gap is a jump in a student's numbers, so students are never paired with all the
-    dates of their class.
+    Only days between a student's own first and last mark count. A month's gaps are the bits of the
+    class that the student lacks, so only the gaps are ever unpacked into rows.
     """
     roster = students.select("student_id", "class_id", "is_active")
-    days = unpack_days(student_months(marks).join(roster, "student_id"))
-    register = (
-        days.groupBy("class_id", "date")
-        .agg(F.expr("count(*) AS classmates_marked"))
-        .withColumn("day_no", F.row_number().over(Window.partitionBy("class_id").orderBy("date")))
+    months = materialize(student_months(marks).join(roster, "student_id"))
+    daily_counts = ", ".join(f"sum(getbit(marked, {offset}))" for offset in range(31))
+    registers = months.groupBy("class_id", "month_start").agg(
+        F.expr("bit_or(marked) AS class_marked"), F.expr(f"array({daily_counts}) AS classmates")
     )
-    next_day_no = F.lead("day_no").over(Window.partitionBy("student_id").orderBy("day_no"))
-    skipped = (
-        days.where("is_active")
-        .join(register, ["class_id", "date"])
-        .withColumn("next_day_no", next_day_no)
-        .where("next_day_no > day_no + 1")
-        .selectExpr(
-            "student_id", "class_id", "explode(sequence(day_no + 1, next_day_no - 1)) AS day_no"
+    careers = (
+        months.where("is_active")
+        .groupBy("student_id", "class_id")
+        .agg(
+            F.expr(f"min({first_day('marked')}) AS first_date"),
+            F.expr(f"max({last_day('marked')}) AS last_date"),
+            F.expr("map_from_entries(collect_list((month_start, marked))) AS own_months"),
         )
     )
-    return skipped.join(register, ["class_id", "day_no"]).selectExpr(
-        "student_id", "date AS attendance_date", "class_id", "classmates_marked"
+    missed = (
+        lookup_join(careers, registers, ["class_id"])
+        .withColumn("gaps", F.expr("class_marked & ~coalesce(own_months[month_start], 0)"))
+        .where("gaps <> 0")
+    )
+    return (
+        dates_in(missed, "gaps")
+        .where("date BETWEEN first_date AND last_date")
+        .selectExpr(
+            "student_id",
+            "date AS attendance_date",
+            "class_id",
+            "element_at(classmates, day(date)) AS classmates_marked",
+        )
     )
 
 
@@ -65,7 +76,8 @@ def audit_sample(students: DataFrame, marks: DataFrame, size: int) -> DataFrame:
     The sample is the same on every run, and a larger one contains a smaller one. `marks` must
     carry `_source_file`.
     """
-    drawn = with_class(marks, students).withColumn("digest", F.unhex(F.sha2("attendance_id", 256)))
+    placed = lookup_join(marks, students.select("student_id", "class_id"), ["student_id"])
+    drawn = placed.withColumn("digest", F.unhex(F.sha2("attendance_id", 256)))
     return top_per_key(drawn, ["class_id"], ["digest"], size, "sample_no").select(
         "attendance_id",
         "class_id",

@@ -10,7 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import matches
-from rollbook.schemas import DIM_STUDENTS, FACT_ASSESSMENTS, FACT_ATTENDANCE, GOLD_TABLES, Table
+from rollbook.schemas import (
+    ATTENDANCE,
+    DIM_STUDENTS,
+    FACT_ASSESSMENTS,
+    FACT_ATTENDANCE,
+    GOLD_TABLES,
+    STUDENTS,
+    Feed,
+    Table,
+)
 
 # The forms of ids and the attendance statuses that the source systems are meant to send.
 STUDENT_ID_PATTERN = "S-[0-9]{4}"
@@ -47,6 +56,17 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def record_rules(feed: Feed) -> dict[str, Column]:
+    """The conditions, by name, under which a delivered record deserves a warning."""
+    if feed is STUDENTS:
+        return {
+            "bad_student_id": bad_student_id(),
+            "bad_class_id": bad_class_id(),
+            "bad_grade": bad_grade(),
+        }
+    return {"bad_status": bad_status()} if feed is ATTENDANCE else score_faults()
+
+
 def breaks_soft_rule(table: Table) -> Column:
     """Whether a row of a silver or gold table deserves a warning."""
     if table is DIM_STUDENTS:

@@ -11,6 +11,10 @@ from rollbook.schemas import Columns, Table
 
 # HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14
+_MERGED = (
+    "coalesce(sum(records), 0) AS records",
+    "hll_sketch_estimate(hll_union_agg(students_sketch)) AS students",
+)
 
 STUDENTS_SEEN = Table(
     "monitoring",
@@ -32,25 +36,6 @@ def column_profile(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 
-def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that hold at least `share` of the non-null rows, with their counts.
-
-    A frequent-items sketch names at most 2 / `share` candidates and misses no such value. A second
-    scan counts only these, so neither scan shuffles the distinct values. Spark's sketch does not
-    go below a share of 0.0002; for smaller ones every value is counted.
-    """
-    values = rows.select(column).dropna()
-    counted = F.col(column)
-    if share / 2 >= 1e-4:
-        candidates = values.freqItems([column], share / 2).first()[0]
-        counted = F.when(counted.isin(candidates), counted)
-    counts = values.groupBy(counted.alias(column)).agg(F.expr("count(*) AS estimated_records"))
-    total = counts.agg(F.sum("estimated_records")).scalar()
-    return counts.withColumn("total_records", total).where(
-        f"{column} IS NOT NULL AND estimated_records >= total_records * {share:.18f}"
-    )
-
-
 def daily_student_sketches(attendance: DataFrame) -> DataFrame:
     """The rows of `STUDENTS_SEEN`: each date's records and a sketch of its students."""
     return (
@@ -82,12 +67,6 @@ def students_seen_between(sketches: DataFrame, first: date, last: date) -> DataF
     return sketches.where(F.col("date").between(first, last)).selectExpr(*_MERGED)
 
 
-_MERGED = (
-    "coalesce(sum(records), 0) AS records",
-    "hll_sketch_estimate(hll_union_agg(students_sketch)) AS students",
-)
-
-
 def _distinct_sketch(column: str) -> str:
     """Values are hashed first, because the sketch skips empty text and takes no dates."""
     return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_REGISTER_BITS})"

@@ -103,4 +103,7 @@ def by_mean_score(class_days: DataFrame) -> DataFrame:
 
 
 def _attendance_totals() -> list[Column]:
-    return [F.expr("sum(present_count) AS total_present"), F.expr("sum(absent_count) AS total_absent")]
+    return [
+        F.expr("sum(present_count) AS total_present"),
+        F.expr("sum(absent_count) AS total_absent"),
+    ]

@@ -39,7 +39,10 @@ def overview(layers: Layers, table_name: str | None = None) -> DataFrame:
     return (
         union_all(facts)
         .groupBy("table_name")
-        .agg(F.expr("max(row_count) AS row_count"), F.expr("sort_array(collect_list(shown)) AS shown"))
+        .agg(
+            F.expr("max(row_count) AS row_count"),
+            F.expr("sort_array(collect_list(shown)) AS shown"),
+        )
         .selectExpr("*", "posexplode_outer(shown.row_key) AS (position, row_key)")
         .selectExpr("table_name", "coalesce(position + 1, 0) AS row_no", "row_key", "row_count")
     )

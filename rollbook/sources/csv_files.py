@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one header to all the files of a read, by position, while these files
 order their columns as they please. So records and fields are cut with Spark's string functions and
-looked up by name, file by file. No step shuffles.
+looked up by name, file by file.
 """
 
 from __future__ import annotations
@@ -39,8 +39,10 @@ NULL_WORDS = (
 
 # RFC 4180. Every repetition is possessive, so matching takes linear time and constant stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE = rf"(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = "\ufeff"
+_LINE = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+_LINES_PER_BLOCK = 1000
 
 
 def inspect_csv(files: DataFrame, feed: Feed) -> DataFrame:
@@ -48,11 +50,10 @@ def inspect_csv(files: DataFrame, feed: Feed) -> DataFrame:
 
     The verdict is in `missing_columns`, `accepted` and `record_count`.
     """
-    lines = F.array_remove(F.regexp_extract_all("file_text", F.lit(_LINE)), "")
     header = F.transform(_fields(F.expr("coalesce(get(lines, 0), '')")), _unquoted)
     missing = F.array_join(F.array_except(F.lit(sorted(feed.columns)), "header"), ",")
     return (
-        files.withColumn("lines", lines)
+        files.withColumn("lines", _lines(F.col("file_text")))
         .withColumn("header", header)
         .withColumn("missing_columns", missing)
         .selectExpr(
@@ -64,7 +65,11 @@ def inspect_csv(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def parse_csv(files: DataFrame, feed: Feed) -> DataFrame:
-    """Read landed CSV files into parsed rows, as `rollbook.sources.records` describes them."""
+    """Read landed CSV files into parsed rows, as `rollbook.sources.records` describes them.
+
+    Only the cut into lines is done per file. Most of the work is in reading the fields, and for
+    that the lines are dealt out in blocks, so one very large file keeps all tasks busy.
+    """
     lines = (
         inspect_csv(files, feed)
         .selectExpr(
@@ -77,26 +82,28 @@ def parse_csv(files: DataFrame, feed: Feed) -> DataFrame:
         )
         # The outer form keeps Spark from cutting the text once more for a filter on empty arrays.
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (record_no, line)")
+        .repartition("file_id", F.expr(f"record_no DIV {_LINES_PER_BLOCK}"))
         .withColumn("fields", _fields(F.col("line")))
     )
-    by_name = {
-        f"{name}_text": _unquoted(F.expr(f"get(fields, {name}_at)")) for name in feed.columns
+    texts = {f"{name}_text": _unquoted(F.expr(f"get(fields, {name}_at)")) for name in feed.columns}
+    values = {
+        name: read_as(F.expr(f"IF({_has_value(name)}, {name}_text, NULL)"), sql_type)
+        for name, sql_type in feed.columns.items()
     }
-    return typed_lines(lines.withColumns(by_name), feed)
+    typed = lines.withColumns(texts).withColumns(values)
+    return judged(typed, feed, needs_value=_has_value, record_text="line")
 
 
-def typed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Make parsed rows from lines whose fields are in columns named `<column>_text`."""
-    null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
+def _has_value(name: str) -> str:
+    return f"{name}_text NOT IN ({', '.join(map(repr, NULL_WORDS))})"
 
-    def has_value(name: str) -> str:
-        return f"{name}_text NOT IN ({null_words})"
 
-    typed = {
-        name: read_as(F.expr(f"IF({has_value(name)}, {name}_text, NULL)"), sql_type)
-        for name, sql_type in feed.columns.items()
-    }
-    return judged(lines.withColumns(typed), feed, has_value, record_text="line")
+def _lines(text: Column) -> Column:
+    """The records of a file. Only quotes can hide a line break, so without any a split will do."""
+    plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    with_quoting = F.regexp_extract_all(text, F.lit(_LINE))
+    needs_care = text.contains('"') | text.startswith(_BYTE_ORDER_MARK)
+    return F.array_remove(F.when(needs_care, with_quoting).otherwise(plain), "")
 
 
 def _fields(line: Column) -> Column:

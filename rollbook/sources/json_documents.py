@@ -1,7 +1,8 @@
 """JSON documents that hold their records in one of four envelopes.
 
 A document is an array of records, an object with such an array under `data` or else under the
-feed's name, or one bare record. It is parsed once, into a variant, and no step shuffles.
+feed's name, or one bare record. It is parsed once, into a variant. JSON compresses so well that one
+input split holds too much text for a task, so the documents are first dealt out evenly.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def unwrap(files: DataFrame, feed: Feed) -> DataFrame:
         ELSE try_cast(members[envelope] AS ARRAY<{OBJECT}>)
     END AS content"""
     return (
-        files.withColumn("document", parse_document("file_text"))
+        files.repartition("file_id")
+        .withColumn("document", parse_document("file_text"))
         .selectExpr(
             "*",
             f"try_cast(document AS {OBJECT}) AS members",

@@ -84,9 +84,8 @@ def _with_leaf_fields(files: DataFrame, feed: Feed) -> DataFrame:
     )
     is_typed = " OR ".join(f"(key = '{name}' AND {name} IS NOT NULL)" for name in feed.columns)
     rest = f"map_filter(record, (key, value) -> NOT ({is_typed} OR is_variant_null(value)))"
-    rows = with_typed_fields(records, feed).selectExpr(
-        "* EXCEPT (record)", f"array(struct('' AS path, to_variant_object({rest}) AS value)) AS fields"
-    )
+    root = f"array(struct('' AS path, to_variant_object({rest}) AS value)) AS fields"
+    rows = with_typed_fields(records, feed).selectExpr("* EXCEPT (record)", root)
     rows = rows.withColumn("fields", F.expr(f"flatten(transform(fields, field -> {_CHILDREN}))"))
     while True:
         for _ in range(_LEVELS_PER_PASS):

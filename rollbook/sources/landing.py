@@ -19,7 +19,7 @@ def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     - a folder with files such as `students*.csv` or `assessments*.json` at any depth;
     - one file, under any name.
 
-    A real file is received at its modification time. Spark passes over files of zero bytes.
+    A real file is received at its modification time, in UTC. Spark skips files of zero bytes.
 
     Raises:
         FileNotFoundError: if the location holds nothing for the feed.
@@ -31,14 +31,26 @@ def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     if not path.exists():
         raise FileNotFoundError(f"{path} does not exist")
 
-    pattern = "*" if path.is_file() else f"{feed.name}*.{feed.file_format}"
-    files = spark.read.load(str(path), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    pattern = "*" if path.is_file() else file_pattern(feed)
+    reader = spark.read.format("binaryFile")
+    files = reader.load(str(path), pathGlobFilter=pattern, recursiveFileLookup=True)
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"{path} holds no {feed.name} files")
-    return files.selectExpr(
+    return as_landed(files)
+
+
+def file_pattern(feed: Feed) -> str:
+    """The names by which a feed's files are recognized in a folder."""
+    return f"{feed.name}*.{feed.file_format}"
+
+
+def as_landed(binary_files: DataFrame) -> DataFrame:
+    """Give a batch or a stream from Spark's `binaryFile` source the columns of landed files."""
+    return binary_files.selectExpr(
         "xxhash64(path) AS file_id",
         "path AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+        " AS received_at",
         "make_valid_utf8(CAST(content AS STRING)) AS file_text",
     )
 

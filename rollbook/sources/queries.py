@@ -1,4 +1,4 @@
-"""Look at landed files without loading them. `landing` is any location that `landed_files` takes."""
+"""Look at landed files without loading them. `landing` is a location that `landed_files` takes."""
 
 from __future__ import annotations
 
@@ -62,9 +62,12 @@ def assessment_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     return json_structure.key_types(landed_files(spark, landing, ASSESSMENTS), ASSESSMENTS)
 
 
-def flatten_nested_assessments(spark: SparkSession, landing: str, max_columns: int = 200) -> DataFrame:
+def flatten_nested_assessments(
+    spark: SparkSession, landing: str, max_columns: int = 200
+) -> DataFrame:
     """Give every assessment record one row, with its nested and additional fields as columns."""
-    return json_structure.flatten(landed_files(spark, landing, ASSESSMENTS), ASSESSMENTS, max_columns)
+    files = landed_files(spark, landing, ASSESSMENTS)
+    return json_structure.flatten(files, ASSESSMENTS, max_columns)
 
 
 def _typed_records(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:

@@ -23,29 +23,34 @@ class SharedPath:
 
     def qualified(self) -> SharedPath:
         """The same path with its scheme, independent of the working directory."""
-        filesystem, path = self._resolve()
+        filesystem, path = self.resolve()
         return SharedPath(self._spark, filesystem.makeQualified(path).toString())
 
     def exists(self) -> bool:
-        filesystem, path = self._resolve()
+        filesystem, path = self.resolve()
         return filesystem.exists(path)
 
     def is_file(self) -> bool:
-        filesystem, path = self._resolve()
+        filesystem, path = self.resolve()
         return filesystem.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        filesystem, path = self.resolve()
+        return filesystem.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        filesystem, path = self._resolve()
+        filesystem, path = self.resolve()
         entries = filesystem.listStatus(path) if filesystem.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
-        filesystem, path = self._resolve()
+        filesystem, path = self.resolve()
         filesystem.mkdirs(path)
 
     def read_text(self) -> str:
-        filesystem, path = self._resolve()
+        filesystem, path = self.resolve()
         stream = filesystem.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,7 +61,7 @@ class SharedPath:
         """Create a small file that appears whole or not at all, and never replaces another."""
         folder, _, name = self._location.rpartition("/")
         draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}")
-        filesystem, path = draft._resolve()
+        filesystem, path = draft.resolve()
         stream = filesystem.create(path, False)
         try:
             stream.write(text.encode())
@@ -66,10 +71,11 @@ class SharedPath:
 
     def rename(self, target: SharedPath) -> None:
         """Move a file or folder to a name that must be free."""
-        filesystem, path = self._resolve()
-        if target.exists() or not filesystem.rename(path, target._resolve()[1]):
+        filesystem, path = self.resolve()
+        if target.exists() or not filesystem.rename(path, target.resolve()[1]):
             raise FileExistsError(f"cannot move {self} to {target}")
 
-    def _resolve(self):
+    def resolve(self):
+        """The Hadoop `FileSystem` and `Path` objects."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

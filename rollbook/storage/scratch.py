@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.storage.paths import SharedPath
+
+_choosing_root = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused folder name under `spark.checkpoint.dir`."""
@@ -22,25 +29,41 @@ def write_counted(rows: DataFrame, folder: str, *partition_by: str) -> int:
     return written.get["row_count"]
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several uses. This cuts their lineage and tells Spark their size."""
+    return materialize_counted(rows)[0]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also give the number of rows."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = scratch_folder(rows.sparkSession, "step")
     count = write_counted(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
+    return _read_back(rows, folder), count
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several uses. This cuts their lineage and tells Spark their size."""
-    return materialize_counted(rows)[0]
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that only a block needs. Their new folder goes when it ends."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    try:
+        yield _read_back(rows, folder)
+    finally:
+        filesystem, path = SharedPath(rows.sparkSession, folder).resolve()
+        filesystem.delete(path, True)
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    with _choosing_root:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if configured:
+            return configured
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+        return context.getCheckpointDir()

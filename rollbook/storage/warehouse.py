@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from os import PathLike
 from uuid import uuid4
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.frames import empty_frame
 from rollbook.schemas import CORE_TABLES, Table, ddl
 from rollbook.storage.paths import SharedPath
-from rollbook.storage.scratch import scratch_folder, write_counted
+from rollbook.storage.scratch import scratch_folder, staged, write_counted
 
 
 class WriteConflict(RuntimeError):
@@ -84,6 +84,10 @@ class Snapshot:
         folders = [str(self.warehouse.root / part) for part in parts]
         return self.spark.read.schema(ddl(table.stored_columns)).parquet(*folders)
 
+    def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
+        """Some months of a table that is laid out by month. No other file is opened."""
+        return self.read(table, self.parts(table, months))
+
     def row_count(self, table: Table) -> int:
         return self.read(table).count() if self.parts(table) else 0
 
@@ -110,11 +114,12 @@ class Transaction(Snapshot):
     Several threads may use one transaction, as long as they write different tables.
     """
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, cleanup: ExitStack):
         super().__init__(base.warehouse, base.version, base.tables, base.bookmarks)
         self.base = base
         self.used: set[Table] = set()
         self.new_bookmarks: set[str] = set()
+        self._cleanup = cleanup
 
     def parts(self, table: Table, months: Collection[int] | None = None) -> list[str]:
         self.used.add(table)
@@ -135,15 +140,18 @@ class Transaction(Snapshot):
         self.tables[table.full_name] = [*kept, *written.parts]
         return written
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once, and keep it until the transaction ends."""
+        return self._cleanup.enter_context(staged(rows))
+
     def set_bookmark(self, name: str) -> None:
         """Remember the version that this transaction becomes, for a job to continue from."""
         self.new_bookmarks.add(name)
 
     def changes(self) -> dict[str, Sequence[str]]:
         """The new parts list of every table that differs from the base version."""
-        return {
-            name: parts for name, parts in self.tables.items() if parts != self.base.tables.get(name)
-        }
+        before = self.base.tables
+        return {name: parts for name, parts in self.tables.items() if parts != before.get(name)}
 
     def _write(self, table: Table, rows: DataFrame) -> Written:
         part = f"{table.layer}/{table.name}/{uuid4().hex}"
@@ -152,8 +160,9 @@ class Transaction(Snapshot):
         if table.month_column is None:
             count = write_counted(rows, str(folder))
             return Written([part] if count else [], count)
-        # Rebalancing gathers a month into few files, and splits a large month over many tasks.
-        rows = rows.withColumn("month", month_number(table.month_column)).hint("rebalance", "month")
+        # Rebalancing gathers a date into few files, and splits a large date over many tasks.
+        rows = rows.hint("rebalance", table.month_column)
+        rows = rows.withColumn("month", month_number(table.month_column))
         count = write_counted(rows, str(folder), "month")
         months = [name for name in folder.names() if name.startswith("month=")]
         return Written([f"{part}/{month}" for month in months], count)
@@ -194,10 +203,11 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the writes of a block when it ends, or none of them if it raises."""
-        transaction = Transaction(self.snapshot())
-        yield transaction
-        if transaction.changes() or transaction.new_bookmarks:
-            self.publish(transaction)
+        with ExitStack() as cleanup:
+            transaction = Transaction(self.snapshot(), cleanup)
+            yield transaction
+            if transaction.changes() or transaction.new_bookmarks:
+                self.publish(transaction)
 
     def publish(self, transaction: Transaction) -> None:
         """Make a transaction the next version, unless a table that it used has changed since."""

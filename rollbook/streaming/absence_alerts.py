@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.layers.silver import MARKS, of_known_students
+from rollbook.layers.silver import MARKS
 from rollbook.layers.student_days import student_months, unpack_days
 from rollbook.operators.frames import cached, union_all
 from rollbook.operators.keyed import upsert
+from rollbook.operators.skew import lookup_join
 from rollbook.schemas import ATTENDANCE, STUDENTS, Table
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 from rollbook.streaming.ingestion import loading_job
@@ -52,8 +53,10 @@ def update_alerts(transaction: Transaction, min_days: int) -> None:
         then = transaction.warehouse.snapshot(version=0)
     stored = then.read(ABSENCE_ALERTS)
 
+    # One shuffle of the packed months serves the roster, the grouping and the stored states.
     months = student_months(MARKS.cleaned(_unseen_marks(transaction, then)))
-    months = of_known_students(months.repartition("student_id"), transaction.read(STUDENTS.bronze))
+    roster = transaction.read(STUDENTS.bronze)
+    months = months.repartition("student_id").join(roster.select("student_id"), "student_id")
     with cached(_advanced(stored, unpack_days(months), min_days)) as changed:
         transaction.replace(ABSENCE_ALERTS, upsert(stored, changed, ABSENCE_ALERTS.key))
     transaction.set_bookmark(ABSENCE_ALERTS.full_name)
@@ -64,12 +67,12 @@ def _unseen_marks(now: Snapshot, then: Snapshot) -> DataFrame:
     arrivals = now.written_since(then, ATTENDANCE.bronze)
     if not now.changed_since(then, STUDENTS.bronze):
         return arrivals
-    earlier = then.read(ATTENDANCE.bronze).join(then.read(STUDENTS.bronze), "student_id", "left_anti")
-    return union_all([arrivals, earlier])
+    marks, roster = then.read(ATTENDANCE.bronze), then.read(STUDENTS.bronze)
+    return union_all([arrivals, lookup_join(marks, roster, ["student_id"], "left_anti")])
 
 
 def _advanced(stored: DataFrame, days: DataFrame, min_days: int) -> DataFrame:
-    """The new rows of the students who have new days."""
+    """The new rows of the students who have new days. The calendar bounds their lists of dates."""
     news = days.groupBy("student_id").agg(
         F.expr("max(IF(is_present, date, NULL)) AS new_present"),
         F.expr("collect_list(IF(is_present, NULL, date)) AS new_absences"),

@@ -67,8 +67,8 @@ def loading_job(
     )
 
     def store(transaction: Transaction, batch: DataFrame, feed: Feed) -> None:
-        loads = batch.where(F.col("feed") == feed.name)
-        store_loads(transaction, feed, loads.selectExpr(*feed.columns, "ingested_at", "source_file"))
+        columns = [*feed.columns, "ingested_at", "source_file"]
+        store_loads(transaction, feed, batch.where(F.col("feed") == feed.name).selectExpr(*columns))
 
     def apply_batch(batch: DataFrame) -> None:
         with warehouse.transaction() as transaction:

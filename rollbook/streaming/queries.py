@@ -36,21 +36,27 @@ from rollbook.streaming.unattended_results import UNATTENDED_RESULTS, unattended
 BATCHES = 3
 
 
-def stream_attendance_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_attendance_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Append attendance loads to an empty bronze table as they arrive."""
     warehouse = open_warehouse(spark, warehouse_dir)
     _replay_loads(warehouse, ingestion.attendance_to_bronze, data_dir, [ATTENDANCE], batches)
     return _content(warehouse, ATTENDANCE.bronze)
 
 
-def stream_roster_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_roster_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the student dimension current from a stream of roster rows."""
     warehouse = open_warehouse(spark, warehouse_dir)
     _replay_loads(warehouse, ingestion.roster_to_silver, data_dir, [STUDENTS], batches)
     return _content(warehouse, DIM_STUDENTS)
 
 
-def stream_assessment_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_assessment_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Take the landed assessment documents through bronze, and return what silver gained."""
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS, ASSESSMENTS])
@@ -61,7 +67,9 @@ def stream_assessment_ingest(spark: SparkSession, data_dir: str, warehouse_dir:
     return warehouse.snapshot().written_since(before, FACT_ASSESSMENTS).drop(FACT_ASSESSMENTS.stamp)
 
 
-def stream_class_daily_performance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_class_daily_performance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the gold class-per-day table current from streams of marks and results."""
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS])
@@ -70,7 +78,13 @@ def stream_class_daily_performance(spark: SparkSession, data_dir: str, warehouse
     return _content(warehouse, CLASS_DAYS)
 
 
-def stream_absence_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES, min_days: int = 3) -> DataFrame:
+def stream_absence_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batches: int = BATCHES,
+    min_days: int = 3,
+) -> DataFrame:
     """Track each student's current run of absences, with an alert from day `min_days` on."""
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS])
@@ -79,7 +93,13 @@ def stream_absence_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str
     return _content(warehouse, ABSENCE_ALERTS).drop(*STATE_COLUMNS)
 
 
-def stream_attendance_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES, late_after_hours: float = 24) -> DataFrame:
+def stream_attendance_quality(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batches: int = BATCHES,
+    late_after_hours: float = 24,
+) -> DataFrame:
     """Watch the volume and quality of attendance records by the hour of their creation."""
     warehouse = open_warehouse(spark, warehouse_dir)
     job = partial(hourly_quality, late_after_hours=late_after_hours)
@@ -87,7 +107,9 @@ def stream_attendance_quality(spark: SparkSession, data_dir: str, warehouse_dir:
     return _content(warehouse, HOURLY_QUALITY)
 
 
-def stream_assessed_but_absent(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_assessed_but_absent(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Match the two fact streams to find results of students who were not marked present."""
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS])
@@ -95,7 +117,13 @@ def stream_assessed_but_absent(spark: SparkSession, data_dir: str, warehouse_dir
     return _content(warehouse, UNATTENDED_RESULTS)
 
 
-def _replay_loads(warehouse: Warehouse, make_job: Callable[[Warehouse, str], StreamJob], data_dir: str, feeds: Iterable[Feed], batches: int) -> None:
+def _replay_loads(
+    warehouse: Warehouse,
+    make_job: Callable[[Warehouse, str], StreamJob],
+    data_dir: str,
+    feeds: Iterable[Feed],
+    batches: int,
+) -> None:
     loads = {feed.history_table: read_history(warehouse.spark, data_dir, feed) for feed in feeds}
     replay(warehouse, make_job, loads, "ingested_at", batches)
 

@@ -41,8 +41,7 @@ def replay(
     in_parallel(spark, splits)
 
     job = make_job(warehouse, str(inbox))
-    for number in range(batches):
-        delivery = f"delivery={number}"
+    for delivery in map(str, range(batches)):
         due = [name for name in tables if (waiting / name / delivery).exists()]
         for name in due:
             (waiting / name / delivery).rename(inbox / name / delivery)
@@ -51,9 +50,14 @@ def replay(
 
 
 def _split_by_time(rows: DataFrame, time_column: str, batches: int, folder: SharedPath) -> None:
-    """Write one subfolder for each of `batches` equal spans of time."""
-    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {time_column})")
+    """Write a numbered subfolder for each of `batches` equal spans of time."""
+    second = F.expr(f"bigint({time_column} - TIMESTAMP_NTZ '1970-01-01')")
     first, last = rows.agg(F.min(second), F.max(second)).first()
-    if first is not None:
-        delivery = F.floor((second - first) * batches / (last - first + 1))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(folder))
+    if first is None:
+        return
+    delivery = F.floor((second - first) * batches / (last - first + 1))
+    writes = [
+        partial(rows.where(delivery == number).write.parquet, str(folder / str(number)))
+        for number in range(batches)
+    ]
+    in_parallel(rows.sparkSession, writes)

@@ -10,9 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.schemas import LANDED_FILE, Feed, ddl
 from rollbook.sources.history import load_schema
+from rollbook.sources.landing import as_landed, file_pattern
 from rollbook.storage.paths import SharedPath
 from rollbook.storage.warehouse import Warehouse
 
+# By default Spark ignores a file that is a week older than the newest one that it has seen.
+_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def load_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """Staged records, from Parquet files that appear under `<inbox>/<history table>`."""
@@ -20,8 +25,14 @@ def load_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """Whole landed files, from Parquet files that appear under `<inbox>/<landing table>`."""
-    return _parquet_stream(spark, f"{inbox}/{feed.landing_table}", ddl(LANDED_FILE))
+    """Whole landed files, in both forms that `rollbook.sources.landing.landed_files` reads.
+
+    They are rows of Parquet files that appear under `<inbox>/<landing table>`, and files such as
+    `assessments*.json` that appear anywhere under the inbox.
+    """
+    rows = _parquet_stream(spark, f"{inbox}/{feed.landing_table}", ddl(LANDED_FILE))
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_ALL_FILES)
+    return rows.unionByName(as_landed(reader.load(inbox, pathGlobFilter=file_pattern(feed))))
 
 
 @dataclass(frozen=True)
@@ -54,6 +65,5 @@ class StreamJob:
 
 def _parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     SharedPath(spark, folder).make_folder()
-    # By default Spark ignores a file that is a week older than the newest one that it has seen.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(**_ALL_FILES)
+    return reader.parquet(folder, pathGlobFilter="*.parquet")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rollbook.layers.silver import MARKS, RESULTS
 from rollbook.operators.frames import union_all
+from rollbook.operators.skew import lookup_join
 from rollbook.plans.refresh import Changes, update_silver
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, Table
-from rollbook.storage.scratch import materialize
 from rollbook.storage.warehouse import Transaction, Warehouse, months_of
 from rollbook.streaming.ingestion import loading_job
 from rollbook.streaming.runner import StreamJob
@@ -50,7 +50,7 @@ def find_unattended(marks: DataFrame, results: DataFrame) -> DataFrame:
         F.expr("count(*) AS marks"), F.expr("bool_or(is_present) AS was_present")
     )
     return (
-        results.join(days, _STUDENT_DAY, "left")
+        lookup_join(results, days, _STUDENT_DAY, "left")
         .where("was_present IS NOT TRUE")
         .selectExpr(
             "assessment_id",
@@ -72,13 +72,14 @@ def update_findings(transaction: Transaction) -> None:
         transaction.replace(UNATTENDED_RESULTS, findings)
         return
 
-    touched = materialize(changes.touched_days().selectExpr("student_id", "date AS assessment_date").distinct())
-    months = months_of(touched, "assessment_date")
-    marks, results, stored = (
-        transaction.read(table, transaction.parts(table, months))
-        for table in (MARKS.table, RESULTS.table, UNATTENDED_RESULTS)
-    )
-    redone = find_unattended(marks, results.join(touched, _STUDENT_DAY, "left_semi"))
-    kept = stored.join(touched, _STUDENT_DAY, "left_anti")
+    touched = transaction.stage(changes.touched_days().select("student_id", "date").distinct())
+    months = months_of(touched, "date")
+
+    def on_touched_days(table: Table, how: str) -> DataFrame:
+        days = touched.withColumnRenamed("date", table.month_column)
+        return lookup_join(transaction.read_months(table, months), days, days.columns, how)
+
+    marks, results = (on_touched_days(fact.table, "left_semi") for fact in (MARKS, RESULTS))
+    findings = [on_touched_days(UNATTENDED_RESULTS, "left_anti"), find_unattended(marks, results)]
     parts = transaction.parts(UNATTENDED_RESULTS, months)
-    transaction.replace(UNATTENDED_RESULTS, union_all([kept, redone]), parts)
+    transaction.replace(UNATTENDED_RESULTS, union_all(findings), parts)

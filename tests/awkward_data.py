@@ -13,7 +13,8 @@ from tests.support import csv_text, write_data
 
 STUDENT_IDS = [f"S-{number:04}" for number in range(14)] + ["S-10000", " s-0003", "S-0004\n", ""]
 STRANGERS = ["s-0001 ", "S-9999", "\u017f-0001", None]
-NAMES = ["Ann Lee", " ann  LEE ", "Éa", "éa", 'Bo, "B"', "two\nlines", "\U0001f600", "\uffee", "  ", None]
+NAMES = ["Ann Lee", " ann  LEE ", "Éa", "éa", 'Bo, "B"', "two\nlines"]
+NAMES += ["\U0001f600", "\uffee", "  ", None]
 CLASSES = ["CLASS-01"] * 4 + ["CLASS-02", "CLASS-103", "class-02", "CLASS-01 ", "UNKNOWN", None]
 SUBJECTS = ["Math"] * 4 + ["math", "Éco", "E\u0301co", "", None]
 STATUSES = ["PRESENT"] * 4 + ["ABSENT"] * 5 + ["present", "LATE", "", None]

@@ -1,17 +1,21 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from rollbook.plans.run import run_warehouse
 from rollbook.session import build_session
 from rollbook.storage.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
-from tests.support import write_data
+from tests.support import land, mark, result, student, write_data
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # A zone with daylight saving, so that any result that depends on the zone shows up.
@@ -45,3 +49,49 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def school_landing(tmp_path_factory):
+    """The three files of one day at a made-up school of three students."""
+    return land(
+        tmp_path_factory.mktemp("landing"),
+        students=[student("S-0001"), student("S-0002"), student("S-0003", "CLASS-02")],
+        attendance=[
+            mark("ATT-1", "S-0001"),
+            mark("ATT-2", "S-0002"),
+            mark("ATT-3", "S-0003", status="ABSENT"),
+        ],
+        assessments=[result("ASM-1", "S-0001", 85), result("ASM-2", "S-0002", 90)],
+    )
+
+
+@pytest.fixture(scope="session")
+def built_school(spark, school_landing, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("school")
+    run_warehouse(Warehouse(spark, folder), school_landing)
+    return folder
+
+
+@pytest.fixture
+def school(spark, built_school, tmp_path):
+    """A test's own copy of the warehouse after that day."""
+    return Warehouse(spark, shutil.copytree(built_school, tmp_path / "school"))

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rollbook.schemas import FEEDS, LANDED_FILE
+from rollbook.schemas import CORE_TABLES, FEEDS, LANDED_FILE
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -123,6 +123,12 @@ def texts_of(frame, *columns):
     return [" ".join(map(str, row)) for row in rows_of(frame, *columns)]
 
 
+def stored_rows(warehouse, tables=CORE_TABLES):
+    """The rows of stored tables by name, without their processing timestamps."""
+    snapshot = warehouse.snapshot()
+    return {table.full_name: rows_of(snapshot.read(table), *table.columns) for table in tables}
+
+
 def sorted_rows(rows):
     def exact_values(row):
         return [(value is None, value) for value in row if not isinstance(value, float)]

@@ -20,7 +20,9 @@ def test_on_awkward_data(spark, awkward_data, name):
     assert_matches_sql(QUERIES[name](spark, awkward_data), definition(name), awkward_data)
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name != "transform_and_test_run"])
+@pytest.mark.parametrize(
+    "name", [name for name in EXACT_QUERIES if name != "transform_and_test_run"]
+)
 def test_on_empty_tables(spark, empty_data, name):
     assert_matches_sql(QUERIES[name](spark, empty_data), definition(name), empty_data)
 
