@@ -83,22 +83,18 @@ def absence_runs(students: DataFrame, marks: DataFrame, min_days: int) -> DataFr
     )
 
 
-def rolling_rates(class_days: DataFrame) -> DataFrame:
+def rolling_rates(register_days: DataFrame) -> DataFrame:
     """Each class's attendance over the 7 and the 28 calendar days that end on a marked day."""
     by_day = Window.partitionBy("class_id").orderBy("day_number")
     week, four_weeks = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-27, 0)
-    sums = (
-        marked_days(class_days)
-        .withColumn("day_number", F.unix_date("date"))
-        .withColumns(
-            {
-                "present_7d": F.sum("present_count").over(week),
-                "marked_7d": F.sum("students_with_attendance").over(week),
-                "present_28d": F.sum("present_count").over(four_weeks),
-                "marked_28d": F.sum("students_with_attendance").over(four_weeks),
-                "days_28d": F.count("*").over(four_weeks).cast("int"),
-            }
-        )
+    sums = register_days.withColumn("day_number", F.unix_date("date")).withColumns(
+        {
+            "present_7d": F.sum("present_count").over(week),
+            "marked_7d": F.sum("students_with_attendance").over(week),
+            "present_28d": F.sum("present_count").over(four_weeks),
+            "marked_28d": F.sum("students_with_attendance").over(four_weeks),
+            "days_28d": F.count("*").over(four_weeks).cast("int"),
+        }
     )
     return sums.select(
         "class_id",
@@ -109,15 +105,14 @@ def rolling_rates(class_days: DataFrame) -> DataFrame:
     )
 
 
-def unusual_drops(class_days: DataFrame, deviations: float) -> DataFrame:
+def unusual_drops(register_days: DataFrame, deviations: float) -> DataFrame:
     """Days that lie more than `deviations` median absolute deviations below their class's median.
 
     Medians of whole hundredths are multiples of a quarter, which doubles hold exactly.
     """
     whole_class = Window.partitionBy("class_id")
     days = (
-        marked_days(class_days)
-        .withColumn("rate", F.expr(hundredths("attendance_rate")))
+        register_days.withColumn("rate", F.expr(hundredths("attendance_rate")))
         .withColumn("middle", F.median("rate").over(whole_class))
         .withColumn("deviation", F.median(F.expr("abs(rate - middle)")).over(whole_class))
         .selectExpr(
@@ -154,8 +149,3 @@ def by_class_at_the_time(class_periods: DataFrame, marks: DataFrame) -> DataFram
         )
         .withColumn("attendance_rate", rounded_ratio("present_count", "students"))
     )
-
-
-def marked_days(class_days: DataFrame) -> DataFrame:
-    """The class-days on which a register was taken."""
-    return class_days.where("students_with_attendance > 0")

@@ -71,14 +71,14 @@ def absence_streaks(spark: SparkSession, location: str, min_days: int = 3) -> Da
 
 def rolling_class_attendance(spark: SparkSession, location: str) -> DataFrame:
     """Smooth each class's attendance over the last 7 and 28 days."""
-    return attendance.rolling_rates(open_layers(spark, location).class_days)
+    return attendance.rolling_rates(open_layers(spark, location).register_days())
 
 
 def class_attendance_drops(
     spark: SparkSession, location: str, deviations: float = 3.0
 ) -> DataFrame:
     """Flag the days on which a class's attendance fell far below what is usual for it."""
-    return attendance.unusual_drops(open_layers(spark, location).class_days, deviations)
+    return attendance.unusual_drops(open_layers(spark, location).register_days(), deviations)
 
 
 def class_subject_results(spark: SparkSession, location: str) -> DataFrame:
@@ -102,7 +102,7 @@ def student_monthly_report_cards(spark: SparkSession, location: str) -> DataFram
 def approx_score_quantiles(
     spark: SparkSession, location: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """Estimate score percentiles per subject, as grading benchmarks."""
+    """Give score percentiles per subject, as grading benchmarks."""
     layers = open_layers(spark, location)
     return scores.quantiles_by_subject(layers.students, layers.results, percentiles)
 

@@ -127,10 +127,13 @@ def class_periods(roster: DataFrame) -> DataFrame:
 def same_person_clusters(roster: DataFrame) -> DataFrame:
     """Ids that are joined by chains of rows with the same name in the same class."""
     sightings = (
-        roster.select("student_id", "class_id", normalized_name("student_name").alias("name"))
-        .where("student_id IS NOT NULL AND class_id IS NOT NULL AND name <> ''")
+        roster.select("student_id", "class_id", "student_name")
+        .dropna()
         .distinct()
+        .select("student_id", "class_id", normalized_name("student_name").alias("name"))
     )
+    # Filtering afterwards keeps Spark from normalizing every repeat of a name in the scan.
+    sightings = materialize(sightings).where("name <> ''")
     people = linked_components(sightings, "student_id", ["name", "class_id"])
     people = people.withColumnRenamed("component", "person_id")
     sizes = people.groupBy("person_id").agg(F.expr("count(*) AS cluster_size"))

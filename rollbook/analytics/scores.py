@@ -81,22 +81,21 @@ def rankings(students: DataFrame, results: DataFrame) -> DataFrame:
 def quantiles_by_subject(
     students: DataFrame, results: DataFrame, percentiles: Sequence[int]
 ) -> DataFrame:
-    """Score percentiles per subject from a sketch, off by at most a thousandth of the ranks."""
-    shares = [percentile / 100 for percentile in percentiles]
-    subjects = (
-        of_known_students(_points(results), students)
-        .groupBy("subject")
-        .agg(
-            F.expr("count(*) AS assessments"),
-            F.percentile_approx("points", shares, accuracy=1000).alias("points"),
-            F.lit(list(percentiles)).alias("percentile"),
+    """Per subject and percentile, the lowest score that so many percent of results do not exceed.
+
+    There are so few distinct scores that their counts are as compact as a sketch, and exact.
+    """
+    scored = of_known_students(_points(results).select("student_id", "subject", "points"), students)
+    return (
+        value_positions(scored, ["subject"], "points")
+        .withColumn("assessments", F.expr("below + frequency + above"))
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .withColumn("position", F.expr("greatest(ceil(assessments * percentile / 100.0), 1)"))
+        .where("position BETWEEN below + 1 AND below + frequency")
+        .selectExpr(
+            "subject", "percentile", "assessments", "CAST(points * 0.01 AS DECIMAL(5, 2)) AS score"
         )
     )
-    return subjects.selectExpr(
-        "subject", "assessments", "inline(arrays_zip(percentile, points))"
-    ).selectExpr(
-        "subject", "percentile", "assessments", "CAST(points * 0.01 AS DECIMAL(5, 2)) AS score"
-    )
 
 
 def trends(students: DataFrame, results: DataFrame, min_dates: int) -> DataFrame:

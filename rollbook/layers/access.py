@@ -6,10 +6,11 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.layers import gold
 from rollbook.layers.bronze import kept_rows, with_lineage
-from rollbook.layers.silver import MARKS, RESULTS, Fact, dim_students
+from rollbook.layers.silver import MARKS, RESULTS, Fact, dim_students, of_known_students
 from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, STUDENT_SUMMARY, STUDENTS, Feed, Table
 from rollbook.sources.history import read_history
 from rollbook.storage.warehouse import Snapshot, Warehouse
@@ -49,6 +50,18 @@ class Layers(ABC):
     def student_summary(self) -> DataFrame:
         return self.table(STUDENT_SUMMARY)
 
+    def register_days(self) -> DataFrame:
+        """The attendance figures of the class-days on which a register was taken."""
+        return gold.register_days(self.class_days)
+
+    def days_of_class(self, class_id: str) -> DataFrame:
+        """The class-days of one class."""
+        return self.class_days.where(F.col("class_id") == class_id)
+
+    def first_summaries(self, limit: int) -> DataFrame:
+        """The summaries of the students with the smallest ids, in that order."""
+        return self.student_summary.orderBy("student_id").limit(limit)
+
 
 class StoredLayers(Layers):
     """The tables of one warehouse version."""
@@ -64,7 +77,10 @@ class StoredLayers(Layers):
 
 
 class DerivedLayers(Layers):
-    """The tables as lazy plans over the load history. Spark computes only what a query needs."""
+    """The tables as lazy plans over the load history. Spark computes only what a query needs.
+
+    It cannot move a choice of students below an aggregation, so the narrow views do that here.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -89,6 +105,23 @@ class DerivedLayers(Layers):
     def facts(self, fact: Fact) -> DataFrame:
         return fact.cleaned(self._kept_values(fact.feed))
 
+    def register_days(self) -> DataFrame:
+        no_results = self.results.limit(0)
+        class_days = gold.class_daily_performance(self.students, self.marks, no_results)
+        return gold.register_days(class_days)
+
+    def days_of_class(self, class_id: str) -> DataFrame:
+        students = self.students.where(F.col("class_id") == class_id)
+        return gold.class_daily_performance(students, *self._facts_of(students))
+
+    def first_summaries(self, limit: int) -> DataFrame:
+        students = self.students.orderBy("student_id").limit(limit)
+        summaries = gold.student_performance_summary(students, *self._facts_of(students))
+        return summaries.orderBy("student_id")
+
+    def _facts_of(self, students: DataFrame) -> list[DataFrame]:
+        return [of_known_students(facts, students) for facts in (self.marks, self.results)]
+
     def _records(self, feed: Feed) -> DataFrame:
         return with_lineage(read_history(self._spark, self._data_dir, feed))
 

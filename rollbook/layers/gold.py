@@ -59,6 +59,18 @@ def class_daily_performance(students: DataFrame, marks: DataFrame, results: Data
     )
 
 
+def register_days(class_days: DataFrame) -> DataFrame:
+    """The attendance figures of the class-days on which a register was taken."""
+    return class_days.where("students_with_attendance > 0").selectExpr(
+        "class_id",
+        "date",
+        "students_with_attendance",
+        "present_count",
+        "absent_count",
+        "attendance_rate",
+    )
+
+
 def student_figures(students: DataFrame, marks: DataFrame, results: DataFrame) -> DataFrame:
     """The student summary, and with it `grade_level`, `is_active` and `last_present`."""
     scores = results.groupBy("student_id").agg(

@@ -12,7 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.analytics.attendance import marked_days
 from rollbook.models.stored import LinearModel
 
 # A class with little history is taken to have this many student days at the usual rate besides.
@@ -29,11 +28,11 @@ _FEATURES = (
 )
 
 
-def forecast_examples(class_days: DataFrame) -> DataFrame:
+def forecast_examples(register_days: DataFrame) -> DataFrame:
     """Each marked class-day with its `actual_rate`, and features from earlier dates only."""
     in_time = Window.partitionBy("class_id").orderBy("date")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    days = marked_days(class_days).selectExpr(
+    days = register_days.selectExpr(
         "class_id",
         "date",
         "students_with_attendance AS students",

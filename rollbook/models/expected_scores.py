@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.exact import hundredths
-from rollbook.layers.silver import of_known_students
 from rollbook.operators.skew import lookup_join
 from rollbook.schemas import ddl
 from rollbook.storage.paths import SharedPath
@@ -44,15 +43,15 @@ class ScoreModel:
     mean: float | None
 
     @classmethod
-    def fit(cls, students: DataFrame, results: DataFrame, model_dir: str) -> ScoreModel:
-        """Fit a model to the results of known students, and store it in a new folder."""
+    def fit(cls, results: DataFrame, model_dir: str) -> ScoreModel:
+        """Fit a model to results, and store it in a new folder."""
         spark = results.sparkSession
         folder = SharedPath(spark, model_dir)
         cells = results.groupBy(_CELL).agg(
             F.expr("count(*) AS results"),
             F.expr(f"sum({hundredths('score_percentage')}) AS points"),
         )
-        cells = materialize(of_known_students(cells, students))
+        cells = materialize(cells)
         mean = cells.selectExpr("sum(points) / sum(results) / 100").first()[0]
 
         cells = cells.withColumn("explained", F.lit(mean).cast("double"))

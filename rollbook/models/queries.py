@@ -54,13 +54,14 @@ def predict_assessment_scores(
     """Put the expected score next to each later result, so that surprises stand out."""
     model_dir = model_dir or scratch_folder(spark, "model")
     layers = open_layers(spark, location)
-    results = layers.results.where("score_percentage BETWEEN 0 AND 100")
-    is_earlier = F.col("assessment_date") < date.fromisoformat(cutoff)
-    model = ScoreModel.fit(layers.students, results.where(is_earlier), model_dir)
+    is_earlier = (F.col("assessment_date") < date.fromisoformat(cutoff)).alias("is_earlier")
+    results = layers.results.where("score_percentage BETWEEN 0 AND 100").select(
+        "assessment_id", "student_id", "subject", "score_percentage", is_earlier
+    )
+    results = materialize(of_known_students(results, layers.students))
 
-    later = of_known_students(results.where(~is_earlier), layers.students)
-    later = later.select("assessment_id", "student_id", "subject", "score_percentage")
-    predictions = materialize(model.predict(later))
+    model = ScoreModel.fit(results.where("is_earlier"), model_dir)
+    predictions = materialize(model.predict(results.where("NOT is_earlier").drop("is_earlier")))
     root_mean_squared_error(predictions, "score_percentage", "predicted").report(spark, model_dir)
     return predictions
 
@@ -74,8 +75,8 @@ def forecast_class_attendance(
     """
     model_dir = model_dir or scratch_folder(spark, "model")
     first_day = date.fromisoformat(cutoff)
-    class_days = open_layers(spark, location).class_days
-    examples = materialize(attendance_forecast.forecast_examples(class_days))
+    register_days = open_layers(spark, location).register_days()
+    examples = materialize(attendance_forecast.forecast_examples(register_days))
     training = examples.where(F.col("date") < first_day)
     if training.isEmpty():
         shown = ["class_id", "date", "students", "actual_rate", "0D AS baseline", "0D AS forecast"]

@@ -2,48 +2,29 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.exact import decimal_literal
-
-# No more than about a thousand values can each hold this share of the rows.
 _SMALLEST_HOT_SHARE = 0.001
-# The most values that `approx_top_k` tracks, and how many it is given for each that it may report.
-_SKETCH_CAPACITY = 1_000_000
-_TRACKED_PER_REPORTED = 50
+# Enough to see a value with the smallest hot share a hundred times.
+_ROWS_INSPECTED = 100_000
 
 
-def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values with at least `share` of the non-null rows: `estimated_records`, `total_records`.
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values whose rows would alone fill half a shuffle partition; about 1,000 at most.
 
-    One scan fills a frequent-items sketch, and only sketches are shuffled. No such value is missed,
-    and a count is too high by at most a tenth of the threshold. For a share too small for a
-    sketch, every value is counted.
+    They are estimated from a sample, since they only decide how rows are spread and never which
+    rows there are. This is for stored tables, which are cheap to count and to scan by one column.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"a share must be above 0 and at most 1, not {share}")
-    values = rows.select(F.col(column).alias("item")).dropna()
-    tracked = math.ceil(1 / share) * _TRACKED_PER_REPORTED
-    if tracked <= _SKETCH_CAPACITY:
-        counts = values.selectExpr(
-            f"approx_top_k(item, {tracked}, {tracked}) AS top", "count(*) AS total_records"
-        ).selectExpr("inline(top)", "total_records")
-    else:
-        total = values.agg(F.count("*")).scalar()
-        counts = values.groupBy("item").count().withColumn("total_records", total)
-    return counts.toDF(column, "estimated_records", "total_records").where(
-        F.col("estimated_records") >= F.col("total_records") * decimal_literal(share)
-    )
-
-
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The values whose rows would alone fill half a shuffle partition; about 1,000 at most."""
     share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
-    return [row[column] for row in heavy_hitters(rows, column, share).collect()]
+    total = rows.count()
+    inspected = min(total, _ROWS_INSPECTED)
+    if not inspected:
+        return []
+    counts = rows.select(column).sample(inspected / total, seed=0).dropna().groupBy(column).count()
+    return [value for value, _ in counts.where(F.col("count") >= inspected * share).collect()]
 
 
 def lookup_join(

@@ -15,7 +15,7 @@ class PlannedStop(RuntimeError):
 
 @dataclass(frozen=True)
 class Stop:
-    """A stop at the write of a table: just after it is published, or with its files half-way in."""
+    """A stop at the write of a table, once its files are there: before or after publishing."""
 
     table: Table
     after_publishing: bool = False

@@ -77,7 +77,7 @@ def audit_sample(students: DataFrame, marks: DataFrame, size: int) -> DataFrame:
     carry `_source_file`.
     """
     placed = lookup_join(marks, students.select("student_id", "class_id"), ["student_id"])
-    drawn = placed.withColumn("digest", F.unhex(F.sha2("attendance_id", 256)))
+    drawn = placed.withColumn("digest", F.sha2("attendance_id", 256))
     return top_per_key(drawn, ["class_id"], ["digest"], size, "sample_no").select(
         "attendance_id",
         "class_id",

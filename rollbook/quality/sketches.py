@@ -1,17 +1,27 @@
-"""Profiles from sketches: fixed memory per task, and only the sketches are shuffled."""
+"""Profiles from sketches: fixed memory per task, and only the sketches are shuffled.
+
+A large table has so many input partitions that even their sketches are too much for one task, so
+the sketches of a whole table are merged in two steps.
+"""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rollbook.functions.exact import decimal_literal
 from rollbook.schemas import Columns, Table
 
 # HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14
-_MERGED = (
+# The most values that `approx_top_k` tracks, and how many it is given for each that it may report.
+_TOP_K_CAPACITY = 1_000_000
+_TRACKED_PER_REPORTED = 50
+_MERGE_GROUPS = 1024
+_MERGED_DAYS = (
     "coalesce(sum(records), 0) AS records",
     "hll_sketch_estimate(hll_union_agg(students_sketch)) AS students",
 )
@@ -26,14 +36,59 @@ STUDENTS_SEEN = Table(
 
 def column_profile(rows: DataFrame, columns: Columns) -> DataFrame:
     """One row per column with its exact nulls and longest text, and estimated distinct values."""
-    profiles = ", ".join(
-        f"struct('{name}' AS column_name, count(*) AS row_count,"
-        f" count_if({name} IS NULL) AS null_count,"
-        f" {f'max(length({name}))' if sql_type == 'string' else 'int(NULL)'} AS max_length,"
-        f" hll_sketch_estimate({_distinct_sketch(name)}) AS distinct_values)"
-        for name, sql_type in columns.items()
+
+    def profile(name: str, sql_type: str) -> str:
+        longest = f"max(length({name}))" if sql_type == "string" else "int(NULL)"
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) AS row_count,
+            count({name}) AS value_count,
+            {longest} AS max_length,
+            {_distinct_sketch(name)} AS sketch)"""
+
+    profiles = F.array([F.expr(profile(name, sql_type)) for name, sql_type in columns.items()])
+    return (
+        _in_merge_groups(rows.select(*columns))
+        .agg(profiles.alias("profiles"))
+        .select(F.inline("profiles"))
+        # These rows list the columns even if the table is empty.
+        .unionByName(rows.limit(0).agg(profiles.alias("profiles")).select(F.inline("profiles")))
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(row_count - value_count) AS null_count"),
+            F.expr("max(max_length) AS max_length"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_values"),
+        )
+    )
+
+
+def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The values with at least `share` of the non-null rows: `estimated_records`, `total_records`.
+
+    It takes one scan. No such value is missed, and a count is too high by at most a tenth of the
+    threshold. For a share too small for a frequent-items sketch, every value is counted.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"a share must be above 0 and at most 1, not {share}")
+    values = rows.select(F.col(column).alias("item")).dropna()
+    tracked = math.ceil(1 / share) * _TRACKED_PER_REPORTED
+    if tracked <= _TOP_K_CAPACITY:
+        sketches = _in_merge_groups(values).agg(
+            F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"),
+            F.expr("count(*) AS records"),
+        )
+        merged = sketches.groupBy(F.lit(True)).agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(records) AS records"),
+        )
+        counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "records")
+    else:
+        total = values.agg(F.count("*")).scalar()
+        counts = values.groupBy("item").count().withColumn("records", total)
+    return counts.toDF(column, "estimated_records", "total_records").where(
+        F.col("estimated_records") >= F.col("total_records") * decimal_literal(share)
     )
-    return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 
 def daily_student_sketches(attendance: DataFrame) -> DataFrame:
@@ -55,7 +110,7 @@ def students_seen_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("*", periods)
         .groupBy("period", "period_start")
-        .agg(F.expr("min(date) AS first_date"), *map(F.expr, _MERGED))
+        .agg(F.expr("min(date) AS first_date"), *map(F.expr, _MERGED_DAYS))
         .selectExpr(
             "period", "coalesce(period_start, first_date) AS period_start", "records", "students"
         )
@@ -64,7 +119,11 @@ def students_seen_by_period(sketches: DataFrame) -> DataFrame:
 
 def students_seen_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """One row with the records and estimated students of any date range, both ends included."""
-    return sketches.where(F.col("date").between(first, last)).selectExpr(*_MERGED)
+    return sketches.where(F.col("date").between(first, last)).selectExpr(*_MERGED_DAYS)
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
 
 
 def _distinct_sketch(column: str) -> str:

@@ -27,16 +27,9 @@ def dashboard(class_days: DataFrame, limit: int) -> DataFrame:
     return shown.orderBy("class_id", "date").limit(limit)
 
 
-def of_class(class_days: DataFrame, class_id: str | None) -> DataFrame:
-    """The rows of one class, or of all classes if none is named, in key order."""
-    if class_id is not None:
-        class_days = class_days.where(F.col("class_id") == class_id)
-    return class_days.orderBy("class_id", "date")
-
-
-def day_by_day(class_days: DataFrame, class_id: str) -> DataFrame:
-    """One class, newest day first, with attendance written like '89.0%'."""
-    shown = class_days.where(F.col("class_id") == class_id).selectExpr(
+def day_by_day(class_days: DataFrame) -> DataFrame:
+    """The days of a class, newest first, with attendance written like '89.0%'."""
+    shown = class_days.selectExpr(
         "class_id",
         "date",
         "total_students",

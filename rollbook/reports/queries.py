@@ -39,7 +39,7 @@ def class_daily_dashboard(spark: SparkSession, location: str, limit: int = 20) -
 
 def student_summary_preview(spark: SparkSession, location: str, limit: int = 20) -> DataFrame:
     """Show the summary of the students with the smallest ids."""
-    return open_layers(spark, location).student_summary.orderBy("student_id").limit(limit)
+    return open_layers(spark, location).first_summaries(limit)
 
 
 def class_statistics(spark: SparkSession, location: str) -> DataFrame:
@@ -51,12 +51,14 @@ def class_performance_lookup(
     spark: SparkSession, location: str, class_id: str | None = "CLASS-01"
 ) -> DataFrame:
     """Fetch the daily figures of one class, or of all classes if `class_id` is None."""
-    return class_reports.of_class(open_layers(spark, location).class_days, class_id)
+    layers = open_layers(spark, location)
+    days = layers.class_days if class_id is None else layers.days_of_class(class_id)
+    return days.orderBy("class_id", "date")
 
 
 def class_daily_report(spark: SparkSession, location: str, class_id: str = "CLASS-01") -> DataFrame:
     """Report one class day by day, newest first."""
-    return class_reports.day_by_day(open_layers(spark, location).class_days, class_id)
+    return class_reports.day_by_day(open_layers(spark, location).days_of_class(class_id))
 
 
 def weekly_class_attendance(spark: SparkSession, location: str) -> DataFrame:

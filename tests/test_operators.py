@@ -2,7 +2,6 @@
 
 import random
 import statistics
-from collections import Counter
 
 import pytest
 
@@ -10,7 +9,7 @@ from rollbook.operators.components import connected_components, linked_component
 from rollbook.operators.frames import literal_rows
 from rollbook.operators.histograms import median, value_positions
 from rollbook.operators.keyed import stored_keys, top_per_key, upsert
-from rollbook.operators.skew import heavy_hitters, hot_values, lookup_join
+from rollbook.operators.skew import hot_values, lookup_join
 from tests.support import rows_of
 
 PAIR = {"a": "int", "b": "int"}
@@ -69,23 +68,7 @@ def test_salting_never_changes_a_join(spark, how, hot):
     assert rows_of(joined) == rows_of(rows.join(lookup, "a", how))
 
 
-@pytest.fixture
-def skewed(spark):
-    """A third of the rows hold 0, a fiftieth hold 1, a few are null and the others are unique."""
-    value = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 33 = 1 THEN 1 WHEN id % 300 <> 2 THEN id END"
-    return spark.range(90_000).selectExpr(f"{value} AS value")
-
-
-@pytest.mark.parametrize("share", [0.01, 0.00002])
-def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(skewed, share):
-    counts = Counter(value for (value,) in skewed.dropna().collect())
-    found = rows_of(heavy_hitters(skewed, "value", share))
-    assert [value for value, _, _ in found] == [0, 1]
-    for value, estimate, total in found:
-        assert total == counts.total()
-        assert counts[value] <= estimate <= counts[value] + total * share / 10
-
-
-def test_hot_values_are_those_that_would_overfill_a_partition(skewed):
-    assert hot_values(skewed, "value") == [0]
-    assert hot_values(skewed.limit(0), "value") == []
+def test_hot_values_are_those_that_would_overfill_a_partition(spark):
+    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS value")
+    assert hot_values(rows, "value") == [0]
+    assert hot_values(rows.limit(0), "value") == []

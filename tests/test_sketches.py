@@ -1,13 +1,14 @@
 """Estimates against the exact figures, which DuckDB counts."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from rollbook.analytics.queries import approx_score_quantiles
 from rollbook.quality import queries
-from rollbook.quality.sketches import STUDENTS_SEEN, students_seen_between
+from rollbook.quality.sketches import STUDENTS_SEEN, heavy_hitters, students_seen_between
 from rollbook.schemas import FEEDS
 from rollbook.sql_definitions import expand
 from tests.support import rows_of, run_duckdb
@@ -78,6 +79,20 @@ def test_heavy_student_ids(spark, data):
         assert estimate == pytest.approx(counts[student_id], abs=total / 200)
 
 
+@pytest.mark.parametrize("share", [0.01, 0.00002])
+def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark, share):
+    """A third of the rows hold 0, one in 33 holds 1, a few are null and the others are unique."""
+    value = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 33 = 1 THEN 1 WHEN id % 300 <> 2 THEN id END"
+    skewed = spark.range(90_000).selectExpr(f"{value} AS value")
+    counts = Counter(value for (value,) in skewed.dropna().collect())
+
+    found = rows_of(heavy_hitters(skewed, "value", share))
+    assert [value for value, _, _ in found] == [0, 1]
+    for value, estimate, total in found:
+        assert total == counts.total()
+        assert counts[value] <= estimate <= counts[value] + total * share / 10
+
+
 def test_score_quantiles_are_values_near_their_rank(spark, data):
     statement = """SELECT subject, list(score_percentage ORDER BY score_percentage)
         FROM {{fact_assessments}} WHERE score_percentage IS NOT NULL GROUP BY ALL"""
