@@ -39,10 +39,10 @@ NULL_WORDS = (
 
 # RFC 4180. Every repetition is possessive, so matching takes linear time and constant stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BYTE_ORDER_MARK = "\ufeff"
-_LINE = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+BYTE_ORDER_MARK = "\ufeff"
+_LINE = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
-_LINES_PER_BLOCK = 1000
+LINES_PER_BLOCK = 1000
 
 
 def inspect_csv(files: DataFrame, feed: Feed) -> DataFrame:
@@ -75,22 +75,27 @@ def parse_csv(files: DataFrame, feed: Feed) -> DataFrame:
         .selectExpr(
             *FILE_IDENTITY,
             "missing_columns",
-            "IF(accepted, NULL, 'missing_columns') AS file_problem",
             "IF(accepted, NULL, file_text) AS rejected_text",
             "IF(accepted, lines, array('')) AS lines",
             *[f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in feed.columns],
         )
         # The outer form keeps Spark from cutting the text once more for a filter on empty arrays.
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (record_no, line)")
-        .repartition("file_id", F.expr(f"record_no DIV {_LINES_PER_BLOCK}"))
+        .repartition("file_id", F.expr(f"record_no DIV {LINES_PER_BLOCK}"))
         .withColumn("fields", _fields(F.col("line")))
     )
     texts = {f"{name}_text": _unquoted(F.expr(f"get(fields, {name}_at)")) for name in feed.columns}
+    return typed_lines(lines.withColumns(texts), feed)
+
+
+def typed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Make parsed rows from each `line` and its fields, in columns named `<column>_text`."""
     values = {
         name: read_as(F.expr(f"IF({_has_value(name)}, {name}_text, NULL)"), sql_type)
         for name, sql_type in feed.columns.items()
     }
-    typed = lines.withColumns(texts).withColumns(values)
+    file_problem = F.expr("IF(missing_columns = '', NULL, 'missing_columns')")
+    typed = lines.withColumns({**values, "file_problem": file_problem})
     return judged(typed, feed, needs_value=_has_value, record_text="line")
 
 
@@ -102,7 +107,7 @@ def _lines(text: Column) -> Column:
     """The records of a file. Only quotes can hide a line break, so without any a split will do."""
     plain = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     with_quoting = F.regexp_extract_all(text, F.lit(_LINE))
-    needs_care = text.contains('"') | text.startswith(_BYTE_ORDER_MARK)
+    needs_care = text.contains('"') | text.startswith(BYTE_ORDER_MARK)
     return F.array_remove(F.when(needs_care, with_quoting).otherwise(plain), "")
 
 

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.schemas import LANDED_FILE, Feed, ddl
-from rollbook.sources.csv_files import parse_csv
+from rollbook.operators.frames import union_all
+from rollbook.schemas import FILE_IDENTITY, LANDED_FILE, Feed, ddl
+from rollbook.sources.csv_files import inspect_csv, parse_csv
 from rollbook.sources.json_documents import parse_json
+from rollbook.sources.large_csv import parse_large_csv
+from rollbook.sources.records import file_identity
 from rollbook.storage.paths import SharedPath
 
+LARGE_CSV_BYTES = 128 * 2**20
 
-def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
+
+def landed_files(
+    spark: SparkSession, location: str, feed: Feed, large_csv_bytes: int = LARGE_CSV_BYTES
+) -> DataFrame:
     """One row per landed file of a feed: `file_id`, `file_path`, `received_at` and `file_text`.
 
     The location is one of:
@@ -19,7 +27,8 @@ def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     - a folder with files such as `students*.csv` or `assessments*.json` at any depth;
     - one file, under any name.
 
-    A real file is received at its modification time, in UTC. Spark skips files of zero bytes.
+    Spark skips real files of zero bytes. A CSV file of more than `large_csv_bytes` gets a null
+    text, and is streamed from its path when it is parsed.
 
     Raises:
         FileNotFoundError: if the location holds nothing for the feed.
@@ -27,7 +36,7 @@ def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     path = SharedPath(spark, location)
     table = path / f"{feed.landing_table}.parquet"
     if table.exists():
-        return spark.read.schema(ddl(LANDED_FILE)).parquet(str(table))
+        return spark.read.schema(ddl(LANDED_FILE)).parquet(str(table)).fillna({"file_text": ""})
     if not path.exists():
         raise FileNotFoundError(f"{path} does not exist")
 
@@ -36,7 +45,11 @@ def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     files = reader.load(str(path), pathGlobFilter=pattern, recursiveFileLookup=True)
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"{path} holds no {feed.name} files")
-    return as_landed(files)
+    if feed.file_format != "csv":
+        return as_landed(files)
+    is_large = F.col("length") > large_csv_bytes
+    large = files.where(is_large).selectExpr(*file_identity("path", "modificationTime"))
+    return union_all([as_landed(files.where(~is_large)), large])
 
 
 def file_pattern(feed: Feed) -> str:
@@ -46,15 +59,35 @@ def file_pattern(feed: Feed) -> str:
 
 def as_landed(binary_files: DataFrame) -> DataFrame:
     """Give a batch or a stream from Spark's `binaryFile` source the columns of landed files."""
-    return binary_files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "path AS file_path",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        " AS received_at",
-        "make_valid_utf8(CAST(content AS STRING)) AS file_text",
-    )
+    text = "coalesce(make_valid_utf8(CAST(content AS STRING)), '') AS file_text"
+    return binary_files.selectExpr(*file_identity("path", "modificationTime"), text)
 
 
 def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
     """Read landed files in the feed's format into parsed rows."""
-    return parse_csv(files, feed) if feed.file_format == "csv" else parse_json(files, feed)
+    if feed.file_format == "json":
+        return parse_json(files, feed)
+    return union_all([parse_csv(_with_text(files), feed), *_parsed_large_files(files, feed)])
+
+
+def check_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
+    """The identity of each landed CSV file, `accepted`, `missing_columns` and `record_count`."""
+    large = [
+        parsed.groupBy(*FILE_IDENTITY, "missing_columns").agg(
+            F.expr("missing_columns = '' AS accepted"),
+            F.expr("count_if(record_no > 0) AS record_count"),
+        )
+        for parsed in _parsed_large_files(files, feed)
+    ]
+    verdicts = union_all([inspect_csv(_with_text(files), feed), *large])
+    return verdicts.selectExpr(*FILE_IDENTITY, "accepted", "missing_columns", "record_count")
+
+
+def _with_text(files: DataFrame) -> DataFrame:
+    return files.where("file_text IS NOT NULL")
+
+
+def _parsed_large_files(files: DataFrame, feed: Feed) -> list[DataFrame]:
+    """One frame for the files without text, or none. Only their names are collected."""
+    large = files.where("file_text IS NULL").selectExpr(*FILE_IDENTITY).collect()
+    return [parse_large_csv(files.sparkSession, large, feed)] if large else []

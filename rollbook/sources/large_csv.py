@@ -1,0 +1,70 @@
+"""CSV files that are too large to be held in a row. Spark's CSV reader streams them instead.
+
+Files with the same header are read together. The reader takes a file's first line end to hold for
+all of it, and reads CRLF inside quotes as LF. A rejected file is not copied into the quarantine.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.operators.frames import literal_rows, union_all
+from rollbook.schemas import FILE_IDENTITY, Feed, ddl
+from rollbook.session import in_parallel
+from rollbook.sources.csv_files import BYTE_ORDER_MARK, LINES_PER_BLOCK, inspect_csv, typed_lines
+from rollbook.sources.records import file_identity
+
+
+def parse_large_csv(spark: SparkSession, files: Sequence[Row], feed: Feed) -> DataFrame:
+    """Read files, given by `file_id`, `file_path` and `received_at`, into parsed rows."""
+    headers = in_parallel(spark, [partial(_header, spark, file.file_path, feed) for file in files])
+    verdicts, paths_by_header = [], defaultdict(list)
+    for file, (header, missing) in zip(files, headers):
+        verdicts.append((*file, missing))
+        if not missing:
+            paths_by_header[tuple(header)].append(file.file_path)
+
+    file_lines = literal_rows(spark, verdicts, {**FILE_IDENTITY, "missing_columns": "string"})
+    texts = ["rejected_text", "line", *(f"{name}_text" for name in feed.columns)]
+    no_texts = [f"string(NULL) AS {name}" for name in texts]
+    lines = [
+        file_lines.selectExpr("*", "0 AS record_no", *no_texts),
+        *(_record_lines(spark, paths, header, feed) for header, paths in paths_by_header.items()),
+    ]
+    return typed_lines(union_all(lines), feed)
+
+
+def _header(spark: SparkSession, path: str, feed: Feed) -> Row:
+    """The names in a file's first line, and the required ones that it lacks."""
+    lines = spark.read.text(_without_wildcards(path)).toDF("file_text")
+    filled = lines.where(~F.col("file_text").isin("", BYTE_ORDER_MARK))
+    blank = literal_rows(spark, [[""]], {"file_text": "string"})
+    return inspect_csv(filled.union(blank), feed).select("header", "missing_columns").first()
+
+
+def _record_lines(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], feed: Feed
+) -> DataFrame:
+    """A quote can hide a line break, so one task has to scan a file. It deals out the records."""
+    fields = [f"field_{position}" for position in range(len(header))]
+    reader = spark.read.schema(ddl(dict.fromkeys(fields, "string")))
+    reader = reader.options(header=True, multiLine=True, escape='"')
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    lines = reader.csv(list(map(_without_wildcards, paths))).selectExpr(
+        *file_identity(path, "_metadata.file_modification_time"),
+        "'' AS missing_columns",
+        "1 AS record_no",
+        f"to_csv(struct({', '.join(fields)}), map('escape', '\"')) AS line",
+        *[f"{fields[header.index(name)]} AS {name}_text" for name in feed.columns],
+    )
+    return lines.repartition(F.expr(f"monotonically_increasing_id() DIV {LINES_PER_BLOCK}"))
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -9,16 +9,15 @@ from rollbook.functions.text import file_name
 from rollbook.operators.frames import union_all
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, STUDENTS, Feed
 from rollbook.sources import json_structure
-from rollbook.sources.csv_files import inspect_csv
 from rollbook.sources.json_documents import inspect_json
-from rollbook.sources.landing import landed_files, parse_files
+from rollbook.sources.landing import check_csv_files, landed_files, parse_files
 from rollbook.sources.records import record_rows
 
 
 def landing_csv_check(spark: SparkSession, landing: str) -> DataFrame:
     """Check every landed CSV file for its required columns, and count its records."""
     return union_all(
-        inspect_csv(landed_files(spark, landing, feed), feed).select(
+        check_csv_files(landed_files(spark, landing, feed), feed).select(
             F.lit(feed.name).alias("feed"),
             "file_id",
             file_name("file_path").alias("source_file"),

@@ -1,8 +1,8 @@
 """The shape that the CSV and JSON readers share.
 
 A reader turns landed files into *parsed rows*. Each file gives one row with `record_no` 0, which
-stands for the file itself, and one row for each of its records if it is accepted. So a single pass
-over the text accounts for every file and record. The columns are:
+stands for the file itself, and if it is accepted a row with a higher number for each record. So a
+single pass over the text accounts for every file and record. The columns are:
 
 - the file's `file_id`, `file_path` and `received_at`, and `record_no`;
 - the feed's columns, typed, and null where a value cannot be read;
@@ -22,6 +22,16 @@ from rollbook.schemas import FILE_IDENTITY, Feed
 _PROBLEM_BY_TYPE = {"int": "bad_number", "date": "bad_date", "timestamp_ntz": "bad_timestamp"}
 
 
+def file_identity(path: str, modified: str) -> list[str]:
+    """SQL for the identity of a real file, which is received at its modification time in UTC."""
+    epoch = "TIMESTAMP_NTZ '1970-01-01'"
+    return [
+        f"xxhash64({path}) AS file_id",
+        f"{path} AS file_path",
+        f"timestampadd(MICROSECOND, unix_micros({modified}), {epoch}) AS received_at",
+    ]
+
+
 def file_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_no = 0")
 

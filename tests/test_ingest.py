@@ -76,6 +76,20 @@ def test_a_strict_load_names_the_missing_columns_and_stores_nothing(warehouse, f
     assert warehouse.snapshot().tables == {}
 
 
+def test_large_and_small_files_are_loaded_together_and_once(spark, warehouse, tmp_path):
+    many = [mark(f"ATT-{number}", "S-1") for number in range(50)] + [mark("", 'S,"1"')]
+    landing = land(tmp_path / "in", attendance_large=many, attendance_small=[mark("A", "S-1")])
+    files = landed_files(spark, landing, ATTENDANCE, large_csv_bytes=1000)
+    first, again = (ingest_files(warehouse, ATTENDANCE, files) for _ in range(2))
+
+    assert (first.files_received, first.rows_added, again.files_received) == (2, 51, 0)
+    ledger = warehouse.read(ATTENDANCE.ledger)
+    assert rows_of(ledger, "records_read", "rows_added") == [(1, 1), (51, 50)]
+    assert rows_of(warehouse.read(ATTENDANCE.refused_records), "raw_text") == [
+        (',"S,""1""",2025-01-10,PRESENT,2025-01-10T08:00:00',)
+    ]
+
+
 def test_a_missing_source_is_skipped_with_a_warning(warehouse, tmp_path, caplog):
     reports = ingest_landing(warehouse, land(tmp_path / "in", students=[student("S-0001")]))
     assert [report.table_rows for report in reports] == [1, 0, 0]

@@ -6,12 +6,14 @@ import os
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.schemas import ATTENDANCE, STUDENTS
 from rollbook.sources import queries
 from rollbook.sources.csv_files import NULL_WORDS
-from rollbook.sources.landing import landed_files
+from rollbook.sources.landing import check_csv_files, landed_files, parse_files
+from rollbook.sources.records import record_rows
 from tests.support import csv_text, land, mark, result, rows_of, student, write_data
 
 
@@ -144,3 +146,19 @@ def test_real_files_are_found_by_name_at_any_depth(spark, tmp_path):
     assert file.received_at == datetime(1970, 1, 2)
     with pytest.raises(FileNotFoundError, match="no attendance files"):
         landed_files(spark, str(tmp_path), ATTENDANCE)
+
+
+@pytest.mark.parametrize("feed", [STUDENTS, ATTENDANCE], ids=lambda feed: feed.name)
+def test_large_files_stream_to_the_same_records(spark, awkward_data, tmp_path, set_conf, feed):
+    texts = pq.read_table(f"{awkward_data}/{feed.landing_table}.parquet")["file_text"].to_pylist()
+    for number, text in enumerate(texts):
+        (tmp_path / f"{feed.name} [{number}]+%.csv").write_bytes(text.encode())
+
+    def outcome(large_csv_bytes):
+        files = landed_files(spark, str(tmp_path), feed, large_csv_bytes)
+        records = record_rows(parse_files(files, feed)).drop("record_no", "raw_text")
+        return rows_of(check_csv_files(files, feed)), rows_of(records)
+
+    held_whole = outcome(large_csv_bytes=2**20)
+    set_conf({"spark.sql.sources.binaryFile.maxLength": "0"})
+    assert outcome(large_csv_bytes=0) == held_whole
