@@ -7,21 +7,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import QUERIES
+from rollbook.models import scoring
 from rollbook.plans import run
 from rollbook.plans.backfill import backfill
-from rollbook.plans.corrections import roll_back_load
+from rollbook.plans.corrections import insert_class_days, roll_back_load
 from rollbook.plans.ingest import daily_account, ingest_files
 from rollbook.plans.maintenance import compact, unused_folders
 from rollbook.plans.refresh import refresh
 from rollbook.plans.transform import transform
 from rollbook.reports import overview
 from rollbook.reports.free_sql import run_sql
-from rollbook.schemas import FEEDS
+from rollbook.schemas import CLASS_DAYS, FEEDS, ddl
 from rollbook.session import build_session
 from rollbook.sources.history import read_history
 from rollbook.sources.landing import landed_files
@@ -46,6 +47,11 @@ _STREAMS = {
         unattended_results,
     )
 }
+_DATED_SCORES = {
+    "risks": scoring.student_risks,
+    "forecasts": scoring.class_forecasts,
+    "results": scoring.expected_scores,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -109,6 +115,14 @@ def _rollback(options: argparse.Namespace) -> None:
     _emit(roll_back_load(warehouse, feed, history, options.load), options)
 
 
+def _insert(options: argparse.Namespace) -> None:
+    """Add hand-entered class-days from a CSV file with the columns of the gold table, in order."""
+    warehouse = _existing_warehouse(options)
+    reader = warehouse.spark.read.schema(ddl(CLASS_DAYS.columns))
+    rows = reader.csv(options.path, header=True, enforceSchema=False, mode="FAILFAST")
+    _emit(insert_class_days(warehouse, rows), options)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on an inbox folder."""
     job = _STREAMS[options.job](_warehouse(options), options.inbox)
@@ -145,6 +159,15 @@ def _query(options: argparse.Namespace) -> None:
     _emit(QUERIES[options.name](_session(options), options.location, **dict(options.set)), options)
 
 
+def _score(options: argparse.Namespace) -> None:
+    """Apply a stored model to a warehouse or a load history."""
+    inputs = (_session(options), options.location, options.model)
+    if options.what == "segments":
+        _emit(scoring.current_segments(*inputs), options)
+    else:
+        _emit(_DATED_SCORES[options.what](*inputs, options.day), options)
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
     width = max(map(len, QUERIES))
@@ -225,6 +248,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--every", help="keep running at an interval such as '1 minute'")
 
+    command = add(_score, "model")
+    command.add_argument("what", choices=[*_DATED_SCORES, "segments"])
+    command.add_argument("location")
+    command.add_argument("--day", type=date.fromisoformat, default=date.today())
+
+    add(_insert, "warehouse").add_argument("path")
     add(_compact, "warehouse")
     add(_unused, "warehouse").add_argument("--keep-versions", type=int, default=1)
     add(_sql, "warehouse").add_argument("statement")

@@ -95,7 +95,7 @@ class DerivedLayers(Layers):
             if table is fact.feed.bronze:
                 return kept_rows(self._records(fact.feed), fact.feed)
             if table is fact.table:
-                return fact.accepted(self._kept_values(fact.feed), self.students)
+                return fact.accepted(self._kept_values(fact.feed), self.students, is_stored=False)
         if table is CLASS_DAYS:
             return gold.class_daily_performance(self.students, self.marks, self.results)
         if table is STUDENT_SUMMARY:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.exact import rounded_ratio
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, salted_join
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, FACT_ASSESSMENTS, FACT_ATTENDANCE, Feed, Table
 
 UNKNOWN = "UNKNOWN"
@@ -73,14 +73,14 @@ class Fact:
         return self.derive(bronze_rows.where(f"NOT ({faulty})"))
 
     def accepted(
-        self, bronze_rows: DataFrame, students: DataFrame, hot_students: Collection[str] = ()
+        self, bronze_rows: DataFrame, students: DataFrame, is_stored: bool = True
     ) -> DataFrame:
-        """The rows of the fact table. The facts of `hot_students` are spread over all tasks."""
+        """The rows of the fact table. Stored bronze rows are first searched for busy students."""
         own_columns = [name for name in self.table.columns if name != "class_id"]
         facts = self.cleaned(bronze_rows).selectExpr(*own_columns)
         classes = students.select("student_id", "class_id")
-        joined = lookup_join(facts, classes, ["student_id"], hot=hot_students)
-        return joined.selectExpr(*self.table.columns)
+        join = salted_join if is_stored else lookup_join
+        return join(facts, classes, ["student_id"]).selectExpr(*self.table.columns)
 
     def with_reason(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
         """Add `reason`: why silver refuses a bronze row, or null if it takes it.
@@ -127,7 +127,7 @@ FACTS = (MARKS, RESULTS)
 def with_class(totals: DataFrame, students: DataFrame) -> DataFrame:
     """Add each student's current class, and leave out students who are not on the roster.
 
-    This is for totals, of which a student has few. Single facts need `lookup_join`.
+    This is for totals, of which a student has few. Single facts need `rollbook.operators.skew`.
     """
     return totals.join(students.select("student_id", "class_id"), "student_id")
 

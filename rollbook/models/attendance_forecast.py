@@ -9,10 +9,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.models.stored import LinearModel
+from rollbook.operators.frames import union_all
 
 # A class with little history is taken to have this many student days at the usual rate besides.
 _USUAL_RATE = 0.9
@@ -70,12 +71,24 @@ def forecast_from(model: LinearModel, examples: DataFrame, cutoff: date) -> Data
     """The class-days from the cutoff on with a `forecast`, and the earlier rate as `baseline`."""
     training = examples.where(F.col("date") < cutoff)
     rate = F.expr("sum(present_count) / sum(students) AS class_rate")
-    later = examples.where(F.col("date") >= cutoff).withColumn("prediction", model.value())
+    later = examples.where(F.col("date") >= cutoff)
     return later.join(training.groupBy("class_id").agg(rate), "class_id", "left").select(
         "class_id",
         "date",
         "students",
         "actual_rate",
         F.coalesce("class_rate", training.agg(rate).scalar()).alias("baseline"),
-        F.expr("least(greatest(prediction, 0), 1) AS forecast"),
+        _forecast(model),
     )
+
+
+def forecast_on(day: date, model: LinearModel, register_days: DataFrame) -> DataFrame:
+    """The `forecast` for a day that may lie ahead, for each class that was marked before it."""
+    earlier = register_days.where(F.col("date") < day)
+    asked = earlier.select("class_id", F.lit(day).alias("date")).distinct()
+    examples = forecast_examples(union_all([earlier, asked]))
+    return examples.where(F.col("date") == day).select("class_id", "date", _forecast(model))
+
+
+def _forecast(model: LinearModel) -> Column:
+    return F.least(F.greatest(model.value(), F.lit(0)), F.lit(1)).alias("forecast")

@@ -1,7 +1,7 @@
 """Each model fitted, stored, measured against its baseline and applied.
 
 `data_dir` is a folder with the load history. `location` is such a folder or a warehouse. A model is
-stored in `model_dir`, which must not exist yet; by default that is a new folder under
+stored in `model_dir`, which must not hold one yet; by default that is a new folder under
 `spark.checkpoint.dir`. Only data from before `cutoff` is learned from.
 """
 
@@ -17,7 +17,7 @@ from rollbook.layers.silver import of_known_students
 from rollbook.models import attendance_forecast, student_risk
 from rollbook.models.evaluation import area_under_roc, root_mean_squared_error
 from rollbook.models.expected_scores import ScoreModel
-from rollbook.models.segments import Segments
+from rollbook.models.segments import Segments, segmentable_students
 from rollbook.schemas import STUDENTS
 from rollbook.sources.history import read_history
 from rollbook.storage.scratch import materialize, scratch_folder
@@ -94,10 +94,7 @@ def student_segments(
     spark: SparkSession, location: str, count: int = 4, model_dir: str | None = None
 ) -> DataFrame:
     """Divide the active students with marks and results into groups, numbered by mean score."""
-    layers = open_layers(spark, location)
-    with_facts = layers.student_summary.where("total_attendance_days > 0 AND total_assessments > 0")
-    students = of_known_students(with_facts, layers.students.where("is_active"))
-    students = materialize(students.select("student_id", "attendance_rate", "avg_score"))
+    students = materialize(segmentable_students(open_layers(spark, location)))
     segments = Segments.fit(students, count)
     segments.save(spark, model_dir or scratch_folder(spark, "model"))
     return segments.assign(students)

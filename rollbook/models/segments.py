@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.layers.access import Layers
 from rollbook.models.stored import StoredAsJson
+from rollbook.session import in_parallel
 from rollbook.storage.scratch import materialize
 
 _MEASURES = ("attendance_rate", "avg_score")
 _ATTEMPTS = 20
+_STARTS = 3
 _ONE_CENTRE = [[0.0, 0.0]]
 
 
@@ -47,9 +51,9 @@ class Segments(StoredAsJson):
         means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in _MEASURES]
         count = min(count, distinct)
 
-        # Now and then k-means leaves a centre without members, and another start is needed.
-        for seed in range(_ATTEMPTS):
-            found = cls(scales, _k_means(points, scales, count, seed), means=[])
+        # Now and then k-means leaves a centre without members, and another attempt is needed.
+        for attempt in range(_ATTEMPTS):
+            found = cls(scales, _k_means(points, scales, count, attempt), means=[])
             members = points.groupBy(found._nearest().alias("index")).agg(*means).collect()
             if len(members) == count:
                 members.sort(key=lambda row: (row.avg_score, row.attendance_rate))
@@ -74,6 +78,13 @@ class Segments(StoredAsJson):
         return F.array_min(F.array(options))["index"]
 
 
+def segmentable_students(layers: Layers) -> DataFrame:
+    """The two measures of the active students who have both marks and results."""
+    with_facts = layers.student_summary.where("total_attendance_days > 0 AND total_assessments > 0")
+    active = with_facts.join(layers.students.where("is_active"), "student_id", "left_semi")
+    return active.select("student_id", *_MEASURES)
+
+
 def _scale(name: str) -> Column:
     """Aggregate: 1 over the population standard deviation of a measure, or 0 if it is constant."""
     mean = f"sum(weight * {name}) / sum(weight)"
@@ -85,10 +96,18 @@ def _scaled(scales: list[float]) -> list[Column]:
     return [F.col(name).cast("double") * scale for name, scale in zip(_MEASURES, scales)]
 
 
-def _k_means(points: DataFrame, scales: list[float], count: int, seed: int) -> list[list[float]]:
+def _k_means(points: DataFrame, scales: list[float], count: int, attempt: int) -> list[list[float]]:
+    """The centres of the best of a few starts, since one start may settle on outliers."""
     if count < 2:
         return _ONE_CENTRE
-    start = "random" if seed else "k-means||"
-    k_means = KMeans(k=count, weightCol="weight", initMode=start, seed=seed, maxIter=100, tol=2e-3)
-    model = k_means.fit(points.withColumn("features", array_to_vector(F.array(_scaled(scales)))))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    features = points.withColumn("features", array_to_vector(F.array(_scaled(scales))))
+
+    def fit(seed: int) -> KMeansModel:
+        start = "random" if seed else "k-means||"
+        settings = {"weightCol": "weight", "maxIter": 100, "tol": 2e-3}
+        return KMeans(k=count, initMode=start, seed=seed, **settings).fit(features)
+
+    seeds = range(attempt * _STARTS, (attempt + 1) * _STARTS)
+    models = in_parallel(points.sparkSession, [partial(fit, seed) for seed in seeds])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

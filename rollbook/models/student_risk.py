@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layers.bronze import row_per_load
@@ -97,8 +97,21 @@ def fit_risk_model(examples: DataFrame) -> LinearModel:
 
 def with_risk(model: LinearModel, examples: DataFrame) -> DataFrame:
     """The students at the cutoff with their `outcome`, `baseline` and learned `risk`."""
-    risk = (1 / (1 + F.exp(-model.value()))).alias("risk")
-    return examples.where("NOT is_training").select("student_id", "outcome", "baseline", risk)
+    at_cutoff = examples.where("NOT is_training")
+    return at_cutoff.select("student_id", "outcome", "baseline", _risk(model))
+
+
+def risks_on(
+    day: date, model: LinearModel, students: DataFrame, marks: DataFrame, results: DataFrame
+) -> DataFrame:
+    """Each student's `risk` from their facts before a day, when no outcome is known yet."""
+    profiles = _profiles(marks, results, day).where("NOT is_training")
+    described = _with_features(students.join(profiles, "student_id", "left"))
+    return described.select("student_id", "class_id", _risk(model))
+
+
+def _risk(model: LinearModel) -> Column:
+    return (1 / (1 + F.exp(-model.value()))).alias("risk")
 
 
 def _for_both_origins(rows: DataFrame, time_column: str, cutoff: date) -> DataFrame:
@@ -133,14 +146,16 @@ def _profiles(marks: DataFrame, results: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _as_examples(profiles: DataFrame) -> DataFrame:
+    described = _with_features(profiles)
+    return described.select("student_id", "is_training", "outcome", "baseline", *_FEATURES)
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
     """Absence shares are shrunk toward the usual, and their roots tame the few very large ones."""
     counts = profiles.fillna(0, ["earlier_days", "absences", "recent_days", "recent_absences"])
     share = f"(absences + {_USUAL_ABSENCE * _PRIOR_DAYS}D) / (earlier_days + {_PRIOR_DAYS})"
     return counts.selectExpr(
-        "student_id",
-        "is_training",
-        "outcome",
-        "baseline",
+        "* EXCEPT (mean_score)",
         f"sqrt({share}) AS absence",
         f"sqrt((recent_absences + {share}) / (recent_days + 1)) AS recent_absence",
         f"coalesce(mean_score, {_USUAL_SCORE}) AS mean_score",

@@ -1,4 +1,8 @@
-"""Find the keys that hold a large share of the rows, and join on them without a straggler."""
+"""Joins of many rows to a lookup, where one key may hold a large share of the rows.
+
+A lookup has one or a few rows per key. It grows with the data, so there is no broadcast hint, and
+Spark broadcasts it only while its size allows. These joins see to what happens beyond that.
+"""
 
 from __future__ import annotations
 
@@ -12,21 +16,6 @@ _SMALLEST_HOT_SHARE = 0.001
 _ROWS_INSPECTED = 100_000
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The values whose rows would alone fill half a shuffle partition; about 1,000 at most.
-
-    They are estimated from a sample, since they only decide how rows are spread and never which
-    rows there are. This is for stored tables, which are cheap to count and to scan by one column.
-    """
-    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
-    total = rows.count()
-    inspected = min(total, _ROWS_INSPECTED)
-    if not inspected:
-        return []
-    counts = rows.select(column).sample(inspected / total, seed=0).dropna().groupBy(column).count()
-    return [value for value, _ in counts.where(F.col("count") >= inspected * share).collect()]
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -34,15 +23,12 @@ def lookup_join(
     how: str = "inner",
     hot: Collection = (),
 ) -> DataFrame:
-    """Join rows, of which one key may hold most, to a lookup with one or a few rows per key.
-
-    There is no broadcast hint, so Spark broadcasts the lookup only while its size allows. Beyond
-    that, both sides are shuffled by the key and a salt, which helps in two ways:
+    """Join on the key and a salt. The result is that of a plain join, and nothing runs yet.
 
     - The rows of a `hot` value of the first key column are spread over all salts, and its lookup
-      row is repeated for each.
+      rows are repeated for each.
     - Any other key has one salt. Adaptive execution splits an oversized partition only if no
-      neighbouring aggregation or window shares the join's shuffle, and the salt sees to that.
+      neighbouring aggregation or window shares the join's shuffle, and the salt rules that out.
     """
     last_salt = 2 ** _shuffle_partitions(rows).bit_length() - 1
     row_salt = lookup_salt = F.hash(*key).bitwiseAND(last_salt)
@@ -55,5 +41,36 @@ def lookup_join(
     return salted.join(lookup.withColumn("_salt", lookup_salt), [*key, "_salt"], how).drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` that first finds the hot values, unless the lookup will be broadcast.
+
+    That reads `rows` once more, so this is for stored tables, which are cheap to scan by column.
+    """
+    hot = [] if _will_be_broadcast(lookup) else hot_values(rows, key[0])
+    return lookup_join(rows, lookup, key, how, hot)
+
+
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values whose rows would alone fill half a shuffle partition; about 1,000 at most.
+
+    A sample is enough, since they only decide how rows are spread and never which rows there are.
+    """
+    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
+    total = rows.count()
+    inspected = min(total, _ROWS_INSPECTED)
+    if not inspected:
+        return []
+    counts = rows.select(column).sample(inspected / total, seed=0).dropna().groupBy(column).count()
+    return [value for value, _ in counts.where(F.col("count") >= inspected * share).collect()]
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """The planner's own size check, for which PySpark has no public call."""
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

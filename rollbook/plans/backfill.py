@@ -5,15 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.functions.text import timestamp_literal
 from rollbook.layers.bronze import added_rows, kept_rows, with_lineage
-from rollbook.schemas import FEEDS, Feed
+from rollbook.schemas import FEEDS, UNDONE_LOADS, Feed
 from rollbook.session import in_parallel
 from rollbook.sources.history import read_history
-from rollbook.storage.warehouse import Transaction, Warehouse
+from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +48,7 @@ def store_loads(transaction: Transaction, feed: Feed, loads: DataFrame) -> LoadC
 
     Storing the same records again changes neither table.
     """
-    records = with_lineage(loads)
+    records = standing_records(transaction, feed, loads)
     merge = _keep_newest if feed.is_full_load else _append_unknown
     jobs = [partial(job, transaction, feed, records) for job in (merge, _quarantine_null_keys)]
     counts = LoadCounts(feed.name, *in_parallel(transaction.spark, jobs))
@@ -58,6 +61,20 @@ def store_loads(transaction: Transaction, feed: Feed, loads: DataFrame) -> LoadC
     return counts
 
 
+def standing_records(snapshot: Snapshot, feed: Feed, loads: DataFrame) -> DataFrame:
+    """Staged records with the lineage columns of bronze, less the loads that were undone."""
+    undone = [timestamp_literal(load) for load in undone_loads(snapshot, feed)]
+    return with_lineage(loads.where(~F.col("ingested_at").isin(undone)) if undone else loads)
+
+
+def undone_loads(snapshot: Snapshot, feed: Feed) -> list[datetime]:
+    """The loads of a feed that were rolled back. That is done by hand, so they are few."""
+    if not snapshot.parts(UNDONE_LOADS):
+        return []
+    entries = snapshot.read(UNDONE_LOADS).where(F.col("feed") == feed.name)
+    return [entry["_ingested_at"] for entry in entries.collect()]
+
+
 def _append_unknown(transaction: Transaction, feed: Feed, records: DataFrame) -> int:
     added = added_rows(transaction.read(feed.bronze), records, feed)
     return transaction.append(feed.bronze, added).row_count

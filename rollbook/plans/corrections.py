@@ -9,23 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import timestamp_literal
-from rollbook.layers.bronze import kept_rows, with_lineage
+from rollbook.layers.bronze import kept_rows
 from rollbook.operators.frames import literal_rows, union_all
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import salted_join
+from rollbook.plans.backfill import standing_records, undone_loads
 from rollbook.quality.gates import require_sound
-from rollbook.schemas import CLASS_DAYS, Feed, Table
+from rollbook.schemas import CLASS_DAYS, UNDONE_LOADS, Feed
 from rollbook.storage.warehouse import Warehouse, months_of
 
 log = logging.getLogger(__name__)
 
-UNDONE_LOADS = Table(
-    "audit",
-    "undone_loads",
-    {"feed": "string", "_ingested_at": "timestamp_ntz"},
-    key=("feed", "_ingested_at"),
-    stamp="_undone_at",
-)
-
 # How many refused keys are logged. The result lists all of them.
 _EXAMPLES = 20
 
@@ -42,8 +35,8 @@ def roll_back_load(
 ) -> DataFrame:
     """Take a load out of bronze, all or nothing, and refill its keys from the other loads.
 
-    Only the parts that hold rows of the load are rewritten. A load that was undone earlier
-    refills nothing, and undoing a load again changes nothing.
+    Only the parts that hold rows of the load are rewritten. An undone load is remembered, so no
+    later rollback or backfill brings it back, and undoing it again changes nothing.
 
     Args:
         history: The feed's staged records, which must include every load that may refill a key.
@@ -55,16 +48,15 @@ def roll_back_load(
     """
     is_from_load = F.col("_ingested_at") == timestamp_literal(load)
     with warehouse.transaction() as transaction:
-        entry = literal_rows(warehouse.spark, [(feed.name, load)], UNDONE_LOADS.columns)
-        undone = transaction.read(UNDONE_LOADS).where(F.col("feed") == feed.name)
-        transaction.append(UNDONE_LOADS, entry.join(undone, "_ingested_at", "left_anti"))
+        if datetime.fromisoformat(str(load)) not in undone_loads(transaction, feed):
+            entry = literal_rows(warehouse.spark, [(feed.name, load)], UNDONE_LOADS.columns)
+            transaction.append(UNDONE_LOADS, entry)
 
         parts = transaction.parts_holding(feed.bronze, is_from_load)
         stored = transaction.read(feed.bronze, parts)
         removed = stored.where(is_from_load).select(feed.key)
-        other_loads = with_lineage(history).where(~is_from_load)
-        candidates = lookup_join(other_loads, removed, [feed.key], "left_semi")
-        refills = kept_rows(candidates.join(undone, "_ingested_at", "left_anti"), feed)
+        other_loads = standing_records(transaction, feed, history)
+        refills = kept_rows(salted_join(other_loads, removed, [feed.key], "left_semi"), feed)
         written = transaction.replace(
             feed.bronze, stored.where(~is_from_load).unionByName(refills), parts
         )

@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from rollbook.layers.silver import FACTS
-from rollbook.schemas import FEEDS, Table
-from rollbook.storage.warehouse import Warehouse
+from rollbook.plans.transform import SILVER_BUILT, SILVER_OUTPUTS
+from rollbook.schemas import BRONZE_TABLES, FEEDS, Table
+from rollbook.storage.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 SMALL_PART_BYTES = 128 * 2**20
 APPENDED_TABLES = (
-    *(table for feed in FEEDS for table in (feed.bronze, feed.ledger)),
-    *(table for feed in FEEDS for table in (feed.refused_files, feed.refused_records)),
-    *(table for fact in FACTS for table in (fact.table, fact.quarantine)),
+    *BRONZE_TABLES,
+    *SILVER_OUTPUTS,
+    *(table for feed in FEEDS for table in (feed.ledger, feed.refused_files, feed.refused_records)),
 )
 
 
@@ -26,16 +26,20 @@ def compact(
 ) -> None:
     """Merge the small parts that frequent appends leave. Rows and their timestamps stay the same.
 
-    The next refresh after bronze was compacted is a full rebuild, so do this now and then, not
-    after every load.
+    Do this after a refresh. A table that has caught up with bronze goes on incrementally, but one
+    that is behind can no longer tell which rows are new, and will be rebuilt in full.
     """
-    for table in tables:
-        with warehouse.transaction() as transaction:
+    with warehouse.transaction() as transaction:
+        caught_up = [name for name in transaction.bookmarks if _has_caught_up(transaction, name)]
+        for table in tables:
             parts = transaction.parts(table)
             small = [part for part in parts if (warehouse.root / part).size() < small_bytes]
             if len(set(map(_write_of, small))) > 1:
                 transaction.replace(table, transaction.read(table, small).hint("rebalance"), small)
                 log.info("%s: merged %d parts", table.full_name, len(small))
+        if transaction.changes():
+            for name in caught_up:
+                transaction.set_bookmark(name)
 
 
 def unused_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
@@ -64,6 +68,13 @@ def unused_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
     ]
 
 
+def _has_caught_up(now: Snapshot, bookmark: str) -> bool:
+    """Whether bronze and silver are as a job saw them, and that silver was itself up to date."""
+    built = now.at_bookmark(bookmark)
+    seen = built.at_bookmark(SILVER_BUILT) or built
+    return not now.changed_since(seen, *BRONZE_TABLES, *SILVER_OUTPUTS)
+
+
 def _write_of(part: str) -> str:
     """The folder of the write that made a part. One write makes a part for each month."""
     return part.partition("/month=")[0]

@@ -3,7 +3,7 @@
 Each derived table has a bookmark, the version in which it was last current. The facts that have
 arrived since are the parts that bronze has gained, and roster changes are the difference between
 the two versions of the student dimension. Without a bookmark, or after bronze has lost rows
-through a rollback, the table is rebuilt in full.
+through a rollback, the table is rebuilt in full. So is silver if another job has written to it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from rollbook.layers import gold
 from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact, ids_not_on_roster
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import salted_join
 from rollbook.plans import transform
 from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, GOLD_TABLES, STUDENT_SUMMARY, STUDENTS, Table
 from rollbook.session import in_parallel
@@ -43,6 +43,10 @@ class Changes:
     def roster_was_loaded(self) -> bool:
         return self._now.changed_since(self._then, STUDENTS.bronze)
 
+    @property
+    def silver_was_written(self) -> bool:
+        return self._now.changed_since(self._then, *transform.SILVER_OUTPUTS)
+
     def affect(self, fact: Fact) -> bool:
         """Whether a fact table may be out of date."""
         bronze = fact.feed.bronze
@@ -82,7 +86,7 @@ class Changes:
             touched.append(added.selectExpr("student_id", "class_id", date))
             if self.roster_was_loaded:
                 classes = "explode(array_compact(array(old_class_id, new_class_id))) AS class_id"
-                moved = lookup_join(self._now.read(fact.table), self.moves, ["student_id"])
+                moved = salted_join(self._now.read(fact.table), self.moves, ["student_id"])
                 touched.append(moved.selectExpr("student_id", classes, date))
         return union_all(touched)
 
@@ -99,7 +103,7 @@ def refresh(warehouse: Warehouse, gold_tables: Iterable[Table] = GOLD_TABLES) ->
 def update_silver(transaction: Transaction) -> None:
     """Add new facts, move facts along with their students and admit those of new students."""
     changes = Changes.since(transaction, transform.SILVER_BUILT)
-    if changes is None:
+    if changes is None or changes.silver_was_written:
         transform.build_silver(transaction)
         return
     if changes.roster_was_loaded:
@@ -138,7 +142,7 @@ def update_class_days(transaction: Transaction) -> None:
     def affected_facts(fact: Fact) -> DataFrame:
         rows = transaction.read_months(fact.table, months)
         days = affected.withColumnRenamed("date", fact.date_column)
-        return lookup_join(rows, days, days.columns, "left_semi").drop("class_id")
+        return salted_join(rows, days, days.columns, "left_semi").drop("class_id")
 
     students = transaction.read(DIM_STUDENTS)
     recomputed = gold.class_daily_performance(students, *map(affected_facts, (MARKS, RESULTS)))
@@ -164,7 +168,7 @@ def update_student_summary(transaction: Transaction) -> None:
         return
 
     def affected_rows(table: Table) -> DataFrame:
-        return lookup_join(transaction.read(table), affected, ["student_id"], "left_semi")
+        return salted_join(transaction.read(table), affected, ["student_id"], "left_semi")
 
     inputs = map(affected_rows, (DIM_STUDENTS, MARKS.table, RESULTS.table))
     untouched = stored.join(affected, "student_id", "left_anti")
@@ -183,7 +187,7 @@ def _update_facts(
     def accept() -> None:
         rows, moved_parts = fact.accepted(offered, students), []
         if moves is not None:
-            moved = lookup_join(transaction.read(fact.table), moves, ["student_id"], "left_semi")
+            moved = salted_join(transaction.read(fact.table), moves, ["student_id"], "left_semi")
             moved_parts = transaction.parts(fact.table, months_of(moved, fact.date_column))
             rows = union_all([_moved_along(transaction.read(fact.table, moved_parts), moves), rows])
         transaction.replace(fact.table, rows, moved_parts)
@@ -197,7 +201,7 @@ def _update_facts(
 
 def _moved_along(facts: DataFrame, moves: DataFrame) -> DataFrame:
     """Facts in their student's new class. Only those that moved lose their `_processed_at`."""
-    return lookup_join(facts, moves, ["student_id"], "left").selectExpr(
+    return salted_join(facts, moves, ["student_id"], "left").selectExpr(
         "* EXCEPT (class_id, _processed_at)",
         "coalesce(new_class_id, class_id) AS class_id",
         "IF(new_class_id IS NULL, _processed_at, NULL) AS _processed_at",

@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame
 from rollbook.layers import gold
 from rollbook.layers.access import StoredLayers
 from rollbook.layers.silver import FACTS, RESULTS, Fact, dim_students, ids_not_on_roster
-from rollbook.operators.skew import hot_values
 from rollbook.quality.gates import TableCheck, require_known_students, require_rows, require_sound
-from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, STUDENT_SUMMARY, STUDENTS, Table
+from rollbook.schemas import (
+    CLASS_DAYS,
+    DIM_STUDENTS,
+    SILVER_TABLES,
+    STUDENT_SUMMARY,
+    STUDENTS,
+    Table,
+)
 from rollbook.session import in_parallel
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 
@@ -24,6 +30,8 @@ SILVER_BUILT = "silver"
 CLASS_DAYS_BUILT = CLASS_DAYS.full_name
 STUDENT_SUMMARY_BUILT = STUDENT_SUMMARY.full_name
 
+SILVER_OUTPUTS = (*SILVER_TABLES, *(fact.quarantine for fact in FACTS))
+
 
 def transform(warehouse: Warehouse, allow_empty: bool = False) -> list[TableCheck]:
     """Build and check silver from the stored bronze tables, then gold from silver.
@@ -52,9 +60,7 @@ def build_silver(transaction: Transaction, facts: Sequence[Fact] = FACTS) -> lis
     students = dim_students(transaction.read(STUDENTS.bronze))
 
     def accept(fact: Fact) -> None:
-        bronze_rows = transaction.read(fact.feed.bronze)
-        hot_students = hot_values(bronze_rows, "student_id")
-        transaction.replace(fact.table, fact.accepted(bronze_rows, students, hot_students))
+        transaction.replace(fact.table, fact.accepted(transaction.read(fact.feed.bronze), students))
 
     def refuse(fact: Fact) -> None:
         bronze_rows = transaction.read(fact.feed.bronze)

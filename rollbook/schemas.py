@@ -259,6 +259,14 @@ STUDENT_SUMMARY = Table(
     stamp="_created_at",
 )
 
+UNDONE_LOADS = Table(
+    "audit",
+    "undone_loads",
+    {"feed": "string", "_ingested_at": "timestamp_ntz"},
+    key=("feed", "_ingested_at"),
+    stamp="_undone_at",
+)
+
 BRONZE_TABLES = tuple(feed.bronze for feed in FEEDS)
 SILVER_TABLES = (DIM_STUDENTS, FACT_ATTENDANCE, FACT_ASSESSMENTS)
 GOLD_TABLES = (CLASS_DAYS, STUDENT_SUMMARY)

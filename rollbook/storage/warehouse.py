@@ -91,8 +91,9 @@ class Snapshot:
     def row_count(self, table: Table) -> int:
         return self.read(table).count() if self.parts(table) else 0
 
-    def changed_since(self, earlier: Snapshot, table: Table) -> bool:
-        return self.parts(table) != earlier.parts(table)
+    def changed_since(self, earlier: Snapshot, *tables: Table) -> bool:
+        """Whether any of the tables has been written to since then."""
+        return any(self.parts(table) != earlier.parts(table) for table in tables)
 
     def only_grew_since(self, earlier: Snapshot, table: Table) -> bool:
         """Whether everything that happened to a table since then was an append."""

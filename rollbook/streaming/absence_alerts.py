@@ -16,7 +16,7 @@ from rollbook.layers.silver import MARKS
 from rollbook.layers.student_days import student_months, unpack_days
 from rollbook.operators.frames import cached, union_all
 from rollbook.operators.keyed import upsert
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import salted_join
 from rollbook.schemas import ATTENDANCE, STUDENTS, Table
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 from rollbook.streaming.ingestion import loading_job
@@ -68,7 +68,7 @@ def _unseen_marks(now: Snapshot, then: Snapshot) -> DataFrame:
     if not now.changed_since(then, STUDENTS.bronze):
         return arrivals
     marks, roster = then.read(ATTENDANCE.bronze), then.read(STUDENTS.bronze)
-    return union_all([arrivals, lookup_join(marks, roster, ["student_id"], "left_anti")])
+    return union_all([arrivals, salted_join(marks, roster, ["student_id"], "left_anti")])
 
 
 def _advanced(stored: DataFrame, days: DataFrame, min_days: int) -> DataFrame:

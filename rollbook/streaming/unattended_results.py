@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.layers.silver import MARKS, RESULTS
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, salted_join
 from rollbook.plans.refresh import Changes, update_silver
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, Table
 from rollbook.storage.warehouse import Transaction, Warehouse, months_of
@@ -77,7 +77,7 @@ def update_findings(transaction: Transaction) -> None:
 
     def on_touched_days(table: Table, how: str) -> DataFrame:
         days = touched.withColumnRenamed("date", table.month_column)
-        return lookup_join(transaction.read_months(table, months), days, days.columns, how)
+        return salted_join(transaction.read_months(table, months), days, days.columns, how)
 
     marks, results = (on_touched_days(fact.table, "left_semi") for fact in (MARKS, RESULTS))
     findings = [on_touched_days(UNATTENDED_RESULTS, "left_anti"), find_unattended(marks, results)]

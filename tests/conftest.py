@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving, so that any result that depends on the zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
     }

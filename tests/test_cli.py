@@ -45,6 +45,15 @@ def test_one_file_and_one_streamed_load_reach_gold_by_a_refresh(school, tmp_path
     assert school.snapshot().row_count(CLASS_DAYS) == 4
 
 
+def test_hand_entered_rows_come_from_a_file_with_the_right_header(school, tmp_path):
+    header, row = ",".join(CLASS_DAYS.columns), "CLASS-09,2025-01-12,9,8,6,2,0.75,0,0,0.00"
+    swapped = header.replace("present_count,absent_count", "absent_count,present_count")
+    for name, first_line, status in [("wrong.csv", swapped, 1), ("right.csv", header, 0)]:
+        (tmp_path / name).write_text(f"{first_line}\n{row}\n")
+        assert run("insert", "--warehouse", school.root, tmp_path / name) == status
+    assert texts_of(school.read(CLASS_DAYS), *CLASS_DAYS.columns)[2:] == [row.replace(",", " ")]
+
+
 def test_a_transformation_that_is_not_due_does_nothing(school):
     version = school.snapshot().version
     assert run("transform", "--warehouse", school.root, "--if-due", "--retries", 0) == 0

@@ -7,11 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook.layers.access import DerivedLayers
-from rollbook.models import queries, student_risk
+from rollbook.models import queries, scoring
 from rollbook.models.evaluation import Quality
 from rollbook.models.expected_scores import ScoreModel
-from rollbook.models.segments import Segments
-from rollbook.models.stored import LinearModel
 from rollbook.operators.frames import literal_rows
 from rollbook.schemas import FEEDS
 from rollbook.sql_definitions import definition
@@ -38,6 +36,12 @@ def error(rows, actual, estimate, weights=None):
     return np.sqrt(np.average(squares, weights=weights))
 
 
+def assert_scored_alike(trained, again, key, column):
+    expected, scored = dict(zip(trained[key], trained[column])), dict(rows_of(again, key, column))
+    assert expected
+    assert {each: scored[each] for each in expected} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("name", PREDICTIONS)
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_every_row_gets_an_estimate_within_bounds(spark, request, name, data):
@@ -65,6 +69,9 @@ def test_expected_scores_beat_the_students_mean(spark, sample_data, tmp_path):
     assert model < baseline
     assert Quality.load(spark, str(tmp_path)).model == pytest.approx(model)
 
+    later = scoring.expected_scores(spark, sample_data, str(tmp_path), CUTOFF)
+    assert_scored_alike(rows, later, "assessment_id", "predicted")
+
     known = rows.iloc[0]
     asked = [(known.student_id, known.subject), ("someone new", "a new subject")]
     stored = ScoreModel.load(spark, str(tmp_path))
@@ -75,21 +82,23 @@ def test_expected_scores_beat_the_students_mean(spark, sample_data, tmp_path):
     )
 
 
-def test_the_forecast_beats_the_class_rate(spark, sample_data):
-    rows = queries.forecast_class_attendance(spark, sample_data).toPandas()
+def test_the_forecast_beats_the_class_rate_and_is_stored(spark, sample_data, tmp_path):
+    rows = queries.forecast_class_attendance(spark, sample_data, model_dir=str(tmp_path)).toPandas()
     errors = {by: error(rows, "actual_rate", by, rows.students) for by in ("forecast", "baseline")}
     assert errors["forecast"] < errors["baseline"]
 
+    again = scoring.class_forecasts(spark, sample_data, str(tmp_path), CUTOFF)
+    assert_scored_alike(rows[rows.date == CUTOFF], again, "class_id", "forecast")
 
-def test_a_stored_risk_model_scores_again_without_training(spark, small_data, tmp_path):
-    trained = queries.predict_low_attendance(spark, small_data, model_dir=str(tmp_path))
-    layers = DerivedLayers(spark, small_data)
-    examples = student_risk.low_attendance_examples(
-        layers.students, layers.marks, layers.results, CUTOFF
-    )
-    again = student_risk.with_risk(LinearModel.load(spark, str(tmp_path)), examples)
-    risks = [dict(rows_of(rows, "student_id", "risk")) for rows in (trained, again)]
-    assert risks[1] == pytest.approx(risks[0])
+
+@pytest.mark.parametrize("name", ["predict_low_attendance", "predict_withdrawal"])
+def test_a_stored_risk_model_scores_all_active_students(spark, small_data, tmp_path, name):
+    trained = getattr(queries, name)(spark, small_data, model_dir=str(tmp_path))
+    again = scoring.student_risks(spark, small_data, str(tmp_path), CUTOFF)
+    active = DerivedLayers(spark, small_data).students.where("is_active")
+    assert again.dropna().count() == active.count()
+    still_active = trained.join(active, "student_id", "left_semi").toPandas()
+    assert_scored_alike(still_active, again, "student_id", "risk")
 
 
 @pytest.fixture(scope="module")
@@ -139,7 +148,7 @@ def test_segments_are_tight_and_numbered_by_score(spark, sample_data, tmp_path):
     # The mean squared distance to the overall mean is 2, one for each standardized measure.
     assert own.mean() <= 1
 
-    again = Segments.load(spark, str(tmp_path)).assign(segmented.select(segmented.columns[:3]))
+    again = scoring.current_segments(spark, sample_data, str(tmp_path))
     assert rows_of(again) == rows_of(segmented)
 
 

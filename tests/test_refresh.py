@@ -9,7 +9,7 @@ from rollbook.plans.corrections import insert_class_days, roll_back_load
 from rollbook.plans.ingest import ingest_landing
 from rollbook.plans.maintenance import compact
 from rollbook.plans.refresh import refresh
-from rollbook.plans.transform import transform
+from rollbook.plans.transform import build_silver, transform
 from rollbook.quality.gates import QualityError
 from rollbook.schemas import ATTENDANCE, CLASS_DAYS, GOLD_TABLES, SILVER_TABLES, STUDENT_SUMMARY
 from rollbook.sources.history import read_history
@@ -68,11 +68,29 @@ def test_gold_catches_up_with_several_silver_refreshes_at_once(school, tmp_path)
     assert_equals_a_rebuild(school)
 
 
-def test_a_refresh_after_compaction_doubles_nothing(school, tmp_path):
+def build_attendance_alone(warehouse):
+    with warehouse.transaction() as transaction:
+        build_silver(transaction, [MARKS])
+
+
+@pytest.mark.parametrize("other_job", [compact, build_attendance_alone])
+def test_a_job_between_a_load_and_its_refresh_doubles_nothing(school, tmp_path, other_job):
+    ingest_landing(school, land(tmp_path / "in", attendance=[mark("A", "S-0001", "2025-01-13")]))
+    other_job(school)
+    refresh(school, [CLASS_DAYS])
+    assert [school.snapshot().row_count(table) for table in (MARKS.table, CLASS_DAYS)] == [4, 3]
+
+
+def test_compaction_costs_a_rebuild_only_to_tables_that_were_behind(school, tmp_path):
     ingest_landing(school, land(tmp_path / "in", attendance=[mark("A", "S-0001", "2025-01-13")]))
-    compact(school, [ATTENDANCE.bronze])
+    refresh(school, [CLASS_DAYS])
+    compact(school)
+    compacted = school.snapshot()
+    assert len(compacted.parts(ATTENDANCE.bronze)) == 1
+
     refresh(school)
-    assert school.snapshot().row_count(MARKS.table) == 4
+    assert not school.snapshot().changed_since(compacted, *SILVER_TABLES, CLASS_DAYS)
+    assert texts_of(school.read(STUDENT_SUMMARY), "student_id", "present_days")[0] == "S-0001 2"
 
 
 def test_a_rollback_refills_from_later_loads_but_not_from_undone_ones(spark, warehouse, tmp_path):
@@ -94,6 +112,7 @@ def test_a_rollback_refills_from_later_loads_but_not_from_undone_ones(spark, war
     assert undo(first) == ["A deleted None", "B refilled LATE"]
     assert undo(first) == []
     assert undo(second) == ["B refilled ABSENT"]
+    assert backfill(warehouse, data, [ATTENDANCE])[0].rows_added == 0
     refresh(warehouse)
     assert rows_of(warehouse.read(CLASS_DAYS), "present_count", "absent_count") == [(0, 1)]
 

@@ -9,7 +9,7 @@ from rollbook.catalog import QUERIES
 from rollbook.layers.bronze import added_rows, with_lineage
 from rollbook.layers.silver import MARKS
 from rollbook.layers.student_days import student_months
-from rollbook.operators.skew import hot_values, lookup_join
+from rollbook.operators.skew import lookup_join
 from rollbook.schemas import ATTENDANCE
 from rollbook.sources.history import read_history
 from tests.support import csv_text, mark, write_data
@@ -70,8 +70,7 @@ def largest_task_share(rows):
 def test_the_facts_of_a_hot_student_are_spread_over_the_tasks(spark, marks):
     students = spark.range(2000).selectExpr("string(id) AS student_id", "'CLASS-01' AS class_id")
     assert largest_task_share(marks.join(students, "student_id")) > 1 / 3
-    facts = MARKS.accepted(marks, students, hot_values(marks, "student_id"))
-    assert largest_task_share(facts) < 1 / 8
+    assert largest_task_share(MARKS.accepted(marks, students)) < 1 / 8
 
 
 def test_spark_can_split_a_hot_key_that_nobody_named(marks, set_conf):
