@@ -1,9 +1,8 @@
-"""Small helpers for making, combining and reusing DataFrames."""
+"""Small helpers for making and combining DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +38,3 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Columns
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors within a block. Their lineage stays, so lost ones come back."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

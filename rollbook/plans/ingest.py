@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name
 from rollbook.layers.bronze import added_rows, kept_rows
-from rollbook.operators.frames import cached, union_all
+from rollbook.operators.frames import union_all
 from rollbook.operators.keyed import upsert
 from rollbook.quality import rules
 from rollbook.quality.gates import QualityError
@@ -163,20 +163,20 @@ def _store(transaction: Transaction, feed: Feed, parsed: DataFrame, source_name:
     )
     loadable = records.where("problem IS NULL").selectExpr(*feed.bronze.columns, *FILE_IDENTITY)
     stored = transaction.read(feed.bronze)
-
-    with cached(added_rows(stored, loadable, feed, _ARRIVAL)) as added:
-        if feed.is_full_load:
-            merged = upsert(stored, kept_rows(loadable, feed, _ARRIVAL), [feed.key])
-            write_bronze = partial(transaction.replace, feed.bronze, merged)
-        else:
-            write_bronze = partial(transaction.append, feed.bronze, added)
-        appends = {
-            feed.refused_records: records.where("problem IS NOT NULL"),
-            feed.refused_files: _rejected_files(parsed),
-            feed.ledger: _ledger_entries(parsed, added),
-        }
-        write_others = [partial(transaction.append, table, rows) for table, rows in appends.items()]
-        return in_parallel(transaction.spark, [write_bronze, *write_others])[0].row_count
+    added = transaction.stage(added_rows(stored, loadable, feed, _ARRIVAL))
+
+    if feed.is_full_load:
+        merged = upsert(stored, kept_rows(loadable, feed, _ARRIVAL), [feed.key])
+        write_bronze = partial(transaction.replace, feed.bronze, merged)
+    else:
+        write_bronze = partial(transaction.append, feed.bronze, added)
+    appends = {
+        feed.refused_records: records.where("problem IS NOT NULL"),
+        feed.refused_files: _rejected_files(parsed),
+        feed.ledger: _ledger_entries(parsed, added),
+    }
+    write_others = [partial(transaction.append, table, rows) for table, rows in appends.items()]
+    return in_parallel(transaction.spark, [write_bronze, *write_others])[0].row_count
 
 
 def _ledger_entries(parsed: DataFrame, added: DataFrame) -> DataFrame:

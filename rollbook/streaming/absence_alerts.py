@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.layers.silver import MARKS
 from rollbook.layers.student_days import student_months, unpack_days
-from rollbook.operators.frames import cached, union_all
+from rollbook.operators.frames import union_all
 from rollbook.operators.keyed import upsert
 from rollbook.operators.skew import salted_join
 from rollbook.schemas import ATTENDANCE, STUDENTS, Table
@@ -57,8 +57,8 @@ def update_alerts(transaction: Transaction, min_days: int) -> None:
     months = student_months(MARKS.cleaned(_unseen_marks(transaction, then)))
     roster = transaction.read(STUDENTS.bronze)
     months = months.repartition("student_id").join(roster.select("student_id"), "student_id")
-    with cached(_advanced(stored, unpack_days(months), min_days)) as changed:
-        transaction.replace(ABSENCE_ALERTS, upsert(stored, changed, ABSENCE_ALERTS.key))
+    changed = transaction.stage(_advanced(stored, unpack_days(months), min_days))
+    transaction.replace(ABSENCE_ALERTS, upsert(stored, changed, ABSENCE_ALERTS.key))
     transaction.set_bookmark(ABSENCE_ALERTS.full_name)
 
 

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import cached
 from rollbook.operators.keyed import upsert
 from rollbook.quality.rules import bad_status
 from rollbook.schemas import ATTENDANCE, Table
@@ -33,13 +32,14 @@ def hourly_quality(warehouse: Warehouse, inbox: str, late_after_hours: float = 2
     """Count arriving records per hour, and publish the hours that each batch changed.
 
     The running counts live in Spark's state store. They are one row per hour, so they need no
-    watermark. They are totals rather than increments, so publishing a batch twice does no harm.
+    watermark and fit in one file. They are totals, so publishing a batch twice does no harm.
     """
 
     def publish(changed_hours: DataFrame) -> None:
-        with warehouse.transaction() as transaction, cached(changed_hours):
+        with warehouse.transaction() as transaction:
             stored = transaction.read(HOURLY_QUALITY)
-            transaction.replace(HOURLY_QUALITY, upsert(stored, changed_hours, HOURLY_QUALITY.key))
+            changed = transaction.stage(changed_hours.repartition(1))
+            transaction.replace(HOURLY_QUALITY, upsert(stored, changed, HOURLY_QUALITY.key))
 
     counts = count_by_hour(load_stream(warehouse.spark, inbox, ATTENDANCE), late_after_hours)
     return StreamJob(warehouse, "hourly_quality", counts, publish)

@@ -10,9 +10,10 @@ from rollbook.layers.bronze import added_rows, with_lineage
 from rollbook.layers.silver import MARKS
 from rollbook.layers.student_days import student_months
 from rollbook.operators.skew import lookup_join
+from rollbook.plans.ingest import ingest_landing
 from rollbook.schemas import ATTENDANCE
 from rollbook.sources.history import read_history
-from tests.support import csv_text, mark, write_data
+from tests.support import csv_text, land, mark, write_data
 
 LAZY_QUERIES = [
     "class_statistics",
@@ -98,6 +99,13 @@ def test_the_records_of_one_large_file_are_read_by_many_tasks(spark, tmp_path):
     assert largest_task_share(records) < 1 / 4
 
 
+def test_a_small_load_adds_one_file_however_many_partitions_are_set(warehouse, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    records = [mark(f"ATT-{number}", "S-1") for number in range(500)]
+    ingest_landing(warehouse, land(tmp_path / "in", attendance=records))
+    assert len(warehouse.read(ATTENDANCE.bronze).inputFiles()) == 1
+
+
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark, school, small_data, plan_of):
     records = with_lineage(read_history(spark, small_data, ATTENDANCE))
     plan = plan_of(added_rows(school.read(ATTENDANCE.bronze), records, ATTENDANCE))

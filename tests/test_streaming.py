@@ -84,6 +84,15 @@ def test_the_number_of_batches_does_not_matter(spark, awkward_data, batches):
     assert_matches_sql(stored, definition("bronze_attendance"), awkward_data)
 
 
+def test_a_job_goes_live_after_its_history_was_replayed(spark, warehouse, inbox, deliver, tmp_path):
+    history = write_data(tmp_path / "history", attendance_feed=[mark("A", "S-1")])
+    stream_attendance_ingest(spark, history, str(warehouse.root), batches=1)
+    deliver(ATTENDANCE, mark("A", "S-2"), mark("B", "S-2"))
+    ingestion.attendance_to_bronze(warehouse, str(inbox)).catch_up()
+    stored = warehouse.read(ATTENDANCE.bronze)
+    assert texts_of(stored, "attendance_id", "student_id") == ["A S-1", "B S-2"]
+
+
 def test_roster_rows_may_arrive_in_any_order(warehouse, inbox, deliver, awkward_data):
     records = pq.read_table(f"{awkward_data}/student_feed.parquet").to_pylist()
     random.Random(2).shuffle(records)
