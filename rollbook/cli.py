@@ -21,6 +21,7 @@ from rollbook.plans.maintenance import compact, unused_folders
 from rollbook.plans.refresh import refresh
 from rollbook.plans.transform import transform
 from rollbook.reports import overview
+from rollbook.reports import queries as reports
 from rollbook.reports.free_sql import run_sql
 from rollbook.schemas import CLASS_DAYS, FEEDS, ddl
 from rollbook.session import build_session
@@ -154,6 +155,25 @@ def _overview(options: argparse.Namespace) -> None:
         overview.first_rows(snapshot.read(table), table).show(truncate=40)
 
 
+def _classes(options: argparse.Namespace) -> None:
+    """Show the daily figures of all classes, or of one."""
+    spark = _existing_warehouse(options).spark
+    _emit(reports.class_performance_lookup(spark, options.warehouse, options.class_id), options)
+
+
+def _dashboard(options: argparse.Namespace) -> None:
+    """Show the first class-days, the first student summaries and the class statistics."""
+    spark = _existing_warehouse(options).spark
+    panels = {
+        "Class-days": reports.class_daily_dashboard(spark, options.warehouse, options.rows),
+        "Students": reports.student_summary_preview(spark, options.warehouse, options.rows),
+        "Classes": reports.class_statistics(spark, options.warehouse),
+    }
+    for title, rows in panels.items():
+        print(title)
+        rows.show(options.rows, truncate=40)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a warehouse, a load history or a landing folder."""
     _emit(QUERIES[options.name](_session(options), options.location, **dict(options.set)), options)
@@ -256,6 +276,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_insert, "warehouse").add_argument("path")
     add(_compact, "warehouse")
     add(_unused, "warehouse").add_argument("--keep-versions", type=int, default=1)
+    add(_dashboard, "warehouse")
+    add(_classes, "warehouse").add_argument("--class-id")
     add(_sql, "warehouse").add_argument("statement")
     add(_overview, "warehouse").add_argument("--table", choices=overview.TABLES_BY_NAME)
 

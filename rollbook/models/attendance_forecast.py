@@ -91,4 +91,4 @@ def forecast_on(day: date, model: LinearModel, register_days: DataFrame) -> Data
 
 
 def _forecast(model: LinearModel) -> Column:
-    return F.least(F.greatest(model.value(), F.lit(0)), F.lit(1)).alias("forecast")
+    return F.least(F.greatest(model.value(_FEATURES), F.lit(0)), F.lit(1)).alias("forecast")

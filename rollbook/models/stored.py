@@ -44,6 +44,9 @@ class LinearModel(StoredAsJson):
         fitted = regression.fit(assembler.transform(rows))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
-    def value(self) -> Column:
+    def value(self, features: Sequence[str]) -> Column:
+        """The weighted sum of the feature columns, which must be those that were fitted."""
+        if set(features) != self.weights.keys():
+            raise ValueError(f"this is another kind of model: it weighs {', '.join(self.weights)}")
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         return sum(terms, start=F.lit(self.intercept))

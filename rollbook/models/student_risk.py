@@ -111,7 +111,7 @@ def risks_on(
 
 
 def _risk(model: LinearModel) -> Column:
-    return (1 / (1 + F.exp(-model.value()))).alias("risk")
+    return (1 / (1 + F.exp(-model.value(_FEATURES)))).alias("risk")
 
 
 def _for_both_origins(rows: DataFrame, time_column: str, cutoff: date) -> DataFrame:

@@ -153,11 +153,11 @@ def update_class_days(transaction: Transaction) -> None:
 
 def update_student_summary(transaction: Transaction) -> None:
     """Recompute the summary of students with new facts or details. Silver must be up to date."""
-    changes = Changes.since(transaction, transform.STUDENT_SUMMARY_BUILT)
+    changes = Changes.since(transaction, transform.SUMMARY_BUILT)
     if changes is None:
         transform.build_student_summary(transaction)
         return
-    transaction.set_bookmark(transform.STUDENT_SUMMARY_BUILT)
+    transaction.set_bookmark(transform.SUMMARY_BUILT)
 
     stored = transaction.read(STUDENT_SUMMARY)
     details = ["student_id", "class_id", "student_name"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import literal_rows
 from rollbook.plans.ingest import IngestReport, ingest_landing
-from rollbook.plans.transform import CLASS_DAYS_BUILT, STUDENT_SUMMARY_BUILT, transform
+from rollbook.plans.transform import gold_version, transform
 from rollbook.quality.gates import TableCheck
 from rollbook.schemas import BRONZE_TABLES
 from rollbook.storage.paths import SharedPath
@@ -79,7 +79,7 @@ def run_warehouse(warehouse: Warehouse, landing: str) -> RunReport:
     _require_landing(warehouse, landing)
     warehouse.create_tables()
     loads = ingest_landing(warehouse, landing)
-    checks = transform(warehouse, allow_empty=True)
+    checks = transform(warehouse, allow_empty=True, resume=True)
     report = RunReport(started_at, datetime.now(timezone.utc), loads, checks)
     log.info(
         "run finished at %s after %s; rows per layer: %s",
@@ -105,9 +105,8 @@ def run_ingestion(warehouse: Warehouse, landing: str) -> list[IngestReport]:
 
 def transformation_is_due(warehouse: Warehouse) -> bool:
     """Whether an ingestion has finished since gold was last built. A scheduler can poll this."""
-    bookmarks = warehouse.snapshot().bookmarks
-    gold_built = min(bookmarks.get(name, 0) for name in (CLASS_DAYS_BUILT, STUDENT_SUMMARY_BUILT))
-    return bookmarks.get(_ALL_FEEDS_LOADED, 0) > gold_built
+    snapshot = warehouse.snapshot()
+    return snapshot.bookmarks.get(_ALL_FEEDS_LOADED, 0) > gold_version(snapshot)
 
 
 def with_retries(job: Callable[[], T], retries: int = RETRIES, delay: timedelta = RETRY_DELAY) -> T:

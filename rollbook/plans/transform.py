@@ -13,6 +13,7 @@ from rollbook.layers.access import StoredLayers
 from rollbook.layers.silver import FACTS, RESULTS, Fact, dim_students, ids_not_on_roster
 from rollbook.quality.gates import TableCheck, require_known_students, require_rows, require_sound
 from rollbook.schemas import (
+    BRONZE_TABLES,
     CLASS_DAYS,
     DIM_STUDENTS,
     SILVER_TABLES,
@@ -28,22 +29,26 @@ log = logging.getLogger(__name__)
 # Bookmarks of the last version in which each of these caught up with the layer below it.
 SILVER_BUILT = "silver"
 CLASS_DAYS_BUILT = CLASS_DAYS.full_name
-STUDENT_SUMMARY_BUILT = STUDENT_SUMMARY.full_name
+SUMMARY_BUILT = STUDENT_SUMMARY.full_name
 
 SILVER_OUTPUTS = (*SILVER_TABLES, *(fact.quarantine for fact in FACTS))
 
 
-def transform(warehouse: Warehouse, allow_empty: bool = False) -> list[TableCheck]:
+def transform(
+    warehouse: Warehouse, allow_empty: bool = False, resume: bool = False
+) -> list[TableCheck]:
     """Build and check silver from the stored bronze tables, then gold from silver.
 
-    A layer that fails a check is not published, and its tables keep their old content.
+    A layer that fails a check is not published, and its tables keep their old content. With
+    `resume`, silver is only checked if an earlier attempt finished it and stopped before gold.
 
     Raises:
         QualityError: for a null or repeated key, a null in a required column, a fact of an
             unknown student or, unless `allow_empty`, an empty table.
     """
+    keep_silver = resume and _stopped_before_gold(warehouse.snapshot())
     checks = []
-    for build in (build_silver, build_gold):
+    for build in (check_silver if keep_silver else build_silver, build_gold):
         with warehouse.transaction() as transaction:
             for check in build(transaction):
                 if not allow_empty:
@@ -52,6 +57,11 @@ def transform(warehouse: Warehouse, allow_empty: bool = False) -> list[TableChec
     return checks
 
 
+def gold_version(snapshot: Snapshot) -> int:
+    """The version in which the older of the two gold tables was built; 0 if one never was."""
+    return min(snapshot.bookmarks.get(name, 0) for name in (CLASS_DAYS_BUILT, SUMMARY_BUILT))
+
+
 def build_silver(transaction: Transaction, facts: Sequence[Fact] = FACTS) -> list[TableCheck]:
     """Replace and check the student dimension and fact tables.
 
@@ -106,7 +116,7 @@ def build_class_days(transaction: Transaction) -> TableCheck:
 def build_student_summary(transaction: Transaction) -> TableCheck:
     silver = StoredLayers(transaction)
     rows = gold.student_performance_summary(silver.students, silver.marks, silver.results)
-    transaction.set_bookmark(STUDENT_SUMMARY_BUILT)
+    transaction.set_bookmark(SUMMARY_BUILT)
     return write_checked(transaction, STUDENT_SUMMARY, rows)
 
 
@@ -126,6 +136,13 @@ def write_checked(
     return require_sound(transaction.read(table, written.parts), table)
 
 
+def _stopped_before_gold(snapshot: Snapshot) -> bool:
+    silver = snapshot.at_bookmark(SILVER_BUILT)
+    if silver is None or snapshot.changed_since(silver, *BRONZE_TABLES, *SILVER_OUTPUTS):
+        return False
+    return gold_version(snapshot) < silver.version
+
+
 def _report_oversized_percentages(results: DataFrame) -> None:
     oversized = results.where("score_percentage IS NULL AND max_score <> 0").count()
     if oversized:

@@ -27,17 +27,9 @@ def overview(layers: Layers, table_name: str | None = None) -> DataFrame:
 
     An empty table gives one row with `row_no` 0 and no key.
     """
-    facts = []
-    for name in [table_name] if table_name else TABLES_BY_NAME:
-        table = named_table(name)
-        rows = layers.table(table)
-        label = f"'{name}' AS table_name"
-        shown = f"array({', '.join(f'string({each})' for each in _display_order(table))}) AS place"
-        key = f"concat_ws('|', {', '.join(table.key)}) AS row_key"
-        facts.append(rows.selectExpr(label, "count(*) AS row_count"))
-        facts.append(first_rows(rows, table).selectExpr(label, f"struct({shown}, {key}) AS shown"))
+    names = [table_name] if table_name else TABLES_BY_NAME
     return (
-        union_all(facts)
+        union_all(_size_and_first_keys(layers, name) for name in names)
         .groupBy("table_name")
         .agg(
             F.expr("max(row_count) AS row_count"),
@@ -54,5 +46,17 @@ def named_table(name: str) -> Table:
     return TABLES_BY_NAME[name]
 
 
+def _size_and_first_keys(layers: Layers, name: str) -> DataFrame:
+    """One row with a table's `row_count`, and one with `shown` for each of its first rows."""
+    table = named_table(name)
+    rows = layers.table(table)
+    place = F.array([F.col(column).cast("string") for column in _display_order(table)])
+    shown = F.struct(place.alias("place"), F.concat_ws("|", *table.key).alias("row_key"))
+    # Shuffling the few rows gives each table a stage of its own, so that they run side by side.
+    firsts = first_rows(rows, table).select(shown.alias("shown")).repartition("shown")
+    size = rows.selectExpr("count(*) AS row_count")
+    return union_all([size, firsts]).withColumn("table_name", F.lit(name))
+
+
 def _display_order(table: Table) -> tuple[str, ...]:
     return ("class_id", "student_id") if table is STUDENT_SUMMARY else table.key

@@ -18,7 +18,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run compiles more stages than the default cache holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, each stream gets its own class loader and compiles everything again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording Python call sites takes several trips to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

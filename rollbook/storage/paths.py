@@ -51,6 +51,8 @@ class SharedPath:
 
     def read_text(self) -> str:
         filesystem, path = self.resolve()
+        if not filesystem.exists(path):
+            raise FileNotFoundError(f"there is no file {self}")
         stream = filesystem.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -1,5 +1,8 @@
 """The command line, on a made-up school."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from rollbook.catalog import QUERIES
@@ -67,6 +70,16 @@ def test_a_query_takes_parameters_and_can_be_written_out(spark, built_school, tm
     assert texts_of(spark.read.parquet(str(output))) == ["CLASS-01 2025-01-10 2 2 0 100.00 2 87.50"]
 
 
+def test_all_classes_are_shown_unless_one_is_named(built_school, capsys):
+    def classes_shown(*command):
+        assert run(*command, "--warehouse", built_school) == 0
+        return re.findall("CLASS-(..)", capsys.readouterr().out)
+
+    assert classes_shown("classes") == ["01", "02"]
+    assert classes_shown("classes", "--class-id", "CLASS-02") == ["02"]
+    assert classes_shown("dashboard", "--rows", 1) == ["01", "01", "01"]
+
+
 def test_the_overview_shows_whole_rows(built_school, capsys):
     assert run("overview", "--warehouse", built_school, "--table", "bronze_students") == 0
     printed = capsys.readouterr().out
@@ -79,3 +92,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(QUERIES)

@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly, against that statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.catalog import QUERIES
@@ -7,24 +9,33 @@ from rollbook.quality.gates import QualityError
 from rollbook.sql_definitions import defined_names, definition
 from tests.support import assert_matches_sql
 
-EXACT_QUERIES = [name for name in QUERIES if name in defined_names()]
+CASES = [
+    (name, data)
+    for data in ("small_data", "awkward_data", "empty_data")
+    for name in QUERIES
+    if name in defined_names() and (name, data) != ("transform_and_test_run", "empty_data")
+]
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_sample_data(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), definition(name), small_data)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected cases a few at a time, since one small job leaves most cores idle."""
 
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), definition(name), awkward_data)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in (item.callspec.params["case"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in EXACT_QUERIES if name != "transform_and_test_run"]
-)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), definition(name), empty_data)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_the_transformation_refuses_empty_tables(spark, empty_data):

@@ -61,8 +61,10 @@ def test_a_stopped_run_is_finished_by_the_next(warehouse, school, school_landing
     assert stopped[STUDENTS.bronze.full_name]
     assert all(rows in ([], finished[name]) for name, rows in stopped.items())
 
+    published = {name: parts for name, parts in warehouse.snapshot().tables.items() if parts}
     run_warehouse(warehouse, school_landing)
     assert stored_rows(warehouse) == finished
+    assert published.items() <= warehouse.snapshot().tables.items()
 
 
 def test_two_retries_and_then_the_failure_is_raised():
