@@ -60,13 +60,16 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         folder, _, name = self._location.rpartition("/")
         draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}")
         filesystem, path = draft.resolve()
         stream = filesystem.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)
