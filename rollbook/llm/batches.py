@@ -47,7 +47,11 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 
 
 def annotate(
-    rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence], schema: str
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    compute: Callable[..., Sequence],
+    schema: str,
+    slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` makes from Arrow arrays of the `inputs`.
 
@@ -58,7 +62,7 @@ def annotate(
     arrow_schema = to_arrow_schema(result_type)
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_size):
             yield _as_batch(compute(*part.columns), arrow_schema).to_struct_array()
 
     # The mark keeps the optimizer from running the function a second time for a filter.
@@ -96,8 +100,8 @@ def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch
 def whole_groups(batches: Batches, key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `key`, so that no group lies in two of them."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_group = group_bounds(batch, key)[-2] if batch.num_rows else 0
+    for batch in filter(len, batches):
+        last_group = group_bounds(batch, key)[-2]
         if last_group or (held and _last_key(held[-1], key) != _last_key(batch, key)):
             yield pa.concat_batches([*held, batch.slice(0, last_group)])
             held = []
