@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from rollbook.llm.contamination import find_contamination
 from rollbook.llm.languages import fit_language_model, identify_languages
 from rollbook.llm.licenses import scan_licenses
+from rollbook.llm.near_duplicates import Similarity, near_duplicate_groups
+from rollbook.llm.near_vectors import near_vector_groups
 from rollbook.llm.pieces import encode_pieces
+from rollbook.llm.quality import fit_quality_model, score_quality
 from rollbook.llm.records import read_records, write_records
+from rollbook.llm.repeats import remove_repeats
+from rollbook.llm.text_scores import fit_text_model, score_texts
 from rollbook.llm.token_ids import tokenizer_file
 from rollbook.storage.scratch import scratch_folder
 
@@ -25,6 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels as the two things that a good document must be: of good quality, and civil."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.selectExpr("doc_id", "quality = 1 AS quality", "toxic = 0 AS civility")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the three quarters that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -34,6 +45,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being good and of being civil, from two co-trained views."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality_model(docs, quality_criteria(spark, data_dir)))
+    return scored.select("doc_id", "quality_score", "civility_score", "score", "kept")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -47,6 +65,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share at least 80 percent of their four-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=4))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and where it plainly mentions the MIT, Apache or GPL license."""
     mentions, detections = F.col("mentions"), F.col("detections")
@@ -84,6 +107,34 @@ def sentencepiece_dropout(
     return encoded.select("doc_id", "n_tokens", "lossless", "token_ids")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a suffix tree learned from six sevenths of them."""
+    docs = _texts(spark, data_dir)
+    model = fit_text_model(docs.where(~_held_out(folds=7)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        _held_out(folds=7),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tree.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur more than once."""
+    spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
+    return remove_repeats(_texts(spark, data_dir), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that are linked by cosines of at least 0.9."""
+    return near_vector_groups(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
