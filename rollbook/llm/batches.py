@@ -173,6 +173,10 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
+def _last_key(batch: pa.RecordBatch, key: Sequence[str]) -> list[pa.Scalar]:
+    return [batch[name][-1] for name in key]
+
+
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
