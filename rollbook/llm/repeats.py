@@ -124,20 +124,21 @@ def _leaves(texts: DataFrame, suspects: DataFrame, shape: TreeShape) -> DataFram
 def _partitioned(leaves: DataFrame, path: Sequence[str], group_size: int) -> DataFrame:
     """Add `root`, which names each suffix's shortest prefix that at most `group_size` share.
 
-    Suffixes that are too many even at full length are all repeats. They are marked `is_common`,
-    and need no company to be found.
+    `n_common` says how many of its first symbols more suffixes than that have in common. Those that
+    are too many even at full length are all repeats, and need no company to be found.
     """
     symbols, groups = [*path, "after"], []
-    for length in range(1, len(symbols) + 1):
-        leaves = leaves.withColumn("root", F.xxhash64(*symbols[:length]))
+    for n_common in range(len(symbols)):
+        root = F.xxhash64(*symbols[: n_common + 1])
+        leaves = leaves.withColumns({"root": root, "n_common": F.lit(n_common)})
         sizes = leaves.groupBy("root").count()
         too_large, n_too_large = stored_lookup(sizes.where(F.col("count") > group_size))
         if not n_too_large:
-            return union_all([*groups, leaves]).withColumn("is_common", F.lit(False))
+            return union_all([*groups, leaves])
         groups.append(leaves.join(too_large, "root", "left_anti"))
         leaves = leaves.join(too_large, "root", "left_semi")
-    common = leaves.withColumns({"root": F.xxhash64("text_id", "start"), "is_common": F.lit(True)})
-    return union_all([*groups, common]).fillna({"is_common": False})
+    alone = {"root": F.xxhash64("text_id", "start"), "n_common": F.lit(len(symbols))}
+    return union_all([*groups, leaves.withColumns(alone)])
 
 
 def _borders(leaves: DataFrame, path: Sequence[str]) -> DataFrame:
@@ -146,7 +147,7 @@ def _borders(leaves: DataFrame, path: Sequence[str]) -> DataFrame:
     def grow(batches: Batches) -> Iterator[list]:
         for batch in whole_groups(batches, ["root"]):
             column = {name: np.asarray(batch[name]) for name in batch.column_names}
-            rest = (column[name] for name in ("before", "after", "has_twin", "is_common"))
+            rest = (column[name] for name in ("before", "after", "has_twin", "n_common"))
             found, goes_on = repeat_borders(column["root"], [column[name] for name in path], *rest)
             yield [column["text_id"][found], 2 * column["start"][found] + goes_on]
 

@@ -90,7 +90,7 @@ def repeat_borders(
     before: np.ndarray,
     after: np.ndarray,
     has_twin: np.ndarray,
-    is_common: np.ndarray,
+    n_common: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow the subtrees from the top down, and find where maximal repeats begin and end.
 
@@ -101,18 +101,18 @@ def repeat_borders(
 
     Args:
         roots: the subtree of each suffix.
-        is_common: the suffix is known to share its path and the next word with others elsewhere.
+        n_common: how many symbols, counting the next word as one, it is known to share already.
 
     Returns:
         The numbers of the suffixes at such borders, and whether the repeat goes on after each.
     """
     suffixes, nodes = np.arange(len(roots)), pd.factorize(roots)[0]
-    known_to_go_on = has_twin | is_common
-    for symbols in path:
+    n_common = np.where(has_twin, len(path) + 1, n_common)
+    for level, symbols in enumerate(path):
         nodes = _children(nodes, symbols[suffixes])
-        internal = _is_shared(nodes) | known_to_go_on[suffixes]
+        internal = _is_shared(nodes) | (n_common[suffixes] > level)
         suffixes, nodes = suffixes[internal], nodes[internal]
-    goes_on = _is_shared(_children(nodes, after[suffixes])) | known_to_go_on[suffixes]
+    goes_on = _is_shared(_children(nodes, after[suffixes])) | (n_common[suffixes] > len(path))
     began_earlier = _is_shared(_children(nodes, before[suffixes])) | has_twin[suffixes]
     at_border = ~(goes_on & began_earlier)
     return suffixes[at_border], goes_on[at_border]
