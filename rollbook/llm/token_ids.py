@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +16,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from rollbook.llm.batches import bounds_of
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_WORD = 40
-_WORDS_PER_CALL = 100
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 40
+_PUNCTUATION = ".,;:!?#$%&*"
+_IS_PUNCTUATION = np.array([chr(byte) in _PUNCTUATION for byte in range(256)])
+# Latin letters after at most one space, which a byte-level tokenizer never splits beforehand.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# A byte-level model spells the bytes that are not visible in Latin-1 with characters from U+0100.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_STAND_INS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -35,74 +40,62 @@ def encoder_for(definition: str) -> TextEncoder:
 class TextEncoder:
     """Gives the same ids as `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    A byte-level tokenizer lets no token reach from a visible character into white space. Texts are
-    therefore cut at those places, and the ids of a bounded number of words are remembered. Any
-    other kind of tokenizer gets whole texts.
+    For a byte-level tokenizer, texts are cut into words at places that no token can span, and the
+    ids of a bounded number of words are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._by_word = _keeps_words_apart(tokenizer)
         self._remembered: dict[bytes, bytes] = {}
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's ids, and the ids. Invalid UTF-8 is read as U+FFFD."""
-        if not self._by_word:
-            sequences = [self._ask(text) for text in texts]
-            return bounds_of([len(ids) for ids in sequences]), np.concatenate(sequences)
-
-        texts = [text.decode(errors="replace").encode() for text in texts]
         joined = b"".join(texts)
         text_bounds = bounds_of([len(text) for text in texts])
-        data, is_cut = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
-        is_cut[1:-1] = _closes_word(data[:-1]) & _opens_word(data[1:])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        if self._by_word:
+            is_cut[1:-1] = _between_tokens(np.frombuffer(joined, np.uint8))
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = distinct.take(words.indices).buffers()
+        recall = self._remembered.get
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array([recall(word) or self._ask(word) for word in distinct], pa.large_binary())
+        _, offsets, ids = packed.take(words.indices).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // 4
         return id_bounds, np.frombuffer(ids, np.uint32, id_bounds[-1])
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word. New words are strung together, as each call has a fixed cost."""
-        recalled = list(map(self._remembered.get, words))
-        learned, inner_words = {}, []
-        for word in (word for word, ids in zip(words, recalled) if ids is None):
-            if _opens_word(word[0]) and _closes_word(word[-1]) and len(word) <= _LONGEST_WORD:
-                inner_words.append(word)
-            else:
-                learned[word] = self._ask(word).tobytes()
-        for start in range(0, len(inner_words), _WORDS_PER_CALL):
-            strung = inner_words[start : start + _WORDS_PER_CALL]
-            ids = self._ask(b"".join(strung))
-            word_bounds = bounds_of([len(word) for word in strung])
-            cuts = (4 * np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)).tolist()
-            packed = ids.tobytes()
-            found = {word: packed[left:right] for word, (left, right) in zip(strung, pairwise(cuts))}
-            learned |= found
-            if len(self._remembered) < _REMEMBERED_WORDS:
-                self._remembered |= found
-        return [ids or learned[word] for word, ids in zip(words, recalled)]
-
-    def _ask(self, text: bytes) -> np.ndarray:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+    def _ask(self, word: bytes) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(word.decode("latin-1").translate(_STAND_INS))
+            ids = [token.id for token in tokens]
+        else:
+            text = word.decode(errors="replace")
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(word) <= _LONGEST_REMEMBERED and len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered[word] = packed
+        return packed
 
 
-def _opens_word(byte):
-    return (byte == 0x20) | (byte == 0x0A)
+def _between_tokens(data: np.ndarray) -> np.ndarray:
+    """Which gaps between bytes are sure to separate tokens, whatever stands around them.
 
-
-def _closes_word(byte):
-    return (byte > 0x20) & (byte < 0x7F)
+    They lie before white space after a visible character, before punctuation after a letter, and
+    between a single line break and a letter.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible, is_break = data - np.uint8(0x21) < 0x5E, data == 0x0A
+    sure = is_visible[:-1] & (is_break[1:] | (data[1:] == 0x20))
+    sure[1:] |= sure[:-1] & is_break[1:-1] & is_letter[2:]
+    after_letters = np.flatnonzero(is_letter[:-1] & is_visible[1:] & ~is_letter[1:])
+    sure[after_letters] = _IS_PUNCTUATION[data[after_letters + 1]]
+    return sure
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -114,7 +107,6 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not getattr(tokenizer.model, "dropout", None)
-        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-        and all(re.fullmatch("[!-~]+", token.content) for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
         and not any(token.lstrip or token.rstrip for token in added)
     )
