@@ -22,7 +22,7 @@ from rollbook.llm.recurrent import PADDING, ByteNetwork, train_network
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 _EXCERPT_CHARACTERS = 250
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _IS_LETTER_BYTE = np.array([code >= 128 or chr(code).isalpha() for code in range(256)] + [False])
 _RESULT = "lang_pred string, score double, lang_scores map<string, double>"
 _SPANS = "lang_spans array<struct<start: long, end: long, lang: string>>"
@@ -39,7 +39,7 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     sample_size: int = 8_000,
-    units: int = 16,
+    units: int | None = None,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
@@ -47,7 +47,8 @@ def fit_language_model(
 
     The network sees one excerpt each of at most `sample_size` rows, shared evenly among the
     languages. Rows and excerpts are chosen by hashes of the text, so neither the order of the rows
-    nor their partitioning changes the model.
+    nor their partitioning changes the model. Each direction has `units` recurrent units, by default
+    two per language and at least eight.
     """
     sample = _balanced_excerpts(labelled.where(F.col("lang").isNotNull()), sample_size, seed)
     if not sample:
@@ -55,6 +56,7 @@ def fit_language_model(
     languages = sorted({row.lang for row in sample})
     labels = np.array([languages.index(row.lang) for row in sample])
     windows, owners = _cut_windows([bytes(row.excerpt) for row in sample])
+    units = units or max(2 * len(languages), 8)
     network = train_network(windows.T, labels[owners], units, steps, seed)
     return LanguageModel(tuple(languages), network)
 
