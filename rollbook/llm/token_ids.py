@@ -91,6 +91,11 @@ def _between_tokens(data: np.ndarray) -> np.ndarray:
     """
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_visible, is_break = data - np.uint8(0x21) < 0x5E, data == 0x0A
+    # No two-byte character from U+00C0 on is white space, and up to U+00FF all but two are letters.
+    leads = np.flatnonzero(data[:-1] - np.uint8(0xC3) < 0x1D)
+    ends = leads[data[leads + 1] & 0xC0 == 0x80] + 1
+    is_visible[ends] = True
+    is_letter[ends] = (data[ends - 1] == 0xC3) & (data[ends] | 0x20 != 0xB7)
     sure = is_visible[:-1] & (is_break[1:] | (data[1:] == 0x20))
     sure[1:] |= sure[:-1] & is_break[1:-1] & is_letter[2:]
     after_letters = np.flatnonzero(is_letter[:-1] & is_visible[1:] & ~is_letter[1:])
