@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from os import PathLike, fspath
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -84,3 +87,13 @@ class SharedPath:
         """The Hadoop `FileSystem` and `Path` objects."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+def arrow_path(location: str) -> tuple[FileSystem, str]:
+    """A qualified path as Arrow reaches it. Python tasks use this, as they have no session."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_in_task(location: str) -> pa.NativeFile:
+    filesystem, path = arrow_path(location)
+    return filesystem.open_input_file(path)
