@@ -54,6 +54,10 @@ class Layers(ABC):
         """The attendance figures of the class-days on which a register was taken."""
         return gold.register_days(self.class_days)
 
+    def assessed_days(self) -> DataFrame:
+        """The assessment figures of the class-days that have results."""
+        return gold.assessed_days(self.class_days)
+
     def days_of_class(self, class_id: str) -> DataFrame:
         """The class-days of one class."""
         return self.class_days.where(F.col("class_id") == class_id)
@@ -110,9 +114,13 @@ class DerivedLayers(Layers):
         class_days = gold.class_daily_performance(self.students, self.marks, no_results)
         return gold.register_days(class_days)
 
+    def assessed_days(self) -> DataFrame:
+        no_marks = self.marks.limit(0)
+        return gold.assessed_days(gold.class_daily_performance(self.students, no_marks, self.results))
+
     def days_of_class(self, class_id: str) -> DataFrame:
         students = self.students.where(F.col("class_id") == class_id)
-        return gold.class_daily_performance(students, *self._facts_of(students))
+        return gold.class_daily_performance(students, self.marks, self.results)
 
     def first_summaries(self, limit: int) -> DataFrame:
         students = self.students.orderBy("student_id").limit(limit)

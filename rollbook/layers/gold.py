@@ -71,6 +71,12 @@ def register_days(class_days: DataFrame) -> DataFrame:
     )
 
 
+def assessed_days(class_days: DataFrame) -> DataFrame:
+    """The assessment figures of the class-days that have results."""
+    assessed = class_days.where("assessment_count > 0")
+    return assessed.select("class_id", "date", "assessment_count", "avg_score")
+
+
 def student_figures(students: DataFrame, marks: DataFrame, results: DataFrame) -> DataFrame:
     """The student summary, and with it `grade_level`, `is_active` and `last_present`."""
     scores = results.groupBy("student_id").agg(

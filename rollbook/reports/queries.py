@@ -48,14 +48,19 @@ def class_statistics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def class_performance_lookup(
-    spark: SparkSession, location: str, class_id: str | None = "CLASS-01"
+    spark: SparkSession, location: str, class_id: str | None = None
 ) -> DataFrame:
-    """Fetch the daily figures of one class, or of all classes if `class_id` is None."""
+    """Fetch the daily figures of one class, or of all classes when none is named."""
     layers = open_layers(spark, location)
     days = layers.class_days if class_id is None else layers.days_of_class(class_id)
     return days.orderBy("class_id", "date")
 
 
+def online_class_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Fetch the daily figures of the online class, the largest of the network."""
+    return class_performance_lookup(spark, location, "CLASS-01")
+
+
 def class_daily_report(spark: SparkSession, location: str, class_id: str = "CLASS-01") -> DataFrame:
     """Report one class day by day, newest first."""
     return class_reports.day_by_day(open_layers(spark, location).days_of_class(class_id))
@@ -73,7 +78,7 @@ def low_attendance_days(spark: SparkSession, location: str, threshold: float = 0
 
 def best_classes(spark: SparkSession, location: str) -> DataFrame:
     """Order the classes by their mean score over days with assessments."""
-    return class_reports.by_mean_score(open_layers(spark, location).class_days)
+    return class_reports.by_mean_score(open_layers(spark, location).assessed_days())
 
 
 def daily_trend(spark: SparkSession, location: str) -> DataFrame:
