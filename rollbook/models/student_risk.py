@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layers.bronze import row_per_load
-from rollbook.layers.silver import of_known_students
 from rollbook.layers.student_days import student_months, unpack_days
 from rollbook.models.stored import LinearModel
 from rollbook.operators.frames import literal_rows
@@ -39,10 +38,12 @@ def low_attendance_examples(
 ) -> DataFrame:
     """Students with days on both sides of an origin. `outcome`: under 80 percent present after it.
 
-    Rows with `is_training` describe the rehearsal, and the others the cutoff itself.
+    Rows with `is_training` describe the rehearsal, and the others the cutoff itself. Only those are
+    held against the roster, which knows what happened later and so must not choose training rows.
     """
     profiles = _profiles(marks, results, cutoff).where("earlier_days > 0 AND later_days > 0")
-    outcomes = of_known_students(profiles, students).selectExpr(
+    profiles = profiles.join(students.selectExpr("student_id", "true AS known"), "student_id", "left")
+    outcomes = profiles.where("is_training OR known").selectExpr(
         "*", "later_present < 0.8 * later_days AS outcome", "absences / earlier_days AS baseline"
     )
     return _as_examples(outcomes)
