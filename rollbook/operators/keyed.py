@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import will_be_broadcast
+
+# This bounds the broadcast. With 20 million keys in it, about 1 in 100 other keys passes.
+_FILTER_WORDS = 2**22
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, position: str
@@ -29,9 +34,23 @@ def stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     """The keys of a batch that are stored already, for an anti join that leaves the new rows.
 
     An anti join with the table itself could only broadcast the table, so it would shuffle every
-    stored key. This way round Spark broadcasts a small batch and merely scans the stored keys.
+    stored key. This way round Spark broadcasts a small batch and merely scans the stored keys. For
+    a larger batch, a Bloom filter thins the stored keys out before they are shuffled.
     """
-    return stored.select(*key).join(batch.select(*key).distinct(), list(key), "left_semi")
+    candidates, offered = stored.select(*key), batch.select(*key).distinct()
+    if not will_be_broadcast(offered):
+        candidates = _possibly_in(candidates, batch.select(*key))
+    return candidates.join(offered, list(key), "left_semi")
+
+
+def _possibly_in(keys: DataFrame, members: DataFrame) -> DataFrame:
+    """All keys that are members, and few others. Each member sets four bits of one 64-bit word."""
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest} >> 24, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {at} & 63))" for at in (0, 6, 12, 18)))
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return keys.join(F.broadcast(words), passes, "left_semi")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

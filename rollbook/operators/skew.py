@@ -26,14 +26,14 @@ def lookup_join(
     """Join on the key and a salt. The result is that of a plain join, and nothing runs yet.
 
     - The rows of a `hot` value of the first key column are spread over all salts, and its lookup
-      rows are repeated for each.
+      rows are repeated for each. Null can be hot too.
     - Any other key has one salt. Adaptive execution splits an oversized partition only if no
       neighbouring aggregation or window shares the join's shuffle, and the salt rules that out.
     """
     last_salt = 2 ** _shuffle_partitions(rows).bit_length() - 1
     row_salt = lookup_salt = F.hash(*key).bitwiseAND(last_salt)
     if hot:
-        is_hot = F.col(key[0]).isin(*hot)
+        is_hot = F.col(key[0]).isin(*hot) | F.isnull(key[0])
         all_salts = F.sequence(F.lit(0), F.lit(last_salt))
         row_salt = F.when(is_hot, F.hash(*rows.columns).bitwiseAND(last_salt)).otherwise(row_salt)
         lookup_salt = F.explode(F.when(is_hot, all_salts).otherwise(F.array(lookup_salt)))
@@ -48,7 +48,7 @@ def salted_join(
 
     That reads `rows` once more, so this is for stored tables, which are cheap to scan by column.
     """
-    hot = [] if _will_be_broadcast(lookup) else hot_values(rows, key[0])
+    hot = [] if will_be_broadcast(lookup) else hot_values(rows, key[0])
     return lookup_join(rows, lookup, key, how, hot)
 
 
@@ -62,7 +62,7 @@ def hot_values(rows: DataFrame, column: str) -> list:
     inspected = min(total, _ROWS_INSPECTED)
     if not inspected:
         return []
-    counts = rows.select(column).sample(inspected / total, seed=0).dropna().groupBy(column).count()
+    counts = rows.select(column).sample(inspected / total, seed=0).groupBy(column).count()
     return [value for value, _ in counts.where(F.col("count") >= inspected * share).collect()]
 
 
@@ -70,7 +70,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
+def will_be_broadcast(lookup: DataFrame) -> bool:
     """The planner's own size check, for which PySpark has no public call."""
     limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
