@@ -16,14 +16,16 @@ from rollbook.models import scoring
 from rollbook.plans import run
 from rollbook.plans.backfill import backfill
 from rollbook.plans.corrections import insert_class_days, roll_back_load
+from rollbook.plans.erasure import erase_students
 from rollbook.plans.ingest import daily_account, ingest_files
 from rollbook.plans.maintenance import compact, unused_folders
+from rollbook.plans.merging import merge_student_ids
 from rollbook.plans.refresh import refresh
 from rollbook.plans.transform import transform
 from rollbook.reports import overview
 from rollbook.reports import queries as reports
 from rollbook.reports.free_sql import run_sql
-from rollbook.schemas import CLASS_DAYS, FEEDS, ddl
+from rollbook.schemas import CLASS_DAYS, FEEDS, MERGED_IDS, Columns, ddl
 from rollbook.session import build_session
 from rollbook.sources.history import read_history
 from rollbook.sources.landing import landed_files
@@ -31,6 +33,7 @@ from rollbook.storage.warehouse import Warehouse
 from rollbook.streaming import ingestion
 from rollbook.streaming.absence_alerts import absence_alerts
 from rollbook.streaming.hourly_quality import hourly_quality
+from rollbook.streaming.runner import Inbox
 from rollbook.streaming.unattended_results import unattended_results
 
 log = logging.getLogger(__name__)
@@ -119,14 +122,28 @@ def _rollback(options: argparse.Namespace) -> None:
 def _insert(options: argparse.Namespace) -> None:
     """Add hand-entered class-days from a CSV file with the columns of the gold table, in order."""
     warehouse = _existing_warehouse(options)
-    reader = warehouse.spark.read.schema(ddl(CLASS_DAYS.columns))
-    rows = reader.csv(options.path, header=True, enforceSchema=False, mode="FAILFAST")
+    rows = _read_csv(warehouse, options.path, CLASS_DAYS.columns)
     _emit(insert_class_days(warehouse, rows), options)
 
 
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the students in a CSV file with the column student_id, and list the old copies."""
+    warehouse = _existing_warehouse(options)
+    erasure = erase_students(warehouse, _read_csv(warehouse, options.path, {"student_id": "string"}))
+    _emit(erasure.account, options)
+    for folder in erasure.old_copies:
+        print(folder)
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge student ids by a CSV file with the columns student_id and surviving_id."""
+    warehouse = _existing_warehouse(options)
+    merge_student_ids(warehouse, _read_csv(warehouse, options.path, MERGED_IDS.columns))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on an inbox folder."""
-    job = _STREAMS[options.job](_warehouse(options), options.inbox)
+    job = _STREAMS[options.job](_warehouse(options), Inbox(options.inbox, options.batch_bytes))
     job.start(options.every).awaitTermination()
 
 
@@ -210,6 +227,11 @@ def _existing_warehouse(options: argparse.Namespace) -> Warehouse:
     return warehouse
 
 
+def _read_csv(warehouse: Warehouse, path: str, columns: Columns) -> DataFrame:
+    reader = warehouse.spark.read.schema(ddl(columns))
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -267,13 +289,15 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_stream, "inbox", "warehouse")
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    command.add_argument("--batch-bytes", type=int, default=Inbox.batch_bytes)
 
     command = add(_score, "model")
     command.add_argument("what", choices=[*_DATED_SCORES, "segments"])
     command.add_argument("location")
     command.add_argument("--day", type=date.fromisoformat, default=date.today())
 
-    add(_insert, "warehouse").add_argument("path")
+    for correction in (_insert, _erase, _merge):
+        add(correction, "warehouse").add_argument("path")
     add(_compact, "warehouse")
     add(_unused, "warehouse").add_argument("--keep-versions", type=int, default=1)
     add(_dashboard, "warehouse")

@@ -82,27 +82,36 @@ class Fact:
         join = salted_join if is_stored else lookup_join
         return join(facts, classes, ["student_id"]).selectExpr(*self.table.columns)
 
+    def judged(self, bronze_rows: DataFrame, students: DataFrame) -> DataFrame:
+        """Every stored bronze row from one join: as a fact, or as delivered with a `reason`."""
+        classes = students.select("student_id", "class_id")
+        rows = salted_join(bronze_rows, classes, ["student_id"], "left")
+        rows = rows.selectExpr("*", self._reason("class_id IS NULL"), "struct(*) AS delivered")
+        unchanged = {
+            name: F.expr(f"IF(reason IS NULL, {name}, delivered.{name})") for name in self.feed.columns
+        }
+        return self.derive(rows).withColumns(unchanged).drop("delivered")
+
     def with_reason(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
         """Add `reason`: why silver refuses a bronze row, or null if it takes it.
 
         `unknown_ids` comes from `ids_not_on_roster`. They are far fewer than the students, so
         Spark can mostly broadcast them, and the facts need no shuffle.
         """
-        reasons = {
-            "null_student": "student_id IS NULL",
-            "unknown_student": "is_unknown",
-            **self.faults,
-        }
-        cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items())
         flags = unknown_ids.selectExpr("student_id", "true AS is_unknown")
         return lookup_join(bronze_rows, flags, ["student_id"], "left").selectExpr(
-            "* EXCEPT (is_unknown)", f"CASE {cases} END AS reason"
+            "* EXCEPT (is_unknown)", self._reason("is_unknown")
         )
 
     def refused(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
         """The rows of the quarantine table."""
         return self.with_reason(bronze_rows, unknown_ids).where("reason IS NOT NULL")
 
+    def _reason(self, is_unknown: str) -> str:
+        reasons = {"null_student": "student_id IS NULL", "unknown_student": is_unknown, **self.faults}
+        cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items())
+        return f"CASE {cases} END AS reason"
+
 
 MARKS = Fact(
     ATTENDANCE,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import timestamp_literal
 from rollbook.layers.bronze import added_rows, kept_rows, with_lineage
-from rollbook.schemas import FEEDS, UNDONE_LOADS, Feed
+from rollbook.operators.skew import lookup_join
+from rollbook.schemas import BACKFILLED_ROSTERS, ERASED_KEYS, FEEDS, STUDENTS, UNDONE_LOADS, Feed
 from rollbook.session import in_parallel
 from rollbook.sources.history import read_history
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -33,24 +34,27 @@ class LoadCounts:
 def backfill(
     warehouse: Warehouse, data_dir: str, feeds: Iterable[Feed] = FEEDS
 ) -> list[LoadCounts]:
-    """Bring bronze to the state that loading the whole history, load by load, would leave."""
-    spark = warehouse.spark
+    """Bring bronze to the state that loading the whole history, load by load, would leave.
+
+    Doing it again changes nothing, whatever was loaded in between.
+    """
     with warehouse.transaction() as transaction:
-        jobs = [
-            partial(store_loads, transaction, feed, read_history(spark, data_dir, feed))
-            for feed in feeds
-        ]
-        return in_parallel(spark, jobs)
+        jobs = [partial(_backfill_feed, transaction, feed, data_dir) for feed in feeds]
+        return in_parallel(warehouse.spark, jobs)
 
 
-def store_loads(transaction: Transaction, feed: Feed, loads: DataFrame) -> LoadCounts:
+def store_loads(
+    transaction: Transaction, feed: Feed, loads: DataFrame, may_be_replay: bool = False
+) -> LoadCounts:
     """Merge staged records into bronze and quarantine those without a key.
 
-    Storing the same records again changes neither table.
+    With `may_be_replay`, a keyless record that equals one in the quarantine is taken to be that.
     """
     records = standing_records(transaction, feed, loads)
-    merge = _keep_newest if feed.is_full_load else _append_unknown
-    jobs = [partial(job, transaction, feed, records) for job in (merge, _quarantine_null_keys)]
+    jobs = [
+        partial(_keep_newest if feed.is_full_load else _append_unknown, transaction, feed, records),
+        partial(_quarantine_null_keys, transaction, feed, records, may_be_replay),
+    ]
     counts = LoadCounts(feed.name, *in_parallel(transaction.spark, jobs))
     log.info(
         "%s: %d rows added, %d without a key quarantined",
@@ -62,9 +66,21 @@ def store_loads(transaction: Transaction, feed: Feed, loads: DataFrame) -> LoadC
 
 
 def standing_records(snapshot: Snapshot, feed: Feed, loads: DataFrame) -> DataFrame:
-    """Staged records with the lineage columns of bronze, less the loads that were undone."""
+    """Staged records with the lineage columns of bronze, less what was undone or erased."""
     undone = [timestamp_literal(load) for load in undone_loads(snapshot, feed)]
-    return with_lineage(loads.where(~F.col("ingested_at").isin(undone)) if undone else loads)
+    records = with_lineage(loads.where(~F.col("ingested_at").isin(undone)) if undone else loads)
+    return without_erased(snapshot, feed, records)
+
+
+def without_erased(snapshot: Snapshot, feed: Feed, records: DataFrame) -> DataFrame:
+    """Leave out the records of erased students, and other deliveries of their erased facts."""
+    if not snapshot.parts(ERASED_KEYS):
+        return records
+    for source in dict.fromkeys([STUDENTS, feed]):
+        keys = snapshot.read(ERASED_KEYS).where(F.col("feed") == source.name)
+        keys = keys.selectExpr(f"record_key AS {source.key}")
+        records = lookup_join(records, keys, [source.key], "left_anti").select(records.columns)
+    return records
 
 
 def undone_loads(snapshot: Snapshot, feed: Feed) -> list[datetime]:
@@ -75,6 +91,23 @@ def undone_loads(snapshot: Snapshot, feed: Feed) -> list[datetime]:
     return [entry["_ingested_at"] for entry in entries.collect()]
 
 
+def _backfill_feed(transaction: Transaction, feed: Feed, data_dir: str) -> LoadCounts:
+    """A roster load that was applied before must not compete with the files loaded since."""
+    loads = read_history(transaction.spark, data_dir, feed)
+    if not feed.is_full_load:
+        return store_loads(transaction, feed, loads, may_be_replay=True)
+    new = loads.groupBy("ingested_at").agg(F.sum(F.hash(*loads.columns)).alias("fingerprint"))
+    if transaction.parts(BACKFILLED_ROSTERS):
+        new = new.join(transaction.read(BACKFILLED_ROSTERS), new.columns, "left_anti")
+        new = transaction.stage(new)
+        loads = lookup_join(loads, new, ["ingested_at"], "left_semi")
+    jobs = [
+        partial(store_loads, transaction, feed, loads, may_be_replay=True),
+        partial(transaction.append, BACKFILLED_ROSTERS, new),
+    ]
+    return in_parallel(transaction.spark, jobs)[0]
+
+
 def _append_unknown(transaction: Transaction, feed: Feed, records: DataFrame) -> int:
     added = added_rows(transaction.read(feed.bronze), records, feed)
     return transaction.append(feed.bronze, added).row_count
@@ -82,15 +115,18 @@ def _append_unknown(transaction: Transaction, feed: Feed, records: DataFrame) ->
 
 def _keep_newest(transaction: Transaction, feed: Feed, records: DataFrame) -> int:
     """Stored rows compete by their lineage, so an older load that comes late replaces nothing."""
-    before = transaction.row_count(feed.bronze)
-    merged = kept_rows(transaction.read(feed.bronze).unionByName(records), feed)
-    return transaction.replace(feed.bronze, merged).row_count - before
+    parts = transaction.parts_of_students(feed.bronze, records)
+    stored = transaction.read(feed.bronze, parts)
+    written = transaction.replace(feed.bronze, kept_rows(stored.unionByName(records), feed), parts)
+    return written.row_count - (stored.count() if parts else 0)
 
 
-def _quarantine_null_keys(transaction: Transaction, feed: Feed, records: DataFrame) -> int:
+def _quarantine_null_keys(
+    transaction: Transaction, feed: Feed, records: DataFrame, may_be_replay: bool
+) -> int:
     keyless = records.where(f"{feed.key} IS NULL").selectExpr(
         *feed.bronze.columns, "'null_key' AS problem", "string(NULL) AS raw_text"
     )
-    if transaction.parts(feed.refused_records):
+    if may_be_replay and transaction.parts(feed.refused_records):
         keyless = keyless.exceptAll(transaction.read(feed.refused_records))
     return transaction.append(feed.refused_records, keyless).row_count

@@ -14,7 +14,7 @@ from rollbook.operators.frames import literal_rows, union_all
 from rollbook.operators.skew import salted_join
 from rollbook.plans.backfill import standing_records, undone_loads
 from rollbook.quality.gates import require_sound
-from rollbook.schemas import CLASS_DAYS, UNDONE_LOADS, Feed
+from rollbook.schemas import CLASS_DAYS, LINEAGE, UNDONE_LOADS, Feed
 from rollbook.storage.warehouse import Warehouse, months_of
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def roll_back_load(
     later rollback or backfill brings it back, and undoing it again changes nothing.
 
     Args:
-        history: The feed's staged records, which must include every load that may refill a key.
+        history: The feed's staged records. They and the landed files that were loaded refill keys.
         load: The load's `_ingested_at`.
 
     Returns:
@@ -55,8 +55,12 @@ def roll_back_load(
         parts = transaction.parts_holding(feed.bronze, is_from_load)
         stored = transaction.read(feed.bronze, parts)
         removed = stored.where(is_from_load).select(feed.key)
-        other_loads = standing_records(transaction, feed, history)
-        refills = kept_rows(salted_join(other_loads, removed, [feed.key], "left_semi"), feed)
+        repeats = transaction.read(feed.repeats).withColumnsRenamed(
+            {name: name.lstrip("_") for name in LINEAGE}
+        )
+        other_loads = standing_records(transaction, feed, union_all([history, repeats]))
+        candidates = salted_join(other_loads, removed, [feed.key], "left_semi")
+        refills = kept_rows(candidates, feed, ("_ingested_at", "file_id")).drop("file_id")
         written = transaction.replace(
             feed.bronze, stored.where(~is_from_load).unionByName(refills), parts
         )
@@ -84,8 +88,11 @@ def insert_class_days(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         clashes = stored.join(rows, key, "left_semi")
         written = transaction.append(CLASS_DAYS, rows.join(clashes, key, "left_anti"))
 
-    for class_id, date in clashes.select(key).orderBy(key).take(_EXAMPLES):
+    refused = clashes.select(key).orderBy(key).take(_EXAMPLES + 1)
+    for class_id, date in refused[:_EXAMPLES]:
         log.warning("%s on %s is stored already; the offered row was refused", class_id, date)
+    if len(refused) > _EXAMPLES:
+        log.warning("those are the first %d of %d refused rows", _EXAMPLES, clashes.count())
     inserted = transaction.read(CLASS_DAYS, written.parts)
     outcome = [
         clashes.withColumn("inserted", F.lit(False)),

@@ -1,7 +1,7 @@
 """Load landed CSV and JSON files into bronze.
 
 A feed's bronze rows, its quarantine and its ledger of files are published together. Files in the
-ledger are not parsed again, so a retry neither stores nor quarantines anything twice.
+ledger are not read again, so a retry neither stores nor quarantines anything twice.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import file_name
+from rollbook.functions.text import file_name, timestamp_literal
 from rollbook.layers.bronze import added_rows, kept_rows
 from rollbook.operators.frames import union_all
 from rollbook.operators.keyed import upsert
+from rollbook.operators.skew import lookup_join
+from rollbook.plans.backfill import without_erased
 from rollbook.quality import rules
 from rollbook.quality.gates import QualityError
 from rollbook.schemas import FEEDS, FILE_IDENTITY, Feed
 from rollbook.session import in_parallel
-from rollbook.sources.landing import landed_files, parse_files
+from rollbook.sources.landing import file_contents, landed_files, parse_files
+from rollbook.sources.pieces import may_hold_real_files
 from rollbook.sources.records import file_rows, record_rows
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 
@@ -87,7 +90,7 @@ def ingest_files(
             quarantine that file and load the others.
     """
     with warehouse.transaction() as transaction:
-        pending = files.join(transaction.read(feed.ledger), list(feed.ledger.key), "left_anti")
+        pending = _pending(transaction, feed, files)
         parsed = transaction.stage(parse_files(pending, feed))
         jobs = [
             partial(_review, parsed, feed, strict),
@@ -96,8 +99,10 @@ def ingest_files(
         counts, rows_before = in_parallel(warehouse.spark, jobs)
         table_rows = rows_before
         if counts["files_received"]:
-            written = _store(transaction, feed, parsed, source_name)
-            table_rows = written if feed.is_full_load else rows_before + written
+            jobs = [partial(_store, transaction, feed, parsed, source_name)]
+            if counts["files_rejected"]:
+                jobs.append(partial(_quarantine_files, transaction, feed, pending, parsed))
+            table_rows += in_parallel(warehouse.spark, jobs)[0]
 
     report = IngestReport(feed.name, table_rows, table_rows - rows_before, **counts)
     log.info(
@@ -135,9 +140,8 @@ def quarantine_summary(snapshot: Snapshot) -> DataFrame:
     """Per feed and problem, the files and the records that bronze has refused, and since when."""
     refusals = []
     for feed in FEEDS:
-        files = snapshot.read(feed.refused_files).select(
-            F.lit("file"), "problem", "received_at", file_name("file_path")
-        )
+        files = snapshot.read(feed.refused_files).where("coalesce(piece_no, 0) = 0")
+        files = files.select(F.lit("file"), "problem", "received_at", file_name("file_path"))
         records = snapshot.read(feed.refused_records).select(
             F.lit("record"), "problem", "_ingested_at", "_source_file"
         )
@@ -155,28 +159,58 @@ def quarantine_summary(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _pending(snapshot: Snapshot, feed: Feed, files: DataFrame) -> DataFrame:
+    """The files that the ledger lacks.
+
+    Real files are only listed so far. Of a landing table the identities are compared first, and
+    texts are then read only from the time of the earliest new file on.
+    """
+    if not snapshot.parts(feed.ledger):
+        return files
+    ledger, key = snapshot.read(feed.ledger), list(feed.ledger.key)
+    if not may_hold_real_files(files):
+        (since,) = files.select(key).join(ledger, key, "left_anti").agg(F.min("received_at")).first()
+        is_recent = F.col("received_at") >= timestamp_literal(since) if since else F.lit(False)
+        files = files.where(is_recent)
+    return files.join(ledger, key, "left_anti")
+
+
 def _store(transaction: Transaction, feed: Feed, parsed: DataFrame, source_name: str | None) -> int:
-    """Write bronze, the two quarantines and the ledger. Returns the rows written to bronze."""
+    """Write bronze, the refused records and the ledger. Returns the number of new keys."""
     source_file = F.lit(source_name) if source_name else file_name("file_path")
-    records = record_rows(parsed).withColumns(
+    records = without_erased(transaction, feed, record_rows(parsed)).withColumns(
         {"_ingested_at": F.col("received_at"), "_source_file": source_file}
     )
     loadable = records.where("problem IS NULL").selectExpr(*feed.bronze.columns, *FILE_IDENTITY)
-    stored = transaction.read(feed.bronze)
-    added = transaction.stage(added_rows(stored, loadable, feed, _ARRIVAL))
-
-    if feed.is_full_load:
-        merged = upsert(stored, kept_rows(loadable, feed, _ARRIVAL), [feed.key])
-        write_bronze = partial(transaction.replace, feed.bronze, merged)
-    else:
-        write_bronze = partial(transaction.append, feed.bronze, added)
+    added = transaction.stage(added_rows(transaction.read(feed.bronze), loadable, feed, _ARRIVAL))
     appends = {
         feed.refused_records: records.where("problem IS NOT NULL"),
-        feed.refused_files: _rejected_files(parsed),
         feed.ledger: _ledger_entries(parsed, added),
     }
+
+    def write_bronze() -> int:
+        if not feed.is_full_load:
+            return transaction.append(feed.bronze, added).row_count
+        parts = transaction.parts_of_students(feed.bronze, loadable)
+        latest = kept_rows(loadable, feed, _ARRIVAL)
+        merged = upsert(transaction.read(feed.bronze, parts), latest, [feed.key])
+        transaction.replace(feed.bronze, merged, parts)
+        return added.count()
+
+    if not feed.is_full_load:
+        delivery = [feed.key, "file_id"]
+        appends[feed.repeats] = lookup_join(loadable, added.select(delivery), delivery, "left_anti")
     write_others = [partial(transaction.append, table, rows) for table, rows in appends.items()]
-    return in_parallel(transaction.spark, [write_bronze, *write_others])[0].row_count
+    return in_parallel(transaction.spark, [write_bronze, *write_others])[0]
+
+
+def _quarantine_files(
+    transaction: Transaction, feed: Feed, files: DataFrame, parsed: DataFrame
+) -> None:
+    identity = list(FILE_IDENTITY)
+    verdicts = _rejected_files(parsed).select(*identity, "problem", "missing_columns")
+    contents = file_contents(files.join(verdicts, identity, "left_semi"))
+    transaction.append(feed.refused_files, lookup_join(contents, verdicts, identity))
 
 
 def _ledger_entries(parsed: DataFrame, added: DataFrame) -> DataFrame:
@@ -237,5 +271,7 @@ def _log_warnings(parsed: DataFrame, feed: Feed, warnings: dict[str, int]) -> No
             log.warning("%s: %d records break the rule %s", feed.name, count, rule)
     if warnings.get("bad_status"):
         statuses = record_rows(parsed).where(rules.bad_status()).groupBy("status").count()
-        commonest = statuses.orderBy(F.desc("count"), "status").take(_EXAMPLES)
-        log.warning("%s: unexpected statuses %s", feed.name, [row.status for row in commonest])
+        commonest = statuses.orderBy(F.desc("count"), "status").take(_EXAMPLES + 1)
+        count = statuses.count() if len(commonest) > _EXAMPLES else len(commonest)
+        shown = [row.status for row in commonest[:_EXAMPLES]]
+        log.warning("%s: unexpected statuses %s (%d of %d)", feed.name, shown, len(shown), count)

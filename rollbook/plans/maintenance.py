@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from rollbook.plans.transform import SILVER_BUILT, SILVER_OUTPUTS
 from rollbook.schemas import BRONZE_TABLES, FEEDS, Table
-from rollbook.storage.warehouse import Snapshot, Warehouse
+from rollbook.storage.warehouse import Snapshot, Warehouse, folder_of
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def compact(
         for table in tables:
             parts = transaction.parts(table)
             small = [part for part in parts if (warehouse.root / part).size() < small_bytes]
-            if len(set(map(_write_of, small))) > 1:
+            if len(set(map(folder_of, small))) > 1:
                 transaction.replace(table, transaction.read(table, small).hint("rebalance"), small)
                 log.info("%s: merged %d parts", table.full_name, len(small))
         if transaction.changes():
@@ -42,19 +42,21 @@ def compact(
                 transaction.set_bookmark(name)
 
 
-def unused_folders(warehouse: Warehouse, keep_versions: int = 1) -> list[str]:
+def unused_folders(
+    warehouse: Warehouse, keep_versions: int = 1, keep_bookmarked: bool = True
+) -> list[str]:
     """The data folders that neither the latest versions nor any job's bookmark needs.
 
-    The library never deletes them. The list is for whoever applies the retention policy, and holds
-    only while no job is writing, since a running job's folders are in no version yet.
+    The list is for whoever applies the retention policy, and holds only while no job is writing,
+    since a running job's folders are in no version yet.
     """
     latest = warehouse.snapshot()
     versions = {latest.version, *range(max(latest.version - keep_versions, 0) + 1, latest.version)}
-    for bookmarked in set(latest.bookmarks.values()):
+    for bookmarked in set(latest.bookmarks.values()) if keep_bookmarked else ():
         # A gold table continues from the version of silver that it was built on.
         versions |= {bookmarked, *warehouse.snapshot(bookmarked).bookmarks.values()}
     needed = {
-        _write_of(part)
+        folder_of(part)
         for version in versions
         for parts in warehouse.snapshot(version).tables.values()
         for part in parts
@@ -73,8 +75,3 @@ def _has_caught_up(now: Snapshot, bookmark: str) -> bool:
     built = now.at_bookmark(bookmark)
     seen = built.at_bookmark(SILVER_BUILT) or built
     return not now.changed_since(seen, *BRONZE_TABLES, *SILVER_OUTPUTS)
-
-
-def _write_of(part: str) -> str:
-    """The folder of the write that made a part. One write makes a part for each month."""
-    return part.partition("/month=")[0]

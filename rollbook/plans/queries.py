@@ -12,13 +12,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.analytics.roster import same_person_clusters
 from rollbook.layers.access import DerivedLayers, StoredLayers
 from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact, ids_not_on_roster
 from rollbook.operators.frames import literal_rows, union_all
 from rollbook.plans import transform
 from rollbook.plans.backfill import backfill
 from rollbook.plans.corrections import largest_load, roll_back_load
+from rollbook.plans.erasure import erase_students
 from rollbook.plans.ingest import daily_account, ingest_files, ingest_landing, quarantine_summary
+from rollbook.plans.merging import merge_student_ids, merged_summary, suggested_merges
 from rollbook.plans.recovery import Stop, StoppingWarehouse
 from rollbook.plans.refresh import refresh
 from rollbook.plans.run import run_ingestion, run_warehouse, with_retries
@@ -235,6 +238,33 @@ def attendance_load_rollback(
     return roll_back_load(warehouse, ATTENDANCE, read_history(spark, data_dir, ATTENDANCE), undone)
 
 
+def student_erasure_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    student_ids: Iterable[str] | None = None,
+) -> DataFrame:
+    """Erase students, by default the inactive ones, and count what each table lost."""
+    warehouse = _backfilled(spark, data_dir, warehouse_dir)
+    refresh(warehouse)
+    if student_ids is None:
+        students = warehouse.read(DIM_STUDENTS).where("enrollment_status = 'INACTIVE'")
+    else:
+        students = literal_rows(spark, zip(student_ids), {"student_id": "string"})
+    return erase_students(warehouse, students).account
+
+
+def student_id_merge_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge duplicate and mistyped student ids, and return the summary of those that remain."""
+    warehouse = _backfilled(spark, data_dir, warehouse_dir)
+    refresh(warehouse)
+    clusters = same_person_clusters(read_history(spark, data_dir, STUDENTS))
+    merge_student_ids(warehouse, suggested_merges(warehouse.snapshot(), clusters))
+    return merged_summary(warehouse.snapshot())
+
+
 def _backfilled(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, feeds: Iterable[Feed] = FEEDS
 ) -> Warehouse:

@@ -2,8 +2,8 @@
 
 Each derived table has a bookmark, the version in which it was last current. The facts that have
 arrived since are the parts that bronze has gained, and roster changes are the difference between
-the two versions of the student dimension. Without a bookmark, or after bronze has lost rows
-through a rollback, the table is rebuilt in full. So is silver if another job has written to it.
+the two versions of the student dimension. Without a bookmark, or after a rollback, an erasure or a
+merge of ids, the table is rebuilt in full. So is silver if another job has written to it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,22 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from rollbook.layers import gold
-from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact, ids_not_on_roster
+from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact
 from rollbook.operators.frames import union_all
 from rollbook.operators.skew import salted_join
 from rollbook.plans import transform
-from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, GOLD_TABLES, STUDENT_SUMMARY, STUDENTS, Table
+from rollbook.schemas import (
+    CLASS_DAYS,
+    DIM_STUDENTS,
+    ERASED_KEYS,
+    GOLD_TABLES,
+    MERGED_IDS,
+    STUDENT_SUMMARY,
+    STUDENTS,
+    Table,
+)
 from rollbook.session import in_parallel
-from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse, months_of
+from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse, months_of, section_of
 
 
 class Changes:
@@ -35,7 +44,9 @@ class Changes:
         """The changes that a table built from silver has not seen; None if it must be rebuilt."""
         built = now.at_bookmark(bookmark)
         then = built and built.at_bookmark(transform.SILVER_BUILT)
-        if then and all(now.only_grew_since(then, fact.feed.bronze) for fact in FACTS):
+        if not then or now.changed_since(then, ERASED_KEYS, MERGED_IDS):
+            return None
+        if all(now.only_grew_since(then, fact.feed.bronze) for fact in FACTS):
             return cls(now, then)
         return None
 
@@ -55,7 +66,14 @@ class Changes:
 
     def arrivals(self, fact: Fact) -> DataFrame:
         """The rows that a bronze fact table has gained."""
-        return self._now.written_since(self._then, fact.feed.bronze)
+        gained = self._now.written_since(self._then, fact.feed.bronze)
+        return transform.under_surviving_ids(self._now, gained)
+
+    def reloaded_shares(self) -> set[int] | None:
+        """The shares of students that roster loads have rewritten; None if that is not known."""
+        parts = {*self._now.parts(STUDENTS.bronze)} ^ {*self._then.parts(STUDENTS.bronze)}
+        is_laid_out = all("=" in part for part in [*parts, *self._now.parts(DIM_STUDENTS)])
+        return set(map(section_of, parts)) if is_laid_out else None
 
     @cached_property
     def moves(self) -> DataFrame:
@@ -107,7 +125,10 @@ def update_silver(transaction: Transaction) -> None:
         transform.build_silver(transaction)
         return
     if changes.roster_was_loaded:
-        transform.build_dim_students(transaction)
+        shares = changes.reloaded_shares()
+        students = transform.roster(transaction, transaction.parts(STUDENTS.bronze, shares))
+        replaced = transaction.parts(DIM_STUDENTS, shares)
+        transform.write_checked(transaction, DIM_STUDENTS, students, replaced)
     facts = [fact for fact in FACTS if changes.affect(fact)]
     moves = changes.moves if facts and changes.roster_was_loaded else None
     jobs = [
@@ -171,9 +192,10 @@ def update_student_summary(transaction: Transaction) -> None:
         return salted_join(transaction.read(table), affected, ["student_id"], "left_semi")
 
     inputs = map(affected_rows, (DIM_STUDENTS, MARKS.table, RESULTS.table))
-    untouched = stored.join(affected, "student_id", "left_anti")
+    parts = transaction.parts_of_students(STUDENT_SUMMARY, affected)
+    untouched = transaction.read(STUDENT_SUMMARY, parts).join(affected, "student_id", "left_anti")
     rows = union_all([untouched, gold.student_performance_summary(*inputs)])
-    transform.write_checked(transaction, STUDENT_SUMMARY, rows)
+    transform.write_checked(transaction, STUDENT_SUMMARY, rows, parts)
 
 
 def _update_facts(
@@ -183,20 +205,12 @@ def _update_facts(
     students = transaction.read(DIM_STUDENTS)
     retried_parts = [] if moves is None else transaction.parts(fact.quarantine)
     offered = arrivals.unionByName(transaction.read(fact.quarantine, retried_parts).drop("reason"))
-
-    def accept() -> None:
-        rows, moved_parts = fact.accepted(offered, students), []
-        if moves is not None:
-            moved = salted_join(transaction.read(fact.table), moves, ["student_id"], "left_semi")
-            moved_parts = transaction.parts(fact.table, months_of(moved, fact.date_column))
-            rows = union_all([_moved_along(transaction.read(fact.table, moved_parts), moves), rows])
-        transaction.replace(fact.table, rows, moved_parts)
-
-    def refuse() -> None:
-        refused = fact.refused(offered, ids_not_on_roster(offered, students))
-        transaction.replace(fact.quarantine, refused, retried_parts)
-
-    in_parallel(transaction.spark, [accept, refuse])
+    rows, moved_parts = fact.judged(offered, students), []
+    if moves is not None:
+        moved = salted_join(transaction.read(fact.table), moves, ["student_id"], "left_semi")
+        moved_parts = transaction.parts(fact.table, months_of(moved, fact.date_column))
+        rows = union_all([_moved_along(transaction.read(fact.table, moved_parts), moves), rows])
+    transaction.replace_judged(fact.table, fact.quarantine, rows, [*moved_parts, *retried_parts])
 
 
 def _moved_along(facts: DataFrame, moves: DataFrame) -> DataFrame:

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.layers import gold
 from rollbook.layers.access import StoredLayers
-from rollbook.layers.silver import FACTS, RESULTS, Fact, dim_students, ids_not_on_roster
+from rollbook.layers.silver import FACTS, RESULTS, Fact, dim_students
+from rollbook.operators.skew import salted_join
 from rollbook.quality.gates import TableCheck, require_known_students, require_rows, require_sound
 from rollbook.schemas import (
     BRONZE_TABLES,
     CLASS_DAYS,
     DIM_STUDENTS,
+    MERGED_IDS,
     SILVER_TABLES,
     STUDENT_SUMMARY,
     STUDENTS,
@@ -67,17 +70,13 @@ def build_silver(transaction: Transaction, facts: Sequence[Fact] = FACTS) -> lis
 
     Every bronze fact ends up either in its fact table or in that table's quarantine.
     """
-    students = dim_students(transaction.read(STUDENTS.bronze))
+    students = roster(transaction)
 
-    def accept(fact: Fact) -> None:
-        transaction.replace(fact.table, fact.accepted(transaction.read(fact.feed.bronze), students))
+    def write(fact: Fact) -> None:
+        rows = under_surviving_ids(transaction, transaction.read(fact.feed.bronze))
+        transaction.replace_judged(fact.table, fact.quarantine, fact.judged(rows, students))
 
-    def refuse(fact: Fact) -> None:
-        bronze_rows = transaction.read(fact.feed.bronze)
-        unknown_ids = transaction.stage(ids_not_on_roster(bronze_rows, students))
-        write_refused(transaction, fact, bronze_rows, unknown_ids)
-
-    writes = [partial(write, fact) for fact in facts for write in (accept, refuse)]
+    writes = [partial(write, fact) for fact in facts]
     in_parallel(transaction.spark, [*writes, partial(transaction.replace, DIM_STUDENTS, students)])
     if set(facts) == set(FACTS):
         transaction.set_bookmark(SILVER_BUILT)
@@ -96,8 +95,22 @@ def check_silver(snapshot: Snapshot, facts: Sequence[Fact] = FACTS) -> list[Tabl
     return in_parallel(snapshot.spark, checks)[: len(tables)]
 
 
-def build_dim_students(transaction: Transaction) -> TableCheck:
-    return write_checked(transaction, DIM_STUDENTS, dim_students(transaction.read(STUDENTS.bronze)))
+def roster(snapshot: Snapshot, parts: Sequence[str] | None = None) -> DataFrame:
+    """The student dimension from bronze or some of its parts, without ids that were merged away."""
+    students = dim_students(snapshot.read(STUDENTS.bronze, parts))
+    if not snapshot.parts(MERGED_IDS):
+        return students
+    return students.join(snapshot.read(MERGED_IDS), "student_id", "left_anti")
+
+
+def under_surviving_ids(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
+    """Stored bronze facts as silver sees them: a merged id gives way to the one that survives."""
+    if not snapshot.parts(MERGED_IDS):
+        return facts
+    merged = salted_join(facts, snapshot.read(MERGED_IDS), ["student_id"], "left")
+    return merged.withColumn("student_id", F.coalesce("surviving_id", "student_id")).select(
+        facts.columns
+    )
 
 
 def build_gold(transaction: Transaction) -> list[TableCheck]:

@@ -24,6 +24,8 @@ class Table:
         stamp: An extra timestamp column that defaults to the time of the write.
         month_column: A date column by whose month the files are laid out, so that a job can
             read or rewrite some months and leave the others alone.
+        by_student: Whether the files are laid out by a hash of `student_id` instead, so that a
+            change to a few students rewrites only their share of the table.
     """
 
     layer: str
@@ -33,6 +35,7 @@ class Table:
     required: tuple[str, ...] = ()
     stamp: str | None = None
     month_column: str | None = None
+    by_student: bool = False
 
     @property
     def full_name(self) -> str:
@@ -76,7 +79,13 @@ class Feed:
     @cached_property
     def bronze(self) -> Table:
         """One row per key, as delivered, with the load and file that it came from."""
-        return Table("bronze", self.name, {**self.columns, **LINEAGE}, key=(self.key,))
+        columns = {**self.columns, **LINEAGE}
+        return Table("bronze", self.name, columns, key=(self.key,), by_student=self.is_full_load)
+
+    @cached_property
+    def repeats(self) -> Table:
+        """Facts that landed files delivered again. They refill their keys after a rollback."""
+        return Table("audit", f"{self.name}_repeats", {**self.bronze.columns, "file_id": "bigint"})
 
     @cached_property
     def refused_records(self) -> Table:
@@ -86,9 +95,10 @@ class Feed:
 
     @cached_property
     def refused_files(self) -> Table:
-        """Landed files that could not be read at all, kept whole for repair."""
-        verdict = {"problem": "string", "missing_columns": "string", "raw_text": "string"}
-        return Table("quarantine", f"{self.name}_files", {**FILE_IDENTITY, **verdict})
+        """Landed files that could not be read at all, kept whole for repair in numbered pieces."""
+        verdict = {"problem": "string", "missing_columns": "string"}
+        content = {"piece_no": "int", "raw_text": "string", "raw_bytes": "binary"}
+        return Table("quarantine", f"{self.name}_files", {**FILE_IDENTITY, **verdict, **content})
 
     @cached_property
     def ledger(self) -> Table:
@@ -170,6 +180,7 @@ DIM_STUDENTS = Table(
     key=("student_id",),
     required=("student_name", "class_id", "grade_level", "enrollment_status", "is_active"),
     stamp="_processed_at",
+    by_student=True,
 )
 
 FACT_ATTENDANCE = Table(
@@ -257,6 +268,7 @@ STUDENT_SUMMARY = Table(
         "avg_score",
     ),
     stamp="_created_at",
+    by_student=True,
 )
 
 UNDONE_LOADS = Table(
@@ -267,6 +279,30 @@ UNDONE_LOADS = Table(
     stamp="_undone_at",
 )
 
+BACKFILLED_ROSTERS = Table(
+    "audit",
+    "backfilled_rosters",
+    {"ingested_at": "timestamp_ntz", "fingerprint": "bigint"},
+    stamp="_loaded_at",
+)
+
+# The key of an erased student is their id. Nothing else of them is kept.
+ERASED_KEYS = Table(
+    "audit",
+    "erased_keys",
+    {"feed": "string", "record_key": "string"},
+    key=("feed", "record_key"),
+    stamp="_erased_at",
+)
+
+MERGED_IDS = Table(
+    "audit",
+    "merged_ids",
+    {"student_id": "string", "surviving_id": "string"},
+    key=("student_id",),
+    required=("surviving_id",),
+)
+
 BRONZE_TABLES = tuple(feed.bronze for feed in FEEDS)
 SILVER_TABLES = (DIM_STUDENTS, FACT_ATTENDANCE, FACT_ASSESSMENTS)
 GOLD_TABLES = (CLASS_DAYS, STUDENT_SUMMARY)

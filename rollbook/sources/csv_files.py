@@ -45,60 +45,64 @@ _LINE = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 LINES_PER_BLOCK = 1000
 
 
-def inspect_csv(files: DataFrame, feed: Feed) -> DataFrame:
-    """Add to each landed file its `lines`, the first being the header, and the verdict on it.
-
-    The verdict is in `missing_columns`, `accepted` and `record_count`.
-    """
-    header = F.transform(_fields(F.expr("coalesce(get(lines, 0), '')")), _unquoted)
-    missing = F.array_join(F.array_except(F.lit(sorted(feed.columns)), "header"), ",")
+def check_csv(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """The identity of each file, `accepted`, `missing_columns` and `record_count`."""
     return (
-        files.withColumn("lines", _lines(F.col("file_text")))
-        .withColumn("header", header)
-        .withColumn("missing_columns", missing)
-        .selectExpr(
-            "*",
-            "missing_columns = '' AS accepted",
-            "IF(missing_columns = '', size(lines) - 1L, 0L) AS record_count",
-        )
+        _inspected(pieces, feed)
+        .groupBy(*FILE_IDENTITY, "accepted", "missing_columns")
+        .agg(F.expr("sum(IF(accepted, size(lines) - 1, 0)) AS record_count"))
     )
 
 
-def parse_csv(files: DataFrame, feed: Feed) -> DataFrame:
-    """Read landed CSV files into parsed rows, as `rollbook.sources.records` describes them.
+def parse_csv(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """Read the pieces of CSV files into parsed rows, as `rollbook.sources.records` describes them.
 
-    Only the cut into lines is done per file. Most of the work is in reading the fields, and for
+    Only the cut into lines is done per piece. Most of the work is in reading the fields, and for
     that the lines are dealt out in blocks, so one very large file keeps all tasks busy.
     """
     lines = (
-        inspect_csv(files, feed)
+        _inspected(pieces, feed)
         .selectExpr(
             *FILE_IDENTITY,
+            "piece_no",
             "missing_columns",
-            "IF(accepted, NULL, file_text) AS rejected_text",
+            "file_problem",
             "IF(accepted, lines, array('')) AS lines",
             *[f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in feed.columns],
         )
         # The outer form keeps Spark from cutting the text once more for a filter on empty arrays.
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (record_no, line)")
-        .repartition("file_id", F.expr(f"record_no DIV {LINES_PER_BLOCK}"))
+        .where("record_no > 0 OR piece_no = 0")
+        .repartition("file_id", "piece_no", F.expr(f"record_no DIV {LINES_PER_BLOCK}"))
         .withColumn("fields", _fields(F.col("line")))
     )
     texts = {f"{name}_text": _unquoted(F.expr(f"get(fields, {name}_at)")) for name in feed.columns}
-    return typed_lines(lines.withColumns(texts), feed)
-
-
-def typed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Make parsed rows from each `line` and its fields, in columns named `<column>_text`."""
     values = {
         name: read_as(F.expr(f"IF({_has_value(name)}, {name}_text, NULL)"), sql_type)
         for name, sql_type in feed.columns.items()
     }
-    file_problem = F.expr("IF(missing_columns = '', NULL, 'missing_columns')")
-    typed = lines.withColumns({**values, "file_problem": file_problem})
+    typed = lines.withColumns(texts).withColumns(values)
     return judged(typed, feed, needs_value=_has_value, record_text="line")
 
 
+def _inspected(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """Add to each piece its `lines`, the first being the `header`, and the verdict on its file."""
+    header = F.transform(_fields(F.expr("coalesce(get(lines, 0), '')")), _unquoted)
+    missing = F.array_join(F.array_except(F.lit(sorted(feed.columns)), "header"), ",")
+    return (
+        pieces.withColumn("file_text", F.expr("IF(is_utf8, string(content), '')"))
+        .withColumn("lines", _lines(F.col("file_text")))
+        .withColumn("header", header)
+        .withColumn("missing_columns", F.when(F.col("is_utf8"), missing).otherwise(""))
+        .selectExpr(
+            "*",
+            "is_utf8 AND missing_columns = '' AS accepted",
+            """CASE WHEN NOT is_utf8 THEN 'not_utf8'
+                WHEN missing_columns <> '' THEN 'missing_columns' END AS file_problem""",
+        )
+    )
+
+
 def _has_value(name: str) -> str:
     return f"{name}_text NOT IN ({', '.join(map(repr, NULL_WORDS))})"
 

@@ -1,103 +1,175 @@
 """JSON documents that hold their records in one of four envelopes.
 
 A document is an array of records, an object with such an array under `data` or else under the
-feed's name, or one bare record. It is parsed once, into a variant. JSON compresses so well that one
-input split holds too much text for a task, so the documents are first dealt out evenly.
+feed's name, or one bare record. A large one is cut between records, and its pieces are judged by
+many tasks. Their verdicts are combined before any record is let through, so a document that is
+broken anywhere is refused whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import read_as
-from rollbook.functions.variants import OBJECT, parse_document, source_text
-from rollbook.schemas import FILE_IDENTITY, Feed
+from rollbook.functions.text import matches, read_as
+from rollbook.operators.python_tasks import expand_rows
+from rollbook.schemas import FILE_IDENTITY, Feed, ddl
+from rollbook.sources import json_values
+from rollbook.sources.boundaries import cut_json
+from rollbook.sources.pieces import PIECE_BYTES, file_pieces, may_hold_real_files
 from rollbook.sources.records import judged
 
-
-def unwrap(files: DataFrame, feed: Feed) -> DataFrame:
-    """Add to each landed file its parsed `document`, its `envelope` and its `records`.
-
-    Records are maps from key to variant. They are null unless all of them are objects.
-    """
-    envelope = f"""CASE
-        WHEN map_contains_key(members, 'data') THEN 'data'
-        WHEN map_contains_key(members, '{feed.name}') THEN '{feed.name}'
-        WHEN members IS NOT NULL THEN 'single'
-        WHEN elements IS NOT NULL THEN 'array'
-    END AS envelope"""
-    content = f"""CASE envelope
-        WHEN 'array' THEN elements
-        WHEN 'single' THEN array(members)
-        ELSE try_cast(members[envelope] AS ARRAY<{OBJECT}>)
-    END AS content"""
-    return (
-        files.repartition("file_id")
-        .withColumn("document", parse_document("file_text"))
-        .selectExpr(
-            "*",
-            f"try_cast(document AS {OBJECT}) AS members",
-            f"try_cast(document AS ARRAY<{OBJECT}>) AS elements",
-        )
-        .selectExpr("*", envelope)
-        .selectExpr("*", content)
-        .selectExpr(
-            "* EXCEPT (members, elements, content)",
-            "IF(exists(content, record -> record IS NULL), NULL, content) AS records",
-        )
-    )
-
-
-def inspect_json(files: DataFrame, feed: Feed) -> DataFrame:
-    """Unwrap each landed file and add the verdict on it.
-
-    The verdict is in `problem`, `missing_columns`, `accepted` and `record_count`. A required key
-    is missing only if no record of the document has it.
+_VALUE = "struct<kind: string, text: string>"
+_PIECE_KEY = {**FILE_IDENTITY, "piece_no": "int"}
+_VERDICT = {
+    "envelope": "string",
+    "fault": "string",
+    "required_keys": "array<string>",
+    "record_count": "bigint",
+}
+_RECORD = {
+    "record_no": "bigint",
+    "record": f"map<string, {_VALUE}>",
+    "leaves": f"map<string, array<{_VALUE}>>",
+}
+_VIEWS = {"record": json_values.members, "leaves": json_values.leaves}
+_QUOTED = "trim(BOTH '[]' FROM to_json(array({})))"
+_RECORD_TEXT = f"""'{{' || array_join(transform(map_entries(record), member ->
+    {_QUOTED.format("member.key")} || ':' || IF(member.value.kind = 'string',
+        {_QUOTED.format("member.value.text")}, coalesce(member.value.text, 'null'))), ',') || '}}'"""
+
+
+def unwrap(
+    files: DataFrame,
+    feed: Feed,
+    views: tuple[str, ...] = ("record",),
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """One row with `record_no` 0 for each landed file, and a numbered row for each of its records.
+
+    All rows carry the verdict on their document: `envelope`, `problem`, `missing_columns`,
+    `accepted` and `record_count`. A required key is missing only if no record has it. Such a
+    document still gives its records, and one with any other problem gives none.
+
+    Args:
+        views: What to give of each record: `record`, its members, and `leaves`, its fields at any
+            depth. Each value is a JSON type `kind` and a `text`. With no view there are no records.
     """
-    required = ", ".join(f"'{name}'" for name in sorted(feed.columns))
-    is_missing = "NOT exists(records, record -> map_contains_key(record, name))"
-    problem = """CASE
-        WHEN document IS NULL THEN 'not_json'
-        WHEN records IS NULL THEN 'not_records'
-        WHEN missing_columns <> '' THEN 'missing_columns'
-    END AS problem"""
-    return (
-        unwrap(files, feed)
-        .selectExpr(
-            "*",
-            f"array_join(filter(array({required}), name -> {is_missing}), ',') AS missing_columns",
-        )
-        .selectExpr("*", problem)
-        .selectExpr(
-            "*",
-            "problem IS NULL AS accepted",
-            "IF(problem IS NULL, size(records), 0L) AS record_count",
-        )
+    pieces = file_pieces(files, partial(cut_json, envelopes=("data", feed.name)), piece_bytes)
+    if may_hold_real_files(files):
+        pieces = pieces.join(_verdicts_of_cut_documents(pieces, feed), list(_PIECE_KEY), "left")
+    else:
+        # JSON compresses so well that one input split holds too much text for a task.
+        pieces = pieces.repartition("file_id")
+    schema = ddl({**_PIECE_KEY, **_VERDICT, **_RECORD})
+    rows = expand_rows(pieces, partial(_rows_of_piece, feed, views), schema)
+    missing = F.array_join(F.array_except(F.lit(sorted(feed.columns)), "required_keys"), ",")
+    rows = rows.withColumn("missing_columns", F.when(F.isnull("fault"), missing).otherwise(""))
+    problem = "coalesce(fault, IF(missing_columns = '', NULL, 'missing_columns')) AS problem"
+    return rows.selectExpr("* EXCEPT (fault, required_keys, piece_no)", problem).selectExpr(
+        "* EXCEPT (record_count)",
+        "problem IS NULL AS accepted",
+        "IF(problem IS NULL, record_count, 0L) AS record_count",
     )
 
 
-def parse_json(files: DataFrame, feed: Feed) -> DataFrame:
+def parse_json(files: DataFrame, feed: Feed, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Read landed JSON documents into parsed rows, as `rollbook.sources.records` describes them."""
-    rows = inspect_json(files, feed).selectExpr(
-        *FILE_IDENTITY,
-        "missing_columns",
-        "problem AS file_problem",
-        "IF(accepted, NULL, file_text) AS rejected_text",
-        "array_prepend(IF(accepted, records, array()), NULL) AS records",
-    )
-    # The outer form keeps Spark from parsing the text once more for a filter on empty arrays.
-    rows = rows.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
 
     def needs_value(name: str) -> str:
-        return "true" if feed.columns[name] == "int" else f"string(record['{name}']) IS NOT NULL"
+        return "true" if feed.columns[name] == "int" else f"record['{name}'].text IS NOT NULL"
 
-    return judged(with_typed_fields(rows, feed), feed, needs_value, record_text="to_json(record)")
+    rows = unwrap(files, feed, piece_bytes=piece_bytes).where("accepted OR record_no = 0")
+    typed = with_typed_fields(rows.withColumnRenamed("problem", "file_problem"), feed)
+    return judged(typed, feed, needs_value, _RECORD_TEXT)
 
 
 def with_typed_fields(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's columns from `record`, null where a value is absent or cannot be read."""
     types = feed.columns.items()
-    texts = {name: source_text(f"record['{name}']", sql_type) for name, sql_type in types}
+    texts = {name: _source_text(F.col("record")[name], sql_type) for name, sql_type in types}
     values = {name: read_as(F.col(name), sql_type) for name, sql_type in types}
     return records.withColumns(texts).withColumns(values)
+
+
+def _source_text(value: Column, sql_type: str) -> Column:
+    """The text from which a JSON value is to be read as `sql_type`; null if it has none.
+
+    A string is its own text for every type. A string column also takes an integer, as its digits,
+    and an int column takes any number, cut toward zero.
+    """
+    text = F.when(value.kind == "string", value.text)
+    if sql_type == "string":
+        return text.when(value.text == "-0", "0").when(matches(value.text, "-?[0-9]+"), value.text)
+    if sql_type == "int":
+        scaled = value.text.try_cast("double").try_cast("int").cast("string")
+        whole_part = F.substring_index(value.text, ".", 1)
+        cut = F.when(value.text.rlike("[eE]"), scaled).otherwise(whole_part)
+        return text.when(value.kind == "number", cut)
+    return text
+
+
+def _verdicts_of_cut_documents(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """Per piece of a document with several: the `verdict` on all, and its `earlier_records`."""
+    cut = pieces.where("piece_count > 1")
+    own = expand_rows(cut, partial(_verdict_of_piece, feed), ddl({**_PIECE_KEY, **_VERDICT}))
+    document = Window.partitionBy(*FILE_IDENTITY)
+    unreadable = F.max(F.expr("IF(fault = 'not_records', NULL, fault)")).over(document)
+    envelope = F.max_by("envelope", F.expr("envelope = 'data'")).over(document)
+    own = own.withColumns({"unreadable": unreadable, "chosen": F.when(F.isnull(unreadable), envelope)})
+
+    def counting(name: str) -> Column:
+        return F.when(F.col("envelope") == F.col("chosen"), F.col(name))
+
+    records = F.sum(F.coalesce(counting("record_count"), F.lit(0)))
+    verdict = F.struct(
+        F.col("chosen").alias("envelope"),
+        F.coalesce("unreadable", F.max(counting("fault")).over(document)).alias("fault"),
+        F.flatten(F.collect_set(counting("required_keys")).over(document)).alias("required_keys"),
+        records.over(document).alias("record_count"),
+    )
+    earlier = records.over(document.orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1))
+    return own.select(*_PIECE_KEY, verdict.alias("verdict"), earlier.alias("earlier_records"))
+
+
+def _verdict_of_piece(feed: Feed, content: bytes, is_utf8: bool, **identity) -> Iterator[dict]:
+    yield identity | _opened(feed, content, is_utf8)[0]
+
+
+def _rows_of_piece(
+    feed: Feed,
+    views: tuple[str, ...],
+    content: bytes,
+    is_utf8: bool,
+    verdict: dict | None = None,
+    earlier_records: int | None = None,
+    **identity,
+) -> Iterator[dict]:
+    own, records = _opened(feed, content, is_utf8)
+    shared = identity | (verdict or own)
+    if not identity["piece_no"]:
+        yield shared | {"record_no": 0}
+    if views and not shared["fault"] and own["envelope"] == shared["envelope"]:
+        for number, record in enumerate(records, (earlier_records or 0) + 1):
+            yield shared | {"record_no": number, **{view: _VIEWS[view](record) for view in views}}
+
+
+def _opened(feed: Feed, content: bytes, is_utf8: bool) -> tuple[dict, list[dict]]:
+    """The verdict on a piece taken by itself, and its records."""
+    if not is_utf8:
+        return {"envelope": None, "fault": "not_utf8"}, []
+    try:
+        records = document = json_values.parse(content.decode())
+    except ValueError:
+        return {"envelope": None, "fault": "not_json"}, []
+    envelope = "array" if isinstance(document, list) else None
+    if isinstance(document, dict):
+        envelope = next((key for key in ("data", feed.name) if key in document), "single")
+        records = [document] if envelope == "single" else document[envelope]
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        return {"envelope": envelope, "fault": "not_records"}, []
+    keys = [name for name in feed.columns if any(name in record for record in records)]
+    return dict(zip(_VERDICT, (envelope, None, keys, len(records)))), records

@@ -1,4 +1,7 @@
-"""What JSON documents carry beyond the declared columns: new keys, other types, nested values."""
+"""What JSON documents carry beyond the declared columns: new keys, other types, nested values.
+
+Documents that lack required keys take part, since a renamed or nested key shows up in just those.
+"""
 
 from __future__ import annotations
 
@@ -9,42 +12,32 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.variants import ARRAY, OBJECT, json_type
 from rollbook.schemas import Feed
-from rollbook.sources.json_documents import inspect_json, unwrap, with_typed_fields
+from rollbook.sources.json_documents import unwrap, with_typed_fields
+from rollbook.sources.records import record_rows
 from rollbook.storage.scratch import materialize
 
-_LEVELS_PER_PASS = 4
-
-# A field is a struct of a JSON pointer and a variant. Its children are null for a plain value.
-_CHILDREN = f"""coalesce(
-    transform(
-        map_entries(try_cast(field.value AS {OBJECT})),
-        member -> struct(
-            field.path || '/' || replace(replace(member.key, '~', '~0'), '/', '~1') AS path,
-            member.value AS value)),
-    transform(
-        try_cast(field.value AS {ARRAY}),
-        (element, position) -> struct(field.path || '/' || position AS path, element AS value)))"""
-_OPEN_ONE_LEVEL = f"""flatten(zip_with(
-    fields,
-    transform(fields, field -> {_CHILDREN}),
-    (field, children) -> IF(size(children) > 0, children, array(field))))"""
-_HAS_NESTING = f"exists(fields, field -> size({_CHILDREN}) > 0)"
+# An integer that is too long for a bigint makes its column text, so that it keeps its digits.
+_NARROWEST_TYPE = """CASE
+    WHEN kind = 'number' AND try_cast(text AS BIGINT) IS NOT NULL THEN 'bigint'
+    WHEN kind = 'number' AND text RLIKE '[.eE]' THEN 'double'
+    WHEN kind = 'boolean' THEN 'boolean'
+    WHEN kind <> 'null' THEN 'string'
+END"""
+_COMMON_TYPE = """CASE
+    WHEN min(sql_type) = max(sql_type) THEN min(sql_type)
+    WHEN every(sql_type IN ('bigint', 'double')) THEN 'double'
+    ELSE 'string'
+END"""
 
 
 def key_types(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per top-level key and JSON type: how often, and from when to when, it was seen.
-
-    Documents that lack required keys take part, since a renamed key shows up in just those.
-    """
-    members = (
-        unwrap(files, feed)
-        .selectExpr("file_id", "received_at", "explode_outer(records) AS record")
-        .selectExpr("file_id", "received_at", "explode(record) AS (field_name, value)")
+    """One row per top-level key and JSON type: how often, and from when to when, it was seen."""
+    members = record_rows(unwrap(files, feed)).selectExpr(
+        "file_id", "received_at", "explode(record) AS (field_name, value)"
     )
     is_required = F.col("field_name").isin(*feed.columns).alias("is_required")
-    return members.groupBy("field_name", json_type("value").alias("json_type"), is_required).agg(
+    return members.groupBy("field_name", F.expr("value.kind AS json_type"), is_required).agg(
         F.expr("count(*) AS records"),
         F.expr("count(DISTINCT file_id) AS files"),
         F.expr("min(received_at) AS first_seen"),
@@ -52,68 +45,39 @@ def key_types(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def flatten(files: DataFrame, feed: Feed, max_columns: int) -> DataFrame:
-    """One row per record of the accepted documents, with a column for each further value in it.
+def flatten(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record, with the declared columns and a column for every further field.
 
-    `{"detail": {"data": [{"points": 2}]}}` gives the column `detail_data_0_points`, at any depth.
-    A column is bigint, double or boolean if all its values are, and text otherwise. The senders
-    decide how many fields there are, so only the `max_columns` commonest become columns. The rest,
-    and declared values that cannot be read, stay in `other_fields` as JSON, keyed by their path.
+    `{"detail": {"room": 2}}` gives the column `detail_room`, at any depth. An array gives array
+    columns: `{"parts": [{"points": 2}, {}]}` gives `parts_points` with `[2, null]`. Values are
+    bigint, double or boolean if all of a column's are, and text otherwise. A declared value that
+    cannot be read is kept in a column such as `score_unread`.
     """
-    rows = _with_leaf_fields(files, feed)
-    columns = {name: F.col(name) for name in ("file_id", "record_no", *feed.columns)}
-    types = _commonest_fields(rows, feed, max_columns)
-    for path, sql_type in sorted(types.items()):
-        name = _column_name(path, taken={*columns, "other_fields"})
-        columns[name] = F.col("texts")[path].cast(sql_type)
-    others = F.map_filter("texts", lambda path, _: ~path.isin(list(types)))
-    columns["other_fields"] = F.nullif(F.to_json(others), F.lit("{}"))
-
-    texts = "map_from_entries(transform(fields, field -> (field.path, string(field.value))))"
-    return rows.withColumn("texts", F.expr(texts)).select(
-        [value.alias(name) for name, value in columns.items()]
+    records = with_typed_fields(record_rows(unwrap(files, feed, ("record", "leaves"))), feed)
+    is_declared = " OR ".join(
+        f"(path = '/{name}' AND ({name} IS NOT NULL OR found[0].kind = 'null'))"
+        for name in feed.columns
     )
+    further = f"map_filter(leaves, (path, found) -> NOT ({is_declared})) AS leaves"
+    rows = materialize(records.selectExpr("file_id", "record_no", *feed.columns, further))
 
+    columns = {name: F.col(name) for name in ("file_id", "record_no", *feed.columns)}
+    for path, sql_type in _field_types(rows):
+        texts = F.col("leaves")[path].text
+        value = texts.cast(f"array<{sql_type}>") if "~*" in path else texts[0].cast(sql_type)
+        label = f"{path} unread" if path[1:] in feed.columns else re.sub("~.", " ", path)
+        columns[_column_name(label, taken=columns)] = value
+    return rows.select([value.alias(name) for name, value in columns.items()])
 
-def _with_leaf_fields(files: DataFrame, feed: Feed) -> DataFrame:
-    """Typed records with `fields`: every plain value that the typed columns do not hold."""
-    records = (
-        inspect_json(files, feed)
-        .selectExpr("file_id", "posexplode(IF(accepted, records, NULL)) AS (position, record)")
-        .selectExpr("file_id", "position + 1 AS record_no", "record")
-    )
-    is_typed = " OR ".join(f"(key = '{name}' AND {name} IS NOT NULL)" for name in feed.columns)
-    rest = f"map_filter(record, (key, value) -> NOT ({is_typed} OR is_variant_null(value)))"
-    root = f"array(struct('' AS path, to_variant_object({rest}) AS value)) AS fields"
-    rows = with_typed_fields(records, feed).selectExpr("* EXCEPT (record)", root)
-    rows = rows.withColumn("fields", F.expr(f"flatten(transform(fields, field -> {_CHILDREN}))"))
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            rows = rows.withColumn("fields", F.expr(_OPEN_ONE_LEVEL))
-        rows = materialize(rows)
-        if rows.where(_HAS_NESTING).isEmpty():
-            return rows
-
-
-def _commonest_fields(rows: DataFrame, feed: Feed, limit: int) -> dict[str, str]:
-    """The paths that are to become columns, with their types."""
-    sql_type = """CASE
-        WHEN every(kind = 'BIGINT') THEN 'bigint'
-        WHEN every(kind IN ('BIGINT', 'DOUBLE') OR kind LIKE 'DECIMAL%') THEN 'double'
-        WHEN every(kind = 'BOOLEAN') THEN 'boolean'
-        ELSE 'string'
-    END AS sql_type"""
-    fields = (
-        rows.selectExpr("inline(fields)")
-        .where(~F.col("path").isin([f"/{name}" for name in feed.columns]))
-        .selectExpr("path", "nullif(schema_of_variant(value), 'VOID') AS kind")
-        .groupBy("path")
-        .agg(F.expr("count(*) AS records"), F.expr(sql_type))
-    )
-    return {row.path: row.sql_type for row in fields.orderBy(F.desc("records"), "path").take(limit)}
+
+def _field_types(rows: DataFrame) -> list[tuple[str, str]]:
+    """The path and type of each further field. They are the schema of the result."""
+    values = rows.selectExpr("explode(leaves) AS (path, found)").select("path", F.inline_outer("found"))
+    types = values.selectExpr("path", f"{_NARROWEST_TYPE} AS sql_type")
+    return sorted(types.groupBy("path").agg(F.expr(_COMMON_TYPE)).collect())
 
 
-def _column_name(path: str, taken: Collection[str]) -> str:
-    stem = re.sub(r"[\W_]+", "_", path.lower()).strip("_") or "field"
+def _column_name(label: str, taken: Collection[str]) -> str:
+    stem = re.sub(r"[\W_]+", "_", label.lower()).strip("_") or "field"
     numbered = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
     return next(name for name in numbered if name not in taken)

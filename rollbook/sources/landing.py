@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rollbook.operators.frames import union_all
 from rollbook.schemas import FILE_IDENTITY, LANDED_FILE, Feed, ddl
-from rollbook.sources.csv_files import inspect_csv, parse_csv
+from rollbook.sources.boundaries import cut_characters, cut_csv, cut_lines
+from rollbook.sources.csv_files import check_csv, parse_csv
+from rollbook.sources.encoding import check_encoding
 from rollbook.sources.json_documents import parse_json
-from rollbook.sources.large_csv import parse_large_csv
-from rollbook.sources.records import file_identity
-from rollbook.storage.paths import SharedPath
-
-LARGE_CSV_BYTES = 128 * 2**20
+from rollbook.sources.pieces import PIECE_BYTES, file_pieces
+from rollbook.storage.paths import SharedPath, arrow_path
 
 
-def landed_files(
-    spark: SparkSession, location: str, feed: Feed, large_csv_bytes: int = LARGE_CSV_BYTES
-) -> DataFrame:
+def landed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     """One row per landed file of a feed: `file_id`, `file_path`, `received_at` and `file_text`.
 
     The location is one of:
@@ -27,8 +27,8 @@ def landed_files(
     - a folder with files such as `students*.csv` or `assessments*.json` at any depth;
     - one file, under any name.
 
-    Spark skips real files of zero bytes. A CSV file of more than `large_csv_bytes` gets a null
-    text, and is streamed from its path when it is parsed.
+    Real files are only listed, empty ones too. Their text is null, and they are read from their
+    paths when they are parsed.
 
     Raises:
         FileNotFoundError: if the location holds nothing for the feed.
@@ -39,17 +39,10 @@ def landed_files(
         return spark.read.schema(ddl(LANDED_FILE)).parquet(str(table)).fillna({"file_text": ""})
     if not path.exists():
         raise FileNotFoundError(f"{path} does not exist")
-
-    pattern = "*" if path.is_file() else file_pattern(feed)
-    reader = spark.read.format("binaryFile")
-    files = reader.load(str(path), pathGlobFilter=pattern, recursiveFileLookup=True)
-    if files.select("path").isEmpty():
+    files = listed_files(spark, location, feed)
+    if files.isEmpty():
         raise FileNotFoundError(f"{path} holds no {feed.name} files")
-    if feed.file_format != "csv":
-        return as_landed(files)
-    is_large = F.col("length") > large_csv_bytes
-    large = files.where(is_large).selectExpr(*file_identity("path", "modificationTime"))
-    return union_all([as_landed(files.where(~is_large)), large])
+    return files.drop("length")
 
 
 def file_pattern(feed: Feed) -> str:
@@ -57,37 +50,65 @@ def file_pattern(feed: Feed) -> str:
     return f"{feed.name}*.{feed.file_format}"
 
 
-def as_landed(binary_files: DataFrame) -> DataFrame:
-    """Give a batch or a stream from Spark's `binaryFile` source the columns of landed files."""
-    text = "coalesce(make_valid_utf8(CAST(content AS STRING)), '') AS file_text"
-    return binary_files.selectExpr(*file_identity("path", "modificationTime"), text)
+def listed_files(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
+    """The real files of a feed, with their `length`. Spark's own sources would skip empty ones.
 
-
-def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """Read landed files in the feed's format into parsed rows."""
+    As in Spark, names that start with a dot or an underscore hide a file or folder.
+    """
+    root = str(SharedPath(spark, location).qualified())
+    filesystem, path = arrow_path(root)
+    entries = [filesystem.get_file_info(path)]
+    if not entries[0].is_file:
+        entries = [
+            entry
+            for entry in filesystem.get_file_info(FileSelector(path, recursive=True))
+            if entry.is_file
+            and fnmatchcase(entry.base_name, file_pattern(feed))
+            and not fnmatchcase(entry.path.removeprefix(path), "*/[._]*")
+        ]
+    times = [datetime(1970, 1, 1) + timedelta(milliseconds=e.mtime_ns // 10**6) for e in entries]
+    listing = {
+        "path": pa.array([root + entry.path.removeprefix(path) for entry in entries], pa.string()),
+        "modificationTime": pa.array(times, pa.timestamp("us", "UTC")),
+        "length": pa.array([entry.size for entry in entries], pa.int64()),
+    }
+    return as_landed(spark.createDataFrame(pa.table(listing)))
+
+
+def as_landed(listing: DataFrame) -> DataFrame:
+    """Turn `path`, `modificationTime` and `length` into landed files, received at that UTC time."""
+    epoch = "TIMESTAMP_NTZ '1970-01-01'"
+    return listing.selectExpr(
+        "xxhash64(path) AS file_id",
+        "path AS file_path",
+        f"timestampadd(MICROSECOND, unix_micros(modificationTime), {epoch}) AS received_at",
+        "string(NULL) AS file_text",
+        "length",
+    )
+
+
+def parse_files(files: DataFrame, feed: Feed, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Read landed files into parsed rows. `piece_bytes` only decides how the work is spread."""
     if feed.file_format == "json":
-        return parse_json(files, feed)
-    return union_all([parse_csv(_with_text(files), feed), *_parsed_large_files(files, feed)])
+        return parse_json(files, feed, piece_bytes)
+    return parse_csv(file_pieces(files, cut_csv, piece_bytes), feed)
 
 
-def check_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
+def check_csv_files(files: DataFrame, feed: Feed, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The identity of each landed CSV file, `accepted`, `missing_columns` and `record_count`."""
-    large = [
-        parsed.groupBy(*FILE_IDENTITY, "missing_columns").agg(
-            F.expr("missing_columns = '' AS accepted"),
-            F.expr("count_if(record_no > 0) AS record_count"),
-        )
-        for parsed in _parsed_large_files(files, feed)
-    ]
-    verdicts = union_all([inspect_csv(_with_text(files), feed), *large])
-    return verdicts.selectExpr(*FILE_IDENTITY, "accepted", "missing_columns", "record_count")
+    return check_csv(file_pieces(files, cut_csv, piece_bytes), feed)
 
 
-def _with_text(files: DataFrame) -> DataFrame:
-    return files.where("file_text IS NOT NULL")
+def check_file_encoding(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The identity of each landed file, and what `check_encoding` finds in its bytes."""
+    return check_encoding(file_pieces(files, cut_lines, piece_bytes), list(FILE_IDENTITY))
 
 
-def _parsed_large_files(files: DataFrame, feed: Feed) -> list[DataFrame]:
-    """One frame for the files without text, or none. Only their names are collected."""
-    large = files.where("file_text IS NULL").selectExpr(*FILE_IDENTITY).collect()
-    return [parse_large_csv(files.sparkSession, large, feed)] if large else []
+def file_contents(files: DataFrame) -> DataFrame:
+    """Landed files in numbered pieces, unchanged: `raw_text` if they are UTF-8, else `raw_bytes`."""
+    return file_pieces(files, cut_characters).selectExpr(
+        *FILE_IDENTITY,
+        "piece_no",
+        "IF(is_utf8, string(content), NULL) AS raw_text",
+        "IF(is_utf8, NULL, content) AS raw_bytes",
+    )

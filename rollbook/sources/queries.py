@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import file_name
 from rollbook.operators.frames import union_all
-from rollbook.schemas import ASSESSMENTS, ATTENDANCE, STUDENTS, Feed
+from rollbook.schemas import ASSESSMENTS, ATTENDANCE, FEEDS, STUDENTS, Feed
 from rollbook.sources import json_structure
-from rollbook.sources.json_documents import inspect_json
-from rollbook.sources.landing import check_csv_files, landed_files, parse_files
+from rollbook.sources.json_documents import unwrap
+from rollbook.sources.landing import check_csv_files, check_file_encoding, landed_files, parse_files
 from rollbook.sources.records import record_rows
 
 
@@ -31,7 +33,7 @@ def landing_csv_check(spark: SparkSession, landing: str) -> DataFrame:
 
 def landing_json_check(spark: SparkSession, landing: str) -> DataFrame:
     """Find the envelope of every landed JSON document, and check its required keys."""
-    return inspect_json(landed_files(spark, landing, ASSESSMENTS), ASSESSMENTS).selectExpr(
+    return unwrap(landed_files(spark, landing, ASSESSMENTS), ASSESSMENTS, views=()).selectExpr(
         "file_id",
         "envelope",
         "accepted",
@@ -41,6 +43,18 @@ def landing_json_check(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def landing_encoding_check(spark: SparkSession, landing: str) -> DataFrame:
+    """Check that every landed file is UTF-8, and tell in which lines it is damaged."""
+    checks = []
+    for feed in FEEDS:
+        with suppress(FileNotFoundError):
+            checked = check_file_encoding(landed_files(spark, landing, feed))
+            checks.append(checked.select(F.lit(feed.name).alias("feed"), "*"))
+    if not checks:
+        raise FileNotFoundError(f"{landing} holds no landed files")
+    return union_all(checks).drop("received_at")
+
+
 def read_student_csv(spark: SparkSession, landing: str) -> DataFrame:
     """Read landed roster files into typed records, marking those that cannot be loaded."""
     return _typed_records(spark, landing, STUDENTS)
@@ -61,12 +75,9 @@ def assessment_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     return json_structure.key_types(landed_files(spark, landing, ASSESSMENTS), ASSESSMENTS)
 
 
-def flatten_nested_assessments(
-    spark: SparkSession, landing: str, max_columns: int = 200
-) -> DataFrame:
+def flatten_nested_assessments(spark: SparkSession, landing: str) -> DataFrame:
     """Give every assessment record one row, with its nested and additional fields as columns."""
-    files = landed_files(spark, landing, ASSESSMENTS)
-    return json_structure.flatten(files, ASSESSMENTS, max_columns)
+    return json_structure.flatten(landed_files(spark, landing, ASSESSMENTS), ASSESSMENTS)
 
 
 def _typed_records(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:

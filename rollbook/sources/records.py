@@ -8,7 +8,7 @@ single pass over the text accounts for every file and record. The columns are:
 - the feed's columns, typed, and null where a value cannot be read;
 - `problem`: why the file or record cannot be loaded, or null;
 - `missing_columns`: the required names that the file lacks, joined by commas;
-- `raw_text`: the source text of a file or record with a problem.
+- `raw_text`: the source text of a record with a problem.
 """
 
 from __future__ import annotations
@@ -22,16 +22,6 @@ from rollbook.schemas import FILE_IDENTITY, Feed
 _PROBLEM_BY_TYPE = {"int": "bad_number", "date": "bad_date", "timestamp_ntz": "bad_timestamp"}
 
 
-def file_identity(path: str, modified: str) -> list[str]:
-    """SQL for the identity of a real file, which is received at its modification time in UTC."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01'"
-    return [
-        f"xxhash64({path}) AS file_id",
-        f"{path} AS file_path",
-        f"timestampadd(MICROSECOND, unix_micros({modified}), {epoch}) AS received_at",
-    ]
-
-
 def file_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("record_no = 0")
 
@@ -46,8 +36,7 @@ def judged(
     """Finish parsed rows by naming the first problem of each.
 
     Args:
-        typed: Rows with the typed feed columns, `file_problem` and, for a file with a problem,
-            `rejected_text`.
+        typed: Rows with the typed feed columns, `file_problem` and `missing_columns`.
         needs_value: Gives for a column the SQL condition under which a null in it is a fault.
         record_text: SQL for the source text of a record.
     """
@@ -66,5 +55,5 @@ def judged(
         *feed.columns,
         "problem",
         "missing_columns",
-        f"IF(problem IS NULL, NULL, coalesce(rejected_text, {record_text})) AS raw_text",
+        f"IF(problem IS NULL OR record_no = 0, NULL, {record_text}) AS raw_text",
     )

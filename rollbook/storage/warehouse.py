@@ -3,7 +3,7 @@
 Plain Parquet cannot replace a table that is being read, nor change two tables together. So Spark
 writes every change to a new folder, called a part, and a version file names the parts that make
 up each table. Creating that file publishes the change. Until then nobody sees it, and a job that
-dies leaves only folders that no version names. Nothing is overwritten or deleted.
+dies leaves only folders that no version names. Nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from rollbook.schemas import CORE_TABLES, Table, ddl
 from rollbook.storage.paths import SharedPath
 from rollbook.storage.scratch import scratch_folder, staged, write_counted
 
+STUDENT_SHARES = 8
+
 
 class WriteConflict(RuntimeError):
     """Another job changed a table that this one used. Running the job again is safe."""
@@ -39,12 +41,27 @@ def months_of(rows: DataFrame, date_column: str) -> set[int]:
     return {month for (month,) in rows.select(month_number(date_column)).distinct().collect()}
 
 
+def student_share() -> Column:
+    """The number by which the parts of a table that is laid out by student are named."""
+    return F.pmod(F.xxhash64("student_id"), STUDENT_SHARES).cast("int")
+
+
+def section_of(part: str) -> int:
+    """The month or share of students that a part holds."""
+    return int(part.rpartition("=")[2])
+
+
+def folder_of(part: str) -> str:
+    """The folder of the write that made a part. One write can make a part for each section."""
+    return part.rpartition("/")[0] if "=" in part else part
+
+
 @dataclass(frozen=True)
 class Written:
     """The parts that one write made, and the number of rows in them."""
 
     parts: Sequence[str]
-    row_count: int
+    row_count: int | None = None
 
 
 class Snapshot:
@@ -56,17 +73,27 @@ class Snapshot:
         version: int,
         tables: Mapping[str, Sequence[str]],
         bookmarks: Mapping[str, int],
+        batches: Mapping[str, int] | None = None,
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.version = version
         self.tables = dict(tables)
         self.bookmarks = dict(bookmarks)
+        self.batches = dict(batches or {})
 
-    def parts(self, table: Table, months: Collection[int] | None = None) -> list[str]:
-        """The folders that hold a table, or the given months of a table laid out by month."""
+    def parts(self, table: Table, sections: Collection[int] | None = None) -> list[str]:
+        """The folders that hold a table, or the given months or shares of students of it."""
         parts = self.tables.get(table.full_name, [])
-        return [part for part in parts if months is None or int(part.split("=")[1]) in months]
+        return [part for part in parts if sections is None or section_of(part) in sections]
+
+    def parts_of_students(self, table: Table, students: DataFrame) -> list[str]:
+        """The folders that can hold rows with a `student_id` of `students`."""
+        parts = self.parts(table)
+        if not parts or not all("=" in part for part in parts):
+            return parts
+        shares = students.select(student_share()).distinct().collect()
+        return self.parts(table, {share for (share,) in shares})
 
     def parts_holding(self, table: Table, condition: Column) -> list[str]:
         """The folders with at least one row that meets a condition."""
@@ -116,15 +143,16 @@ class Transaction(Snapshot):
     """
 
     def __init__(self, base: Snapshot, cleanup: ExitStack):
-        super().__init__(base.warehouse, base.version, base.tables, base.bookmarks)
+        super().__init__(base.warehouse, base.version, base.tables, base.bookmarks, base.batches)
         self.base = base
         self.used: set[Table] = set()
         self.new_bookmarks: set[str] = set()
+        self.new_batches: dict[str, int] = {}
         self._cleanup = cleanup
 
-    def parts(self, table: Table, months: Collection[int] | None = None) -> list[str]:
+    def parts(self, table: Table, sections: Collection[int] | None = None) -> list[str]:
         self.used.add(table)
-        return super().parts(table, months)
+        return super().parts(table, sections)
 
     def create(self, table: Table) -> None:
         """Add an empty table, unless it exists."""
@@ -135,11 +163,41 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, parts: Sequence[str] | None = None) -> Written:
         """Put rows in the place of a whole table, or of some of its parts."""
-        replaced = set(self.parts(table) if parts is None else parts)
-        kept = [part for part in self.parts(table) if part not in replaced]
-        written = self._write(table, rows)
-        self.tables[table.full_name] = [*kept, *written.parts]
-        return written
+        part = self.warehouse.new_part(table)
+        folder = self.warehouse.root / part
+        rows = _conformed(rows, table)
+        if table.month_column:
+            # Rebalancing gathers a date into few files, and splits a large date over many tasks.
+            rows = rows.hint("rebalance", table.month_column)
+            sections = {"month": month_number(table.month_column)}
+        elif table.by_student:
+            rows = rows.withColumn("share", student_share()).hint("rebalance", "share")
+            sections = {"share": F.col("share")}
+        else:
+            count = write_counted(rows, str(folder))
+            return self._swap(table, parts, Written([part] if count else [], count))
+        count = write_counted(rows.withColumns(sections), str(folder), *sections)
+        return self._swap(table, parts, Written(self._sections(part), count))
+
+    def replace_judged(
+        self, table: Table, quarantine: Table, rows: DataFrame, parts: Sequence[str] | None = None
+    ) -> None:
+        """Like `replace` for a table by month, but rows with a `reason` go to its quarantine.
+
+        The rows have the columns of both tables, and one write makes the parts of both.
+        """
+        part, refused_part = map(self.warehouse.new_part, (table, quarantine))
+        folder = self.warehouse.root / part
+        own_columns = [name for name in quarantine.columns if name not in table.columns]
+        only_if_refused = [f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in own_columns]
+        month = F.when(F.isnull("reason"), month_number(table.month_column)).otherwise(0)
+        rows = _conformed(rows, table, *only_if_refused).hint("rebalance", table.month_column)
+        rows.withColumn("month", month).write.parquet(str(folder), partitionBy="month")
+        if has_refusals := (folder / "month=0").exists():
+            (self.warehouse.root / quarantine.layer / quarantine.name).make_folder()
+            (folder / "month=0").rename(self.warehouse.root / refused_part)
+        self._swap(table, parts, Written(self._sections(part)))
+        self._swap(quarantine, parts, Written([refused_part] if has_refusals else []))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once, and keep it until the transaction ends."""
@@ -149,24 +207,26 @@ class Transaction(Snapshot):
         """Remember the version that this transaction becomes, for a job to continue from."""
         self.new_bookmarks.add(name)
 
+    def claim_batch(self, stream_id: str, number: int) -> bool:
+        """Note that this publishes a stream's micro-batch. False if an earlier version did."""
+        is_new = number > self.batches.get(stream_id, -1)
+        if is_new:
+            self.new_batches[stream_id] = number
+        return is_new
+
     def changes(self) -> dict[str, Sequence[str]]:
         """The new parts list of every table that differs from the base version."""
         before = self.base.tables
         return {name: parts for name, parts in self.tables.items() if parts != before.get(name)}
 
-    def _write(self, table: Table, rows: DataFrame) -> Written:
-        part = f"{table.layer}/{table.name}/{uuid4().hex}"
-        folder = self.warehouse.root / part
-        rows = _conformed(rows, table)
-        if table.month_column is None:
-            count = write_counted(rows, str(folder))
-            return Written([part] if count else [], count)
-        # Rebalancing gathers a date into few files, and splits a large date over many tasks.
-        rows = rows.hint("rebalance", table.month_column)
-        rows = rows.withColumn("month", month_number(table.month_column))
-        count = write_counted(rows, str(folder), "month")
-        months = [name for name in folder.names() if name.startswith("month=")]
-        return Written([f"{part}/{month}" for month in months], count)
+    def _sections(self, part: str) -> list[str]:
+        return [f"{part}/{name}" for name in (self.warehouse.root / part).names() if "=" in name]
+
+    def _swap(self, table: Table, replaced: Sequence[str] | None, written: Written) -> Written:
+        gone = set(self.parts(table) if replaced is None else replaced)
+        kept = [part for part in self.parts(table) if part not in gone]
+        self.tables[table.full_name] = [*kept, *written.parts]
+        return written
 
 
 class Warehouse:
@@ -177,6 +237,21 @@ class Warehouse:
         self.root = SharedPath(spark, location).qualified()
         self._versions = self.root / "_versions"
         self._publishing = threading.Lock()
+        self._own_folders: dict[str, SharedPath] = {}
+
+    def new_part(self, table: Table) -> str:
+        """An unused folder name for a write to a table."""
+        part = f"{table.layer}/{table.name}/{uuid4().hex}"
+        self._own_folders[str(self.root / part)] = self.root / part
+        return part
+
+    def remove_own(self, folders: Iterable[str]) -> list[str]:
+        """Remove those of the folders that this very object wrote, and give back the others."""
+        folders = set(folders)
+        for name in folders & self._own_folders.keys():
+            filesystem, path = self._own_folders[name].resolve()
+            filesystem.delete(path, True)
+        return sorted(folders - self._own_folders.keys())
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -207,7 +282,7 @@ class Warehouse:
         with ExitStack() as cleanup:
             transaction = Transaction(self.snapshot(), cleanup)
             yield transaction
-            if transaction.changes() or transaction.new_bookmarks:
+            if transaction.changes() or transaction.new_bookmarks or transaction.new_batches:
                 self.publish(transaction)
 
     def publish(self, transaction: Transaction) -> None:
@@ -221,6 +296,7 @@ class Warehouse:
             content = {
                 "tables": latest.tables | transaction.changes(),
                 "bookmarks": latest.bookmarks | dict.fromkeys(transaction.new_bookmarks, version),
+                "batches": latest.batches | transaction.new_batches,
             }
             try:
                 self._version_file(version).create_text(json.dumps(content, indent=1))
@@ -236,10 +312,10 @@ def open_warehouse(spark: SparkSession, location: str | PathLike | None) -> Ware
     return Warehouse(spark, location or scratch_folder(spark, "warehouse"))
 
 
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
+def _conformed(rows: DataFrame, table: Table, *more: str) -> DataFrame:
     """The table's columns in its order and types. Rows without a stamp get the current time."""
     columns = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
     if table.stamp:
         given = table.stamp if table.stamp in rows.columns else "NULL"
         columns.append(f"coalesce({given}, localtimestamp()) AS {table.stamp}")
-    return rows.selectExpr(*columns)
+    return rows.selectExpr(*columns, *more)

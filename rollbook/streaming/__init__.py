@@ -2,6 +2,6 @@
 
 No record is ever too late here, so no watermark could expire what these jobs have to remember.
 They keep it in the warehouse tables instead, and publish all that a micro-batch changes in one
-transaction. A batch that Spark runs again after a restart finds its keys stored and changes
-nothing.
+transaction. A batch that Spark runs again after a restart is known by its number, or by the
+ledger of files, and changes nothing.
 """

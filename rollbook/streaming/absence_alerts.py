@@ -17,10 +17,10 @@ from rollbook.layers.student_days import student_months, unpack_days
 from rollbook.operators.frames import union_all
 from rollbook.operators.keyed import upsert
 from rollbook.operators.skew import salted_join
-from rollbook.schemas import ATTENDANCE, STUDENTS, Table
+from rollbook.schemas import ATTENDANCE, ERASED_KEYS, STUDENTS, Table
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 from rollbook.streaming.ingestion import loading_job
-from rollbook.streaming.runner import StreamJob
+from rollbook.streaming.runner import Inbox, StreamJob
 
 STATE_COLUMNS = {"last_present": "date", "absent_dates": "array<date>"}
 
@@ -37,10 +37,11 @@ ABSENCE_ALERTS = Table(
     },
     key=("student_id",),
     stamp="_updated_at",
+    by_student=True,
 )
 
 
-def absence_alerts(warehouse: Warehouse, inbox: str, min_days: int = 3) -> StreamJob:
+def absence_alerts(warehouse: Warehouse, inbox: Inbox, min_days: int = 3) -> StreamJob:
     """Load arriving marks, and flag the students whose latest `min_days` days were all absent."""
     update = partial(update_alerts, min_days=min_days)
     return loading_job(warehouse, "absence_alerts", inbox, [ATTENDANCE], then=[update])
@@ -49,7 +50,8 @@ def absence_alerts(warehouse: Warehouse, inbox: str, min_days: int = 3) -> Strea
 def update_alerts(transaction: Transaction, min_days: int) -> None:
     """Fold the marks that the table has not seen into the states of their students."""
     then = transaction.at_bookmark(ABSENCE_ALERTS.full_name)
-    if then is None or not transaction.only_grew_since(then, ATTENDANCE.bronze):
+    continues = then is not None and transaction.only_grew_since(then, ATTENDANCE.bronze)
+    if not continues or transaction.changed_since(then, ERASED_KEYS):
         then = transaction.warehouse.snapshot(version=0)
     stored = then.read(ABSENCE_ALERTS)
 
@@ -58,7 +60,9 @@ def update_alerts(transaction: Transaction, min_days: int) -> None:
     roster = transaction.read(STUDENTS.bronze)
     months = months.repartition("student_id").join(roster.select("student_id"), "student_id")
     changed = transaction.stage(_advanced(stored, unpack_days(months), min_days))
-    transaction.replace(ABSENCE_ALERTS, upsert(stored, changed, ABSENCE_ALERTS.key))
+    parts = transaction.parts_of_students(ABSENCE_ALERTS, changed) if then.version else None
+    states = upsert(then.read(ABSENCE_ALERTS, parts), changed, ABSENCE_ALERTS.key)
+    transaction.replace(ABSENCE_ALERTS, states, parts)
     transaction.set_bookmark(ABSENCE_ALERTS.full_name)
 
 

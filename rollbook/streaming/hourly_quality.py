@@ -11,7 +11,7 @@ from rollbook.operators.keyed import upsert
 from rollbook.quality.rules import bad_status
 from rollbook.schemas import ATTENDANCE, Table
 from rollbook.storage.warehouse import Warehouse
-from rollbook.streaming.runner import StreamJob, load_stream
+from rollbook.streaming.runner import BatchId, Inbox, StreamJob, load_stream
 
 HOURLY_QUALITY = Table(
     "monitoring",
@@ -28,14 +28,14 @@ HOURLY_QUALITY = Table(
 )
 
 
-def hourly_quality(warehouse: Warehouse, inbox: str, late_after_hours: float = 24) -> StreamJob:
+def hourly_quality(warehouse: Warehouse, inbox: Inbox, late_after_hours: float = 24) -> StreamJob:
     """Count arriving records per hour, and publish the hours that each batch changed.
 
     The running counts live in Spark's state store. They are one row per hour, so they need no
     watermark and fit in one file. They are totals, so publishing a batch twice does no harm.
     """
 
-    def publish(changed_hours: DataFrame) -> None:
+    def publish(changed_hours: DataFrame, _: BatchId) -> None:
         with warehouse.transaction() as transaction:
             stored = transaction.read(HOURLY_QUALITY)
             changed = transaction.stage(changed_hours.repartition(1))

@@ -1,7 +1,8 @@
 """Streams that feed the bronze, silver and gold tables.
 
 The fact streams expect loads whole and in order of `ingested_at`, since the first delivery of an
-id is the one that stays. The roster stream takes rows in any order.
+id is the one that stays. A load is one file, or a subfolder of files that appears at once. The
+roster stream takes rows in any order.
 """
 
 from __future__ import annotations
@@ -19,30 +20,39 @@ from rollbook.plans.refresh import refresh, update_class_days, update_silver
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, STUDENTS, Feed
 from rollbook.session import in_parallel
 from rollbook.storage.warehouse import Transaction, Warehouse
-from rollbook.streaming.runner import StreamJob, file_stream, load_stream
-
-
-def attendance_to_bronze(warehouse: Warehouse, inbox: str) -> StreamJob:
+from rollbook.streaming.runner import (
+    BatchId,
+    Inbox,
+    StreamJob,
+    empty_files,
+    file_stream,
+    load_stream,
+    with_whole_loads,
+)
+
+
+def attendance_to_bronze(warehouse: Warehouse, inbox: Inbox) -> StreamJob:
     """Append the new ids of arriving attendance loads to bronze, and log the rows added."""
     return loading_job(warehouse, "attendance_to_bronze", inbox, [ATTENDANCE], then=[])
 
 
-def roster_to_silver(warehouse: Warehouse, inbox: str) -> StreamJob:
+def roster_to_silver(warehouse: Warehouse, inbox: Inbox) -> StreamJob:
     """Keep the student dimension current. An older load that comes late overwrites nothing."""
     return loading_job(warehouse, "roster_to_silver", inbox, [STUDENTS], then=[update_silver])
 
 
-def facts_to_class_days(warehouse: Warehouse, inbox: str) -> StreamJob:
+def facts_to_class_days(warehouse: Warehouse, inbox: Inbox) -> StreamJob:
     """Keep the gold class-per-day table current from arriving marks and results."""
     steps = [update_silver, update_class_days]
     return loading_job(warehouse, "facts_to_class_days", inbox, [ATTENDANCE, ASSESSMENTS], steps)
 
 
-def documents_to_silver(warehouse: Warehouse, inbox: str) -> StreamJob:
+def documents_to_silver(warehouse: Warehouse, inbox: Inbox) -> StreamJob:
     """Take arriving assessment documents into bronze and silver, quarantining the bad ones."""
 
-    def apply_batch(files: DataFrame) -> None:
-        ingest_files(warehouse, ASSESSMENTS, files)
+    def apply_batch(files: DataFrame, _: BatchId) -> None:
+        unseen = empty_files(warehouse.spark, inbox, ASSESSMENTS)
+        ingest_files(warehouse, ASSESSMENTS, files.unionByName(unseen))
         refresh(warehouse, gold_tables=[])
 
     files = file_stream(warehouse.spark, inbox, ASSESSMENTS)
@@ -52,7 +62,7 @@ def documents_to_silver(warehouse: Warehouse, inbox: str) -> StreamJob:
 def loading_job(
     warehouse: Warehouse,
     name: str,
-    inbox: str,
+    inbox: Inbox,
     feeds: Sequence[Feed],
     then: Sequence[Callable[[Transaction], None]],
 ) -> StreamJob:
@@ -67,13 +77,16 @@ def loading_job(
     )
 
     def store(transaction: Transaction, batch: DataFrame, feed: Feed) -> None:
-        columns = [*feed.columns, "ingested_at", "source_file"]
-        store_loads(transaction, feed, batch.where(F.col("feed") == feed.name).selectExpr(*columns))
+        loads = batch.where(F.col("feed") == feed.name)
+        if inbox.batch_bytes and not feed.is_full_load:
+            loads = with_whole_loads(loads, feed)
+        store_loads(transaction, feed, loads.select(*feed.columns, "ingested_at", "source_file"))
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, batch_id: BatchId) -> None:
         with warehouse.transaction() as transaction:
-            in_parallel(spark, [partial(store, transaction, batch, feed) for feed in feeds])
-            for step in then:
-                step(transaction)
+            if transaction.claim_batch(*batch_id):
+                in_parallel(spark, [partial(store, transaction, batch, feed) for feed in feeds])
+                for step in then:
+                    step(transaction)
 
     return StreamJob(warehouse, name, stream, apply_batch)

@@ -30,7 +30,7 @@ from rollbook.streaming import ingestion
 from rollbook.streaming.absence_alerts import ABSENCE_ALERTS, STATE_COLUMNS, absence_alerts
 from rollbook.streaming.hourly_quality import HOURLY_QUALITY, hourly_quality
 from rollbook.streaming.replay import replay
-from rollbook.streaming.runner import StreamJob
+from rollbook.streaming.runner import Inbox, StreamJob
 from rollbook.streaming.unattended_results import UNATTENDED_RESULTS, unattended_results
 
 BATCHES = 3
@@ -41,7 +41,8 @@ def stream_attendance_ingest(
 ) -> DataFrame:
     """Append attendance loads to an empty bronze table as they arrive."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    _replay_loads(warehouse, ingestion.attendance_to_bronze, data_dir, [ATTENDANCE], batches)
+    job = ingestion.attendance_to_bronze
+    _replay_loads(warehouse, "marks", job, data_dir, [ATTENDANCE], batches)
     return _content(warehouse, ATTENDANCE.bronze)
 
 
@@ -50,7 +51,7 @@ def stream_roster_upsert(
 ) -> DataFrame:
     """Keep the student dimension current from a stream of roster rows."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    _replay_loads(warehouse, ingestion.roster_to_silver, data_dir, [STUDENTS], batches)
+    _replay_loads(warehouse, "roster", ingestion.roster_to_silver, data_dir, [STUDENTS], batches)
     return _content(warehouse, DIM_STUDENTS)
 
 
@@ -63,7 +64,7 @@ def stream_assessment_ingest(
     refresh(warehouse, gold_tables=[])
     before = warehouse.snapshot()
     files = {ASSESSMENTS.landing_table: landed_files(spark, data_dir, ASSESSMENTS)}
-    replay(warehouse, ingestion.documents_to_silver, files, "received_at", batches)
+    replay(warehouse, "documents", ingestion.documents_to_silver, files, "received_at", batches)
     return warehouse.snapshot().written_since(before, FACT_ASSESSMENTS).drop(FACT_ASSESSMENTS.stamp)
 
 
@@ -74,7 +75,7 @@ def stream_class_daily_performance(
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS])
     feeds = [ATTENDANCE, ASSESSMENTS]
-    _replay_loads(warehouse, ingestion.facts_to_class_days, data_dir, feeds, batches)
+    _replay_loads(warehouse, "class_days", ingestion.facts_to_class_days, data_dir, feeds, batches)
     return _content(warehouse, CLASS_DAYS)
 
 
@@ -89,7 +90,7 @@ def stream_absence_alerts(
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS])
     job = partial(absence_alerts, min_days=min_days)
-    _replay_loads(warehouse, job, data_dir, [ATTENDANCE], batches)
+    _replay_loads(warehouse, "alerts", job, data_dir, [ATTENDANCE], batches)
     return _content(warehouse, ABSENCE_ALERTS).drop(*STATE_COLUMNS)
 
 
@@ -103,7 +104,7 @@ def stream_attendance_quality(
     """Watch the volume and quality of attendance records by the hour of their creation."""
     warehouse = open_warehouse(spark, warehouse_dir)
     job = partial(hourly_quality, late_after_hours=late_after_hours)
-    _replay_loads(warehouse, job, data_dir, [ATTENDANCE], batches)
+    _replay_loads(warehouse, "quality", job, data_dir, [ATTENDANCE], batches)
     return _content(warehouse, HOURLY_QUALITY)
 
 
@@ -113,19 +114,21 @@ def stream_assessed_but_absent(
     """Match the two fact streams to find results of students who were not marked present."""
     warehouse = open_warehouse(spark, warehouse_dir)
     backfill(warehouse, data_dir, [STUDENTS])
-    _replay_loads(warehouse, unattended_results, data_dir, [ATTENDANCE, ASSESSMENTS], batches)
+    feeds = [ATTENDANCE, ASSESSMENTS]
+    _replay_loads(warehouse, "findings", unattended_results, data_dir, feeds, batches)
     return _content(warehouse, UNATTENDED_RESULTS)
 
 
 def _replay_loads(
     warehouse: Warehouse,
-    make_job: Callable[[Warehouse, str], StreamJob],
+    name: str,
+    make_job: Callable[[Warehouse, Inbox], StreamJob],
     data_dir: str,
     feeds: Iterable[Feed],
     batches: int,
 ) -> None:
     loads = {feed.history_table: read_history(warehouse.spark, data_dir, feed) for feed in feeds}
-    replay(warehouse, make_job, loads, "ingested_at", batches)
+    replay(warehouse, name, make_job, loads, "ingested_at", batches)
 
 
 def _content(warehouse: Warehouse, table: Table) -> DataFrame:

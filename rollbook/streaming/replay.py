@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.session import in_parallel
 from rollbook.storage.paths import SharedPath
-from rollbook.storage.scratch import scratch_folder
-from rollbook.storage.warehouse import Warehouse
-from rollbook.streaming.runner import StreamJob
+from rollbook.storage.warehouse import Warehouse, section_of
+from rollbook.streaming.runner import Inbox, StreamJob
 
 
 def replay(
     warehouse: Warehouse,
-    make_job: Callable[[Warehouse, str], StreamJob],
+    name: str,
+    make_job: Callable[[Warehouse, Inbox], StreamJob],
     tables: Mapping[str, DataFrame],
     time_column: str,
     batches: int,
@@ -27,26 +29,37 @@ def replay(
     The job is started for each delivery and stops after it, as under a scheduler, so every
     delivery but the first resumes from the checkpoint. Rows with the same time stay together.
 
+    Deliveries are kept in the warehouse, in a folder named after the job and the input files. A
+    replay that is started again goes on where it stopped, and delivers nothing twice.
+
     Args:
-        make_job: Makes the job for a warehouse and an inbox folder.
+        name: Tells this replay from others of the same tables.
+        make_job: Makes the job for a warehouse and an inbox.
         tables: The rows to deliver, by the name of their folder in the inbox.
     """
-    spark = warehouse.spark
-    root = SharedPath(spark, scratch_folder(spark, "replay"))
+    sources = sorted(path for rows in tables.values() for path in rows.inputFiles()) or [uuid4().hex]
+    root = warehouse.root / f"replays/{name}-{sha256(repr(sources).encode()).hexdigest()[:16]}"
     waiting, inbox = root / "waiting", root / "inbox"
-    splits = [
-        partial(_split_by_time, rows, time_column, batches, waiting / name)
-        for name, rows in tables.items()
-    ]
-    in_parallel(spark, splits)
+    if not waiting.exists():
+        draft = root / f"draft-{uuid4().hex}"
+        draft.make_folder()
+        splits = [
+            partial(_split_by_time, rows, time_column, batches, draft / table)
+            for table, rows in tables.items()
+        ]
+        in_parallel(warehouse.spark, splits)
+        draft.rename(waiting)
 
-    job = make_job(warehouse, str(inbox))
-    for delivery in map(str, range(batches)):
-        due = [name for name in tables if (waiting / name / delivery).exists()]
-        for name in due:
-            (waiting / name / delivery).rename(inbox / name / delivery)
-        if due:
-            job.catch_up()
+    was_started = inbox.exists()
+    job = make_job(warehouse, Inbox(str(inbox), batch_bytes=None))
+    if was_started:
+        job.catch_up()
+    due = {table: [each for each in (waiting / table).names() if "=" in each] for table in tables}
+    for delivery in sorted(set().union(*due.values()), key=section_of):
+        for table in tables:
+            if delivery in due[table]:
+                (waiting / table / delivery).rename(inbox / table / str(section_of(delivery)))
+        job.catch_up()
 
 
 def _split_by_time(rows: DataFrame, time_column: str, batches: int, folder: SharedPath) -> None:
@@ -56,8 +69,4 @@ def _split_by_time(rows: DataFrame, time_column: str, batches: int, folder: Shar
     if first is None:
         return
     delivery = F.floor((second - first) * batches / (last - first + 1))
-    writes = [
-        partial(rows.where(delivery == number).write.parquet, str(folder / str(number)))
-        for number in range(batches)
-    ]
-    in_parallel(rows.sparkSession, writes)
+    rows.withColumn("delivery", delivery).write.parquet(str(folder), partitionBy="delivery")

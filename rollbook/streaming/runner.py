@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from rollbook.operators.frames import union_all
 from rollbook.schemas import LANDED_FILE, Feed, ddl
 from rollbook.sources.history import load_schema
-from rollbook.sources.landing import as_landed, file_pattern
+from rollbook.sources.landing import as_landed, file_pattern, listed_files
 from rollbook.storage.paths import SharedPath
 from rollbook.storage.warehouse import Warehouse
 
@@ -19,20 +23,64 @@ _ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def load_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    """Staged records, from Parquet files that appear under `<inbox>/<history table>`."""
-    return _parquet_stream(spark, f"{inbox}/{feed.history_table}", load_schema(feed))
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which deliveries appear.
+
+    Attributes:
+        batch_bytes: About how much of each feed one micro-batch takes, so that a backlog is worked
+            off in several transactions. None takes all that has arrived.
+    """
+
+    folder: str
+    batch_bytes: int | None = 8 * 2**30
+
+
+class BatchId(NamedTuple):
+    """A micro-batch's number, and the id that Spark keeps for its stream in the checkpoint."""
+
+    stream_id: str
+    number: int
+
+
+def load_stream(spark: SparkSession, inbox: Inbox, feed: Feed) -> DataFrame:
+    """Staged records, from Parquet files that appear under `<inbox>/<history table>`.
+
+    `load_folder` is the folder of each record's file.
+    """
+    records = _parquet_stream(spark, inbox, feed.history_table, load_schema(feed))
+    return records.selectExpr("*", "regexp_extract(_metadata.file_path, '(.*)/') AS load_folder")
 
 
-def file_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
+def with_whole_loads(batch: DataFrame, feed: Feed) -> DataFrame:
+    """Add to a batch the keyed records of the subfolders that its size limit may have cut in two.
+
+    They come again with their own batch, and are then found stored.
+    """
+    folders = [unquote(folder) for (folder,) in batch.select("load_folder").distinct().collect()]
+    subfolders = [folder for folder in folders if not folder.endswith(f"/{feed.history_table}")]
+    if not subfolders:
+        return batch
+    reader = batch.sparkSession.read.schema(load_schema(feed))
+    whole = reader.parquet(*subfolders, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    return union_all([batch, whole.dropna(subset=feed.key)])
+
+
+def empty_files(spark: SparkSession, inbox: Inbox, feed: Feed) -> DataFrame:
+    """The landed files of no bytes, which Spark leaves out of a stream's batches."""
+    return listed_files(spark, inbox.folder, feed).where("length = 0").drop("length")
+
+
+def file_stream(spark: SparkSession, inbox: Inbox, feed: Feed) -> DataFrame:
     """Whole landed files, in both forms that `rollbook.sources.landing.landed_files` reads.
 
     They are rows of Parquet files that appear under `<inbox>/<landing table>`, and files such as
     `assessments*.json` that appear anywhere under the inbox.
     """
-    rows = _parquet_stream(spark, f"{inbox}/{feed.landing_table}", ddl(LANDED_FILE))
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_ALL_FILES)
-    return rows.unionByName(as_landed(reader.load(inbox, pathGlobFilter=file_pattern(feed))))
+    rows = _parquet_stream(spark, inbox, feed.landing_table, ddl(LANDED_FILE))
+    reader = _reader(spark, inbox, _BINARY_FILE).format("binaryFile")
+    listed = as_landed(reader.load(inbox.folder, pathGlobFilter=file_pattern(feed)))
+    return rows.unionByName(listed.drop("length"))
 
 
 @dataclass(frozen=True)
@@ -45,16 +93,22 @@ class StreamJob:
     warehouse: Warehouse
     name: str
     stream: DataFrame
-    apply_batch: Callable[[DataFrame], None]
+    apply_batch: Callable[[DataFrame, BatchId], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute', or without one until the inbox is worked off."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = self.warehouse.root / "_checkpoints" / self.name
+
+        def apply(batch: DataFrame, number: int) -> None:
+            stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+            self.apply_batch(batch, BatchId(stream_id, number))
+
         return (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", str(self.warehouse.root / "_checkpoints" / self.name))
+            .option("checkpointLocation", str(checkpoint))
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: self.apply_batch(batch))
+            .foreachBatch(apply)
             .start()
         )
 
@@ -63,7 +117,12 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def _parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    SharedPath(spark, folder).make_folder()
-    reader = spark.readStream.schema(schema).options(**_ALL_FILES)
-    return reader.parquet(folder, pathGlobFilter="*.parquet")
+def _parquet_stream(spark: SparkSession, inbox: Inbox, name: str, schema: str) -> DataFrame:
+    folder = SharedPath(spark, inbox.folder) / name
+    folder.make_folder()
+    return _reader(spark, inbox, schema).parquet(str(folder), pathGlobFilter="*.parquet")
+
+
+def _reader(spark: SparkSession, inbox: Inbox, schema: str) -> DataStreamReader:
+    limit = {"maxBytesPerTrigger": inbox.batch_bytes} if inbox.batch_bytes else {}
+    return spark.readStream.schema(schema).options(**_ALL_FILES, **limit)

@@ -17,7 +17,7 @@ from rollbook.plans.refresh import Changes, update_silver
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, Table
 from rollbook.storage.warehouse import Transaction, Warehouse, months_of
 from rollbook.streaming.ingestion import loading_job
-from rollbook.streaming.runner import StreamJob
+from rollbook.streaming.runner import Inbox, StreamJob
 
 UNATTENDED_RESULTS = Table(
     "monitoring",
@@ -38,7 +38,7 @@ UNATTENDED_RESULTS = Table(
 _STUDENT_DAY = ["student_id", "assessment_date"]
 
 
-def unattended_results(warehouse: Warehouse, inbox: str) -> StreamJob:
+def unattended_results(warehouse: Warehouse, inbox: Inbox) -> StreamJob:
     """Load arriving marks and results, and keep the findings current."""
     steps = [update_silver, update_findings]
     return loading_job(warehouse, "unattended_results", inbox, [ATTENDANCE, ASSESSMENTS], steps)

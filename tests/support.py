@@ -20,6 +20,13 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+SOURCE_TABLES = [table for feed in FEEDS for table in (feed.history_table, feed.landing_table)]
 LOAD_COLUMNS = {"ingested_at": "timestamp_ntz", "source_file": "string"}
 FIRST_LOAD = {"ingested_at": "2025-01-11T06:00:00", "source_file": "site.csv"}
 
@@ -136,20 +143,20 @@ def sorted_rows(rows):
     return sorted(map(tuple, rows), key=exact_values)
 
 
-def run_duckdb(statement, data_dir):
-    """The column names and rows of a statement over the six source tables."""
+def run_duckdb(statement, data_dir, tables=SOURCE_TABLES):
+    """The columns, with their types as Spark names them, and the rows of a statement."""
     with duckdb.connect() as database:
-        for feed in FEEDS:
-            for table in (feed.history_table, feed.landing_table):
-                database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in tables:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         relation = database.sql(statement)
-        return relation.columns, relation.fetchall()
+        types = [SPARK_TYPES.get(str(each), str(each).lower()) for each in relation.types]
+        return list(zip(relation.columns, types)), relation.fetchall()
 
 
-def assert_matches_sql(frame, statement, data_dir):
-    columns, expected = run_duckdb(statement, data_dir)
+def assert_matches_sql(frame, statement, data_dir, tables=SOURCE_TABLES):
+    columns, expected = run_duckdb(statement, data_dir, tables)
     actual = rows_of(frame)
-    assert frame.columns == columns
+    assert frame.dtypes == columns, f"{frame.dtypes} is not {columns}"
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, sorted_rows(expected)):
         assert all(map(_is_same, got, wanted)), f"{got} is not {wanted}"

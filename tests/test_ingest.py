@@ -3,11 +3,24 @@
 import pytest
 
 from rollbook.plans.backfill import backfill
+from rollbook.plans.corrections import roll_back_load
 from rollbook.plans.ingest import ingest_files, ingest_landing
+from rollbook.plans.queries import ingest_students_csv
 from rollbook.quality.gates import QualityError
 from rollbook.schemas import ASSESSMENTS, ATTENDANCE, FEEDS, STUDENTS
+from rollbook.sources.history import read_history
 from rollbook.sources.landing import landed_files
-from tests.support import csv_text, land, mark, result, rows_of, stored_rows, student, write_data
+from tests.support import (
+    FIRST_LOAD,
+    csv_text,
+    land,
+    mark,
+    result,
+    rows_of,
+    stored_rows,
+    student,
+    write_data,
+)
 
 
 def load(warehouse, feed, location, **options):
@@ -76,20 +89,51 @@ def test_a_strict_load_names_the_missing_columns_and_stores_nothing(warehouse, f
     assert warehouse.snapshot().tables == {}
 
 
-def test_large_and_small_files_are_loaded_together_and_once(spark, warehouse, tmp_path):
-    many = [mark(f"ATT-{number}", "S-1") for number in range(50)] + [mark("", 'S,"1"')]
-    landing = land(tmp_path / "in", attendance_large=many, attendance_small=[mark("A", "S-1")])
-    files = landed_files(spark, landing, ATTENDANCE, large_csv_bytes=1000)
-    first, again = (ingest_files(warehouse, ATTENDANCE, files) for _ in range(2))
+def test_empty_and_misencoded_files_are_quarantined_unchanged(warehouse, tmp_path):
+    land(tmp_path / "in", students_good=[student("S-1", student_name="José")])
+    # Saved in the wrong encoding on purpose.
+    latin = csv_text([student("S-2", student_name="José")]).encode("latin-1")
+    (tmp_path / "in" / "students_latin.csv").write_bytes(latin)
+    (tmp_path / "in" / "students_empty.csv").touch()
+    report = load(warehouse, STUDENTS, tmp_path / "in")
 
-    assert (first.files_received, first.rows_added, again.files_received) == (2, 51, 0)
-    ledger = warehouse.read(ATTENDANCE.ledger)
-    assert rows_of(ledger, "records_read", "rows_added") == [(1, 1), (51, 50)]
-    assert rows_of(warehouse.read(ATTENDANCE.refused_records), "raw_text") == [
-        (',"S,""1""",2025-01-10,PRESENT,2025-01-10T08:00:00',)
+    assert (report.files_received, report.files_rejected, report.rows_added) == (3, 2, 1)
+    shown = ("problem", "missing_columns", "raw_text", "raw_bytes")
+    assert rows_of(warehouse.read(STUDENTS.refused_files), *shown) == [
+        ("missing_columns", ",".join(sorted(STUDENTS.columns)), "", None),
+        ("not_utf8", "", None, latin),
     ]
 
 
+def test_a_second_run_opens_no_file_of_the_ledger(spark, warehouse, tmp_path):
+    landing = land(tmp_path / "in", attendance_old=[mark("A", "S-1")])
+    load(warehouse, ATTENDANCE, landing)
+    land(tmp_path / "in", attendance_new=[mark("B", "S-1")])
+    files = landed_files(spark, landing, ATTENDANCE)
+    (tmp_path / "in" / "attendance_old.csv").unlink()
+    report = ingest_files(warehouse, ATTENDANCE, files)
+    assert (files.count(), report.files_received, report.table_rows) == (2, 1, 2)
+
+
+def test_a_repeated_backfill_does_not_undo_a_file_that_came_early(spark, tmp_path):
+    file = {"file_text": csv_text([student("S-1", "CLASS-09")]), "received_at": "2020-01-01"}
+    data = write_data(tmp_path / "in", student_feed=[student("S-1")], student_files=[file])
+    for _ in range(2):
+        stored = ingest_students_csv(spark, data, str(tmp_path / "warehouse"))
+        assert rows_of(stored, "class_id") == [("CLASS-09",)]
+
+
+def test_a_rollback_refills_from_files_that_brought_a_key_again(spark, warehouse, tmp_path):
+    files = [csv_text([mark("A", student_id)]) for student_id in ("S-3", "S-2")]
+    history = [mark("A", "S-1"), mark("B", "S-1")]
+    data = write_data(tmp_path / "in", attendance_feed=history, attendance_files=files)
+    backfill(warehouse, data, [ATTENDANCE])
+    load(warehouse, ATTENDANCE, data)
+    loads = read_history(spark, data, ATTENDANCE)
+    outcome = roll_back_load(warehouse, ATTENDANCE, loads, FIRST_LOAD["ingested_at"])
+    assert rows_of(outcome, "action", "student_id") == [("deleted", None), ("refilled", "S-3")]
+
+
 def test_a_missing_source_is_skipped_with_a_warning(warehouse, tmp_path, caplog):
     reports = ingest_landing(warehouse, land(tmp_path / "in", students=[student("S-0001")]))
     assert [report.table_rows for report in reports] == [1, 0, 0]

@@ -9,10 +9,12 @@ from rollbook.catalog import QUERIES
 from rollbook.layers.bronze import added_rows, with_lineage
 from rollbook.layers.silver import MARKS
 from rollbook.layers.student_days import student_months
+from rollbook.operators.keyed import _possibly_in
 from rollbook.operators.skew import lookup_join
-from rollbook.plans.ingest import ingest_landing
-from rollbook.schemas import ATTENDANCE
+from rollbook.plans.ingest import _pending, ingest_landing
+from rollbook.schemas import ATTENDANCE, DIM_STUDENTS
 from rollbook.sources.history import read_history
+from rollbook.sources.landing import landed_files
 from tests.support import csv_text, land, mark, write_data
 
 LAZY_QUERIES = [
@@ -113,6 +115,35 @@ def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark, school, small_da
     assert "ReadSchema: struct<attendance_id:string>\n" in plan
 
 
+def test_an_append_shuffles_few_stored_keys_beyond_those_of_the_batch(spark, marks):
+    batch = spark.range(59_000, 62_000).selectExpr("md5(string(id)) AS attendance_id")
+    candidates = _possibly_in(marks.select("attendance_id"), batch)
+    assert candidates.join(batch, "attendance_id").count() == 1000 <= candidates.count() < 1050
+
+
+def test_old_texts_of_a_landing_table_are_filtered_in_the_scan(spark, warehouse, tmp_path, plan_of):
+    files = [{"file_text": "", "received_at": f"2025-02-0{day}"} for day in (1, 2)]
+    ingest_landing(warehouse, write_data(tmp_path / "first", attendance_files=files[:1]))
+    both = landed_files(spark, write_data(tmp_path / "both", attendance_files=files), ATTENDANCE)
+    plan = plan_of(_pending(warehouse.snapshot(), ATTENDANCE, both))
+    assert "GreaterThanOrEqual(received_at,2025-02-02" in plan
+
+
+def test_silver_and_its_quarantine_come_from_one_join(school, plan_of):
+    plan = plan_of(MARKS.judged(school.read(ATTENDANCE.bronze), school.read(DIM_STUDENTS)))
+    assert len(re.findall(r"\) \w+Join", plan)) == 1
+    assert len(re.findall(r"\) Scan parquet", plan)) == 2
+
+
+def test_the_best_classes_are_found_without_the_marks(spark, small_data, plan_of):
+    assert "attendance_id" not in plan_of(QUERIES["best_classes"](spark, small_data))
+
+
+def test_a_report_on_one_class_shuffles_raw_marks_once(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["class_daily_report"](spark, small_data))
+    assert len(re.findall(r"\) Exchange\nInput .*attendance_date", plan)) == 1
+
+
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_forced_broadcast_no_pairing_and_no_python(spark, small_data, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_data))

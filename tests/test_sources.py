@@ -9,11 +9,11 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook.schemas import ATTENDANCE, STUDENTS
+from rollbook.schemas import ASSESSMENTS, ATTENDANCE, FEEDS, FILE_IDENTITY, STUDENTS
 from rollbook.sources import queries
 from rollbook.sources.csv_files import NULL_WORDS
-from rollbook.sources.landing import check_csv_files, landed_files, parse_files
-from rollbook.sources.records import record_rows
+from rollbook.sources.json_documents import unwrap
+from rollbook.sources.landing import check_csv_files, check_file_encoding, landed_files, parse_files
 from tests.support import csv_text, land, mark, result, rows_of, student, write_data
 
 
@@ -118,19 +118,48 @@ def test_nested_fields_become_typed_columns_at_any_depth(spark, nested_documents
     flat = queries.flatten_nested_assessments(spark, nested_documents).orderBy("record_no")
     added = flat.columns[flat.columns.index("created_at") + 1 :]
     assert [{name: row[name] for name in added if row[name]} for row in flat.collect()] == [
-        {"detail_parts_0_points": 2, "detail_parts_1_points": 3, "weight": 1.0},
-        {"detail_parts_0_points": 1, "weight": 0.5, "score_raw": 7, "a_b_c_d_e_f_0": True},
-        {"score_2": "clashes with a declared name", "other_fields": '{"/score":"ten"}'},
+        {"detail_parts_points": [2, 3], "weight": 1.0},
+        {"detail_parts_points": [1], "weight": 0.5, "score_raw": 7, "a_b_c_d_e_f": [True]},
+        {"score_2": "clashes with a declared name", "score_unread": "ten"},
     ]
-    expected_types = {"score_raw": "bigint", "weight": "double", "a_b_c_d_e_f_0": "boolean"}
+    expected_types = {"score_raw": "bigint", "weight": "double", "a_b_c_d_e_f": "array<boolean>"}
     assert expected_types.items() <= dict(flat.dtypes).items()
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark, nested_documents):
-    flat = queries.flatten_nested_assessments(spark, nested_documents, max_columns=2)
-    assert flat.columns[-3:] == ["detail_parts_0_points", "weight", "other_fields"]
-    second = flat.where("assessment_id = 'ASM-2'").first()
-    assert json.loads(second.other_fields) == {"/a/b/c/d/e/f/0": "true", "/score/raw": "7"}
+def test_wide_records_and_documents_without_the_required_keys_are_flattened(spark, tmp_path):
+    wide = {"answers": list(range(250)), **{f"field{number}": number for number in range(250)}}
+    nested = {"exam": {"assessment_id": "X"}, "parts": [{"points": 2}, {"grid": [[1], []]}]}
+    files = [json.dumps(result("ASM-1", "S-1", 85, **wide)), json.dumps([nested])]
+    flat = queries.flatten_nested_assessments(spark, write_data(tmp_path, assessment_files=files))
+    first, second = (row.asDict() for row in flat.orderBy("file_id").collect())
+    assert {name: first[name] for name in wide} == wide
+    assert (second["exam_assessment_id"], second["parts_points"]) == ("X", [2, None])
+    assert second["parts_grid"] == [None, "[[1],[]]"]
+
+
+def test_no_length_depth_or_number_of_digits_makes_json_invalid(spark, tmp_path):
+    def with_extra(text):
+        return json.dumps(result(10**39, "S-1", 85))[:-1] + f', "extra": {text}}}'
+
+    deep = '[{"a":' * 20_000 + "%s" + "}]" * 20_000
+    valid = [with_extra(text) for text in (f'"{"x" * 21_000_000}"', deep % "1", "9" * 5000)]
+    files = valid + [with_extra(text) for text in (deep % "NaN", deep % "1]", "Infinity")]
+    read = queries.read_assessment_json(spark, write_data(tmp_path, assessment_files=files))
+    assert rows_of(read, "file_id", "assessment_id") == [(i, str(10**39)) for i in (1, 2, 3)]
+
+
+def test_damaged_lines_are_counted_across_pieces(spark, tmp_path):
+    good = "é 数 \ufffd\r\n".encode()
+    contents = [b"", good * 9, good * 5 + b"\xe9\n" + good + b"\xc0\xaf\n\xed\xa0\x80\n\xe6\x95"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"students_{number}.csv").write_bytes(content)
+    in_pieces = check_file_encoding(landed_files(spark, str(tmp_path), STUDENTS), piece_bytes=7)
+    for checked in (in_pieces, queries.landing_encoding_check(spark, str(tmp_path))):
+        assert rows_of(checked, "size_bytes", "accepted", "bad_lines", "first_bad_line") == [
+            (0, True, 0, None),
+            (83, False, 4, 6),
+            (108, True, 0, None),
+        ]
 
 
 def test_flattening_no_documents(spark, empty_data):
@@ -148,17 +177,42 @@ def test_real_files_are_found_by_name_at_any_depth(spark, tmp_path):
         landed_files(spark, str(tmp_path), ATTENDANCE)
 
 
-@pytest.mark.parametrize("feed", [STUDENTS, ATTENDANCE], ids=lambda feed: feed.name)
-def test_large_files_stream_to_the_same_records(spark, awkward_data, tmp_path, set_conf, feed):
-    texts = pq.read_table(f"{awkward_data}/{feed.landing_table}.parquet")["file_text"].to_pylist()
-    for number, text in enumerate(texts):
-        (tmp_path / f"{feed.name} [{number}]+%.csv").write_bytes(text.encode())
+def hard_to_cut(feed):
+    """Mixed line ends, quotes and brackets inside values, and damage that shows only late."""
+    if feed is not ASSESSMENTS:
+        header, fields = ",".join(feed.columns), ['"a\r\nb"', '5" tall', '"x""\n,y"', "é", '"open']
+        lines = [f"K{number},{field},2025-01-10" for number, field in enumerate(fields)]
+        return [header + "\r\n" + "\n".join(lines * 2), f"\ufeff\n{header}\n" + "\r\n".join(lines)]
+    subjects = ["},{", '\\"},{"', "\\", "é]"] * 3
+    records = [result(i, "S-1", 7, subject=text, more=[{}, {}]) for i, text in enumerate(subjects)]
+    documents = [
+        records,
+        [{}] * 40 + records,
+        records + [7],
+        {"other": records, "assessments": records + [7], "data": records[:5], "z": records},
+        {"assessments": records, "data": {"a": {}, "b": {}}},
+        {"assessments": records},
+        records[0] | {"other": records},
+    ]
+    texts = [json.dumps(document, indent=indent) for document in documents for indent in (None, 1)]
+    return [*texts, texts[0][:-1], texts[0][:-1] + ",]", texts[0] * 2]
 
-    def outcome(large_csv_bytes):
-        files = landed_files(spark, str(tmp_path), feed, large_csv_bytes)
-        records = record_rows(parse_files(files, feed)).drop("record_no", "raw_text")
-        return rows_of(check_csv_files(files, feed)), rows_of(records)
 
-    held_whole = outcome(large_csv_bytes=2**20)
-    set_conf({"spark.sql.sources.binaryFile.maxLength": "0"})
-    assert outcome(large_csv_bytes=0) == held_whole
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_files_give_the_same_rows_however_they_are_cut(spark, awkward_data, tmp_path, feed):
+    texts = pq.read_table(f"{awkward_data}/{feed.landing_table}.parquet")["file_text"].to_pylist()
+    texts += hard_to_cut(feed)
+    for number, text in enumerate(texts):
+        (tmp_path / f"{feed.name} [{number}]+%.{feed.file_format}").write_bytes(text.encode())
+
+    def outcome(location, piece_bytes):
+        files = landed_files(spark, location, feed)
+        if feed is ASSESSMENTS:
+            checked = unwrap(files, feed, (), piece_bytes).drop("record", "leaves")
+        else:
+            checked = check_csv_files(files, feed, piece_bytes)
+        parsed = parse_files(files, feed, piece_bytes)
+        return [rows_of(rows.drop(*FILE_IDENTITY, "record_no")) for rows in (checked, parsed)]
+
+    as_table = write_data(tmp_path / "table", **{feed.landing_table: texts})
+    assert outcome(str(tmp_path), piece_bytes=23) == outcome(as_table, piece_bytes=2**30)

@@ -19,10 +19,12 @@ from rollbook.schemas import (
     STUDENTS,
 )
 from rollbook.sql_definitions import definition
+from rollbook.storage.warehouse import Warehouse
 from rollbook.streaming import ingestion
 from rollbook.streaming.absence_alerts import ABSENCE_ALERTS, absence_alerts
 from rollbook.streaming.hourly_quality import HOURLY_QUALITY, hourly_quality
-from rollbook.streaming.queries import stream_attendance_ingest
+from rollbook.streaming.queries import stream_attendance_ingest, stream_attendance_quality
+from rollbook.streaming.runner import Inbox
 from rollbook.streaming.unattended_results import UNATTENDED_RESULTS, unattended_results
 from tests.support import (
     assert_matches_sql,
@@ -54,8 +56,8 @@ def deliver(inbox):
 def lose_the_commit(job):
     """Run a batch to its end, and fail before Spark has noted it as done."""
 
-    def apply_and_fail(batch):
-        job.apply_batch(batch)
+    def apply_and_fail(batch, batch_id):
+        job.apply_batch(batch, batch_id)
         raise PlannedStop("before the commit")
 
     with pytest.raises(StreamingQueryException, match="before the commit"):
@@ -66,10 +68,10 @@ def test_no_row_is_lost_or_doubled_wherever_a_batch_stops(warehouse, inbox, deli
     deliver(ATTENDANCE, mark("A", "S-1"), mark(None, "S-1"), mark(None, "S-1"))
     stopping = StoppingWarehouse(warehouse, [Stop(ATTENDANCE.bronze)])
     with pytest.raises(StreamingQueryException, match="stopped at bronze.attendance"):
-        ingestion.attendance_to_bronze(stopping, str(inbox)).catch_up()
+        ingestion.attendance_to_bronze(stopping, Inbox(str(inbox))).catch_up()
     assert warehouse.read(ATTENDANCE.bronze).isEmpty()
 
-    job = ingestion.attendance_to_bronze(warehouse, str(inbox))
+    job = ingestion.attendance_to_bronze(warehouse, Inbox(str(inbox)))
     lose_the_commit(job)
     deliver(ATTENDANCE, mark("A", "S-2", ingested_at="2030-01-01"), mark("B", "S-1", "2015-01-01"))
     job.catch_up()
@@ -84,11 +86,55 @@ def test_the_number_of_batches_does_not_matter(spark, awkward_data, batches):
     assert_matches_sql(stored, definition("bronze_attendance"), awkward_data)
 
 
+def test_a_replay_that_is_stopped_or_repeated_counts_each_record_once(
+    spark, awkward_data, tmp_path, monkeypatch
+):
+    publish = Warehouse.publish
+
+    def publish_only_once(warehouse, transaction):
+        if transaction.base.version:
+            raise PlannedStop("after the first delivery")
+        publish(warehouse, transaction)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Warehouse, "publish", publish_only_once)
+        stream_attendance_quality(spark, awkward_data, str(tmp_path))
+    for _ in range(2):
+        hours = stream_attendance_quality(spark, awkward_data, str(tmp_path))
+        assert_matches_sql(hours, definition("stream_attendance_quality"), awkward_data)
+
+
+def test_a_backlog_runs_as_several_batches_and_a_load_stays_whole(warehouse, inbox):
+    load = inbox / ATTENDANCE.history_table / "monday"
+    for hour in (7, 9, 8):
+        newer = mark("A", f"S-{hour}", created_at=f"2025-01-10T{hour:02}:00:00")
+        write_loads(load / f"{hour}.parquet", ATTENDANCE, [newer, mark(None, "S-1")])
+    ingestion.attendance_to_bronze(warehouse, Inbox(str(inbox), batch_bytes=1)).catch_up()
+
+    assert list(warehouse.snapshot().batches.values()) == [2]
+    assert texts_of(warehouse.read(ATTENDANCE.bronze), "student_id") == ["S-9"]
+    assert warehouse.read(ATTENDANCE.refused_records).count() == 3
+
+
+def test_a_batch_of_one_student_leaves_most_files_in_place(warehouse, inbox, deliver):
+    def files_after(ids, day):
+        deliver(STUDENTS, *(student(each, student_name=day, ingested_at=day) for each in ids))
+        deliver(ATTENDANCE, *(mark(each + day, each, day) for each in ids))
+        for job in (ingestion.roster_to_silver, absence_alerts):
+            job(warehouse, Inbox(str(inbox))).catch_up()
+        tables = map(warehouse.read, (STUDENTS.bronze, DIM_STUDENTS, ABSENCE_ALERTS))
+        return [(set(rows.inputFiles()), rows.count()) for rows in tables]
+
+    before = files_after([f"S-{number}" for number in range(80)], "2025-01-10")
+    for (old, _), (new, row_count) in zip(before, files_after(["S-1"], "2025-01-13")):
+        assert (len(old - new), len(old & new), row_count) == (1, 7, 80)
+
+
 def test_a_job_goes_live_after_its_history_was_replayed(spark, warehouse, inbox, deliver, tmp_path):
     history = write_data(tmp_path / "history", attendance_feed=[mark("A", "S-1")])
     stream_attendance_ingest(spark, history, str(warehouse.root), batches=1)
     deliver(ATTENDANCE, mark("A", "S-2"), mark("B", "S-2"))
-    ingestion.attendance_to_bronze(warehouse, str(inbox)).catch_up()
+    ingestion.attendance_to_bronze(warehouse, Inbox(str(inbox))).catch_up()
     stored = warehouse.read(ATTENDANCE.bronze)
     assert texts_of(stored, "attendance_id", "student_id") == ["A S-1", "B S-2"]
 
@@ -98,27 +144,28 @@ def test_roster_rows_may_arrive_in_any_order(warehouse, inbox, deliver, awkward_
     random.Random(2).shuffle(records)
     for start in range(3):
         deliver(STUDENTS, *records[start::3])
-        ingestion.roster_to_silver(warehouse, str(inbox)).catch_up()
+        ingestion.roster_to_silver(warehouse, Inbox(str(inbox))).catch_up()
     stored = warehouse.read(DIM_STUDENTS).drop(DIM_STUDENTS.stamp)
     assert_matches_sql(stored, definition("dim_students"), awkward_data)
 
 
 def test_json_files_flow_into_silver_past_a_broken_one(school, inbox):
-    job = ingestion.documents_to_silver(school, str(inbox))
+    job = ingestion.documents_to_silver(school, Inbox(str(inbox)))
     results = [result("ASM-1", "S-0001", 1), result("NEW", "S-0003", 50), result("X", "S-9", 50)]
     land(inbox, assessments_a=results)
     # Cut off on purpose.
     (inbox / "assessments_b.json").write_text('{"data": [')
+    (inbox / "assessments_c.json").touch()
     lose_the_commit(job)
     job.catch_up()
 
     stored = texts_of(school.read(FACT_ASSESSMENTS), "assessment_id", "class_id", "score")
     assert stored == ["ASM-1 CLASS-01 85", "ASM-2 CLASS-01 90", "NEW CLASS-02 50"]
-    assert texts_of(school.read(ASSESSMENTS.refused_files), "problem") == ["not_json"]
+    assert texts_of(school.read(ASSESSMENTS.refused_files), "problem") == ["not_json"] * 2
 
 
 def test_a_later_present_mark_turns_an_absent_student_present(school, inbox, deliver):
-    job = ingestion.facts_to_class_days(school, str(inbox))
+    job = ingestion.facts_to_class_days(school, Inbox(str(inbox)))
     deliver(ATTENDANCE, mark("NEW", "S-0003"), mark("ATT-1", "S-0001", "2025-01-13"))
     deliver(ASSESSMENTS, result("OLD", "S-0003", 61, day="2015-06-01"))
     lose_the_commit(job)
@@ -137,7 +184,7 @@ def test_late_marks_raise_and_withdraw_an_alert(warehouse, inbox, deliver, tmp_p
 
     def states_after(*marks):
         deliver(ATTENDANCE, *marks)
-        absence_alerts(warehouse, str(inbox)).catch_up()
+        absence_alerts(warehouse, Inbox(str(inbox))).catch_up()
         shown = ("student_id", "current_streak", "streak_start", "alert")
         return texts_of(warehouse.read(ABSENCE_ALERTS), *shown)
 
@@ -155,7 +202,7 @@ def test_late_marks_raise_and_withdraw_an_alert(warehouse, inbox, deliver, tmp_p
 
 
 def test_hourly_counts_survive_a_restart_and_take_any_delay(warehouse, inbox, deliver):
-    job = hourly_quality(warehouse, str(inbox), late_after_hours=22)
+    job = hourly_quality(warehouse, Inbox(str(inbox)), late_after_hours=22)
     deliver(ATTENDANCE, mark("A", "S-1"), mark("B", "S-1", created_at=None))
     lose_the_commit(job)
     deliver(ATTENDANCE, mark(None, "S-1", status="late", ingested_at="2030-01-01"))
@@ -167,7 +214,7 @@ def test_hourly_counts_survive_a_restart_and_take_any_delay(warehouse, inbox, de
 def test_a_finding_follows_the_marks_that_come_after_the_result(school, inbox, deliver):
     def findings_after(feed, record):
         deliver(feed, record)
-        unattended_results(school, str(inbox)).catch_up()
+        unattended_results(school, Inbox(str(inbox))).catch_up()
         return texts_of(school.read(UNATTENDED_RESULTS), "assessment_id", "marks", "finding")
 
     day = "2025-02-03"
