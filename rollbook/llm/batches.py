@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rollbook.storage.paths import SharedPath
-from rollbook.storage.scratch import scratch_folder
+from rollbook.operators.python_tasks import ship_library
 
 # Working arrays take up to a hundred times the size of their slice.
 SLICE_BYTES = 1 << 19
@@ -146,33 +139,6 @@ def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return bounds_of(lengths), lists.flatten().to_numpy()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    shipped = _archives_of(spark.sparkContext)
-    if shipped:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, resources.files("rollbook"), "rollbook")
-    location = SharedPath(spark, f"{scratch_folder(spark, 'library')}.zip").qualified()
-    location.create_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(location))
-    shipped.append(str(location))
-
-
-@cache
-def _archives_of(context: SparkContext) -> list[str]:
-    return []
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-
-
 def _last_key(batch: pa.RecordBatch, key: Sequence[str]) -> list[pa.Scalar]:
     return [batch[name][-1] for name in key]
 

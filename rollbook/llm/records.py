@@ -16,12 +16,10 @@ from contextlib import contextmanager
 from itertools import chain, pairwise
 from os import PathLike
 from pathlib import Path
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +36,7 @@ from rollbook.llm.batches import (
 )
 from rollbook.llm.record_format import INDEX_ENTRY, CorruptRecord, frame, read_frame
 from rollbook.llm.token_ids import TextEncoder, encoder_for
-from rollbook.storage.paths import SharedPath
+from rollbook.storage.paths import SharedPath, arrow_path, open_in_task
 
 _MANIFEST = "shard int, n_records long, n_tokens long, start long"
 _ENTRIES = "shard int, offset long, size long, start long"
@@ -150,7 +148,7 @@ def _write_shard(
 
 
 def _index(location: str, shard: int, n_records: int, n_tokens: int, start: int) -> list:
-    with _opened(location, shard, "index") as file:
+    with open_in_task(_shard_file(location, shard, "index")) as file:
         content = file.read()
     if len(content) != n_records * INDEX_ENTRY.itemsize:
         raise CorruptRecord(f"the index of shard {shard} does not list {n_records} records")
@@ -188,27 +186,21 @@ def _fetch(
 def _read_frames(location: str, shard: int, offsets: np.ndarray, sizes: np.ndarray) -> list:
     """Frames that follow each other in the file are fetched in one read."""
     records = []
-    with _opened(location, shard, "records") as file:
+    with open_in_task(_shard_file(location, shard, "records")) as file:
         for first, end in pairwise(run_bounds(offsets - bounds_of(sizes)[:-1])):
             stretch = io.BytesIO(file.read_at(sizes[first:end].sum(), offsets[first]))
             records += [read_frame(stretch) for _ in range(first, end)]
     return records
 
 
-def _shard_file(location: str, shard: int, kind: str) -> tuple[FileSystem, str]:
-    filesystem, folder = FileSystem.from_uri(quote(location.replace("s3a:", "s3:", 1), safe=":/@"))
-    return filesystem, f"{folder}/shard-{shard:06d}.{kind}"
-
-
-def _opened(location: str, shard: int, kind: str) -> pa.NativeFile:
-    filesystem, path = _shard_file(location, shard, kind)
-    return filesystem.open_input_file(path)
+def _shard_file(location: str, shard: int, kind: str) -> str:
+    return f"{location}/shard-{shard:06d}.{kind}"
 
 
 @contextmanager
 def _created(location: str, shard: int, kind: str) -> Iterator[pa.NativeFile]:
     """A file that appears under its name only once it is whole."""
-    filesystem, path = _shard_file(location, shard, kind)
+    filesystem, path = arrow_path(_shard_file(location, shard, kind))
     draft = f"{path}.{uuid4().hex}.draft"
     with filesystem.open_output_stream(draft) as stream:
         yield stream
