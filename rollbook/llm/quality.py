@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import annotate, list_array
+from rollbook.llm.batches import annotate, list_array, unused_name
 from rollbook.llm.views import (
     FEATURES,
     ContentClassifier,

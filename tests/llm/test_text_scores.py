@@ -86,7 +86,7 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, model):
 
     scored = score_texts(frame(spark, rows, clashing=True), model).collect()
     for got, wanted in zip(sorted(scored, key=order), sorted(expected, key=order), strict=True):
-        assert tuple(got) == pytest.approx(wanted, rel=1e-9)
+        assert (got[:3], got[3:]) == (wanted[:3], pytest.approx(wanted[3:], rel=1e-9))
 
 
 def test_only_telling_contexts_are_states_and_each_gives_a_distribution(training, model):
