@@ -69,7 +69,8 @@ def scan_licenses(
     ]
     for step in steps:
         # A generator of one row keeps the optimizer from copying a step into each of its uses.
-        docs = docs.withColumn(name, F.explode(F.array(step)))
+        # It must not be `explode`, through which Spark 4.1 prunes nested fields wrongly.
+        docs = docs.withColumn(name, F.stack(F.lit(1), step))
     score = F.coalesce(F.array_max(scan.detections.confidence), F.lit(0.0))
     results = ["n_words", "detections", "mentions", "score"]
     return with_fields(docs, scan.withField("score", score), results).drop(name)
