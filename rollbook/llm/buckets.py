@@ -27,7 +27,7 @@ _BUCKETS_LED = 3
 
 def shared_buckets(memberships: DataFrame) -> DataFrame:
     """The memberships (`bucket`, `node`) of buckets with several nodes, with the `first` node."""
-    firsts = memberships.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    firsts = memberships.groupBy("bucket").agg(F.expr("min(node) AS first"), F.expr("count(*) n"))
     return materialize(lookup_join(memberships, firsts.where("n > 1").drop("n"), ["bucket"]))
 
 

@@ -117,7 +117,8 @@ class ContextTree:
         for values in per_token:
             values[starts] = 0
         rare_words = list_array(bounds_of(is_rare)[words.bounds], words.to_arrow().filter(is_rare))
-        return [words.counts + 1, *(np.add.reduceat(each, starts) for each in per_token), rare_words]
+        per_text = [np.add.reduceat(values, starts) for values in per_token]
+        return [words.counts + 1, *per_text, rare_words]
 
     def _symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Start, words and end of each text as symbols, and which words are not frequent."""

@@ -71,7 +71,8 @@ class MergeRules:
             dropout: the chance that a candidate is skipped.
         """
         letters = self._letters[characters]
-        crossable = self._stand_together.take(letters[:-1] * len(self._stand_together) + letters[1:])
+        together = self._stand_together
+        crossable = together.take(letters[:-1] * len(together) + letters[1:])
         starts = np.flatnonzero(np.append(True, ~crossable))
         lengths = np.diff(starts, append=len(characters))
 

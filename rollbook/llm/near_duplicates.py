@@ -73,8 +73,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sketches = _sketches(docs, similarity)
     rows = lookup_join(sketches, _groups(docs, sketches, similarity), ["text_key"], "left")
     component_id = F.coalesce("component_id", "doc_id")
-    kept = component_id.eqNullSafe(F.col("doc_id"))
-    return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    kept = component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -194,7 +194,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     sets = annotate(crowd, [F.col("text")], shingles, "shingles array<long>")
     uses = sets.select("node", F.size("shingles").alias("size"), "shingles")
     uses = uses.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    unshared = uses.agg(*(F.min(name).alias(name) for name in ("node", "size")), F.expr("count(*) n"))
+    unshared = uses.agg(*map(F.expr, ["min(node) AS node", "min(size) AS size", "count(*) AS n"]))
     unshared = unshared.where("n = 1").groupBy("node", "size").count()
     loners = unshared.where(f"100 * count > {100 - similarity.percent}L * size")
     marked = lookup_join(members, loners.selectExpr("node", "true AS is_loner"), ["node"], "left")

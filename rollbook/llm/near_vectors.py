@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import buckets
-from rollbook.llm.batches import Batches, annotate, list_array, list_parts, map_batches, whole_groups
+from rollbook.llm.batches import (
+    Batches,
+    annotate,
+    list_array,
+    list_parts,
+    map_batches,
+    whole_groups,
+)
 from rollbook.llm.tables import numbered
 from rollbook.llm.words import combine
 from rollbook.operators.skew import lookup_join

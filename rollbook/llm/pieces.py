@@ -111,7 +111,7 @@ class PieceVocabulary:
         self, texts: Sequence[bytes], keys: np.ndarray, dropout: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's ids, and the ids. `keys` holds one 64-bit integer per text."""
-        # A space opens each text, as the model expects, and a place that merges with nothing ends it.
+        # The model expects a space before each text. The place after it merges with nothing.
         opened = [f" {text.decode(errors='surrogateescape')}." if text else "." for text in texts]
         joined = "".join(opened)
         bounds = bounds_of([len(text) for text in opened])

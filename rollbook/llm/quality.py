@@ -45,7 +45,7 @@ class Criterion:
     n_pseudo_labels: int
 
     def chances(self, features: Sequence[pa.Array]) -> np.ndarray:
-        """The chance of passing. Each view's log odds hold the prior, which must count only once."""
+        """The chance of passing. Each view's log odds hold the prior, which must count once."""
         views = zip(self.classifiers, self.calibrations, features)
         calibrated = [scale.log_odds(view.log_odds(seen)[:, None]) for view, scale, seen in views]
         return logistic(sum(calibrated) - (len(calibrated) - 1) * self.prior_log_odds)

@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, group_size: int = 500_0
     with staged(_leaves(texts, _suspects(distinct), shape)) as leaves:
         borders = _borders(_partitioned(leaves, _path(shape), group_size), _path(shape))
         key, found = unused_name(docs, "key"), unused_name(docs, "found")
-        repeats = distinct.join(borders, "text_id", "left").where("is_copied OR borders IS NOT NULL")
+        repeats = distinct.join(borders, "text_id", "left")
+        repeats = repeats.where("is_copied OR borders IS NOT NULL")
         repeats = repeats.select("text_key", F.struct("is_copied", "borders")).toDF(key, found)
         repeats, _ = stored_lookup(repeats, 4 * F.coalesce(F.size(f"{found}.borders"), F.lit(0)))
 
@@ -114,8 +115,8 @@ def _leaves(texts: DataFrame, suspects: DataFrame, shape: TreeShape) -> DataFram
             suffixes = Suffixes(part["text"].to_pylist(), shape)
             yield suffixes.leaves(part["text_id"].to_numpy(), part["anchors"].flatten().to_numpy())
 
-    chosen = texts.join(suspects, "text_key").select("text", "text_id", "anchors", "seat").distinct()
-    neighbours = chosen.repartition(F.floor(F.col("seat") / _TEXTS_SIDE_BY_SIDE))
+    chosen = texts.join(suspects, "text_key").select("text", "text_id", "anchors", "seat")
+    neighbours = chosen.distinct().repartition(F.floor(F.col("seat") / _TEXTS_SIDE_BY_SIDE))
     symbols = ", ".join(f"{name} long" for name in ["before", *_path(shape), "after"])
     schema = f"text_id long, start int, has_twin boolean, {symbols}"
     return map_batches(neighbours.sortWithinPartitions("seat"), spell, schema)

@@ -67,7 +67,8 @@ def _content(texts: Sequence[bytes], spaced: Words) -> pa.ListArray:
     endings = spaced.packed(spaced.starts + spaced.lengths - sizes, sizes)
     hashes = np.concatenate([bare.fingerprints(), mix(stems), mix(~endings)])
     owners = np.concatenate([bare.owners(), bare.owners(), spaced.owners()])
-    keys = np.sort(owners << _CONTENT_BITS | (hashes >> np.uint64(64 - _CONTENT_BITS)).view(np.int64))
+    features = (hashes >> np.uint64(64 - _CONTENT_BITS)).view(np.int64)
+    keys = np.sort(owners << _CONTENT_BITS | features)
     keys = keys[np.diff(keys, prepend=-1) != 0]
     bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << _CONTENT_BITS)
     return list_array(bounds, (keys & ((1 << _CONTENT_BITS) - 1)).astype(np.int32))
@@ -101,7 +102,8 @@ class Regression:
 
         def loss(weights: np.ndarray) -> float:
             log_odds = design @ weights
-            return (np.logaddexp(0, log_odds) - targets * log_odds).sum() + penalties @ weights**2 / 2
+            errors = np.logaddexp(0, log_odds) - targets * log_odds
+            return errors.sum() + penalties @ weights**2 / 2
 
         weights = np.zeros(len(penalties))
         for _ in range(30):

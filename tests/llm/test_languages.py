@@ -14,7 +14,8 @@ def labelled(ids):
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [document(1, "words", None), document(2, "123", "xx"), document(3, None, "yy")]
-    return fit_language_model(frame(spark, labelled(range(300)) + unusable, clashing=True), steps=80)
+    docs = frame(spark, labelled(range(300)) + unusable, clashing=True)
+    return fit_language_model(docs, steps=80)
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -24,7 +25,8 @@ def test_backpropagation_agrees_with_finite_differences():
     windows[4:, 1] = PADDING
 
     def loss(weights):
-        return -np.log(weights.probabilities(windows)[labels, :, [0, 1]].T[windows != PADDING]).mean()
+        of_labels = weights.probabilities(windows)[labels, :, [0, 1]].T
+        return -np.log(of_labels[windows != PADDING]).mean()
 
     for name, gradient in network.gradients(windows, labels)._asdict().items():
         nudge = 1e-6 * generator.standard_normal(gradient.shape) * (gradient != 0)
@@ -55,7 +57,8 @@ def test_the_whole_text_counts_and_every_byte_gets_a_label(spark, model):
 def test_odd_rows_all_get_an_answer(spark, model):
     rows = odd_documents() + [document(1, "€ 😀 ×"), document(2, "字")]
     predicted = identify_languages(frame(spark, rows, clashing=True), model).collect()
-    assert bag((row.doc_id, row.label) for row in predicted) == bag((r["doc_id"], "mine") for r in rows)
+    passed_on = bag((row.doc_id, row.label) for row in predicted)
+    assert passed_on == bag((row["doc_id"], "mine") for row in rows)
     for row in predicted:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in model.languages and 1 / 3 <= row.score <= 1

@@ -42,7 +42,7 @@ def test_unlabelled_documents_are_judged_rightly_and_with_calibrated_scores(docs
     assert np.mean([row.civility_score for row in scored]) == pytest.approx(6 / 7, abs=0.03)
 
 
-def test_the_content_view_learns_a_word_that_only_the_page_view_can_teach(spark, docs, labels, model):
+def test_the_content_view_learns_a_new_word_from_the_page_view(spark, docs, labels, model):
     probes = frame(spark, [document(1, prose(40, "a")), document(2, prose(40, "a") + " casino")])
 
     def suspicion(trained):
