@@ -129,7 +129,8 @@ def _insert(options: argparse.Namespace) -> None:
 def _erase(options: argparse.Namespace) -> None:
     """Erase the students in a CSV file with the column student_id, and list the old copies."""
     warehouse = _existing_warehouse(options)
-    erasure = erase_students(warehouse, _read_csv(warehouse, options.path, {"student_id": "string"}))
+    students = _read_csv(warehouse, options.path, {"student_id": "string"})
+    erasure = erase_students(warehouse, students)
     _emit(erasure.account, options)
     for folder in erasure.old_copies:
         print(folder)

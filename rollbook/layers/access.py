@@ -116,7 +116,8 @@ class DerivedLayers(Layers):
 
     def assessed_days(self) -> DataFrame:
         no_marks = self.marks.limit(0)
-        return gold.assessed_days(gold.class_daily_performance(self.students, no_marks, self.results))
+        class_days = gold.class_daily_performance(self.students, no_marks, self.results)
+        return gold.assessed_days(class_days)
 
     def days_of_class(self, class_id: str) -> DataFrame:
         students = self.students.where(F.col("class_id") == class_id)

@@ -88,7 +88,8 @@ class Fact:
         rows = salted_join(bronze_rows, classes, ["student_id"], "left")
         rows = rows.selectExpr("*", self._reason("class_id IS NULL"), "struct(*) AS delivered")
         unchanged = {
-            name: F.expr(f"IF(reason IS NULL, {name}, delivered.{name})") for name in self.feed.columns
+            name: F.expr(f"IF(reason IS NULL, {name}, delivered.{name})")
+            for name in self.feed.columns
         }
         return self.derive(rows).withColumns(unchanged).drop("delivered")
 
@@ -108,7 +109,11 @@ class Fact:
         return self.with_reason(bronze_rows, unknown_ids).where("reason IS NOT NULL")
 
     def _reason(self, is_unknown: str) -> str:
-        reasons = {"null_student": "student_id IS NULL", "unknown_student": is_unknown, **self.faults}
+        reasons = {
+            "null_student": "student_id IS NULL",
+            "unknown_student": is_unknown,
+            **self.faults,
+        }
         cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in reasons.items())
         return f"CASE {cases} END AS reason"
 

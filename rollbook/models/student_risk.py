@@ -42,7 +42,8 @@ def low_attendance_examples(
     held against the roster, which knows what happened later and so must not choose training rows.
     """
     profiles = _profiles(marks, results, cutoff).where("earlier_days > 0 AND later_days > 0")
-    profiles = profiles.join(students.selectExpr("student_id", "true AS known"), "student_id", "left")
+    roster = students.selectExpr("student_id", "true AS known")
+    profiles = profiles.join(roster, "student_id", "left")
     outcomes = profiles.where("is_training OR known").selectExpr(
         "*", "later_present < 0.8 * later_days AS outcome", "absences / earlier_days AS baseline"
     )

@@ -18,7 +18,7 @@ from rollbook.plans import transform
 from rollbook.plans.maintenance import unused_folders
 from rollbook.plans.refresh import refresh
 from rollbook.reports.overview import TABLES_BY_NAME
-from rollbook.schemas import CLASS_DAYS, CORE_TABLES, DIM_STUDENTS, ERASED_KEYS, FEEDS, Feed, Table
+from rollbook.schemas import CLASS_DAYS, CORE_TABLES, ERASED_KEYS, FEEDS, Feed, Table
 from rollbook.session import in_parallel
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 from rollbook.streaming.absence_alerts import ABSENCE_ALERTS
@@ -55,7 +55,7 @@ class Erasure:
 
 
 def erase_students(warehouse: Warehouse, students: DataFrame) -> Erasure:
-    """Delete every row with a `student_id` of `students` and correct the class-days, all or nothing.
+    """Delete all rows of each `student_id` and correct the class-days, all or nothing.
 
     Only the keys are remembered, so that no later or replayed load stores them again. Files that
     were quarantined whole are not searched. No other job may be writing meanwhile.
@@ -108,7 +108,7 @@ def _correct_class_days(transaction: Transaction, ids: DataFrame) -> int:
     classes = silver.students.join(ids, "student_id").select("class_id").distinct()
     if (classes := transaction.stage(classes)).isEmpty():
         return 0
-    classmates = salted_join(transaction.base.read(DIM_STUDENTS), classes, ["class_id"], "left_semi")
+    classmates = salted_join(silver.students, classes, ["class_id"], "left_semi")
     remaining = classmates.join(ids, "student_id", "left_anti")
     recomputed = gold.class_daily_performance(remaining, silver.marks, silver.results)
 

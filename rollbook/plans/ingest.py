@@ -169,7 +169,8 @@ def _pending(snapshot: Snapshot, feed: Feed, files: DataFrame) -> DataFrame:
         return files
     ledger, key = snapshot.read(feed.ledger), list(feed.ledger.key)
     if not may_hold_real_files(files):
-        (since,) = files.select(key).join(ledger, key, "left_anti").agg(F.min("received_at")).first()
+        new = files.select(key).join(ledger, key, "left_anti")
+        (since,) = new.agg(F.min("received_at")).first()
         is_recent = F.col("received_at") >= timestamp_literal(since) if since else F.lit(False)
         files = files.where(is_recent)
     return files.join(ledger, key, "left_anti")

@@ -124,7 +124,8 @@ class _Outline:
         """What opens and closes the latest array, if it is one that holds records."""
         if self._is_array:
             return b"[", b"]"
-        member = file.read_at(max(self._value_start - self._member_start, 0), self._member_start + 1)
+        length = max(self._value_start - self._member_start, 0)
+        member = file.read_at(length, self._member_start + 1)
         try:
             (key,) = json.loads(b"{" + member + b"]}")
         except ValueError:

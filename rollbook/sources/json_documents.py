@@ -39,7 +39,8 @@ _VIEWS = {"record": json_values.members, "leaves": json_values.leaves}
 _QUOTED = "trim(BOTH '[]' FROM to_json(array({})))"
 _RECORD_TEXT = f"""'{{' || array_join(transform(map_entries(record), member ->
     {_QUOTED.format("member.key")} || ':' || IF(member.value.kind = 'string',
-        {_QUOTED.format("member.value.text")}, coalesce(member.value.text, 'null'))), ',') || '}}'"""
+        {_QUOTED.format("member.value.text")}, coalesce(member.value.text, 'null'))
+), ',') || '}}'"""
 
 
 def unwrap(
@@ -119,7 +120,8 @@ def _verdicts_of_cut_documents(pieces: DataFrame, feed: Feed) -> DataFrame:
     document = Window.partitionBy(*FILE_IDENTITY)
     unreadable = F.max(F.expr("IF(fault = 'not_records', NULL, fault)")).over(document)
     envelope = F.max_by("envelope", F.expr("envelope = 'data'")).over(document)
-    own = own.withColumns({"unreadable": unreadable, "chosen": F.when(F.isnull(unreadable), envelope)})
+    chosen = F.when(F.isnull(unreadable), envelope)
+    own = own.withColumns({"unreadable": unreadable, "chosen": chosen})
 
     def counting(name: str) -> Column:
         return F.when(F.col("envelope") == F.col("chosen"), F.col(name))

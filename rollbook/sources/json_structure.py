@@ -72,7 +72,8 @@ def flatten(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _field_types(rows: DataFrame) -> list[tuple[str, str]]:
     """The path and type of each further field. They are the schema of the result."""
-    values = rows.selectExpr("explode(leaves) AS (path, found)").select("path", F.inline_outer("found"))
+    fields = rows.selectExpr("explode(leaves) AS (path, found)")
+    values = fields.select("path", F.inline_outer("found"))
     types = values.selectExpr("path", f"{_NARROWEST_TYPE} AS sql_type")
     return sorted(types.groupBy("path").agg(F.expr(_COMMON_TYPE)).collect())
 

@@ -105,7 +105,7 @@ def check_file_encoding(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Dat
 
 
 def file_contents(files: DataFrame) -> DataFrame:
-    """Landed files in numbered pieces, unchanged: `raw_text` if they are UTF-8, else `raw_bytes`."""
+    """Landed files in numbered pieces, unchanged: `raw_text` if UTF-8, else `raw_bytes`."""
     return file_pieces(files, cut_characters).selectExpr(
         *FILE_IDENTITY,
         "piece_no",

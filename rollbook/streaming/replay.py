@@ -37,7 +37,7 @@ def replay(
         make_job: Makes the job for a warehouse and an inbox.
         tables: The rows to deliver, by the name of their folder in the inbox.
     """
-    sources = sorted(path for rows in tables.values() for path in rows.inputFiles()) or [uuid4().hex]
+    sources = sorted(path for rows in tables.values() for path in rows.inputFiles())
     root = warehouse.root / f"replays/{name}-{sha256(repr(sources).encode()).hexdigest()[:16]}"
     waiting, inbox = root / "waiting", root / "inbox"
     if not waiting.exists():

@@ -94,6 +94,7 @@ def test_duplicate_and_misspelt_ids_count_for_the_survivor_from_then_on(spark, t
 
     version = warehouse.snapshot().version
     merge_student_ids(warehouse, warehouse.read(MERGED_IDS))
+    backwards = literal_rows(spark, [("S-0002", "S-0001")], MERGED_IDS.columns)
     with pytest.raises(QualityError, match="circle"):
-        merge_student_ids(warehouse, literal_rows(spark, [("S-0002", "S-0001")], MERGED_IDS.columns))
+        merge_student_ids(warehouse, backwards)
     assert warehouse.snapshot().version == version
