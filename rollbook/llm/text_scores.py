@@ -42,7 +42,7 @@ class TextModel:
     rare_words: DataFrame
 
 
-def fit_text_model(docs: DataFrame, max_context: int = 4, min_share: float = 1e-6) -> TextModel:
+def fit_text_model(docs: DataFrame, max_context: int = 3, min_share: float = 1e-6) -> TextModel:
     """Learn from every `text`: its words, with A-Z lower-cased, and then one end token.
 
     Words are separated by ASCII white space. A null text is empty, and repeated rows count each
