@@ -75,11 +75,14 @@ def _content(texts: Sequence[bytes], spaced: Words) -> pa.ListArray:
 
 
 def _layout(texts: Sequence[bytes], spaced: Words) -> np.ndarray:
-    """The shares of kinds of characters, and the mean lengths of words and lines."""
+    """The shares of kinds of characters and of stuttered words, and word and line lengths."""
     counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
     sizes = counts.sum(1) + 1
     word_lengths, line_lengths = sizes / (spaced.counts + 1), sizes / (counts[:, ord("\n")] + 1)
-    shares = counts @ _IS_OF_KIND / sizes[:, None]
+    openings, owners = spaced.packed(spaced.starts, spaced.lengths), spaced.owners()
+    is_stutter = (openings[1:] == openings[:-1]) & (owners[1:] == owners[:-1])
+    stutters = np.bincount(owners[1:][is_stutter], minlength=len(texts)) / (spaced.counts + 1)
+    shares = np.column_stack([counts @ _IS_OF_KIND / sizes[:, None], stutters])
     return np.column_stack([10 * np.sqrt(shares), np.log(word_lengths), np.log(line_lengths)])
 
 
