@@ -166,3 +166,22 @@ def test_few_distinct_points_each_get_a_segment(spark, tmp_path, scores, segment
     )
     found = rows_of(queries.student_segments(spark, data), "student_id", "segment")
     assert found == list(zip(ids, segments))
+
+
+def test_students_who_join_the_roster_after_the_cutoff_move_no_other_risk(spark, tmp_path):
+    days = [f"2025-{month:02}-{day}" for month in (1, 2, 3) for day in (10, 14, 21)]
+    marks = [
+        mark(f"{number} {day}", f"S-{number}", day, "ABSENT" if number * i % 5 == 1 else "PRESENT")
+        for number in range(12)
+        for i, day in enumerate(days)
+    ]
+    roster = [student(f"S-{number}") for number in range(7)]
+    latecomers = [student(f"S-{number}", ingested_at="2025-03-01") for number in range(7, 12)]
+
+    def risks(name, students):
+        data = write_data(tmp_path / name, student_feed=students, attendance_feed=marks)
+        return dict(rows_of(queries.predict_low_attendance(spark, data), "student_id", "risk"))
+
+    before, after = risks("before", roster), risks("after", roster + latecomers)
+    assert (len(before), len(after)) == (7, 12)
+    assert {student_id: after[student_id] for student_id in before} == pytest.approx(before)
