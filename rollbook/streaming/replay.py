@@ -38,7 +38,9 @@ def replay(
         tables: The rows to deliver, by the name of their folder in the inbox.
     """
     sources = sorted(path for rows in tables.values() for path in rows.inputFiles())
-    root = warehouse.root / f"replays/{name}-{sha256(repr(sources).encode()).hexdigest()[:16]}"
+    # A listing of real files has no input files. The ledger keeps those from loading twice.
+    fingerprint = sha256(repr(sources).encode()).hexdigest() if sources else uuid4().hex
+    root = warehouse.root / f"replays/{name}-{fingerprint[:16]}"
     waiting, inbox = root / "waiting", root / "inbox"
     if not waiting.exists():
         draft = root / f"draft-{uuid4().hex}"
