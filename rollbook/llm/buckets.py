@@ -44,13 +44,13 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", "node"))
 
 
-def mixed_buckets(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled memberships of the buckets that hold several labels.
+def mixed_buckets(members: DataFrame) -> DataFrame:
+    """Those labelled memberships whose buckets hold several labels.
 
     Each has its bucket's commonest label `major`, and the numbers of members with that label
     (`n_major`) and with others (`n_minor`).
     """
-    members = with_labels(shared.select("bucket", "node"), labels)
+    members = members.select("bucket", "node", "label")
     sizes = members.groupBy("bucket", "label").count()
     commonest = F.max(F.struct("count", "label"))
     buckets = sizes.groupBy("bucket").agg(

@@ -2,19 +2,18 @@
 
 1. Each distinct text gets a sketch of its shingles, and each band of registers names a bucket.
 2. A text is compared with its leader. That settles a large group of near copies in linear time.
-3. Texts that share a bucket but no label yet are compared by their registers, tile by tile.
-4. Every pair whose joint likelihood allows the threshold is confirmed on the full shingle sets.
+3. Texts that share a bucket but no label yet meet in tiles, which give only the links they need to
+   connect their members.
 
-Steps 3 and 4 start with each text's most promising partners and repeat with more, until no
-plausible pair between different groups is left untried.
+In both comparisons the joint likelihood of the registers decides which pairs are worth a look, and
+those are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +26,17 @@ from rollbook.llm.batches import (
     annotate,
     list_array,
     map_batches,
-    run_bounds,
     text_bytes,
     unused_name,
     whole_groups,
 )
 from rollbook.llm.set_sketch import JointLikelihood
-from rollbook.llm.shingles import shingle_hashes, shingle_set
+from rollbook.llm.shingles import overlaps, shingle_hashes, shingle_set
 from rollbook.llm.tables import numbered, stored_lookup, text_key
 from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize, materialize_counted
 
 _SHINGLES_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -60,6 +57,10 @@ class Similarity:
     band_registers: int = 5
     block_size: int = 256
 
+    def is_reached(self, common, first_size, second_size):
+        """Whether sets of these sizes with so much in common are linked. Arrays will do too."""
+        return 100 * common >= self.percent * (first_size + second_size - common)
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of `docs`, with `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -114,22 +115,20 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), text_key(), text_bytes())
     sketches = annotate(rows, [F.col("text")], sketch, "n_shingles long, registers binary")
-    return materialize(sketches.drop("text"))
+    return numbered(sketches.drop("text"), "row")
 
 
 def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The `label`, `component_id` and `component_size` of each `text_key` that has words."""
     distinct = sketches.where("n_shingles > 0").groupBy("text_key", "n_shingles", "registers")
-    distinct = distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = numbered(distinct.orderBy("first_id", "text_key"), "node")
-    summaries = nodes.select("node", "n_shingles", "registers")
+    totals = ["min(row) AS node", "min(doc_id) AS first_id", "count(*) AS copies"]
+    nodes = materialize(distinct.agg(*map(F.expr, totals)))
     shared = buckets.shared_buckets(_bands(nodes, similarity))
-    texts = _texts_of(docs, nodes.join(shared.select("node").distinct(), "node"))
+    texts = _with_texts(nodes.join(shared, "node", "left_semi"), docs, similarity)
 
     proposed = buckets.proposed_leaders(shared).selectExpr("node AS a", "leader AS b")
-    followers = _confirmed(_plausible(proposed, summaries, similarity), texts, similarity)
-    labels = materialize(followers.selectExpr("a AS node", "b AS label"))
-    labels = _link_the_rest(shared, labels, summaries, texts, similarity)
+    labels = materialize(_confirmed(proposed, texts, similarity).toDF("node", "label"))
+    labels = _link_the_rest(shared, labels, texts, similarity)
     groups = buckets.component_ids(nodes.select("node", "text_key", "first_id", "copies"), labels)
     return groups.select("text_key", "label", "component_id", "component_size")
 
@@ -143,36 +142,30 @@ def _bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node")
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    wanted, _ = stored_lookup(nodes.select("text_key", "node", "first_id"))
+def _with_texts(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    sketch_bytes = similarity.bands * similarity.band_registers * set_sketch.REGISTER.itemsize
+    wanted, _ = stored_lookup(nodes.drop("copies"), sketch_bytes)
     found = docs.select("doc_id", text_key(), text_bytes()).join(wanted, "text_key")
-    return materialize(found.where("doc_id <=> first_id").select("node", "text").distinct())
+    firsts = found.where("doc_id <=> first_id").select("node", "n_shingles", "registers", "text")
+    return materialize(firsts.distinct())
 
 
 def _link_the_rest(
-    members: DataFrame,
-    labels: DataFrame,
-    summaries: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
+    shared: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    for attempt in count():
-        members, n_members = materialize_counted(buckets.mixed_buckets(members, labels))
-        if not n_members:
-            break
-        if not attempt:
-            members = _without_loners(members, texts, similarity)
-        tiles = buckets.tiled(members, summaries, similarity.block_size)
-        pairs, n_pairs = materialize_counted(_proposals(tiles, similarity, partners=4 * 8**attempt))
-        if not n_pairs:
-            break
-        links = _confirmed(pairs, texts, similarity)
-        bridges, n_bridges = materialize_counted(links.selectExpr("label_a AS a", "label_b AS b"))
-        if n_bridges:
-            labels = buckets.merged_labels(labels, bridges)
-        if pairs.where("more_to_try").isEmpty():
-            break
-    return labels
+    members, count = materialize_counted(buckets.mixed_buckets(buckets.with_labels(shared, labels)))
+    if not count:
+        return labels
+    # Similar texts share many buckets. Taking those of one major label together sends them once.
+    hopeful = _without_loners(members, texts, similarity)
+    together = hopeful.selectExpr("major AS bucket", "node", "label").distinct()
+    tiles = buckets.tiled(buckets.mixed_buckets(together), texts, similarity.block_size)
+
+    def bridge(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in whole_groups(batches, buckets.TILE):
+            yield np.array(list(_bridges(batch, similarity)), np.int64).reshape(-1, 2).T
+
+    return buckets.merged_labels(labels, map_batches(tiles, bridge, "a long, b long"))
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,82 +183,65 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
         bounds, hashes = shingle_hashes(texts.to_pylist(), similarity.shingle_words)
         return [list_array(bounds, hashes.view(np.int64))]
 
-    crowd = texts.join(members.where(is_crowded).select("node").distinct(), "node")
+    crowd = texts.join(members.where(is_crowded), "node", "left_semi")
     sets = annotate(crowd, [F.col("text")], shingles, "shingles array<long>")
-    uses = sets.select("node", F.size("shingles").alias("size"), "shingles")
-    uses = uses.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    unshared = uses.agg(*map(F.expr, ["min(node) AS node", "min(size) AS size", "count(*) AS n"]))
+    uses = sets.selectExpr("node", "n_shingles", "explode(shingles) AS shingle").groupBy("shingle")
+    unshared = uses.agg(*map(F.expr, ["min(node) node", "min(n_shingles) size", "count(*) n"]))
     unshared = unshared.where("n = 1").groupBy("node", "size").count()
-    loners = unshared.where(f"100 * count > {100 - similarity.percent}L * size")
+    loners = unshared.where(f"100 * count > {100 - similarity.percent} * size")
     marked = lookup_join(members, loners.selectExpr("node", "true AS is_loner"), ["node"], "left")
-    return marked.where(~is_crowded | F.col("is_loner").isNull()).drop("is_loner")
-
-
-def _proposals(tiles: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
-    """Plausible pairs with different labels: the best `partners` of each text in each tile."""
-
-    def propose(batches: Batches) -> Iterator[list]:
-        for batch in whole_groups(batches, buckets.TILE):
-            nodes, labels = batch["node"].to_numpy(), batch["label"].to_numpy()
-            for a, b, more_to_try in _best_pairs(batch, similarity.percent / 100, partners):
-                a, b = np.where(nodes[a] < nodes[b], [a, b], [b, a])
-                yield [nodes[a], nodes[b], labels[a], labels[b], np.full(len(a), more_to_try)]
-
-    schema = "a long, b long, label_a long, label_b long, more_to_try boolean"
-    pairs = map_batches(tiles, propose, schema).groupBy("a", "b", "label_a", "label_b")
-    return pairs.agg(F.max("more_to_try").alias("more_to_try"))
+    return marked.where(~is_crowded | F.isnull("is_loner"))
 
 
-def _best_pairs(batch: pa.RecordBatch, threshold: float, partners: int) -> Iterator[tuple]:
-    """Row numbers of the pairs, and whether further plausible ones were held back."""
-    registers, sizes = _registers(batch["registers"]), batch["n_shingles"].to_numpy()
-    for a, b in _pairs_across_labels(batch):
+def _bridges(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Pairs of linked labels. A link between labels that its tile has connected is not needed."""
+    labels, sizes = batch["label"].to_numpy(), batch["n_shingles"].to_numpy()
+    registers, texts = _registers(batch["registers"]), batch["text"]
+    are_linked = _exact_test(similarity)
+    for left, right in buckets.tile_sides(batch):
+        pairs = np.argwhere(labels[left, None] != labels[right]) + (left.start, right.start)
+        a, b = pairs[pairs[:, 0] < pairs[:, 1]].T
         joint = JointLikelihood(registers[a], registers[b], sizes[a], sizes[b])
-        plausible = np.flatnonzero(joint.may_reach(threshold))
-        best_first = plausible[np.lexsort((-joint.estimate()[plausible], a[plausible]))]
-        bounds = run_bounds(a[best_first])
-        ranks = np.arange(len(best_first)) - np.repeat(bounds[:-1], np.diff(bounds))
-        chosen = best_first[ranks < partners]
-        yield a[chosen], b[chosen], len(chosen) < len(plausible)
+        a, b = pairs = np.array([a, b])[:, joint.may_reach(similarity.percent / 100)]
+        rows, places = np.unique(pairs, return_inverse=True)
+        if len(a) > len(rows):
+            common = overlaps(texts.take(rows).to_pylist(), similarity.shingle_words)
+            common = common[tuple(places.reshape(2, -1))]
+            a, b = pairs[:, similarity.is_reached(common, sizes[a], sizes[b])]
 
+        ends = np.array([labels[a], labels[b]])
+        while len(a):
+            if are_linked(texts[a[0]].as_py(), texts[b[0]].as_py()):
+                yield tuple(ends[:, 0])
+                ends[ends == ends[:, 0].max()] = ends[:, 0].min()
+            still_open = np.flatnonzero(ends[0, 1:] != ends[1, 1:]) + 1
+            a, b, ends = a[still_open], b[still_open], ends[:, still_open]
 
-def _pairs_across_labels(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The row numbers of the pairs that each tile must compare, small tiles taken together."""
-    labels, pending, n_pending = batch["label"].to_numpy(), [], 0
-    for left, right in buckets.tile_sides(batch):
-        pairs = np.argwhere(labels[left, None] != labels[right]) + (left.start, right.start)
-        pending.append(pairs[pairs[:, 0] < pairs[:, 1]])
-        n_pending += len(pending[-1])
-        if n_pending >= _PAIRS_AT_ONCE:
-            yield np.concatenate(pending).T
-            pending, n_pending = [], 0
-    if n_pending:
-        yield np.concatenate(pending).T
 
+def _exact_test(similarity: Similarity) -> Callable[[bytes, bytes], bool]:
+    """Tells whether two texts reach the threshold on their real shingles, without any hashing."""
+    shingles = lru_cache(maxsize=3)(lambda text: shingle_set(text, similarity.shingle_words))
 
-def _plausible(pairs: DataFrame, summaries: DataFrame, similarity: Similarity) -> DataFrame:
-    def test(first: pa.Array, second: pa.Array, *sizes: pa.Array) -> list:
-        joint = JointLikelihood(_registers(first), _registers(second), *map(np.asarray, sizes))
-        return [joint.may_reach(similarity.percent / 100)]
+    def are_linked(*texts: bytes) -> bool:
+        first, second = map(shingles, texts)
+        return similarity.is_reached(len(first & second), len(first), len(second))
 
-    inputs = [F.col(f"{name}_{end}") for name in ("registers", "n_shingles") for end in "ab"]
-    tested = annotate(_with_both_ends(pairs, summaries), inputs, test, "plausible boolean")
-    return tested.where("plausible").select(*pairs.columns)
+    return are_linked
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that reach the threshold on their real shingles, without any hashing."""
-
-    def compare(firsts: pa.Array, seconds: pa.Array) -> list:
-        shingles = lru_cache(maxsize=2)(lambda text: shingle_set(text, similarity.shingle_words))
-        linked = []
-        for pair in zip(firsts.to_pylist(), seconds.to_pylist()):
-            first, second = map(shingles, pair)
-            common = len(first & second)
-            linked.append(100 * common >= similarity.percent * (len(first) + len(second) - common))
+    """The pairs of nodes `a` and `b` that are linked."""
+
+    def compare(text_a: pa.Array, text_b: pa.Array, *sketches: pa.Array) -> list:
+        joint = JointLikelihood(*map(_registers, sketches[:2]), *map(np.asarray, sketches[2:]))
+        linked = joint.may_reach(similarity.percent / 100)
+        are_linked = _exact_test(similarity)
+        for pair in np.flatnonzero(linked):
+            linked[pair] = are_linked(text_a[pair].as_py(), text_b[pair].as_py())
         return [linked]
 
-    inputs = [F.col("text_a"), F.col("text_b")]
+    names = ("text", "registers", "n_shingles")
+    inputs = [F.col(f"{name}_{end}") for name in names for end in "ab"]
     compared = annotate(_with_both_ends(pairs, texts), inputs, compare, "linked boolean")
     return compared.where("linked").select(*pairs.columns)
 

@@ -106,7 +106,8 @@ def near_vector_groups(
     shared = buckets.shared_buckets(_memberships(nodes))
     cliques = materialize(_cliques(buckets.proposed_leaders(shared), nodes, threshold))
     payload = nodes.select("node", "copies", "vector", "keys")
-    tiles = buckets.tiled(buckets.mixed_buckets(shared, cliques), payload, block_size)
+    members = buckets.mixed_buckets(buckets.with_labels(shared, cliques))
+    tiles = buckets.tiled(members, payload, block_size)
     found = materialize(_links_across_cliques(tiles, threshold))
 
     labels = buckets.merged_labels(cliques, found.selectExpr("label AS a", "linked_label AS b"))

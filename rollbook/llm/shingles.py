@@ -13,6 +13,8 @@ import numpy as np
 from rollbook.llm.batches import bounds_of
 from rollbook.llm.words import LOWER_CASE, Words, phrase_fingerprints
 
+_COLUMNS_AT_ONCE = 4096
+
 
 def shingle_set(text: bytes, length: int) -> set[tuple[bytes, ...]]:
     """The shingles themselves."""
@@ -33,3 +35,16 @@ def shingle_hashes(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, np.
         else:
             sets.append(phrase_fingerprints(fingerprints[start:end], max(end - start, 1)))
     return bounds_of([len(hashes) for hashes in sets]), np.concatenate(sets)
+
+
+def overlaps(texts: Sequence[bytes], length: int) -> np.ndarray:
+    """How many shingle hashes any two different ones of a few texts have in common."""
+    sets = [shingle_hashes([text], length)[1] for text in texts]
+    seen, counts = np.unique(np.concatenate(sets), return_counts=True)
+    shared, common = seen[counts > 1], np.zeros((len(texts), len(texts)), np.int64)
+    for start in range(0, len(shared), _COLUMNS_AT_ONCE):
+        columns = shared[start : start + _COLUMNS_AT_ONCE]
+        holds = [each.take(each.searchsorted(columns), mode="clip") == columns for each in sets]
+        matrix = np.array(holds, np.float32)
+        common += (matrix @ matrix.T).astype(np.int64)
+    return common

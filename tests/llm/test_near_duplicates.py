@@ -70,7 +70,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_members_with_different_labels_meet_in_exactly_one_small_tile(spark):
     shared = spark.range(600).selectExpr("1L AS bucket", "id AS node")
     labels = spark.range(560).selectExpr("id AS node", "0L AS label")
-    tiled = buckets.tiled(buckets.mixed_buckets(shared, labels), shared.select("node"), 20)
+    members = buckets.mixed_buckets(buckets.with_labels(shared, labels))
+    tiled = buckets.tiled(members, shared.select("node"), 20)
     (batch,) = tiled.toArrow().combine_chunks().to_batches()
     nodes, met = batch["node"].to_pylist(), []
     for left, right in buckets.tile_sides(batch):
