@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,17 +153,18 @@ class ContentClassifier:
         gains = _entropy(n_failing, n_all) - split
         best = np.argsort(-gains, kind="stable")[:n_features]
         # Among this many unrelated features, about one would gain that much by chance.
-        self._features = pa.array(seen[best[gains[best] > np.log(len(seen) + 1)]])
+        self._features = np.sort(seen[best[gains[best] > np.log(len(seen) + 1)]])
         self._regression = Regression.fit(self._matrix(content), targets, penalty=0.3)
 
     def log_odds(self, content: pa.ListArray) -> np.ndarray:
         return self._regression.log_odds(self._matrix(content))
 
     def _matrix(self, content: pa.ListArray) -> np.ndarray:
-        columns = pc.index_in(content.flatten(), self._features)
+        bounds, features = list_parts(content)
+        places = np.flatnonzero(np.isin(features, self._features, kind="table"))
         present = np.zeros((len(content), len(self._features)))
-        rows = content.value_parent_indices().filter(columns.is_valid())
-        present[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
+        rows = np.searchsorted(bounds, places, side="right") - 1
+        present[rows, np.searchsorted(self._features, features[places])] = 1
         return present
 
 
