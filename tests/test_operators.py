@@ -70,5 +70,5 @@ def test_salting_never_changes_a_join(spark, how, hot):
 
 def test_hot_values_are_those_that_would_overfill_a_partition(spark):
     rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS value")
-    assert hot_values(rows, "value") == [0]
+    assert set(hot_values(rows, "value")) == {0, None}
     assert hot_values(rows.limit(0), "value") == []

@@ -74,6 +74,8 @@ def test_the_facts_of_a_hot_student_are_spread_over_the_tasks(spark, marks):
     students = spark.range(2000).selectExpr("string(id) AS student_id", "'CLASS-01' AS class_id")
     assert largest_task_share(marks.join(students, "student_id")) > 1 / 3
     assert largest_task_share(MARKS.accepted(marks, students)) < 1 / 8
+    nameless = marks.replace("0", None, "student_id").selectExpr("*", "NULL AS created_at")
+    assert largest_task_share(MARKS.judged(nameless, students)) < 1 / 8
 
 
 def test_spark_can_split_a_hot_key_that_nobody_named(marks, set_conf):
