@@ -106,7 +106,9 @@ def _balanced_excerpts(labelled: DataFrame, sample_size: int, seed: int) -> list
         "lang",
         excerpt.cast("binary").alias("excerpt"),
     )
-    return drawn.orderBy("draw", "lang", "excerpt").limit(sample_size).collect()
+    # Higher numbers cannot win, and every partition would otherwise hand in a whole sample.
+    contenders = drawn.where(F.col("draw") <= 2 * sample_size)
+    return contenders.orderBy("draw", "lang", "excerpt").limit(sample_size).collect()
 
 
 def _cut_windows(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
