@@ -63,6 +63,17 @@ def test_risks_rank_students_about_as_well_as_their_absences(spark, sample_data,
     assert (reported.model, reported.baseline) == pytest.approx((model, baseline), abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("name", "allowance"), [("predict_low_attendance", 0.03), ("predict_withdrawal", 0.05)]
+)
+def test_risks_keep_close_to_the_baseline_given_many_students(spark, large_data, name, allowance):
+    rows = getattr(queries, name)(spark, large_data).toPandas()
+    outcomes = rows.iloc[:, 1]
+    model, baseline = (area_by_counting_pairs(outcomes, rows[by]) for by in ("risk", "baseline"))
+    assert min(outcomes.sum(), (~outcomes).sum()) >= 100
+    assert model >= baseline - allowance
+
+
 def test_expected_scores_beat_the_students_mean(spark, sample_data, tmp_path):
     rows = queries.predict_assessment_scores(spark, sample_data, model_dir=str(tmp_path)).toPandas()
     model, baseline = (error(rows, "score_percentage", by) for by in ("predicted", "baseline"))
