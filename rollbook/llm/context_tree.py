@@ -3,141 +3,96 @@
 A node is a context, the last few tokens, with a distribution of the next token. Its parent is the
 context without its oldest token. The root's distribution is the add-one frequency of every token.
 
-Frequent words are numbered as symbols, followed by the end and the start of a text. A phrase of
-`n + 1` symbols has the key `number of its first n * number of symbols + last symbol`, and is
-numbered by its place in its level. A phrase that is too rare has the number -1, and the arrays that
-such numbers index end in an entry for it.
+The tree is a table of phrases with gains. A retained context multiplies its parent's chances by its
+backoff, and a follower of it corrects that to its own chance. So the log probability of a text is
+the root's, plus the log of these factors for every phrase in it, in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import math
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollbook.llm.batches import bounds_of, list_array, ranges
-from rollbook.llm.words import LOWER_CASE, Words
+from rollbook.llm.phrases import START
+from rollbook.operators.frames import union_all
+from rollbook.operators.skew import lookup_join
+from rollbook.storage.scratch import materialize
 
 _DISCOUNT = 0.75
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent phrases of one length, read as contexts and the symbols that follow them."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray  # per phrase: its number without the first symbol, one level up
-    log_chances: np.ndarray  # per phrase: of its last symbol after the others
-    log_backoffs: np.ndarray  # per context: the factor on the parent's chance of any other token
-    is_state: np.ndarray  # per context: whether it is a node of the tree
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """The frequent words with their counts, the totals of the training text, and the contexts."""
-
-    vocabulary: pa.Array
-    counts: np.ndarray
-    n_tokens: int
-    n_distinct: int
-    levels: tuple[Level, ...] = ()
-
-    @property
-    def log_denominator(self) -> float:
-        """Of the root, which has one more class for all unseen words."""
-        return float(np.log10(self.n_tokens + self.n_distinct + 1))
-
-    def longer_phrases(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The key of each place of a phrase for the next level whose two halves are frequent."""
-        symbols, _ = self._symbols(Words(texts, LOWER_CASE))
-        phrases = symbols
-        for level in self.levels:
-            phrases = self._extended(level, phrases, symbols)
-        return self._keys(phrases, symbols)[1]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """The tree with a further level of phrases.
-
-        A context's frequent followers get their discounted shares, and all other tokens share the
-        rest as they do in the parent. The context is retained if the divergence of that from the
-        parent's distribution, summed over its occurrences, pays for describing the followers. The
-        parents of a retained context are retained too.
-        """
-        contexts, symbols = np.divmod(keys, len(self.counts))
-        if self.levels:
-            upper = self.levels[-1]
-            suffixes = upper.keys.get_indexer(upper.suffixes[contexts] * len(self.counts) + symbols)
-            context_counts, inherited = upper.counts, 10 ** upper.log_chances[suffixes]
-        else:
-            suffixes, context_counts = symbols, self.counts
-            inherited = (self.counts[symbols] + 1) / 10**self.log_denominator
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, minlength=len(context_counts))
-
-        chances = (counts - _DISCOUNT) / context_counts[contexts]
-        rest = 1 - per_context(chances)
-        backoffs = rest / (1 - per_context(inherited))
-        divergences = per_context(chances * np.log(chances / inherited)) + rest * np.log(backoffs)
-        passes = context_counts * divergences > per_context(None) * np.log(self.n_tokens)
-        logs = (np.append(np.log10(values), 0) for values in (chances, backoffs))
-        levels = [Level(pd.Index(keys), counts, suffixes, *logs, np.append(passes, False))]
-        for upper in reversed(self.levels):
-            is_state = upper.is_state.copy()
-            is_state[upper.suffixes[levels[0].is_state[:-1]]] = True
-            levels.insert(0, replace(upper, is_state=is_state))
-        return replace(self, levels=tuple(levels))
-
-    def score(self, texts: Sequence[bytes]) -> list:
-        """Per text: its tokens, known tokens, root score, tree score, and its infrequent words.
-
-        Every token is scored in the state that is the longest suffix of the tokens before it.
-        Infrequent words count as unseen here. Their counts only multiply the root's chance, on
-        which every state falls back for them, so the caller can add them to both scores.
-        """
-        words = Words(texts, LOWER_CASE)
-        symbols, is_rare = self._symbols(words)
-        counts = np.append(self.counts, 0)[symbols]
-        root_logs = np.log10(counts + 1) - self.log_denominator
-        logs, phrases = root_logs.copy(), symbols
-        for level in self.levels:
-            longer = self._extended(level, phrases, symbols)
-            at = np.flatnonzero(level.is_state[phrases[:-1]]) + 1
-            backed_off = level.log_backoffs[phrases[at - 1]] + logs[at]
-            logs[at] = np.where(longer[at] < 0, backed_off, level.log_chances[longer[at]])
-            phrases = longer
-
-        starts = bounds_of(words.counts + 2)[:-1]
-        per_token = [np.minimum(counts, 1), root_logs, logs]
-        for values in per_token:
-            values[starts] = 0
-        rare_words = list_array(bounds_of(is_rare)[words.bounds], words.to_arrow().filter(is_rare))
-        per_text = [np.add.reduceat(values, starts) for values in per_token]
-        return [words.counts + 1, *per_text, rare_words]
-
-    def _symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Start, words and end of each text as symbols, and which words are not frequent."""
-        numbers = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(-1).to_numpy()
-        bounds = bounds_of(words.counts + 2)
-        symbols = np.full(bounds[-1], len(self.vocabulary))
-        symbols[bounds[:-1]] += 1
-        symbols[ranges(bounds[:-1] + 1, words.counts)] = numbers
-        return symbols, numbers < 0
-
-    def _keys(self, phrases: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places where two frequent phrases overlap to a longer one, and its key."""
-        is_start = symbols[1:] == len(self.counts) - 1
-        places = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0) & ~is_start) + 1
-        return places, phrases[places - 1] * len(self.counts) + symbols[places]
-
-    def _extended(self, level: Level, phrases: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The number of the phrase of this level that ends at each place."""
-        places, keys = self._keys(phrases, symbols)
-        longer = np.full(len(symbols), -1)
-        longer[places] = level.keys.get_indexer(keys)
-        return longer
+def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int) -> DataFrame:
+    """One row for each word, each retained context, and each such context with a follower.
+
+    It has the `phrase`, its `count`, whether it `is_state`, its `base_gain` in the root over an
+    unseen word, and its `gain` in the tree over the root. Gains are in log10.
+
+    Args:
+        counts: `phrase`, `length` and `count` of all tokens and of the recurring phrases, with the
+            phrase without its last token as `context` and without its first as `suffix`.
+        depth: the most tokens of a context in `counts`.
+    """
+    words = counts.where((F.col("length") == 1) & (F.col("phrase") != START))
+    in_root = ("log10(count + 1) AS base_gain", "0D AS gain", "false AS is_state")
+    gains = [words.selectExpr("phrase", "count", *in_root)]
+    if depth:
+        root = words.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
+        followers = _followers(counts, root)
+        states = _states(_tested_contexts(followers, n_tokens), depth)
+        retained = lookup_join(followers, states.select("context", "backoff"), ["context"])
+        gains += [
+            states.selectExpr("context phrase", "count", "log10(backoff) gain", "true is_state"),
+            retained.selectExpr("phrase", "count", "log10(chance / inherited / backoff) AS gain"),
+        ]
+    return (
+        union_all(gains)
+        .fillna({"base_gain": 0.0, "is_state": False})
+        .groupBy("phrase")
+        .agg(
+            *(F.max(name).alias(name) for name in ("count", "is_state")),
+            *(F.sum(name).alias(name) for name in ("base_gain", "gain")),
+        )
+    )
+
+
+def _followers(counts: DataFrame, root: DataFrame) -> DataFrame:
+    """Per phrase: the `chance` of its last token after its `context`, and the `inherited` one."""
+    totals = counts.selectExpr("phrase AS context", "count AS context_count")
+    own = lookup_join(counts.where("length > 1"), totals, ["context"])
+    chance = (F.col("count") - _DISCOUNT) / F.col("context_count")
+    own = materialize(own.withColumn("chance", chance))
+    shorter = union_all([root, own])
+    shorter = shorter.selectExpr("phrase AS suffix", "context AS parent", "chance AS inherited")
+    return materialize(lookup_join(own, shorter, ["suffix"]).drop("suffix"))
+
+
+def _tested_contexts(followers: DataFrame, n_tokens: int) -> DataFrame:
+    """Each context with its `backoff`, and whether it `passes` the divergence test.
+
+    Its followers get their discounted shares, and all other tokens share the rest as they do in the
+    parent. It passes if the divergence of that from the parent's distribution, summed over its
+    occurrences, pays for describing the followers.
+    """
+    contexts = followers.groupBy("context", "parent", F.expr("length - 1 AS depth")).agg(
+        F.expr("max(context_count) AS count"),
+        F.expr("count(*) AS n_followers"),
+        F.expr("1 - sum(chance) AS rest"),
+        F.expr("(1 - sum(chance)) / (1 - sum(inherited)) AS backoff"),
+        F.expr("sum(chance * ln(chance / inherited)) AS of_followers"),
+    )
+    divergence = F.expr("of_followers + rest * ln(backoff)")
+    passes = F.col("count") * divergence > F.col("n_followers") * math.log(n_tokens)
+    columns = ("context", "parent", "depth", "count", "backoff", passes.alias("passes"))
+    return materialize(contexts.select(*columns))
+
+
+def _states(contexts: DataFrame, depth: int) -> DataFrame:
+    """The contexts that pass, and all their parents."""
+    levels = [contexts.where((F.col("depth") == depth) & F.col("passes"))]
+    for shallower in range(depth - 1, 0, -1):
+        parents = levels[-1].selectExpr("parent AS context", "true AS is_parent").distinct()
+        level = contexts.where(F.col("depth") == shallower).join(parents, "context", "left")
+        levels.append(materialize(level.where("passes OR is_parent").drop("is_parent")))
+    return union_all(levels)

@@ -116,7 +116,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         _held_out(folds=7),
         "n_tokens",
         "n_known",
-        F.lit(model.tree.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.head.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

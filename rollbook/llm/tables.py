@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import text_bytes
 from rollbook.storage.scratch import materialize, materialize_counted
 
 BROADCAST_BYTES = 64 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_key() -> Column:
@@ -34,3 +38,16 @@ def stored_lookup(rows: DataFrame, list_bytes: Column | int = 0) -> tuple[DataFr
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Write rows with distinct numbers that rise in their order. Once written, these are stable."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark let go of each query's shuffle when it ends, for steps that store their rows."""
+    if spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, False)

@@ -1,48 +1,102 @@
 """Scoring texts with a variable-length language model, a probabilistic suffix tree.
 
-Spark counts every word, and then the phrases level by level, over all training texts. Only phrases
-with a least share of all tokens can be contexts or their followers. No level can have more than the
-inverse of that share, so the tree has a bounded size and is broadcast. The root knows every word,
-however rare. Its counts grow with the corpus, and stay a table that is joined.
+Spark counts every word, and then the phrases level by level, over all training texts. Every phrase
+that occurs three times is put to the divergence test, whatever the size of the corpus. So the tree
+grows with the corpus, and stays a table. Its most frequent phrases are broadcast and the others are
+joined. Bloom filters keep hopeless phrases out of the shuffles, and never change a result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import SLICE_BYTES, Batches, annotate, map_batches, slices, text_bytes
-from rollbook.llm.context_tree import ContextTree
-from rollbook.llm.tables import numbered
-from rollbook.llm.words import LOWER_CASE, Words
+from rollbook.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    annotate,
+    bounds_of,
+    list_array,
+    map_batches,
+    slices,
+    text_bytes,
+)
+from rollbook.llm.context_tree import phrase_gains
+from rollbook.llm.phrases import START, PhraseFilter, Phrases
+from rollbook.llm.tables import numbered, short_lived_shuffles
+from rollbook.llm.words import combine
+from rollbook.operators.frames import union_all
 from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize_counted
 
 # Larger slices have more repeats to add up before anything leaves Python.
 _COUNTING_BYTES = 8 * SLICE_BYTES
-# No word holds white space.
-_END_TOKEN = b" "
 _FEWEST_OCCURRENCES = 3
-_PARTIAL_SCORES = (
-    "n_tokens long, n_known long, base_score double, score double, rare_words array<binary>"
-)
+_PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+
+
+@dataclass(frozen=True)
+class TreeHead:
+    """What every task knows of the tree: its totals, its frequent phrases, and a filter of all."""
+
+    n_tokens: int
+    n_distinct: int
+    depth: int
+    frequent: pd.Index
+    base_gains: np.ndarray
+    gains: np.ndarray
+    members: PhraseFilter
+
+    def score(self, texts: Sequence[bytes]) -> list:
+        """Per text: its tokens, known tokens, root score, tree score, and phrases left to look up.
+
+        The gains of those phrases are missing from the scores, for the caller to add.
+        """
+        phrases = Phrases(texts)
+        n_known, base_gains, gains = sums = np.zeros((3, len(texts)))
+        rare, rare_owners = [], []
+        places = np.arange(len(phrases.owners))
+        for length in range(1, self.depth + 2):
+            fingerprints = phrases.fingerprints(length)
+            places = places[self.members.may_hold(fingerprints[places])]
+            keys, owners = fingerprints[places], phrases.owners[places]
+            numbers = self.frequent.get_indexer(keys)
+            is_rare = numbers < 0
+            rare.append(keys[is_rare])
+            rare_owners.append(owners[is_rare])
+            numbers, owners = numbers[~is_rare], owners[~is_rare]
+            of_root = self.base_gains[numbers]
+            for total, values in zip(sums, (of_root > 0, of_root, self.gains[numbers])):
+                total += np.bincount(owners, values, len(texts))
+            # A phrase is in the tree only if it is there without its first token too.
+            places = places[phrases.fingerprints(1)[places] != START] - 1
+
+        n_tokens = phrases.n_words + 1
+        base_scores = base_gains - n_tokens * math.log10(self.n_tokens + self.n_distinct + 1)
+        owners = np.concatenate(rare_owners)
+        by_text = np.concatenate(rare)[np.argsort(owners, kind="stable")]
+        left = list_array(bounds_of(np.bincount(owners, minlength=len(texts))), by_text)
+        return [n_tokens, n_known.astype(np.int64), base_scores, base_scores + gains, left]
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The tree, and the `word` and `count` of the words that are too rare to be in it."""
+    """The whole tree as `phrase_gains` gives it, its head, and its rows outside the head."""
 
-    tree: ContextTree
-    rare_words: DataFrame
+    tree: DataFrame
+    head: TreeHead
+    tail: DataFrame
 
 
-def fit_text_model(docs: DataFrame, max_context: int = 3, min_share: float = 1e-6) -> TextModel:
+def fit_text_model(docs: DataFrame, max_context: int = 3, head_size: int = 1_000_000) -> TextModel:
     """Learn from every `text`: its words, with A-Z lower-cased, and then one end token.
 
     Words are separated by ASCII white space. A null text is empty, and repeated rows count each
@@ -50,28 +104,23 @@ def fit_text_model(docs: DataFrame, max_context: int = 3, min_share: float = 1e-
 
     Args:
         max_context: the most tokens of a context.
-        min_share: the least share of all tokens of a phrase in the tree.
+        head_size: the most phrases to broadcast. Scores do not depend on it.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must lie above 0 and at most at 1")
-    texts = docs.select(text_bytes())
-    words, n_distinct = materialize_counted(_word_counts(texts))
-    is_end = F.col("word") == F.lit(_END_TOKEN)
-    totals = words.agg(F.sum("count"), F.sum(F.when(is_end, F.col("count")))).first()
-    n_tokens, n_texts = (total or 0 for total in totals)
-    is_frequent = F.col("count") >= max(math.ceil(min_share * n_tokens), _FEWEST_OCCURRENCES)
-
-    frequent = words.where(is_frequent & ~is_end).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    counts = np.append(frequent["count"].to_numpy(), [n_texts, n_texts])
-    vocabulary = frequent["word"].combine_chunks().cast(pa.binary())
-    tree = ContextTree(vocabulary, counts, n_tokens, n_distinct)
-    for _ in range(max_context):
-        phrases = _phrase_counts(texts, tree).where(is_frequent).toArrow().sort_by("phrase")
-        if not phrases.num_rows:
-            break
-        tree = tree.grown(phrases["phrase"].to_numpy(), phrases["count"].to_numpy())
-    return TextModel(tree, words.where(~is_frequent & ~is_end))
+    if head_size < 0:
+        raise ValueError("head_size must not be negative")
+    with short_lived_shuffles(docs.sparkSession):
+        levels = _count_levels(docs.select(text_bytes()), max_context + 1)
+        words = levels[0].where(F.col("phrase") != START)
+        n_tokens, n_distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        depth = len(levels) - 1
+        gains = phrase_gains(union_all(levels), depth, n_tokens, n_distinct)
+        tree, n_phrases = materialize_counted(gains)
+        is_frequent = F.col("count") > _highest_count_in_tail(tree, head_size)
+        frequent = tree.where(is_frequent).select("phrase", "base_gain", "gain").toArrow()
+        members = PhraseFilter.of(tree, n_phrases)
+    keys, *values = (column.to_numpy() for column in frequent.columns)
+    head = TreeHead(n_tokens, n_distinct, depth, pd.Index(keys), *values, members)
+    return TextModel(tree, head, tree.where(~is_frequent))
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
@@ -81,44 +130,84 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     `n_tokens` includes the end token, and `n_known` counts the tokens seen in training. A null
     text is empty. Ids may be null or repeated, and other columns are ignored.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(model.tree)
+    head = docs.sparkSession.sparkContext.broadcast(model.head)
 
     def score(texts: pa.Array) -> list:
-        return tree.value.score(texts.to_pylist())
+        return head.value.score(texts.to_pylist())
 
     rows = docs.select("doc_id", text_bytes())
-    scored = annotate(rows, [F.col("text")], score, _PARTIAL_SCORES, _COUNTING_BYTES // 2)
+    scored = annotate(rows, [F.col("text")], score, _PARTIAL_SCORES)
     partial = numbered(scored.drop("text"), "row")
-    uses = partial.select("row", F.explode("rare_words").alias("word"))
-    seen = lookup_join(uses, model.rare_words, ["word"]).groupBy("row")
-    seen = seen.agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
-    complete = partial.join(seen, "row", "left").fillna(0, ["n_seen", "gain"])
+    uses = partial.select("row", F.explode("rare").alias("phrase"))
+    seen = lookup_join(uses, model.tail, ["phrase"]).groupBy("row")
+    seen = seen.agg(
+        F.expr("count_if(base_gain > 0) AS n_seen"),
+        F.expr("sum(base_gain) AS base_gain"),
+        F.expr("sum(gain) AS gain"),
+    )
+    complete = partial.join(seen, "row", "left").fillna(0, ["n_seen", "base_gain", "gain"])
     return complete.selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + n_seen AS n_known",
-        "base_score + gain AS base_score",
-        "score + gain AS score",
+        "base_score + base_gain AS base_score",
+        "score + base_gain + gain AS score",
     )
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Batches) -> Iterator[list]:
-        for part in slices(batches, _COUNTING_BYTES):
-            yield Words(part["text"].to_pylist(), LOWER_CASE).to_arrow().value_counts().flatten()
-            yield [[_END_TOKEN], [part.num_rows]]
-
-    counts = map_batches(texts, count, "word binary, count long")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
-
+def _count_levels(texts: DataFrame, longest: int) -> list[DataFrame]:
+    """The counts of all tokens, and then of the recurring phrases of each length that has any."""
+    level, size = materialize_counted(_token_counts(texts))
+    levels = [level]
+    for length in range(2, longest + 1):
+        recurring = PhraseFilter.of(level.where(F.col("count") >= _FEWEST_OCCURRENCES), size)
+        halves = texts.sparkSession.sparkContext.broadcast(recurring)
+        level, size = materialize_counted(_phrase_counts(texts, length, halves))
+        halves.unpersist()
+        if not size:
+            break
+        levels.append(level)
+    return [level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1)]
 
-def _phrase_counts(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
 
+def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, _COUNTING_BYTES):
-            keys = shared.value.longer_phrases(part["text"].to_pylist())
-            yield np.unique(keys, return_counts=True)
+            yield np.unique(Phrases(part["text"].to_pylist()).fingerprints(1), return_counts=True)
 
     counts = map_batches(texts, count, "phrase long, count long")
     return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
+
+
+def _phrase_counts(texts: DataFrame, length: int, halves: Broadcast[PhraseFilter]) -> DataFrame:
+    """A phrase can only recur if its two overlapping halves do, so no others are counted."""
+
+    def occurrences(batches: Batches) -> Iterator[tuple]:
+        for part in slices(batches):
+            phrases = Phrases(part["text"].to_pylist())
+            shorter = phrases.fingerprints(length - 1)
+            recurs = halves.value.may_hold(shorter)
+            places = np.flatnonzero(recurs[:-1] & recurs[1:] & phrases.in_one_text(length))
+            yield shorter[places], shorter[places + 1]
+
+    def named(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            pair = (batch[name].to_numpy().view(np.uint64) for name in ("context", "suffix"))
+            yield [*batch.columns, combine(*pair).view(np.int64)]
+
+    pairs = map_batches(texts, occurrences, "context long, suffix long")
+    counts = pairs.groupBy("context", "suffix").count().where(F.col("count") >= _FEWEST_OCCURRENCES)
+    return map_batches(counts, named, "context long, suffix long, count long, phrase long")
+
+
+def _highest_count_in_tail(tree: DataFrame, head_size: int) -> int:
+    """The lowest count that at most `head_size` phrases exceed.
+
+    Distinct counts are few: their number grows at most with the square root of the corpus.
+    """
+    sizes = tree.groupBy("count").agg(F.count("*").alias("size")).collect()
+    for count, size in sorted(sizes, reverse=True):
+        head_size -= size
+        if head_size < 0:
+            return count
+    return 0

@@ -69,13 +69,12 @@ def model(spark, training):
     return fit_text_model(frame(spark, training, clashing=True), max_context=3)
 
 
-def test_scores_equal_those_of_a_plain_tree(spark, training, model):
-    plain = PlainTree(training, max_context=3)
-    rows = [document(i, sentences(i)) for i in range(280, 320)] + odd_documents()
+def assert_plain_scores(spark, model, training, rows, max_context):
+    plain = PlainTree(training, max_context)
     expected = []
     for row in rows:
         text = tokens(row)
-        steps = [(tuple(text[max(i - 3, 0) : i]), text[i]) for i in range(1, len(text))]
+        steps = [(tuple(text[max(i - max_context, 0) : i]), text[i]) for i in range(1, len(text))]
         known = sum(token in plain.vocabulary for _, token in steps)
         base = math.fsum(math.log10(plain.root(token)) for _, token in steps)
         score = math.fsum(math.log10(plain.chance(*step)) for step in steps)
@@ -89,9 +88,35 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, model):
         assert (got[:3], got[3:]) == (wanted[:3], pytest.approx(wanted[3:], rel=1e-9))
 
 
+def test_scores_equal_those_of_a_plain_tree(spark, training, model):
+    rows = [document(i, sentences(i)) for i in range(280, 320)] + odd_documents()
+    assert_plain_scores(spark, model, training, rows, max_context=3)
+
+
+@pytest.mark.parametrize("head_size", [0, 20])
+def test_a_small_head_and_full_filters_change_no_score(
+    spark, training, like_a_cluster, monkeypatch, head_size
+):
+    monkeypatch.setattr("rollbook.llm.phrases._MOST_SLOTS", 1)
+    model = fit_text_model(frame(spark, training), max_context=3, head_size=head_size)
+    assert len(model.head.frequent) <= head_size and model.tail.where("gain <> 0").count()
+    rows = [document(i, sentences(i)) for i in range(280, 320)] + odd_documents()
+    assert_plain_scores(spark, model, training, rows, max_context=3)
+
+
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    text = "IF(id < 3, 'open sesame', repeat('a ', 1000)) AS text"
+    model = fit_text_model(spark.range(4003).selectExpr(text), max_context=1)
+    rows = [document(1, "unseen open sesame")]
+    (scored,) = score_texts(frame(spark, rows), model).collect()
+    unseen = 1 / (4000 * 1001 + 3 * 3 + 4 + 1)
+    chances = [unseen, (3 + 1) * unseen, (3 - 0.75) / 3, (4003 + 1) * unseen]
+    assert scored.score == pytest.approx(math.log10(math.prod(chances)))
+
+
 def test_only_telling_contexts_are_states_and_each_gives_a_distribution(training, model):
     plain = PlainTree(training, max_context=3)
-    assert sum(level.is_state.sum() for level in model.tree.levels) == len(plain.states)
+    assert model.tree.where("is_state").count() == len(plain.states)
     assert ("feed", "the") in plain.states and ("and", "feed", "the") not in plain.states
     for context in plain.states:
         chances = (plain.chance(context, token) for token in [*plain.vocabulary, "unseen"])
