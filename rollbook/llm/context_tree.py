@@ -11,6 +11,7 @@ the root's, plus the log of these factors for every phrase in it, in any order.
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from rollbook.llm.phrases import START
 from rollbook.operators.frames import union_all
 from rollbook.operators.skew import lookup_join
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, staged
 
 _DISCOUNT = 0.75
 
 
 def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int) -> DataFrame:
-    """One row for each word, each retained context, and each such context with a follower.
+    """Store one row for each word, each retained context, and each such context with a follower.
 
     It has the `phrase`, its `count`, whether it `is_state`, its `base_gain` in the root over an
     unseen word, and its `gain` in the tree over the root. Gains are in log10.
@@ -36,36 +37,37 @@ def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int)
     """
     words = counts.where((F.col("length") == 1) & (F.col("phrase") != START))
     in_root = ("log10(count + 1) AS base_gain", "0D AS gain", "false AS is_state")
-    gains = [words.selectExpr("phrase", "count", *in_root)]
-    if depth:
-        root = words.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
-        followers = _followers(counts, root)
-        states = _states(_tested_contexts(followers, n_tokens), depth)
+    of_words = words.selectExpr("phrase", "count", *in_root)
+    if not depth:
+        return materialize(of_words)
+    root = words.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
+    with ExitStack() as steps:
+        followers = _followers(counts, root, steps)
+        contexts = steps.enter_context(staged(_tested_contexts(followers, n_tokens)))
+        states = _states(contexts, depth, steps)
         retained = lookup_join(followers, states.select("context", "backoff"), ["context"])
-        gains += [
+        gains = [
+            of_words,
             states.selectExpr("context phrase", "count", "log10(backoff) gain", "true is_state"),
             retained.selectExpr("phrase", "count", "log10(chance / inherited / backoff) AS gain"),
         ]
-    return (
-        union_all(gains)
-        .fillna({"base_gain": 0.0, "is_state": False})
-        .groupBy("phrase")
-        .agg(
-            *(F.max(name).alias(name) for name in ("count", "is_state")),
-            *(F.sum(name).alias(name) for name in ("base_gain", "gain")),
+        by_phrase = union_all(gains).fillna({"base_gain": 0.0, "is_state": False}).groupBy("phrase")
+        return materialize(
+            by_phrase.agg(
+                *(F.max(name).alias(name) for name in ("count", "is_state")),
+                *(F.sum(name).alias(name) for name in ("base_gain", "gain")),
+            )
         )
-    )
 
 
-def _followers(counts: DataFrame, root: DataFrame) -> DataFrame:
+def _followers(counts: DataFrame, root: DataFrame, steps: ExitStack) -> DataFrame:
     """Per phrase: the `chance` of its last token after its `context`, and the `inherited` one."""
     totals = counts.selectExpr("phrase AS context", "count AS context_count")
-    own = lookup_join(counts.where("length > 1"), totals, ["context"])
-    chance = (F.col("count") - _DISCOUNT) / F.col("context_count")
-    own = materialize(own.withColumn("chance", chance))
-    shorter = union_all([root, own])
-    shorter = shorter.selectExpr("phrase AS suffix", "context AS parent", "chance AS inherited")
-    return materialize(lookup_join(own, shorter, ["suffix"]).drop("suffix"))
+    with staged(lookup_join(counts.where("length > 1"), totals, ["context"])) as own:
+        own = own.withColumn("chance", (F.col("count") - _DISCOUNT) / F.col("context_count"))
+        shorter = union_all([root, own])
+        shorter = shorter.selectExpr("phrase AS suffix", "context AS parent", "chance AS inherited")
+        return steps.enter_context(staged(lookup_join(own, shorter, ["suffix"]).drop("suffix")))
 
 
 def _tested_contexts(followers: DataFrame, n_tokens: int) -> DataFrame:
@@ -84,15 +86,15 @@ def _tested_contexts(followers: DataFrame, n_tokens: int) -> DataFrame:
     )
     divergence = F.expr("of_followers + rest * ln(backoff)")
     passes = F.col("count") * divergence > F.col("n_followers") * math.log(n_tokens)
-    columns = ("context", "parent", "depth", "count", "backoff", passes.alias("passes"))
-    return materialize(contexts.select(*columns))
+    return contexts.select("context", "parent", "depth", "count", "backoff", passes.alias("passes"))
 
 
-def _states(contexts: DataFrame, depth: int) -> DataFrame:
+def _states(contexts: DataFrame, depth: int, steps: ExitStack) -> DataFrame:
     """The contexts that pass, and all their parents."""
     levels = [contexts.where((F.col("depth") == depth) & F.col("passes"))]
     for shallower in range(depth - 1, 0, -1):
         parents = levels[-1].selectExpr("parent AS context", "true AS is_parent").distinct()
         level = contexts.where(F.col("depth") == shallower).join(parents, "context", "left")
-        levels.append(materialize(level.where("passes OR is_parent").drop("is_parent")))
+        level = level.where("passes OR is_parent").drop("is_parent")
+        levels.append(steps.enter_context(staged(level)))
     return union_all(levels)

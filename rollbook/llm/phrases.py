@@ -58,9 +58,9 @@ class PhraseFilter:
     slots: np.ndarray
 
     @classmethod
-    def of(cls, members: DataFrame, n_members: int) -> PhraseFilter:
+    def of(cls, members: DataFrame) -> PhraseFilter:
         """The filter for the column `phrase`."""
-        size = min(1 << (n_members // _PHRASES_PER_SLOT).bit_length(), _MOST_SLOTS)
+        size = min(1 << (members.count() // _PHRASES_PER_SLOT).bit_length(), _MOST_SLOTS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(phrase, {n}) & 63))" for n in _BIT_SHIFTS)
         by_slot = members.groupBy(F.expr(f"int(phrase & {size - 1}) AS slot"))
         filled = by_slot.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()

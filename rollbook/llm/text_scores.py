@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +36,7 @@ from rollbook.llm.tables import numbered, short_lived_shuffles
 from rollbook.llm.words import combine
 from rollbook.operators.frames import union_all
 from rollbook.operators.skew import lookup_join
-from rollbook.storage.scratch import materialize_counted
+from rollbook.storage.scratch import staged
 
 # Larger slices have more repeats to add up before anything leaves Python.
 _COUNTING_BYTES = 8 * SLICE_BYTES
@@ -96,7 +97,7 @@ class TextModel:
     tail: DataFrame
 
 
-def fit_text_model(docs: DataFrame, max_context: int = 3, head_size: int = 1_000_000) -> TextModel:
+def fit_text_model(docs: DataFrame, max_context: int = 4, head_size: int = 1_000_000) -> TextModel:
     """Learn from every `text`: its words, with A-Z lower-cased, and then one end token.
 
     Words are separated by ASCII white space. A null text is empty, and repeated rows count each
@@ -108,16 +109,15 @@ def fit_text_model(docs: DataFrame, max_context: int = 3, head_size: int = 1_000
     """
     if head_size < 0:
         raise ValueError("head_size must not be negative")
-    with short_lived_shuffles(docs.sparkSession):
-        levels = _count_levels(docs.select(text_bytes()), max_context + 1)
+    with short_lived_shuffles(docs.sparkSession), ExitStack() as steps:
+        levels = _count_levels(docs.select(text_bytes()), max_context + 1, steps)
         words = levels[0].where(F.col("phrase") != START)
         n_tokens, n_distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         depth = len(levels) - 1
-        gains = phrase_gains(union_all(levels), depth, n_tokens, n_distinct)
-        tree, n_phrases = materialize_counted(gains)
+        tree = phrase_gains(union_all(levels), depth, n_tokens, n_distinct)
         is_frequent = F.col("count") > _highest_count_in_tail(tree, head_size)
         frequent = tree.where(is_frequent).select("phrase", "base_gain", "gain").toArrow()
-        members = PhraseFilter.of(tree, n_phrases)
+        members = PhraseFilter.of(tree)
     keys, *values = (column.to_numpy() for column in frequent.columns)
     head = TreeHead(n_tokens, n_distinct, depth, pd.Index(keys), *values, members)
     return TextModel(tree, head, tree.where(~is_frequent))
@@ -155,16 +155,15 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
-def _count_levels(texts: DataFrame, longest: int) -> list[DataFrame]:
+def _count_levels(texts: DataFrame, longest: int, steps: ExitStack) -> list[DataFrame]:
     """The counts of all tokens, and then of the recurring phrases of each length that has any."""
-    level, size = materialize_counted(_token_counts(texts))
-    levels = [level]
+    levels = [steps.enter_context(staged(_token_counts(texts)))]
     for length in range(2, longest + 1):
-        recurring = PhraseFilter.of(level.where(F.col("count") >= _FEWEST_OCCURRENCES), size)
+        recurring = PhraseFilter.of(levels[-1].where(F.col("count") >= _FEWEST_OCCURRENCES))
         halves = texts.sparkSession.sparkContext.broadcast(recurring)
-        level, size = materialize_counted(_phrase_counts(texts, length, halves))
+        level = steps.enter_context(staged(_phrase_counts(texts, length, halves)))
         halves.unpersist()
-        if not size:
+        if level.isEmpty():
             break
         levels.append(level)
     return [level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1)]

@@ -114,6 +114,21 @@ def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
     assert scored.score == pytest.approx(math.log10(math.prod(chances)))
 
 
+def test_the_fourth_word_back_decides_by_default(spark):
+    texts = ["north of the old bridge", "south of the old mill"]
+    training = [document(i, texts[i % 2]) for i in range(200)]
+    model = fit_text_model(frame(spark, training))
+    assert ("north", "of", "the", "old") in PlainTree(training, max_context=4).states
+    rows = [*training[:2], document(2, "north of the old mill")]
+    assert_plain_scores(spark, model, training, rows, max_context=4)
+
+
+def test_a_model_of_no_texts_scores_every_text_zero(spark):
+    docs = frame(spark, [document(1, "feed the cat")])
+    (scored,) = score_texts(docs, fit_text_model(docs.where("doc_id < 0"))).collect()
+    assert scored == (1, 4, 0, 0, 0)
+
+
 def test_only_telling_contexts_are_states_and_each_gives_a_distribution(training, model):
     plain = PlainTree(training, max_context=3)
     assert model.tree.where("is_state").count() == len(plain.states)
