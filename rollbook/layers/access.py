@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.layers import gold
 from rollbook.layers.bronze import kept_rows, with_lineage
 from rollbook.layers.silver import MARKS, RESULTS, Fact, dim_students, of_known_students
+from rollbook.operators.sizing import tasks_needed
+from rollbook.operators.skew import hot_values
 from rollbook.schemas import CLASS_DAYS, DIM_STUDENTS, STUDENT_SUMMARY, STUDENTS, Feed, Table
 from rollbook.sources.history import read_history
 from rollbook.storage.warehouse import Snapshot, Warehouse
@@ -30,6 +32,16 @@ class Layers(ABC):
         They are for jobs that aggregate first and join `students` afterwards.
         """
 
+    @abstractmethod
+    def _records(self, feed: Feed) -> DataFrame:
+        """The stored rows behind a bronze table, which are cheap to scan by column."""
+
+    def busy_students(self, feed: Feed) -> list:
+        """The ids with too many of a feed's records for one task. A small feed is not searched."""
+        records = self._records(feed)
+        tasks = tasks_needed(records)
+        return hot_values(records, "student_id", tasks) if tasks else []
+
     @cached_property
     def students(self) -> DataFrame:
         return self.table(DIM_STUDENTS)
@@ -79,6 +91,9 @@ class StoredLayers(Layers):
     def facts(self, fact: Fact) -> DataFrame:
         return self.table(fact.table).drop("class_id")
 
+    def _records(self, feed: Feed) -> DataFrame:
+        return self.table(feed.bronze)
+
 
 class DerivedLayers(Layers):
     """The tables as lazy plans over the load history. Spark computes only what a query needs.

@@ -11,6 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sizing import shuffle_partitions
+
 _SMALLEST_HOT_SHARE = 0.001
 # Enough to see a value with the smallest hot share a hundred times.
 _ROWS_INSPECTED = 100_000
@@ -22,6 +24,7 @@ def lookup_join(
     key: Sequence[str],
     how: str = "inner",
     hot: Collection = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join on the key and a salt. The result is that of a plain join, and nothing runs yet.
 
@@ -29,16 +32,21 @@ def lookup_join(
       rows are repeated for each. Null can be hot too.
     - Any other key has one salt. Adaptive execution splits an oversized partition only if no
       neighbouring aggregation or window shares the join's shuffle, and the salt rules that out.
+    - `tasks` takes the place of the session's number of shuffle partitions. Spark splits none of
+      those, so the hot values must be named.
     """
-    last_salt = 2 ** _shuffle_partitions(rows).bit_length() - 1
+    last_salt = 2 ** (tasks or shuffle_partitions(rows)).bit_length() - 1
     row_salt = lookup_salt = F.hash(*key).bitwiseAND(last_salt)
     if hot:
         is_hot = F.col(key[0]).isin(*hot) | F.isnull(key[0])
         all_salts = F.sequence(F.lit(0), F.lit(last_salt))
         row_salt = F.when(is_hot, F.hash(*rows.columns).bitwiseAND(last_salt)).otherwise(row_salt)
         lookup_salt = F.explode(F.when(is_hot, all_salts).otherwise(F.array(lookup_salt)))
-    salted = rows.withColumn("_salt", row_salt)
-    return salted.join(lookup.withColumn("_salt", lookup_salt), [*key, "_salt"], how).drop("_salt")
+    salted_key = [*key, "_salt"]
+    rows, lookup = rows.withColumn("_salt", row_salt), lookup.withColumn("_salt", lookup_salt)
+    if tasks and not will_be_broadcast(lookup):
+        rows, lookup = (side.repartition(tasks, *salted_key) for side in (rows, lookup))
+    return rows.join(lookup, salted_key, how).drop("_salt")
 
 
 def salted_join(
@@ -52,12 +60,12 @@ def salted_join(
     return lookup_join(rows, lookup, key, how, hot)
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
+def hot_values(rows: DataFrame, column: str, tasks: int | None = None) -> list:
     """The values whose rows would alone fill half a shuffle partition; about 1,000 at most.
 
     A sample is enough, since they only decide how rows are spread and never which rows there are.
     """
-    share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
+    share = max(0.5 / (tasks or shuffle_partitions(rows)), _SMALLEST_HOT_SHARE)
     total = rows.count()
     inspected = min(total, _ROWS_INSPECTED)
     if not inspected:
@@ -66,10 +74,6 @@ def hot_values(rows: DataFrame, column: str) -> list:
     return [value for value, _ in counts.where(F.col("count") >= inspected * share).collect()]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def will_be_broadcast(lookup: DataFrame) -> bool:
     """The planner's own size check, for which PySpark has no public call."""
     limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -146,7 +146,8 @@ def attendance_audit_sample(spark: SparkSession, location: str, size: int = 20)
     """Draw a repeatable sample of marks from every class, with the file that each came from."""
     layers = open_layers(spark, location)
     marks = MARKS.cleaned(layers.table(ATTENDANCE.bronze))
-    return register_checks.audit_sample(layers.students, marks, size)
+    busy = layers.busy_students(ATTENDANCE)
+    return register_checks.audit_sample(layers.students, marks, size, busy)
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

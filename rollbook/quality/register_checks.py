@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layers.silver import with_class
 from rollbook.layers.student_days import dates_in, first_day, last_day, student_months
 from rollbook.operators.keyed import top_per_key
+from rollbook.operators.sizing import tasks_needed
 from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize
 
@@ -70,14 +73,17 @@ def register_gaps(students: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def audit_sample(students: DataFrame, marks: DataFrame, size: int) -> DataFrame:
+def audit_sample(
+    students: DataFrame, marks: DataFrame, size: int, busy: Collection = ()
+) -> DataFrame:
     """The `size` marks of each class whose ids have the smallest SHA-256 digests.
 
     The sample is the same on every run, and a larger one contains a smaller one. `marks` must
-    carry `_source_file`.
+    carry `_source_file`. Those of the `busy` student ids are spread over the tasks.
     """
-    placed = lookup_join(marks, students.select("student_id", "class_id"), ["student_id"])
-    drawn = placed.withColumn("digest", F.sha2("attendance_id", 256))
+    classes = students.select("student_id", "class_id")
+    placed = lookup_join(marks, classes, ["student_id"], hot=busy, tasks=tasks_needed(marks))
+    drawn = placed.withColumn("digest", F.unhex(F.sha2("attendance_id", 256)))
     return top_per_key(drawn, ["class_id"], ["digest"], size, "sample_no").select(
         "attendance_id",
         "class_id",
