@@ -108,6 +108,17 @@ class Changes:
                 touched.append(moved.selectExpr("student_id", classes, date))
         return union_all(touched)
 
+    def touched_dates(self) -> DataFrame:
+        """Each `date` on which a fact has arrived or changed class. Silver must be up to date."""
+        touched = []
+        for fact in FACTS:
+            facts = [fact.cleaned(self.arrivals(fact))]
+            if self.roster_was_loaded:
+                stored = self._now.read(fact.table)
+                facts.append(salted_join(stored, self.moves, ["student_id"], "left_semi"))
+            touched += [rows.selectExpr(f"{fact.date_column} AS date") for rows in facts]
+        return union_all(touched).distinct()
+
 
 def refresh(warehouse: Warehouse, gold_tables: Iterable[Table] = GOLD_TABLES) -> None:
     """Update silver and the given gold tables, all or nothing."""

@@ -46,9 +46,11 @@ class BatchId(NamedTuple):
 def load_stream(spark: SparkSession, inbox: Inbox, feed: Feed) -> DataFrame:
     """Staged records, from Parquet files that appear under `<inbox>/<history table>`.
 
-    `load_folder` is the folder of each record's file.
+    If batches are limited in size, `load_folder` is the folder of each record's file.
     """
     records = _parquet_stream(spark, inbox, feed.history_table, load_schema(feed))
+    if not inbox.batch_bytes:
+        return records
     return records.selectExpr("*", "regexp_extract(_metadata.file_path, '(.*)/') AS load_folder")
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
@@ -50,6 +51,19 @@ def history(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """Gives the plans of the Parquet writes so far whose folder has the given text in its name."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder, **options):
+        seen.append((folder, plan_of(writer._df)))
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda text: [plan for folder, plan in seen if text in folder]
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -70,3 +84,10 @@ def test_the_audit_sample_spreads_marks_by_their_volume(spark, history, tiny_tas
     plan = checked_plan(spark, "attendance_audit_sample", history)
     assert tasks_by("student_id", plan) > PARTITIONS
     assert "S-0" in plan
+
+
+def test_findings_are_kept_current_without_shuffling_every_student_day(spark, history, writes):
+    checked_plan(spark, "stream_assessed_but_absent", history)
+    assert not any("hashpartitioning(student_id" in plan for plan in writes("/staged-"))
+    updates = writes("monitoring/unattended_results")
+    assert len(updates) == 3 and all("partial_bit_or" in plan for plan in updates)
