@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import first_per_key, stored_keys
+from rollbook.operators.keyed import first_per_key, keys_to_skip
 from rollbook.schemas import Feed
 
 
@@ -36,7 +36,7 @@ def added_rows(
     Repeats are dropped before the join, so a key that was sent very often skews nothing.
     """
     firsts = _first_in_order(records, feed, [F.asc(name) for name in arrival])
-    return firsts.join(stored_keys(stored, records, [feed.key]), feed.key, "left_anti")
+    return firsts.join(keys_to_skip(stored, records, [feed.key]), feed.key, "left_anti")
 
 
 def row_per_load(loads: DataFrame, feed: Feed) -> DataFrame:

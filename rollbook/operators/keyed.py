@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.sizing import source_bytes
 from rollbook.operators.skew import will_be_broadcast
 
 # This bounds the broadcast. With 20 million keys in it, about 1 in 100 other keys passes.
 _FILTER_WORDS = 2**22
+# Thinning out the stored keys pays only if the table is this many times as large as the batch.
+_THINNING_RATIO = 4
 
 
 def top_per_key(
@@ -43,6 +46,16 @@ def stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return candidates.join(offered, list(key), "left_semi")
 
 
+def keys_to_skip(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`stored_keys`, or all keys of a table that is not much larger than the batch.
+
+    Shuffling those costs about as much as shuffling the batch, and no key is broadcast.
+    """
+    if source_bytes(stored) < _THINNING_RATIO * source_bytes(batch):
+        return stored.select(*key).hint("merge")
+    return stored_keys(stored, batch, key)
+
+
 def _possibly_in(keys: DataFrame, members: DataFrame) -> DataFrame:
     """All keys that are members, and few others. Each member sets four bits of one 64-bit word."""
     digest = f"xxhash64({', '.join(keys.columns)})"

@@ -100,7 +100,10 @@ class Changes:
         touched = []
         for fact in FACTS:
             date = f"{fact.date_column} AS date"
-            added = fact.accepted(self.arrivals(fact), students)
+            if self._now.only_grew_since(self._then, fact.table):
+                added = self._now.written_since(self._then, fact.table)
+            else:
+                added = fact.accepted(self.arrivals(fact), students)
             touched.append(added.selectExpr("student_id", "class_id", date))
             if self.roster_was_loaded:
                 classes = "explode(array_compact(array(old_class_id, new_class_id))) AS class_id"

@@ -91,3 +91,10 @@ def test_findings_are_kept_current_without_shuffling_every_student_day(spark, hi
     assert not any("hashpartitioning(student_id" in plan for plan in writes("/staged-"))
     updates = writes("monitoring/unattended_results")
     assert len(updates) == 3 and all("partial_bit_or" in plan for plan in updates)
+
+
+def test_batches_as_large_as_the_table_broadcast_no_keys(spark, history, writes):
+    checked_plan(spark, "stream_class_daily_performance", history)
+    appends = writes("bronze/attendance/") + writes("bronze/assessments/")
+    assert len(appends) == 6 and not any("Broadcast" in plan for plan in appends)
+    assert not any("Join" in plan for plan in writes("/staged-"))
