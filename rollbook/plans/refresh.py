@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.layers import gold
 from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact
@@ -169,20 +170,20 @@ def update_class_days(transaction: Transaction) -> None:
     if changes.roster_was_loaded:
         resized = transaction.read(CLASS_DAYS).join(changes.resized_classes(), "class_id")
         affected = affected.unionByName(resized.select(key))
-    affected = transaction.stage(affected.distinct())
-    months = months_of(affected, "date")
+    affected = transaction.stage(_class_months(affected))
+    months = months_of(affected, "month_start")
     if not months:
         return
 
     def affected_facts(fact: Fact) -> DataFrame:
-        rows = transaction.read_months(fact.table, months)
-        days = affected.withColumnRenamed("date", fact.date_column)
-        return salted_join(rows, days, days.columns, "left_semi").drop("class_id")
+        rows = _flagged(transaction.read_months(fact.table, months), fact.date_column, affected)
+        return rows.where("is_affected").drop("class_id", "is_affected")
 
     students = transaction.read(DIM_STUDENTS)
     recomputed = gold.class_daily_performance(students, *map(affected_facts, (MARKS, RESULTS)))
     parts = transaction.parts(CLASS_DAYS, months)
-    untouched = transaction.read(CLASS_DAYS, parts).join(affected, key, "left_anti")
+    stored = _flagged(transaction.read(CLASS_DAYS, parts), "date", affected)
+    untouched = stored.where("NOT is_affected").drop("is_affected")
     transform.write_checked(transaction, CLASS_DAYS, union_all([untouched, recomputed]), parts)
 
 
@@ -212,6 +213,21 @@ def update_student_summary(transaction: Transaction) -> None:
     transform.write_checked(transaction, STUDENT_SUMMARY, rows, parts)
 
 
+def _class_months(class_days: DataFrame) -> DataFrame:
+    """One row per `class_id` and `month_start`. Bit 0 of `days` is the 1st."""
+    return class_days.groupBy("class_id", F.expr("trunc(date, 'month') AS month_start")).agg(
+        F.expr("bit_or(shiftleft(1, day(date) - 1)) AS days")
+    )
+
+
+def _flagged(rows: DataFrame, date_column: str, class_months: DataFrame) -> DataFrame:
+    """Add `is_affected`: whether a row's class and date are among the packed ones."""
+    dated = rows.withColumn("month_start", F.trunc(date_column, "month"))
+    return salted_join(dated, class_months, ["class_id", "month_start"], "left").selectExpr(
+        *rows.columns, f"getbit(days, day({date_column}) - 1) <=> 1 AS is_affected"
+    )
+
+
 def _update_facts(
     transaction: Transaction, fact: Fact, arrivals: DataFrame, moves: DataFrame | None
 ) -> None:

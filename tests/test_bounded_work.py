@@ -7,7 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
-from tests.support import assert_matches_sql, mark, result, student, write_data
+from rollbook.plans.ingest import ingest_landing
+from rollbook.plans.refresh import refresh
+from rollbook.schemas import CLASS_DAYS
+from tests.support import assert_matches_sql, land, mark, result, student, write_data
 
 PARTITIONS = 2
 
@@ -51,6 +54,14 @@ def history(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def after_a_move(school, tmp_path):
+    """The small school, when a new mark and a change of class have reached bronze only."""
+    files = {"students": [student("S-0002", "CLASS-02")], "attendance": [mark("ATT-4", "S-0003")]}
+    ingest_landing(school, land(tmp_path / "in", **files))
+    return school
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """Gives the plans of the Parquet writes so far whose folder has the given text in its name."""
@@ -98,3 +109,10 @@ def test_batches_as_large_as_the_table_broadcast_no_keys(spark, history, writes)
     appends = writes("bronze/attendance/") + writes("bronze/assessments/")
     assert len(appends) == 6 and not any("Broadcast" in plan for plan in appends)
     assert not any("Join" in plan for plan in writes("/staged-"))
+
+
+def test_affected_class_days_are_packed_by_month(after_a_move, writes):
+    refresh(after_a_move, [CLASS_DAYS])
+    assert "partial_bit_or" in writes("/staged-")[-1]
+    marked = after_a_move.read(CLASS_DAYS).select("class_id", "students_with_attendance")
+    assert dict(marked.collect()) == {"CLASS-01": 1, "CLASS-02": 2}
