@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.layers import gold
 from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import salted_join, will_be_broadcast
 from rollbook.plans import transform
 from rollbook.schemas import (
     CLASS_DAYS,
@@ -112,6 +112,12 @@ class Changes:
                 touched.append(moved.selectExpr("student_id", classes, date))
         return union_all(touched)
 
+    def touched_students(self) -> DataFrame:
+        """The `student_id` of those who have new facts, are new or have changed class."""
+        facts = union_all(fact.cleaned(self.arrivals(fact)).select("student_id") for fact in FACTS)
+        known = facts.distinct().join(self._now.read(DIM_STUDENTS), "student_id", "left_semi")
+        return known.union(self.moves.select("student_id")) if self.roster_was_loaded else known
+
     def touched_dates(self) -> DataFrame:
         """Each `date` on which a fact has arrived or changed class. Silver must be up to date."""
         touched = []
@@ -197,16 +203,17 @@ def update_student_summary(transaction: Transaction) -> None:
 
     stored = transaction.read(STUDENT_SUMMARY)
     details = ["student_id", "class_id", "student_name"]
-    restated = transaction.read(DIM_STUDENTS).join(stored, details, "left_anti")
-    candidates = union_all(rows.select("student_id") for rows in (changes.touched_days(), restated))
-    affected = transaction.stage(candidates.distinct())
+    students = transaction.read(DIM_STUDENTS)
+    restated = students.join(stored, details, "left_anti").select("student_id")
+    affected = transaction.stage(changes.touched_students().union(restated).distinct())
     if affected.isEmpty():
         return
 
-    def affected_rows(table: Table) -> DataFrame:
-        return salted_join(transaction.read(table), affected, ["student_id"], "left_semi")
-
-    inputs = map(affected_rows, (DIM_STUDENTS, MARKS.table, RESULTS.table))
+    facts = [transaction.read(fact.table) for fact in (MARKS, RESULTS)]
+    # Totalling all facts and dropping the other students' totals is cheaper than a shuffle of them.
+    if will_be_broadcast(affected):
+        facts = [rows.join(affected, "student_id", "left_semi") for rows in facts]
+    inputs = [students.join(affected, "student_id", "left_semi"), *facts]
     parts = transaction.parts_of_students(STUDENT_SUMMARY, affected)
     untouched = transaction.read(STUDENT_SUMMARY, parts).join(affected, "student_id", "left_anti")
     rows = union_all([untouched, gold.student_performance_summary(*inputs)])

@@ -9,7 +9,7 @@ from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
 from rollbook.plans.ingest import ingest_landing
 from rollbook.plans.refresh import refresh
-from rollbook.schemas import CLASS_DAYS
+from rollbook.schemas import CLASS_DAYS, STUDENT_SUMMARY
 from tests.support import assert_matches_sql, land, mark, result, student, write_data
 
 PARTITIONS = 2
@@ -116,3 +116,14 @@ def test_affected_class_days_are_packed_by_month(after_a_move, writes):
     assert "partial_bit_or" in writes("/staged-")[-1]
     marked = after_a_move.read(CLASS_DAYS).select("class_id", "students_with_attendance")
     assert dict(marked.collect()) == {"CLASS-01": 1, "CLASS-02": 2}
+
+
+def test_summaries_are_refreshed_without_joining_single_facts(after_a_move, writes):
+    refresh(after_a_move, [STUDENT_SUMMARY])
+    assert "_salt" not in writes("/staged-")[-1] + writes(f"gold/{STUDENT_SUMMARY.name}")[-1]
+    summary = after_a_move.read(STUDENT_SUMMARY).select("student_id", "class_id", "present_days")
+    assert sorted(summary.collect()) == [
+        ("S-0001", "CLASS-01", 1),
+        ("S-0002", "CLASS-02", 1),
+        ("S-0003", "CLASS-02", 1),
+    ]
