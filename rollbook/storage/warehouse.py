@@ -25,6 +25,7 @@ from rollbook.storage.paths import SharedPath
 from rollbook.storage.scratch import scratch_folder, staged, write_counted
 
 STUDENT_SHARES = 8
+_STUDENT_GROUPS = 64
 
 
 class WriteConflict(RuntimeError):
@@ -184,15 +185,18 @@ class Transaction(Snapshot):
     ) -> None:
         """Like `replace` for a table by month, but rows with a `reason` go to its quarantine.
 
-        The rows have the columns of both tables, and one write makes the parts of both.
+        The rows have the columns of both tables, and one write makes the parts of both. A student's
+        facts of a month are gathered in one file, so that totals combine before they are shuffled.
         """
         part, refused_part = map(self.warehouse.new_part, (table, quarantine))
         folder = self.warehouse.root / part
         own_columns = [name for name in quarantine.columns if name not in table.columns]
         only_if_refused = [f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in own_columns]
         month = F.when(F.isnull("reason"), month_number(table.month_column)).otherwise(0)
-        rows = _conformed(rows, table, *only_if_refused).hint("rebalance", table.month_column)
-        rows.withColumn("month", month).write.parquet(str(folder), partitionBy="month")
+        places = {"month": month, "_group": F.pmod(F.xxhash64("student_id"), _STUDENT_GROUPS)}
+        rows = _conformed(rows, table, *only_if_refused).withColumns(places)
+        rows = rows.hint("rebalance", *places).drop("_group")
+        rows.write.parquet(str(folder), partitionBy="month")
         if has_refusals := (folder / "month=0").exists():
             (self.warehouse.root / quarantine.layer / quarantine.name).make_folder()
             (folder / "month=0").rename(self.warehouse.root / refused_part)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
+from rollbook.plans.backfill import backfill
 from rollbook.plans.ingest import ingest_landing
 from rollbook.plans.refresh import refresh
-from rollbook.schemas import CLASS_DAYS, STUDENT_SUMMARY
+from rollbook.schemas import CLASS_DAYS, FACT_ATTENDANCE, STUDENT_SUMMARY
 from tests.support import assert_matches_sql, land, mark, result, student, write_data
 
 PARTITIONS = 2
@@ -127,3 +128,14 @@ def test_summaries_are_refreshed_without_joining_single_facts(after_a_move, writ
         ("S-0002", "CLASS-02", 1),
         ("S-0003", "CLASS-02", 1),
     ]
+
+
+def test_a_students_month_of_marks_is_stored_in_one_file(warehouse, history, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    backfill(warehouse, history)
+    refresh(warehouse, gold_tables=[])
+    places = warehouse.read(FACT_ATTENDANCE).selectExpr(
+        "student_id", "month(attendance_date)", "_metadata.file_path AS file"
+    )
+    assert places.select("file").distinct().count() > 2
+    assert places.distinct().count() == places.drop("file").distinct().count()
