@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import first_per_key, keys_to_skip
+from rollbook.operators.keyed import first_per_key, first_per_stored_key, keys_to_skip
 from rollbook.schemas import Feed
 
 
@@ -47,7 +47,9 @@ def row_per_load(loads: DataFrame, feed: Feed) -> DataFrame:
 
 def _first_in_order(records: DataFrame, feed: Feed, by_arrival: list[Column]) -> DataFrame:
     order = by_arrival + _order_within_load(records, feed)
-    return first_per_key(records.where(f"{feed.key} IS NOT NULL"), [feed.key], order)
+    # Every full load repeats all keys, so most of its rows are dropped before the shuffle.
+    first = first_per_key if feed.is_full_load else first_per_stored_key
+    return first(records.where(f"{feed.key} IS NOT NULL"), [feed.key], order)
 
 
 def _order_within_load(records: DataFrame, feed: Feed) -> list[Column]:

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import source_bytes
+from rollbook.operators.frames import union_all
+from rollbook.operators.sizing import source_bytes, tasks_needed
 from rollbook.operators.skew import will_be_broadcast
 
 # This bounds the broadcast. With 20 million keys in it, about 1 in 100 other keys passes.
 _FILTER_WORDS = 2**22
 # Thinning out the stored keys pays only if the table is this many times as large as the batch.
 _THINNING_RATIO = 4
+# A key with this many rows is too much for one task, and shows this often in a sample.
+_CROWDED_ROWS, _CROWDED_IN_SAMPLE = 250_000, 25
 
 
 def top_per_key(
@@ -33,6 +36,26 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 
+def first_per_stored_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """`first_per_key` in tasks of bounded size, for rows whose keys are cheap to scan once more.
+
+    Sorting whole input partitions drops little where most keys come a few times. So large inputs
+    are sorted only after the shuffle, but for keys with very many rows. A sample finds those, and
+    decides only which way a key goes.
+    """
+    if not (tasks := tasks_needed(rows)):
+        return first_per_key(rows, key, order)
+    digest = F.xxhash64(*key)
+    sample = rows.select(*key).sample(_CROWDED_IN_SAMPLE / _CROWDED_ROWS, seed=0)
+    counts = sample.groupBy(digest).count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
+    crowded = [value for value, _ in counts.collect()]
+    is_crowded = digest.isin(crowded) if crowded else F.lit(False)
+    shares = [rows.where(~is_crowded).repartition(tasks, *key), rows.where(is_crowded)]
+    return union_all(first_per_key(share, key, order) for share in shares)
+
+
 def stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of a batch that are stored already, for an anti join that leaves the new rows.
 

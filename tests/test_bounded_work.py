@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
+from rollbook.operators.keyed import first_per_stored_key
 from rollbook.plans.backfill import backfill
 from rollbook.plans.ingest import ingest_landing
 from rollbook.plans.refresh import refresh
@@ -85,6 +86,11 @@ def tasks_by(key, plan):
     return max(map(int, re.findall(rf"hashpartitioning\({key}#.*?, (\d+)\)", plan)))
 
 
+def assert_marks_are_sorted_in_small_tasks(plan):
+    assert tasks_by("attendance_id", plan) > PARTITIONS
+    assert len(re.findall(r"Sort \[attendance_id#\d+ ASC NULLS FIRST, _ingested_at", plan)) == 1
+
+
 def checked_plan(spark, name, history):
     rows = QUERIES[name](spark, history)
     plan = plan_of(rows)
@@ -139,3 +145,17 @@ def test_a_students_month_of_marks_is_stored_in_one_file(warehouse, history, set
     )
     assert places.select("file").distinct().count() > 2
     assert places.distinct().count() == places.drop("file").distinct().count()
+
+
+def test_first_deliveries_are_found_in_small_tasks(spark, history, writes, tiny_tasks):
+    checked_plan(spark, "bronze_attendance", history)
+    assert_marks_are_sorted_in_small_tasks(*writes("bronze/attendance/"))
+
+
+def test_a_key_with_very_many_rows_still_shrinks_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.sizing._FILE_BYTES_PER_TASK", 2**20)
+    rows = spark.range(1_000_000).selectExpr("least(id, 5) AS key", "id")
+    firsts = first_per_stored_key(rows, ["key"], ["id"])
+    assert tasks_by("key", plan_of(firsts)) > PARTITIONS
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(firsts))
+    assert sorted(firsts.collect()) == [(n, n) for n in range(6)]
