@@ -159,3 +159,7 @@ def test_a_key_with_very_many_rows_still_shrinks_before_the_shuffle(spark, monke
     assert tasks_by("key", plan_of(firsts)) > PARTITIONS
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(firsts))
     assert sorted(firsts.collect()) == [(n, n) for n in range(6)]
+
+
+def test_nulls_are_counted_in_small_tasks(spark, history, tiny_tasks):
+    assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "not_null_violations", history))
