@@ -163,3 +163,7 @@ def test_a_key_with_very_many_rows_still_shrinks_before_the_shuffle(spark, monke
 
 def test_nulls_are_counted_in_small_tasks(spark, history, tiny_tasks):
     assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "not_null_violations", history))
+
+
+def test_arrival_lags_are_measured_in_small_tasks(spark, history, tiny_tasks):
+    assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "late_arrival_profile", history))
