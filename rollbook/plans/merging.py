@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.layers.silver import dim_students
+from rollbook.layers.silver import FACTS, Fact, dim_students
 from rollbook.operators.keyed import first_per_key, upsert
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, salted_join
 from rollbook.plans import transform
 from rollbook.quality.gates import QualityError, require_sound
 from rollbook.quality.layer_checks import unknown_students
-from rollbook.schemas import BRONZE_TABLES, MERGED_IDS, STUDENT_SUMMARY
+from rollbook.schemas import BRONZE_TABLES, DIM_STUDENTS, MERGED_IDS, STUDENT_SUMMARY
+from rollbook.session import in_parallel
 from rollbook.storage.warehouse import Snapshot, Transaction, Warehouse
 
 
 def merge_student_ids(warehouse: Warehouse, mapping: DataFrame) -> None:
-    """Retire each `student_id` in favour of its `surviving_id`, and rebuild silver and gold.
+    """Retire each `student_id` in favour of its `surviving_id`, and update silver and gold.
 
     The mapping is added to the stored one, which every later rebuild and refresh applies. A
     survivor that is itself retired hands its ids on. Everything is published together.
@@ -29,9 +32,12 @@ def merge_student_ids(warehouse: Warehouse, mapping: DataFrame) -> None:
         stored = transaction.read(MERGED_IDS)
         combined = transaction.stage(upsert(stored, offered.distinct(), MERGED_IDS.key))
         final = _followed(transaction, combined, require_sound(combined, MERGED_IDS).row_count)
-        if not final.subtract(stored).isEmpty():
+        if not (changed := final.subtract(stored)).isEmpty():
             transaction.replace(MERGED_IDS, final)
-            transform.build_silver(transaction)
+            if transform.silver_is_current(transaction.base):
+                _merge_in_silver(transaction, changed.select("student_id"), stored)
+            else:
+                transform.build_silver(transaction)
             transform.build_gold(transaction)
 
 
@@ -60,6 +66,30 @@ def merged_summary(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _merge_in_silver(transaction: Transaction, changed: DataFrame, earlier: DataFrame) -> None:
+    """Judge anew only the facts that silver files together with those of the changed ids."""
+    old_ids = changed.join(earlier, "student_id", "left")
+    old_ids = old_ids.selectExpr("coalesce(surviving_id, student_id) AS student_id")
+    old_ids = transaction.stage(old_ids.distinct())
+    merged_before = lookup_join(earlier, old_ids.toDF("surviving_id"), ["surviving_id"])
+    delivered_ids = transaction.stage(old_ids.union(merged_before.select("student_id")))
+    students = transform.roster(transaction)
+
+    def update(fact: Fact) -> None:
+        for table in (fact.table, fact.quarantine):
+            others = salted_join(transaction.read(table), old_ids, ["student_id"], "left_anti")
+            transaction.rewrite(table, others)
+        bronze = transaction.read(fact.feed.bronze)
+        rows = salted_join(bronze, delivered_ids, ["student_id"], "left_semi")
+        rows = transform.under_surviving_ids(transaction, transaction.stage(rows))
+        transaction.replace_judged(fact.table, fact.quarantine, fact.judged(rows, students), [])
+
+    jobs = [partial(update, fact) for fact in FACTS]
+    in_parallel(transaction.spark, [*jobs, partial(transaction.replace, DIM_STUDENTS, students)])
+    transaction.set_bookmark(transform.SILVER_BUILT)
+    transform.check_silver(transaction)
+
+
 def _followed(transaction: Transaction, mapping: DataFrame, size: int) -> DataFrame:
     """Map each id to the end of its chain. Every pass doubles the steps that are covered."""
     for _ in range(size.bit_length() + 1):

@@ -149,11 +149,15 @@ def write_checked(
     return require_sound(transaction.read(table, written.parts), table)
 
 
-def _stopped_before_gold(snapshot: Snapshot) -> bool:
+def silver_is_current(snapshot: Snapshot) -> bool:
+    """Whether silver was built, and neither it nor bronze has been written to since."""
     silver = snapshot.at_bookmark(SILVER_BUILT)
-    if silver is None or snapshot.changed_since(silver, *BRONZE_TABLES, *SILVER_OUTPUTS):
-        return False
-    return gold_version(snapshot) < silver.version
+    tables = (*BRONZE_TABLES, *SILVER_OUTPUTS)
+    return silver is not None and not snapshot.changed_since(silver, *tables)
+
+
+def _stopped_before_gold(snapshot: Snapshot) -> bool:
+    return silver_is_current(snapshot) and gold_version(snapshot) < snapshot.bookmarks[SILVER_BUILT]
 
 
 def _report_oversized_percentages(results: DataFrame) -> None:

@@ -180,6 +180,15 @@ class Transaction(Snapshot):
         count = write_counted(rows.withColumns(sections), str(folder), *sections)
         return self._swap(table, parts, Written(self._sections(part), count))
 
+    def rewrite(self, table: Table, rows: DataFrame, parts: Sequence[str] | None = None) -> Written:
+        """Like `replace`, for rows read from those very parts, which need no gathering by month."""
+        if not table.month_column:
+            return self.replace(table, rows, parts)
+        part = self.warehouse.new_part(table)
+        rows = _conformed(rows, table).withColumn("month", month_number(table.month_column))
+        count = write_counted(rows, str(self.warehouse.root / part), "month")
+        return self._swap(table, parts, Written(self._sections(part), count))
+
     def replace_judged(
         self, table: Table, quarantine: Table, rows: DataFrame, parts: Sequence[str] | None = None
     ) -> None:

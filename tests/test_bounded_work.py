@@ -10,7 +10,9 @@ from rollbook.catalog import QUERIES
 from rollbook.operators.keyed import first_per_stored_key
 from rollbook.plans.backfill import backfill
 from rollbook.plans.ingest import ingest_landing
+from rollbook.plans.merging import merge_student_ids
 from rollbook.plans.refresh import refresh
+from rollbook.plans.transform import SILVER_OUTPUTS, transform
 from rollbook.schemas import CLASS_DAYS, FACT_ATTENDANCE, STUDENT_SUMMARY
 from tests.support import assert_matches_sql, land, mark, result, student, write_data
 
@@ -167,3 +169,17 @@ def test_nulls_are_counted_in_small_tasks(spark, history, tiny_tasks):
 
 def test_arrival_lags_are_measured_in_small_tasks(spark, history, tiny_tasks):
     assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "late_arrival_profile", history))
+
+
+def test_merges_leave_other_facts_in_place_and_equal_a_rebuild(spark, school, writes):
+    def silver():
+        tables = (school.read(table).select(*table.columns) for table in SILVER_OUTPUTS)
+        return [sorted(rows.collect()) for rows in tables]
+
+    for retired, survivor in [("S-0002", "S-9999"), ("S-0001", "S-0002"), ("S-0002", "S-0003")]:
+        mapping = f"SELECT '{retired}' AS student_id, '{survivor}' AS surviving_id"
+        merge_student_ids(school, spark.sql(mapping))
+    assert "REBALANCE" not in writes("silver/fact_attendance")[0]
+    merged = silver()
+    transform(school, allow_empty=True)
+    assert merged == silver()
