@@ -242,12 +242,13 @@ def _update_facts(
     students = transaction.read(DIM_STUDENTS)
     retried_parts = [] if moves is None else transaction.parts(fact.quarantine)
     offered = arrivals.unionByName(transaction.read(fact.quarantine, retried_parts).drop("reason"))
-    rows, moved_parts = fact.judged(offered, students), []
     if moves is not None:
         moved = salted_join(transaction.read(fact.table), moves, ["student_id"], "left_semi")
-        moved_parts = transaction.parts(fact.table, months_of(moved, fact.date_column))
-        rows = union_all([_moved_along(transaction.read(fact.table, moved_parts), moves), rows])
-    transaction.replace_judged(fact.table, fact.quarantine, rows, [*moved_parts, *retried_parts])
+        if parts := transaction.parts(fact.table, months_of(moved, fact.date_column)):
+            stored = transaction.read(fact.table, parts)
+            transaction.rewrite(fact.table, _moved_along(stored, moves), parts)
+    rows = fact.judged(offered, students)
+    transaction.replace_judged(fact.table, fact.quarantine, rows, retried_parts)
 
 
 def _moved_along(facts: DataFrame, moves: DataFrame) -> DataFrame:

@@ -183,3 +183,10 @@ def test_merges_leave_other_facts_in_place_and_equal_a_rebuild(spark, school, wr
     merged = silver()
     transform(school, allow_empty=True)
     assert merged == silver()
+
+
+def test_a_change_of_class_shuffles_no_stored_facts(after_a_move, writes, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    refresh(after_a_move, gold_tables=[])
+    (plan,) = (plan for plan in writes("silver/fact_attendance") if "new_class_id" in plan)
+    assert "hashpartitioning" not in plan
