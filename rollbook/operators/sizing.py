@@ -7,13 +7,27 @@ and a fixed number of shuffle partitions, which leaves gigabytes to each task of
 from __future__ import annotations
 
 import math
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # About a million records.
 _FILE_BYTES_PER_TASK = 8 * 2**20
 _UNKNOWN_SIZE = 2**50
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MOST_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 * 2**20,
+}
+
+_changing = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the files that rows come from, as far as Spark knows it. Nothing is read."""
@@ -31,3 +45,41 @@ def tasks_needed(rows: DataFrame) -> int | None:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def fitted_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let `fit_tasks` change a session's settings. They are put back when the last block ends."""
+    with _changing:
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _changing:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, value in _own_settings.pop(spark, {}).items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
+
+
+def fit_tasks(rows: DataFrame) -> DataFrame:
+    """Within `fitted_tasks`, make scans and shuffles fine enough for these rows, never coarser.
+
+    Unlike a repartition, this leaves Spark free to merge small partitions and split skewed ones.
+    """
+    spark = rows.sparkSession
+    with _changing:
+        if _open_blocks[spark] and (tasks := tasks_needed(rows)):
+            partitions = spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(rows)
+            wanted = {_INITIAL_PARTITIONS: max(tasks, int(partitions))}
+            as_bytes = getattr(spark._jvm, "org.apache.spark.util.Utils").byteStringAsBytes
+            for name, most in _MOST_BYTES.items():
+                wanted[name] = min(most, as_bytes(spark.conf.get(name)))
+            for name, value in wanted.items():
+                _own_settings.setdefault(spark, {}).setdefault(name, spark.conf.get(name, None))
+                spark.conf.set(name, value)
+    return rows

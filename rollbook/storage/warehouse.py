@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import empty_frame
+from rollbook.operators.sizing import fit_tasks, fitted_tasks
 from rollbook.schemas import CORE_TABLES, Table, ddl
 from rollbook.storage.paths import SharedPath
 from rollbook.storage.scratch import scratch_folder, staged, write_counted
@@ -110,7 +111,7 @@ class Snapshot:
         if not parts:
             return empty_frame(self.spark, table.stored_columns)
         folders = [str(self.warehouse.root / part) for part in parts]
-        return self.spark.read.schema(ddl(table.stored_columns)).parquet(*folders)
+        return fit_tasks(self.spark.read.schema(ddl(table.stored_columns)).parquet(*folders))
 
     def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
         """Some months of a table that is laid out by month. No other file is opened."""
@@ -214,7 +215,7 @@ class Transaction(Snapshot):
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once, and keep it until the transaction ends."""
-        return self._cleanup.enter_context(staged(rows))
+        return fit_tasks(self._cleanup.enter_context(staged(rows)))
 
     def set_bookmark(self, name: str) -> None:
         """Remember the version that this transaction becomes, for a job to continue from."""
@@ -291,8 +292,11 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish the writes of a block when it ends, or none of them if it raises."""
-        with ExitStack() as cleanup:
+        """Publish the writes of a block when it ends, or none of them if it raises.
+
+        While it runs, the session's tasks are sized for the tables that are read.
+        """
+        with fitted_tasks(self.spark), ExitStack() as cleanup:
             transaction = Transaction(self.snapshot(), cleanup)
             yield transaction
             if transaction.changes() or transaction.new_bookmarks or transaction.new_batches:

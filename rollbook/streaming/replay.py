@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sizing import fit_tasks, fitted_tasks
 from rollbook.session import in_parallel
 from rollbook.storage.paths import SharedPath
 from rollbook.storage.warehouse import Warehouse, section_of
@@ -71,4 +72,6 @@ def _split_by_time(rows: DataFrame, time_column: str, batches: int, folder: Shar
     if first is None:
         return
     delivery = F.floor((second - first) * batches / (last - first + 1))
-    rows.withColumn("delivery", delivery).write.parquet(str(folder), partitionBy="delivery")
+    with fitted_tasks(rows.sparkSession):
+        numbered = fit_tasks(rows).withColumn("delivery", delivery)
+        numbered.write.parquet(str(folder), partitionBy="delivery")

@@ -190,3 +190,10 @@ def test_a_change_of_class_shuffles_no_stored_facts(after_a_move, writes, set_co
     refresh(after_a_move, gold_tables=[])
     (plan,) = (plan for plan in writes("silver/fact_attendance") if "new_class_id" in plan)
     assert "hashpartitioning" not in plan
+
+
+def test_silver_is_built_in_small_tasks(spark, history, writes, tiny_tasks):
+    settings = spark.conf.getAll
+    checked_plan(spark, "fact_attendance", history)
+    assert tasks_by("student_id", *writes("silver/fact_attendance")) > PARTITIONS
+    assert spark.conf.getAll == settings
