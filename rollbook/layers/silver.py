@@ -152,5 +152,10 @@ def of_known_students(rows: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def ids_not_on_roster(facts: DataFrame, students: DataFrame) -> DataFrame:
-    """The distinct `student_id` values of facts that no student has."""
-    return facts.select("student_id").distinct().join(students, "student_id", "left_anti")
+    """The distinct `student_id` values of facts that no student has.
+
+    Spark would move an anti join below the `distinct`, and shuffle and sort one id per fact.
+    """
+    known = students.selectExpr("student_id", "true AS is_known")
+    ids = facts.select("student_id").distinct().join(known, "student_id", "left")
+    return ids.where("is_known IS NULL").drop("is_known")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
+from rollbook.layers.silver import ids_not_on_roster
 from rollbook.operators.keyed import first_per_stored_key
 from rollbook.plans.backfill import backfill
 from rollbook.plans.ingest import ingest_landing
@@ -197,3 +198,14 @@ def test_silver_is_built_in_small_tasks(spark, history, writes, tiny_tasks):
     checked_plan(spark, "fact_attendance", history)
     assert tasks_by("student_id", *writes("silver/fact_attendance")) > PARTITIONS
     assert spark.conf.getAll == settings
+
+
+def test_only_distinct_ids_are_compared_with_the_roster(spark):
+    facts = spark.range(100).selectExpr("string(nullif(id % 4, 0)) AS student_id")
+    unknown = ids_not_on_roster(facts, spark.range(3).selectExpr("string(id) AS student_id"))
+    assert plan_of(unknown).index("Join") < plan_of(unknown).index("Aggregate")
+    assert {row.student_id for row in unknown.collect()} == {None, "3"}
+
+
+def test_layers_are_reconciled_in_small_tasks(spark, history, tiny_tasks):
+    assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "layer_reconciliation", history))
