@@ -209,3 +209,8 @@ def test_only_distinct_ids_are_compared_with_the_roster(spark):
 
 def test_layers_are_reconciled_in_small_tasks(spark, history, tiny_tasks):
     assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "layer_reconciliation", history))
+
+
+def test_refused_facts_are_found_in_small_tasks(spark, history, writes, tiny_tasks):
+    checked_plan(spark, "silver_quarantine", history)
+    assert_marks_are_sorted_in_small_tasks(*writes("quarantine/fact_attendance"))
