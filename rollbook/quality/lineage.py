@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layers.silver import Fact
+from rollbook.operators.sizing import tasks_needed
 from rollbook.operators.skew import lookup_join
 from rollbook.schemas import CLASS_DAYS
 
 _HEADLINE_FIGURES = ("total_students", "attendance_rate", "avg_score")
 
 
-def contributing_files(bronze_rows: DataFrame, students: DataFrame, fact: Fact) -> DataFrame:
-    """Per class-day, each load and file that it has facts from, with their number as `records`."""
-    classes = students.select("student_id", "class_id")
-    facts = lookup_join(fact.cleaned(bronze_rows), classes, ["student_id"])
+def contributing_files(
+    bronze_rows: DataFrame, students: DataFrame, fact: Fact, busy: Collection = ()
+) -> DataFrame:
+    """Per class-day, each load and file that it has facts from, with their number as `records`.
+
+    The facts of the `busy` student ids are spread over the tasks.
+    """
+    facts, classes = fact.cleaned(bronze_rows), students.select("student_id", "class_id")
+    facts = lookup_join(facts, classes, ["student_id"], hot=busy, tasks=tasks_needed(facts))
     date = F.col(fact.date_column).alias("date")
     return facts.groupBy("class_id", date, "_ingested_at", "_source_file").agg(
         F.expr("count(*) AS records")

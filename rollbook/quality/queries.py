@@ -123,7 +123,10 @@ def class_day_sources(spark: SparkSession, location: str) -> DataFrame:
         "feed",
         {
             fact.feed.name: lineage.contributing_files(
-                layers.table(fact.feed.bronze), layers.students, fact
+                layers.table(fact.feed.bronze),
+                layers.students,
+                fact,
+                layers.busy_students(fact.feed),
             )
             for fact in FACTS
         },

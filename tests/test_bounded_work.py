@@ -214,3 +214,9 @@ def test_layers_are_reconciled_in_small_tasks(spark, history, tiny_tasks):
 def test_refused_facts_are_found_in_small_tasks(spark, history, writes, tiny_tasks):
     checked_plan(spark, "silver_quarantine", history)
     assert_marks_are_sorted_in_small_tasks(*writes("quarantine/fact_attendance"))
+
+
+def test_the_sources_of_class_days_spread_facts_by_their_volume(spark, history, tiny_tasks):
+    plan = checked_plan(spark, "class_day_sources", history)
+    assert tasks_by("student_id", plan) > PARTITIONS
+    assert "S-0" in plan
