@@ -99,7 +99,7 @@ def _delete_rows(transaction: Transaction, table: Table, ids: DataFrame) -> None
         return
     rows = transaction.read(table)
     if not rows.select("student_id").distinct().join(ids, "student_id").isEmpty():
-        transaction.replace(table, salted_join(rows, ids, ["student_id"], "left_anti"))
+        transaction.rewrite(table, salted_join(rows, ids, ["student_id"], "left_anti"))
 
 
 def _correct_class_days(transaction: Transaction, ids: DataFrame) -> int:

@@ -10,6 +10,7 @@ from rollbook.catalog import QUERIES
 from rollbook.layers.silver import ids_not_on_roster
 from rollbook.operators.keyed import first_per_stored_key
 from rollbook.plans.backfill import backfill
+from rollbook.plans.erasure import erase_students
 from rollbook.plans.ingest import ingest_landing
 from rollbook.plans.merging import merge_student_ids
 from rollbook.plans.refresh import refresh
@@ -220,3 +221,11 @@ def test_the_sources_of_class_days_spread_facts_by_their_volume(spark, history,
     plan = checked_plan(spark, "class_day_sources", history)
     assert tasks_by("student_id", plan) > PARTITIONS
     assert "S-0" in plan
+
+
+def test_an_erasure_shuffles_no_stored_facts(spark, school, writes, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    erase_students(school, spark.sql("SELECT 'S-0001' AS student_id"))
+    (plan,) = writes("silver/fact_attendance")
+    assert "hashpartitioning" not in plan
+    assert school.read(FACT_ATTENDANCE).count() == 2
