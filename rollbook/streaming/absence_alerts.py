@@ -57,9 +57,9 @@ def update_alerts(transaction: Transaction, min_days: int) -> None:
 
     # One shuffle of the packed months serves the roster, the grouping and the stored states.
     months = student_months(MARKS.cleaned(_unseen_marks(transaction, then)))
-    roster = transaction.read(STUDENTS.bronze)
-    months = months.repartition("student_id").join(roster.select("student_id"), "student_id")
-    changed = transaction.stage(_advanced(stored, unpack_days(months), min_days))
+    roster = transaction.read(STUDENTS.bronze).select("student_id")
+    months = months.repartition("student_id").join(roster.hint("shuffle_hash"), "student_id")
+    changed = transaction.stage(_advanced(stored.hint("merge"), unpack_days(months), min_days))
     parts = transaction.parts_of_students(ABSENCE_ALERTS, changed) if then.version else None
     states = upsert(then.read(ABSENCE_ALERTS, parts), changed, ABSENCE_ALERTS.key)
     transaction.replace(ABSENCE_ALERTS, states, parts)

@@ -236,3 +236,10 @@ def test_the_report_of_a_rollback_reads_only_the_refills_of_the_new_table(spark,
     assert_matches_sql(report, sql_definitions.definition("attendance_load_rollback"), history)
     assert report.where("action = 'refilled'").count() == 100
     assert spark.read.parquet(*report.inputFiles()).count() == 800 + 100
+
+
+def test_alerts_broadcast_neither_keys_nor_roster_nor_states(spark, history, writes, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    checked_plan(spark, "stream_absence_alerts", history)
+    plans = writes("bronze/attendance/") + writes("/staged-")
+    assert len(plans) == 6 and not any("Broadcast" in plan for plan in plans)
