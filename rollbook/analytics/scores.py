@@ -12,6 +12,7 @@ from rollbook.layers.silver import of_known_students, with_class
 from rollbook.layers.student_days import dates_in, student_months
 from rollbook.operators.frames import union_all
 from rollbook.operators.histograms import median, value_positions, with_positions
+from rollbook.operators.sizing import tasks_needed
 from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize
 
@@ -99,19 +100,24 @@ def quantiles_by_subject(
 
 
 def trends(students: DataFrame, results: DataFrame, min_dates: int) -> DataFrame:
-    """The least-squares slope of each student's scores in each subject, per 30 days."""
+    """The least-squares slope of each student's scores in each subject, per 30 days.
+
+    Days are totalled first, so the wide exact sums are held per student and subject only.
+    """
+    points, key = _points(results), ["student_id", "subject", "assessment_date"]
+    if tasks := tasks_needed(points):
+        points = points.repartition(tasks, *key)
+    days = points.groupBy(*key).agg(F.expr("count(*) AS taken"), F.expr("sum(points) AS points"))
     day = "unix_date(assessment_date)"
-    slope = F.try_divide(spread(day, "points"), spread(day, day))
-    fitted = (
-        _points(results)
-        .groupBy("student_id", "subject")
-        .agg(
-            F.expr("count(*) AS assessments"),
-            F.expr("count(DISTINCT assessment_date) AS dates"),
-            F.expr("min(assessment_date) AS first_date"),
-            F.expr("max(assessment_date) AS last_date"),
-            (slope * 30 / 100).alias("points_per_30_days"),
-        )
+    wide = f"CAST({day} AS DECIMAL(19, 0))"
+    rise = F.expr(f"double(sum(taken) * sum({wide} * points) - sum({wide} * taken) * sum(points))")
+    slope = F.try_divide(rise, spread(day, day, "taken"))
+    fitted = days.groupBy("student_id", "subject").agg(
+        F.expr("sum(taken) AS assessments"),
+        F.expr("count(*) AS dates"),
+        F.expr("min(assessment_date) AS first_date"),
+        F.expr("max(assessment_date) AS last_date"),
+        (slope * 30 / 100).alias("points_per_30_days"),
     )
     return of_known_students(fitted.where(F.col("dates") >= min_dates).drop("dates"), students)
 

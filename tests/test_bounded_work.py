@@ -243,3 +243,9 @@ def test_alerts_broadcast_neither_keys_nor_roster_nor_states(spark, history, wri
     checked_plan(spark, "stream_absence_alerts", history)
     plans = writes("bronze/attendance/") + writes("/staged-")
     assert len(plans) == 6 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_trends_total_their_days_in_small_tasks(spark, history, tiny_tasks):
+    plan = checked_plan(spark, "student_score_trends", history)
+    assert tasks_by("student_id", plan) > PARTITIONS
+    assert "count(distinct" not in plan
