@@ -3,7 +3,7 @@
 Spark counts every word, and then the phrases level by level, over all training texts. Every phrase
 that occurs three times is put to the divergence test, whatever the size of the corpus. So the tree
 grows with the corpus, and stays a table. Its most frequent phrases are broadcast and the others are
-joined. Bloom filters keep hopeless phrases out of the shuffles, and never change a result.
+sharded. Bloom filters keep hopeless phrases out of the shuffles, and never change a result.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ from rollbook.llm.batches import (
     text_bytes,
 )
 from rollbook.llm.context_tree import phrase_gains
+from rollbook.llm.phrase_lookup import summed_gains
 from rollbook.llm.phrases import START, PhraseFilter, Phrases
 from rollbook.llm.tables import numbered, short_lived_shuffles
 from rollbook.llm.words import combine
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import staged
 
 # Larger slices have more repeats to add up before anything leaves Python.
@@ -138,13 +138,7 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     rows = docs.select("doc_id", text_bytes())
     scored = annotate(rows, [F.col("text")], score, _PARTIAL_SCORES)
     partial = numbered(scored.drop("text"), "row")
-    uses = partial.select("row", F.explode("rare").alias("phrase"))
-    seen = lookup_join(uses, model.tail, ["phrase"]).groupBy("row")
-    seen = seen.agg(
-        F.expr("count_if(base_gain > 0) AS n_seen"),
-        F.expr("sum(base_gain) AS base_gain"),
-        F.expr("sum(gain) AS gain"),
-    )
+    seen = summed_gains(partial.selectExpr("row", "rare AS phrases"), model.tail)
     complete = partial.join(seen, "row", "left").fillna(0, ["n_seen", "base_gain", "gain"])
     return complete.selectExpr(
         "doc_id",

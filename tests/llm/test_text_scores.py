@@ -144,3 +144,15 @@ def test_the_tree_beats_its_root_on_new_text_and_notices_word_order(spark, model
     natural, reversed_ = score_texts(frame(spark, rows), model).orderBy("doc_id").collect()
     assert reversed_.score < natural.base_score < natural.score
     assert reversed_.base_score == pytest.approx(natural.base_score)
+
+
+def test_phrases_outside_the_head_are_summed_without_a_row_per_use(
+    spark, training, set_conf, monkeypatch, capsys
+):
+    model = fit_text_model(frame(spark, training), max_context=1, head_size=0)
+    monkeypatch.setattr("rollbook.llm.phrase_lookup._PHRASES_PER_PACK", 2)
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [document(i, sentences(i)) for i in range(280, 320)] + [document(1, None)]
+    assert_plain_scores(spark, model, training, rows, max_context=1)
+    score_texts(frame(spark, rows), model).explain()
+    assert "Join [phrase" not in capsys.readouterr().out
