@@ -1,8 +1,9 @@
 """Adding up, per text, the gains of its phrases in a table that is too large to broadcast.
 
 Spark deals the table and the uses of its phrases into shards by fingerprint, both packed into short
-arrays. A task holds one shard of the table at a time, and streams that shard's uses past it. So no
-row is made, sorted or joined for a single use, and every use is looked up exactly once.
+arrays. A task holds one shard of the table, and streams that shard's uses past it. The sums go back
+in packs too, to shards of consecutive texts. So no row is made, sorted or joined for a single use,
+and every use is looked up exactly once.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ from rollbook.llm.batches import (
     slices,
 )
 from rollbook.operators.frames import union_all
-from rollbook.operators.sizing import shuffle_partitions
+from rollbook.operators.sizing import shuffle_partitions, tasks_needed
 
 _PHRASES_PER_SHARD = 1 << 19
+_TEXTS_PER_SHARD = 256
 _PHRASES_PER_PACK = 128
-_PACK = "shard long, phrase array<long>"
+_GAINS = "base_gain array<double>, gain array<double>"
 
 
 def summed_gains(uses: DataFrame, table: DataFrame) -> DataFrame:
@@ -41,42 +43,45 @@ def summed_gains(uses: DataFrame, table: DataFrame) -> DataFrame:
         uses: a distinct `row` number and its list of `phrases`, repeats included.
         table: one row per `phrase`, with its `base_gain` and `gain`.
     """
-    shards = max(math.ceil(table.count() / _PHRASES_PER_SHARD), shuffle_partitions(uses))
+    for_table = math.ceil(table.count() / _PHRASES_PER_SHARD)
+    shards = max(for_table, tasks_needed(uses) or 0, shuffle_partitions(uses))
 
     def pack_table(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            yield _packed(shards, *(column.to_numpy() for column in batch.columns))
+            phrases, *gains = (column.to_numpy() for column in batch.columns)
+            yield _packed(phrases % shards, phrases, *gains)
 
     def pack_uses(batches: Batches) -> Iterator[list]:
         for part in slices(batches):
             bounds, phrases = list_parts(part["phrases"])
-            yield _packed(shards, phrases, np.repeat(part["row"].to_numpy(), np.diff(bounds)))
+            rows = np.repeat(part["row"].to_numpy(), np.diff(bounds))
+            yield _packed(phrases % shards, phrases, rows)
 
-    table = table.select("phrase", "base_gain", "gain")
-    table = map_batches(table, pack_table, f"{_PACK}, base_gain array<double>, gain array<double>")
-    uses = map_batches(uses.select("phrases", "row"), pack_uses, f"{_PACK}, row array<long>")
+    table, uses = table.select("phrase", "base_gain", "gain"), uses.select("phrases", "row")
+    table = map_batches(table, pack_table, f"phrase array<long>, {_GAINS}, shard long")
+    uses = map_batches(uses, pack_uses, "phrase array<long>, row array<long>, shard long")
     packs = union_all([table, uses]).withColumn("is_use", F.isnotnull("row"))
-    packs = packs.repartition(shards, "shard").sortWithinPartitions("shard", "is_use")
-    sums = map_batches(packs, _looked_up, "row long, n_seen long, base_gain double, gain double")
-    return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    packs = packs.repartitionById(shards, F.col("shard").cast("int"))
+    sums = map_batches(
+        packs.sortWithinPartitions("shard", "is_use"),
+        _looked_up,
+        f"row array<long>, n_seen array<long>, {_GAINS}, shard long",
+    )
+    sums = sums.repartition("shard").sortWithinPartitions("shard")
+    return map_batches(sums, _totalled, "row long, n_seen long, base_gain double, gain double")
 
 
-def _packed(shards: int, phrases: np.ndarray, *values: np.ndarray) -> list:
-    """The shard of each pack, its phrases, and the values that go with them."""
-    order = np.argsort(phrases % shards, kind="stable")
-    shard = phrases[order] % shards
+def _packed(shard: np.ndarray, *values: np.ndarray) -> list:
+    """The values in short arrays of one shard each, and that shard."""
+    order = np.argsort(shard, kind="stable")
+    shard = shard[order]
     bounds = run_bounds(shard, np.arange(len(shard)) // _PHRASES_PER_PACK)
-    return [shard[bounds[:-1]], *(list_array(bounds, each[order]) for each in (phrases, *values))]
+    return [*(list_array(bounds, each[order]) for each in values), shard[bounds[:-1]]]
 
 
 def _looked_up(batches: Batches) -> Iterator[list]:
-    """Partial sums per row, from packs in which each shard's table comes before its uses."""
-    runs = (
-        batch.slice(start, end - start)
-        for batch in batches
-        for start, end in pairwise(group_bounds(batch, ["shard"]))
-    )
-    for _, of_shard in groupby(runs, lambda run: run["shard"][0].as_py()):
+    """Packs of partial sums, from packs in which each shard's table comes before its uses."""
+    for _, of_shard in _by_shard(batches):
         entries, index = [], None
         for run in of_shard:
             first_use = run["is_use"].false_count
@@ -93,7 +98,30 @@ def _looked_up(batches: Batches) -> Iterator[list]:
             numbers = numbers[numbers >= 0]
             terms = (base_gains[numbers] > 0, base_gains[numbers], gains[numbers])
             n_seen, *sums = (np.bincount(owners, each, len(rows)) for each in terms)
-            yield [rows, n_seen.astype(np.int64), *sums]
+            if len(rows):
+                yield _packed(rows // _TEXTS_PER_SHARD, rows, n_seen.astype(np.int64), *sums)
+
+
+def _totalled(batches: Batches) -> Iterator[list]:
+    """One row per text, from its partial sums."""
+    for shard, of_shard in _by_shard(batches):
+        totals, is_used = np.zeros((3, _TEXTS_PER_SHARD)), np.zeros(_TEXTS_PER_SHARD, bool)
+        for run in of_shard:
+            rows, *sums = _unpacked(run, "row", "n_seen", "base_gain", "gain")
+            places = rows % _TEXTS_PER_SHARD
+            is_used[places] = True
+            totals += [np.bincount(places, each, _TEXTS_PER_SHARD) for each in sums]
+        n_seen, *gains = (total[is_used] for total in totals)
+        yield [shard * _TEXTS_PER_SHARD + np.flatnonzero(is_used), n_seen.astype(np.int64), *gains]
+
+
+def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    runs = (
+        part.slice(start, end - start)
+        for part in slices(batches)
+        for start, end in pairwise(group_bounds(part, ["shard"]))
+    )
+    return groupby(runs, lambda run: run["shard"][0].as_py())
 
 
 def _unpacked(packs: pa.RecordBatch, *names: str) -> list[np.ndarray]:
