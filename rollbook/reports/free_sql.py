@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -11,6 +12,9 @@ from rollbook.operators.frames import empty_select
 from rollbook.schemas import CORE_TABLES, Table
 from rollbook.storage.warehouse import Snapshot, Warehouse
 
+# The views of all warehouses have the same names in Spark's catalog.
+_using_views = threading.Lock()
+
 
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None
@@ -21,8 +25,9 @@ def run_sql(
     rows. A faulty statement raises Spark's `AnalysisException`. `parameters` are bound to the
     statement's `:name` markers as values.
     """
-    register_views(warehouse.snapshot())
-    return warehouse.spark.sql(statement, args=dict(parameters or {}))
+    with _using_views:
+        register_views(warehouse.snapshot())
+        return warehouse.spark.sql(statement, args=dict(parameters or {}))
 
 
 def register_views(snapshot: Snapshot, tables: Iterable[Table] = CORE_TABLES) -> None:

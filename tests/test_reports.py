@@ -1,5 +1,7 @@
 """Reports on a stored warehouse, their parameters, and free SQL."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -10,6 +12,7 @@ from rollbook.plans.queries import transform_and_test_run
 from rollbook.quality.queries import attendance_audit_sample, student_feed_checks
 from rollbook.reports import queries
 from rollbook.reports.free_sql import run_sql
+from rollbook.session import in_parallel
 from rollbook.sql_definitions import definition
 from tests.support import assert_matches_sql, rows_of, student, texts_of, write_data
 
@@ -94,6 +97,11 @@ def test_sql_takes_parameters_and_reaches_the_audit_tables(school):
     assert rows_of(run_sql(school, statement, {"extra": 10})) == [(13,)]
 
 
+def test_statements_at_the_same_time_each_read_their_own_warehouse(spark, school, warehouse):
+    jobs = [partial(run_sql, each, "TABLE bronze.students") for each in (school, warehouse) * 2]
+    assert [rows.count() for rows in in_parallel(spark, jobs)] == [3, 0, 3, 0]
+
+
 def test_sql_runs_statements_without_a_result(school):
     absences = "SELECT * FROM silver.fact_attendance WHERE NOT is_present"
     assert run_sql(school, f"CREATE OR REPLACE TEMP VIEW away AS {absences}").collect() == []
