@@ -200,7 +200,9 @@ def _store(transaction: Transaction, feed: Feed, parsed: DataFrame, source_name:
 
     if not feed.is_full_load:
         delivery = [feed.key, "file_id"]
-        appends[feed.repeats] = lookup_join(loadable, added.select(delivery), delivery, "left_anti")
+        # Nearly every record adds a key, and Spark's size check sees them only compressed.
+        firsts = added.select(delivery).hint("merge")
+        appends[feed.repeats] = lookup_join(loadable, firsts, delivery, "left_anti")
     write_others = [partial(transaction.append, table, rows) for table, rows in appends.items()]
     return in_parallel(transaction.spark, [write_bronze, *write_others])[0]
 

@@ -7,11 +7,14 @@ One task then skims each remaining file for places to cut it, and only byte rang
 from __future__ import annotations
 
 import codecs
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.operators.frames import union_all
 from rollbook.operators.python_tasks import expand_rows
 from rollbook.schemas import FILE_IDENTITY, ddl
 from rollbook.sources.boundaries import Piece
@@ -19,18 +22,30 @@ from rollbook.storage.paths import open_in_task
 from rollbook.storage.scratch import materialize_counted
 
 PIECE_BYTES = 8 * 2**20
+_TEXT_BYTES_PER_TASK = 64 * 2**20
 
-PIECE_IDENTITY = {**FILE_IDENTITY, "piece_no": "int", "piece_count": "int", "is_utf8": "boolean"}
+PIECE_KEY = {**FILE_IDENTITY, "piece_no": "int"}
+PIECE_IDENTITY = {**PIECE_KEY, "piece_count": "int", "is_utf8": "boolean"}
 _RANGE = {"start": "bigint", "end": "bigint", "opening": "binary", "closing": "binary"}
 
 Cutter = Callable[[pa.NativeFile, int], Iterator[Piece]]
 
 
-def file_pieces(files: DataFrame, cut: Cutter, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def file_pieces(
+    files: DataFrame,
+    cut: Cutter,
+    piece_bytes: int = PIECE_BYTES,
+    first_pass: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """At least one row per landed file, with `PIECE_IDENTITY` and the piece's bytes as `content`.
 
     A file whose text is held in a landing table is a single piece. `is_utf8` speaks of the whole
     file.
+
+    Args:
+        first_pass: Makes one small row per `PIECE_KEY` from the pieces of files that have several.
+            Its columns are joined to the byte ranges, which are then read again, so no content is
+            shuffled or sorted. They are null for uncut files, and absent for a landing table.
     """
     held = files.where("file_text IS NOT NULL").selectExpr(
         *FILE_IDENTITY,
@@ -52,8 +67,14 @@ def file_pieces(files: DataFrame, cut: Cutter, piece_bytes: int = PIECE_BYTES) -
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = expand_rows(real.repartition(tasks), outline, ddl({**PIECE_IDENTITY, **_RANGE}))
     ranges, count = materialize_counted(ranges)
-    dealt = ranges.repartition(min(max(count, 1), tasks))
-    return held.union(expand_rows(dealt, _read, ddl({**PIECE_IDENTITY, "content": "binary"})))
+    if count > tasks:
+        (size,) = ranges.agg(F.sum(F.col("end") - F.col("start"))).first()
+        tasks = max(tasks, math.ceil(size / _TEXT_BYTES_PER_TASK))
+    tasks = min(max(count, 1), tasks)
+    if first_pass:
+        found = first_pass(_with_content(ranges.where("piece_count > 1"), tasks))
+        ranges = ranges.join(found, list(PIECE_KEY), "left")
+    return union_all([held, _with_content(ranges, tasks)])
 
 
 def may_hold_real_files(files: DataFrame) -> bool:
@@ -61,6 +82,11 @@ def may_hold_real_files(files: DataFrame) -> bool:
     return files.schema["file_text"].nullable
 
 
+def _with_content(ranges: DataFrame, tasks: int) -> DataFrame:
+    columns = dict(ranges.drop(*_RANGE).dtypes)
+    return expand_rows(ranges.repartition(tasks), _read, ddl({**columns, "content": "binary"}))
+
+
 def _read(start: int, end: int, opening: bytes, closing: bytes, **identity) -> Iterator[dict]:
     with open_in_task(identity["file_path"]) as file:
         yield {**identity, "content": opening + file.read_at(end - start, start) + closing}

@@ -1,9 +1,11 @@
 """What a task holds, what is shuffled and what reaches Spark's driver as the tables grow."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rollbook import sql_definitions
 from rollbook.catalog import QUERIES
@@ -15,7 +17,8 @@ from rollbook.plans.ingest import ingest_landing
 from rollbook.plans.merging import merge_student_ids
 from rollbook.plans.refresh import refresh
 from rollbook.plans.transform import SILVER_OUTPUTS, transform
-from rollbook.schemas import CLASS_DAYS, FACT_ATTENDANCE, STUDENT_SUMMARY
+from rollbook.schemas import ASSESSMENTS, CLASS_DAYS, FACT_ATTENDANCE, STUDENT_SUMMARY
+from rollbook.sources.landing import landed_files, parse_files
 from tests.support import assert_matches_sql, land, mark, result, student, write_data
 
 PARTITIONS = 2
@@ -102,6 +105,18 @@ def checked_plan(spark, name, history):
     return plan
 
 
+def most_rows_in_a_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def parsed_document(spark, folder, count):
+    """The parsed rows of a made-up document that is cut about every tenth record."""
+    path = folder / f"assessments_{count}.json"
+    records = [result(f"ASM-{n:04d}", "S-1", 50) for n in range(count)]
+    path.write_text(json.dumps(records, default=str))
+    return parse_files(landed_files(spark, str(path), ASSESSMENTS), ASSESSMENTS, piece_bytes=2048)
+
+
 def test_the_audit_sample_spreads_marks_by_their_volume(spark, history, tiny_tasks):
     plan = checked_plan(spark, "attendance_audit_sample", history)
     assert tasks_by("student_id", plan) > PARTITIONS
@@ -249,3 +264,25 @@ def test_trends_total_their_days_in_small_tasks(spark, history, tiny_tasks):
     plan = checked_plan(spark, "student_score_trends", history)
     assert tasks_by("student_id", plan) > PARTITIONS
     assert "count(distinct" not in plan
+
+
+def test_the_text_of_a_cut_document_is_never_shuffled(spark, tmp_path, capsys):
+    rows = parsed_document(spark, tmp_path, 100)
+    rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("content#" in columns for columns in shuffled)
+    numbered = rows.where("record_no > 0").select("record_no", "assessment_id")
+    assert sorted(numbered.collect()) == [(n + 1, f"ASM-{n:04d}") for n in range(100)]
+
+
+def test_a_larger_document_gets_more_tasks_and_no_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.pieces._TEXT_BYTES_PER_TASK", 16 * 1024)
+    small, large = (most_rows_in_a_task(parsed_document(spark, tmp_path, n)) for n in (200, 800))
+    assert large < 2 * small
+
+
+def test_the_keys_that_a_load_adds_are_not_broadcast(warehouse, tmp_path, writes, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    ingest_landing(warehouse, land(tmp_path / "in", assessments=[result("ASM-1", "S-1", 50)]))
+    (plan,) = writes(f"{ASSESSMENTS.repeats.layer}/{ASSESSMENTS.repeats.name}/")
+    assert "Join" in plan and "Broadcast" not in plan
