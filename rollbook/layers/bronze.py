@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import first_per_key, first_per_stored_key, keys_to_skip
+from rollbook.operators.sizing import shuffle_partitions
 from rollbook.schemas import Feed
 
 
@@ -47,9 +48,10 @@ def row_per_load(loads: DataFrame, feed: Feed) -> DataFrame:
 
 def _first_in_order(records: DataFrame, feed: Feed, by_arrival: list[Column]) -> DataFrame:
     order = by_arrival + _order_within_load(records, feed)
-    # Every full load repeats all keys, so most of its rows are dropped before the shuffle.
-    first = first_per_key if feed.is_full_load else first_per_stored_key
-    return first(records.where(f"{feed.key} IS NOT NULL"), [feed.key], order)
+    keyed = records.where(f"{feed.key} IS NOT NULL")
+    # A join on the student takes over the roster's tasks, so it gets no fewer than usual.
+    least_tasks = shuffle_partitions(records) if feed.is_full_load else 1
+    return first_per_stored_key(keyed, [feed.key], order, least_tasks)
 
 
 def _order_within_load(records: DataFrame, feed: Feed) -> list[Column]:

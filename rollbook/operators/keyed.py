@@ -37,7 +37,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def first_per_stored_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], least_tasks: int = 1
 ) -> DataFrame:
     """`first_per_key` in tasks of bounded size, for rows whose keys are cheap to scan once more.
 
@@ -52,8 +52,8 @@ def first_per_stored_key(
     counts = sample.groupBy(digest).count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
     crowded = [value for value, _ in counts.collect()]
     is_crowded = digest.isin(crowded) if crowded else F.lit(False)
-    shares = [rows.where(~is_crowded).repartition(tasks, *key), rows.where(is_crowded)]
-    return union_all(first_per_key(share, key, order) for share in shares)
+    spread = rows.where(~is_crowded).repartition(max(tasks, least_tasks), *key)
+    return union_all(first_per_key(share, key, order) for share in (spread, rows.where(is_crowded)))
 
 
 def stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -286,3 +286,14 @@ def test_the_keys_that_a_load_adds_are_not_broadcast(warehouse, tmp_path, writes
     ingest_landing(warehouse, land(tmp_path / "in", assessments=[result("ASM-1", "S-1", 50)]))
     (plan,) = writes(f"{ASSESSMENTS.repeats.layer}/{ASSESSMENTS.repeats.name}/")
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_a_large_roster_is_sorted_only_in_small_tasks(spark, tmp_path, tiny_tasks):
+    loads = [
+        student(f"S-{n}", None if (n + day) % 7 else "CLASS-01", ingested_at=f"2025-03-0{day}")
+        for day in (1, 2, 3)
+        for n in range(1000)
+    ]
+    plan = checked_plan(spark, "not_null_violations", write_data(tmp_path, student_feed=loads))
+    assert tasks_by("student_id", plan) > PARTITIONS
+    assert len(re.findall(r"Sort \[student_id#\d+ ASC NULLS FIRST, _ingested_at", plan)) == 1
