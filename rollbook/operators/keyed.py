@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import union_all
-from rollbook.operators.sizing import source_bytes, tasks_needed
+from rollbook.operators.sizing import fits_one_task, source_bytes, tasks_needed
 from rollbook.operators.skew import will_be_broadcast
 
 # This bounds the broadcast. With 20 million keys in it, about 1 in 100 other keys passes.
@@ -42,15 +42,17 @@ def first_per_stored_key(
     """`first_per_key` in tasks of bounded size, for rows whose keys are cheap to scan once more.
 
     Sorting whole input partitions drops little where most keys come a few times. So large inputs
-    are sorted only after the shuffle, but for keys with very many rows. A sample finds those, and
-    decides only which way a key goes.
+    are sorted only after the shuffle, but for keys with very many rows. A sample finds those and
+    the number of rows. It decides only how many tasks there are, and which way a key goes.
     """
-    if not (tasks := tasks_needed(rows)):
+    if fits_one_task(rows):
+        return first_per_key(rows, key, order)
+    digest, fraction = F.xxhash64(*key), _CROWDED_IN_SAMPLE / _CROWDED_ROWS
+    counts = rows.select(*key).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
+    if_crowded = F.when(F.col("count") >= _CROWDED_IN_SAMPLE, F.col("digest"))
+    sampled, crowded = counts.agg(F.sum("count"), F.collect_list(if_crowded)).first()
+    if not (tasks := tasks_needed(rows, (sampled or 0) / fraction)):
         return first_per_key(rows, key, order)
-    digest = F.xxhash64(*key)
-    sample = rows.select(*key).sample(_CROWDED_IN_SAMPLE / _CROWDED_ROWS, seed=0)
-    counts = sample.groupBy(digest).count().where(F.col("count") >= _CROWDED_IN_SAMPLE)
-    crowded = [value for value, _ in counts.collect()]
     is_crowded = digest.isin(crowded) if crowded else F.lit(False)
     spread = rows.where(~is_crowded).repartition(max(tasks, least_tasks), *key)
     return union_all(first_per_key(share, key, order) for share in (spread, rows.where(is_crowded)))

@@ -14,7 +14,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# About a million records.
+_RECORDS_PER_TASK = 1_000_000
+# About as many records, unless they compress unusually well.
 _FILE_BYTES_PER_TASK = 8 * 2**20
 _UNKNOWN_SIZE = 2**50
 
@@ -36,9 +37,17 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
-def tasks_needed(rows: DataFrame) -> int | None:
-    """How many tasks should share the rows; None if the session's own number is enough."""
-    tasks = math.ceil(source_bytes(rows) / _FILE_BYTES_PER_TASK)
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows' files are too small to be worth a closer look."""
+    return source_bytes(rows) <= _FILE_BYTES_PER_TASK
+
+
+def tasks_needed(rows: DataFrame, records: float = 0) -> int | None:
+    """How many tasks should share the rows; None if the session's own number is enough.
+
+    An estimate of the number of `records` keeps tasks small however well their files compress.
+    """
+    tasks = math.ceil(max(source_bytes(rows) / _FILE_BYTES_PER_TASK, records / _RECORDS_PER_TASK))
     usual = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
     return tasks if tasks > usual else None
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -297,3 +298,11 @@ def test_a_large_roster_is_sorted_only_in_small_tasks(spark, tmp_path, tiny_task
     plan = checked_plan(spark, "not_null_violations", write_data(tmp_path, student_feed=loads))
     assert tasks_by("student_id", plan) > PARTITIONS
     assert len(re.findall(r"Sort \[student_id#\d+ ASC NULLS FIRST, _ingested_at", plan)) == 1
+
+
+def test_many_records_in_few_bytes_still_get_small_tasks(spark, history, monkeypatch):
+    size = Path(history, "attendance_feed.parquet").stat().st_size
+    monkeypatch.setattr("rollbook.operators.sizing._FILE_BYTES_PER_TASK", size - 1)
+    monkeypatch.setattr("rollbook.operators.sizing._RECORDS_PER_TASK", 100)
+    monkeypatch.setattr("rollbook.operators.keyed._CROWDED_ROWS", 100)
+    assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "late_arrival_profile", history))
