@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -93,20 +93,25 @@ class Fact:
         }
         return self.derive(rows).withColumns(unchanged).drop("delivered")
 
-    def with_reason(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
+    def with_reason(
+        self, bronze_rows: DataFrame, unknown_ids: DataFrame, busy: Sequence = ()
+    ) -> DataFrame:
         """Add `reason`: why silver refuses a bronze row, or null if it takes it.
 
         `unknown_ids` comes from `ids_not_on_roster`. They are far fewer than the students, so
-        Spark can mostly broadcast them, and the facts need no shuffle.
+        Spark can mostly broadcast them, and the facts need no shuffle. Where it cannot, the facts
+        of the `busy` students are spread over many tasks.
         """
         flags = unknown_ids.selectExpr("student_id", "true AS is_unknown")
-        return lookup_join(bronze_rows, flags, ["student_id"], "left").selectExpr(
+        return lookup_join(bronze_rows, flags, ["student_id"], "left", busy).selectExpr(
             "* EXCEPT (is_unknown)", self._reason("is_unknown")
         )
 
-    def refused(self, bronze_rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
+    def refused(
+        self, bronze_rows: DataFrame, unknown_ids: DataFrame, busy: Sequence = ()
+    ) -> DataFrame:
         """The rows of the quarantine table."""
-        return self.with_reason(bronze_rows, unknown_ids).where("reason IS NOT NULL")
+        return self.with_reason(bronze_rows, unknown_ids, busy).where("reason IS NOT NULL")
 
     def _reason(self, is_unknown: str) -> str:
         reasons = {

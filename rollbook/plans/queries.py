@@ -16,6 +16,8 @@ from rollbook.analytics.roster import same_person_clusters
 from rollbook.layers.access import DerivedLayers, StoredLayers
 from rollbook.layers.silver import FACTS, MARKS, RESULTS, Fact, ids_not_on_roster
 from rollbook.operators.frames import literal_rows, union_all
+from rollbook.operators.sizing import fit_tasks
+from rollbook.operators.skew import will_be_broadcast
 from rollbook.plans import transform
 from rollbook.plans.backfill import backfill
 from rollbook.plans.corrections import largest_load, roll_back_load
@@ -128,9 +130,13 @@ def silver_quarantine(
     """Store the bronze facts that silver refuses, and list them with their reason and lineage."""
     layers = DerivedLayers(spark, data_dir)
 
-    def store(transaction: Transaction, fact: Fact) -> DataFrame:
-        unknown_ids = ids_not_on_roster(read_history(spark, data_dir, fact.feed), layers.students)
-        transform.write_refused(transaction, fact, layers.table(fact.feed.bronze), unknown_ids)
+    def store(transaction: Transaction, roster: DataFrame, fact: Fact) -> DataFrame:
+        history = fit_tasks(read_history(spark, data_dir, fact.feed))
+        # Once staged, their size is known before any fact is shuffled to meet them.
+        unknown_ids = transaction.stage(ids_not_on_roster(history, roster))
+        busy = [] if will_be_broadcast(unknown_ids) else layers.busy_students(fact.feed)
+        bronze_rows = layers.table(fact.feed.bronze)
+        transform.write_refused(transaction, fact, bronze_rows, unknown_ids, busy)
         return transaction.read(fact.quarantine).selectExpr(
             f"'{fact.feed.name}' AS feed",
             f"{fact.feed.key} AS record_key",
@@ -140,7 +146,9 @@ def silver_quarantine(
         )
 
     with open_warehouse(spark, warehouse_dir).transaction() as transaction:
-        return union_all(in_parallel(spark, [partial(store, transaction, fact) for fact in FACTS]))
+        roster = transaction.stage(layers.students.select("student_id")).hint("merge")
+        jobs = [partial(store, transaction, roster, fact) for fact in FACTS]
+        return union_all(in_parallel(spark, jobs))
 
 
 def class_daily_performance(

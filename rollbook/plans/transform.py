@@ -134,10 +134,14 @@ def build_student_summary(transaction: Transaction) -> TableCheck:
 
 
 def write_refused(
-    transaction: Transaction, fact: Fact, bronze_rows: DataFrame, unknown_ids: DataFrame
+    transaction: Transaction,
+    fact: Fact,
+    bronze_rows: DataFrame,
+    unknown_ids: DataFrame,
+    busy: Sequence = (),
 ) -> None:
     """Replace the quarantine of a fact table."""
-    written = transaction.replace(fact.quarantine, fact.refused(bronze_rows, unknown_ids))
+    written = transaction.replace(fact.quarantine, fact.refused(bronze_rows, unknown_ids, busy))
     log.info("%s: %d rows", fact.quarantine.full_name, written.row_count)
 
 

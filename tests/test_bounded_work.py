@@ -306,3 +306,19 @@ def test_many_records_in_few_bytes_still_get_small_tasks(spark, history, monkeyp
     monkeypatch.setattr("rollbook.operators.sizing._RECORDS_PER_TASK", 100)
     monkeypatch.setattr("rollbook.operators.keyed._CROWDED_ROWS", 100)
     assert_marks_are_sorted_in_small_tasks(checked_plan(spark, "late_arrival_profile", history))
+
+
+def test_facts_meet_many_unknown_ids_in_small_tasks(spark, history, writes, tiny_tasks):
+    settings = spark.conf.getAll
+    checked_plan(spark, "silver_quarantine", history)
+    (plan,) = writes("quarantine/fact_attendance")
+    assert tasks_by("student_id", plan) > PARTITIONS
+    assert "S-0" in plan
+    assert spark.conf.getAll == settings
+
+
+def test_facts_meet_few_unknown_ids_without_a_shuffle(spark, history, writes, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    checked_plan(spark, "silver_quarantine", history)
+    (plan,) = writes("quarantine/fact_attendance")
+    assert "hashpartitioning(student_id" not in plan
