@@ -16,7 +16,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.phrases import START
+from rollbook.llm.phrases import FEWEST_OCCURRENCES, START
 from rollbook.operators.frames import union_all
 from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize, staged
@@ -42,7 +42,7 @@ def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int)
         return materialize(of_words)
     root = words.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
     with ExitStack() as steps:
-        followers = _followers(counts, root, steps)
+        followers = _followers(counts, root, depth, steps)
         contexts = steps.enter_context(staged(_tested_contexts(followers, n_tokens)))
         states = _states(contexts, depth, steps)
         retained = lookup_join(followers, states.select("context", "backoff"), ["context"])
@@ -60,14 +60,17 @@ def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int)
         )
 
 
-def _followers(counts: DataFrame, root: DataFrame, steps: ExitStack) -> DataFrame:
+def _followers(counts: DataFrame, root: DataFrame, depth: int, steps: ExitStack) -> DataFrame:
     """Per phrase: the `chance` of its last token after its `context`, and the `inherited` one."""
-    totals = counts.selectExpr("phrase AS context", "count AS context_count")
+    chance = (F.col("count") - _DISCOUNT) / F.col("context_count")
+    # Rare words and the longest phrases are the context or suffix of no recurring phrase.
+    may_be_half = (F.col("count") >= FEWEST_OCCURRENCES) & (F.col("length") <= depth)
+    totals = counts.where(may_be_half).selectExpr("phrase AS context", "count AS context_count")
     with staged(lookup_join(counts.where("length > 1"), totals, ["context"])) as own:
-        own = own.withColumn("chance", (F.col("count") - _DISCOUNT) / F.col("context_count"))
-        shorter = union_all([root, own])
+        shorter = union_all([root, own.withColumn("chance", chance)]).where(may_be_half)
         shorter = shorter.selectExpr("phrase AS suffix", "context AS parent", "chance AS inherited")
-        return steps.enter_context(staged(lookup_join(own, shorter, ["suffix"]).drop("suffix")))
+        followers = lookup_join(own, shorter, ["suffix"]).drop("suffix")
+        return steps.enter_context(staged(followers)).withColumn("chance", chance)
 
 
 def _tested_contexts(followers: DataFrame, n_tokens: int) -> DataFrame:

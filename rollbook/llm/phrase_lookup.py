@@ -1,16 +1,15 @@
 """Adding up, per text, the gains of its phrases in a table that is too large to broadcast.
 
-Spark deals the table and the uses of its phrases into shards by fingerprint, both packed into short
-arrays. A task holds one shard of the table, and streams that shard's uses past it. The sums go back
-in packs too, to shards of consecutive texts. So no row is made, sorted or joined for a single use,
-and every use is looked up exactly once.
+Spark deals the table and the uses of its phrases into shards by fingerprint, both in short packs. A
+task holds one shard of the table, and streams that shard's uses past it. The sums go back in packs
+too, to shards of consecutive texts. So no row is made, sorted or joined for a single use, and every
+use is looked up exactly once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,22 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import (
-    Batches,
-    group_bounds,
-    list_array,
-    list_parts,
-    map_batches,
-    run_bounds,
-    slices,
-)
+from rollbook.llm.batches import Batches, list_parts, map_batches, slices
+from rollbook.llm.packs import by_shard, packed, unpacked
 from rollbook.operators.frames import union_all
 from rollbook.operators.sizing import shuffle_partitions, tasks_needed
 
 _PHRASES_PER_SHARD = 1 << 19
 _TEXTS_PER_SHARD = 256
 _PHRASES_PER_PACK = 128
-_GAINS = "base_gain array<double>, gain array<double>"
+_GAINS = "base_gain binary, gain binary"
 
 
 def summed_gains(uses: DataFrame, table: DataFrame) -> DataFrame:
@@ -58,41 +50,37 @@ def summed_gains(uses: DataFrame, table: DataFrame) -> DataFrame:
             yield _packed(phrases % shards, phrases, rows)
 
     table, uses = table.select("phrase", "base_gain", "gain"), uses.select("phrases", "row")
-    table = map_batches(table, pack_table, f"phrase array<long>, {_GAINS}, shard long")
-    uses = map_batches(uses, pack_uses, "phrase array<long>, row array<long>, shard long")
+    table = map_batches(table, pack_table, f"phrase binary, {_GAINS}, shard long")
+    uses = map_batches(uses, pack_uses, "phrase binary, row binary, shard long")
     packs = union_all([table, uses]).withColumn("is_use", F.isnotnull("row"))
     packs = packs.repartitionById(shards, F.col("shard").cast("int"))
     sums = map_batches(
         packs.sortWithinPartitions("shard", "is_use"),
         _looked_up,
-        f"row array<long>, n_seen array<long>, {_GAINS}, shard long",
+        f"row binary, n_seen binary, {_GAINS}, shard long",
     )
     sums = sums.repartition("shard").sortWithinPartitions("shard")
     return map_batches(sums, _totalled, "row long, n_seen long, base_gain double, gain double")
 
 
 def _packed(shard: np.ndarray, *values: np.ndarray) -> list:
-    """The values in short arrays of one shard each, and that shard."""
-    order = np.argsort(shard, kind="stable")
-    shard = shard[order]
-    bounds = run_bounds(shard, np.arange(len(shard)) // _PHRASES_PER_PACK)
-    return [*(list_array(bounds, each[order]) for each in values), shard[bounds[:-1]]]
+    return packed(shard, values, _PHRASES_PER_PACK)
 
 
 def _looked_up(batches: Batches) -> Iterator[list]:
     """Packs of partial sums, from packs in which each shard's table comes before its uses."""
-    for _, of_shard in _by_shard(batches):
+    for _, of_shard in by_shard(batches):
         entries, index = [], None
         for run in of_shard:
             first_use = run["is_use"].false_count
             if first_use:
-                entries.append(_unpacked(run.slice(0, first_use), "phrase", "base_gain", "gain"))
+                entries.append(_with_gains(run.slice(0, first_use), "phrase"))
             if first_use == len(run) or not entries:
                 continue
             if index is None:
                 keys, base_gains, gains = map(np.concatenate, zip(*entries))
                 index = pd.Index(keys)
-            phrases, rows = _unpacked(run.slice(first_use), "phrase", "row")
+            phrases, rows = unpacked(run.slice(first_use), "phrase", "row")
             numbers = index.get_indexer(phrases)
             owners, rows = pd.factorize(rows[numbers >= 0])
             numbers = numbers[numbers >= 0]
@@ -104,10 +92,10 @@ def _looked_up(batches: Batches) -> Iterator[list]:
 
 def _totalled(batches: Batches) -> Iterator[list]:
     """One row per text, from its partial sums."""
-    for shard, of_shard in _by_shard(batches):
+    for shard, of_shard in by_shard(batches):
         totals, is_used = np.zeros((3, _TEXTS_PER_SHARD)), np.zeros(_TEXTS_PER_SHARD, bool)
         for run in of_shard:
-            rows, *sums = _unpacked(run, "row", "n_seen", "base_gain", "gain")
+            rows, *sums = _with_gains(run, "row", "n_seen")
             places = rows % _TEXTS_PER_SHARD
             is_used[places] = True
             totals += [np.bincount(places, each, _TEXTS_PER_SHARD) for each in sums]
@@ -115,14 +103,5 @@ def _totalled(batches: Batches) -> Iterator[list]:
         yield [shard * _TEXTS_PER_SHARD + np.flatnonzero(is_used), n_seen.astype(np.int64), *gains]
 
 
-def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
-    runs = (
-        part.slice(start, end - start)
-        for part in slices(batches)
-        for start, end in pairwise(group_bounds(part, ["shard"]))
-    )
-    return groupby(runs, lambda run: run["shard"][0].as_py())
-
-
-def _unpacked(packs: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [packs[name].flatten().to_numpy() for name in names]
+def _with_gains(packs: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [*unpacked(packs, *names), *unpacked(packs, "base_gain", "gain", dtype=np.float64)]

@@ -15,6 +15,8 @@ from rollbook.llm.words import LOWER_CASE, Words, combine
 
 # The fingerprints of the tokens before and after the words of a text.
 START, END = 1, 2
+# A phrase recurs if it is seen this often.
+FEWEST_OCCURRENCES = 3
 
 _BIT_SHIFTS = (40, 46, 52, 58)
 _PHRASES_PER_SLOT = 4

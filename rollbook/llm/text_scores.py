@@ -9,38 +9,25 @@ sharded. Bloom filters keep hopeless phrases out of the shuffles, and never chan
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import (
-    SLICE_BYTES,
-    Batches,
-    annotate,
-    bounds_of,
-    list_array,
-    map_batches,
-    slices,
-    text_bytes,
-)
+from rollbook.llm.batches import annotate, bounds_of, list_array, text_bytes
 from rollbook.llm.context_tree import phrase_gains
+from rollbook.llm.phrase_counts import phrase_counts, token_counts
 from rollbook.llm.phrase_lookup import summed_gains
-from rollbook.llm.phrases import START, PhraseFilter, Phrases
+from rollbook.llm.phrases import FEWEST_OCCURRENCES, START, PhraseFilter, Phrases
 from rollbook.llm.tables import numbered, short_lived_shuffles
-from rollbook.llm.words import combine
 from rollbook.operators.frames import union_all
 from rollbook.storage.scratch import staged
 
-# Larger slices have more repeats to add up before anything leaves Python.
-_COUNTING_BYTES = 8 * SLICE_BYTES
-_FEWEST_OCCURRENCES = 3
 _PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
 
 
@@ -151,11 +138,12 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
 
 def _count_levels(texts: DataFrame, longest: int, steps: ExitStack) -> list[DataFrame]:
     """The counts of all tokens, and then of the recurring phrases of each length that has any."""
-    levels = [steps.enter_context(staged(_token_counts(texts)))]
+    levels = [steps.enter_context(staged(token_counts(texts)))]
+    (n_tokens,) = levels[0].selectExpr("coalesce(sum(count), 0)").first()
     for length in range(2, longest + 1):
-        recurring = PhraseFilter.of(levels[-1].where(F.col("count") >= _FEWEST_OCCURRENCES))
+        recurring = PhraseFilter.of(levels[-1].where(F.col("count") >= FEWEST_OCCURRENCES))
         halves = texts.sparkSession.sparkContext.broadcast(recurring)
-        level = steps.enter_context(staged(_phrase_counts(texts, length, halves)))
+        level = steps.enter_context(staged(phrase_counts(texts, n_tokens, length, halves)))
         halves.unpersist()
         if level.isEmpty():
             break
@@ -163,36 +151,6 @@ def _count_levels(texts: DataFrame, longest: int, steps: ExitStack) -> list[Data
     return [level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1)]
 
 
-def _token_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, _COUNTING_BYTES):
-            yield np.unique(Phrases(part["text"].to_pylist()).fingerprints(1), return_counts=True)
-
-    counts = map_batches(texts, count, "phrase long, count long")
-    return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
-
-
-def _phrase_counts(texts: DataFrame, length: int, halves: Broadcast[PhraseFilter]) -> DataFrame:
-    """A phrase can only recur if its two overlapping halves do, so no others are counted."""
-
-    def occurrences(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches):
-            phrases = Phrases(part["text"].to_pylist())
-            shorter = phrases.fingerprints(length - 1)
-            recurs = halves.value.may_hold(shorter)
-            places = np.flatnonzero(recurs[:-1] & recurs[1:] & phrases.in_one_text(length))
-            yield shorter[places], shorter[places + 1]
-
-    def named(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            pair = (batch[name].to_numpy().view(np.uint64) for name in ("context", "suffix"))
-            yield [*batch.columns, combine(*pair).view(np.int64)]
-
-    pairs = map_batches(texts, occurrences, "context long, suffix long")
-    counts = pairs.groupBy("context", "suffix").count().where(F.col("count") >= _FEWEST_OCCURRENCES)
-    return map_batches(counts, named, "context long, suffix long, count long, phrase long")
-
-
 def _highest_count_in_tail(tree: DataFrame, head_size: int) -> int:
     """The lowest count that at most `head_size` phrases exceed.
 

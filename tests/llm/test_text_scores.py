@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from rollbook.llm.text_scores import fit_text_model, score_texts
+from rollbook.storage.scratch import staged
 from tests.llm.corpus import document, frame, lower, odd_documents, spaced_words
 
 START, END = "<start >", "<end >"
@@ -156,3 +157,15 @@ def test_phrases_outside_the_head_are_summed_without_a_row_per_use(
     assert_plain_scores(spark, model, training, rows, max_context=1)
     score_texts(frame(spark, rows), model).explain()
     assert "Join [phrase" not in capsys.readouterr().out
+
+
+def test_phrases_are_counted_without_shuffling_a_row_for_each(spark, training, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return staged(rows)
+
+    monkeypatch.setattr("rollbook.llm.text_scores.staged", explained)
+    model = fit_text_model(frame(spark, training), max_context=1)
+    plans = capsys.readouterr().out
+    assert "context#" in plans and "hashpartitioning(context" not in plans
+    assert_plain_scores(spark, model, training, training[:20], max_context=1)
