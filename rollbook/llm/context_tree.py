@@ -6,6 +6,9 @@ context without its oldest token. The root's distribution is the add-one frequen
 The tree is a table of phrases with gains. A retained context multiplies its parent's chances by its
 backoff, and a follower of it corrects that to its own chance. So the log probability of a text is
 the root's, plus the log of these factors for every phrase in it, in any order.
+
+Every join is on one fingerprint and no salt: Spark sorts a single number in linear time. The joins
+in which a key can be frequent share their shuffle with no other step, so Spark can split them.
 """
 
 from __future__ import annotations
@@ -13,12 +16,11 @@ from __future__ import annotations
 import math
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.phrases import FEWEST_OCCURRENCES, START
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import lookup_join
 from rollbook.storage.scratch import materialize, staged
 
 _DISCOUNT = 0.75
@@ -40,16 +42,17 @@ def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int)
     of_words = words.selectExpr("phrase", "count", *in_root)
     if not depth:
         return materialize(of_words)
-    root = words.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
     with ExitStack() as steps:
-        followers = _followers(counts, root, depth, steps)
-        contexts = steps.enter_context(staged(_tested_contexts(followers, n_tokens)))
+        followers = _followers(counts, depth, steps)
+        nodes = _nodes(counts, followers, n_tokens + n_distinct + 1).where(_may_be_half(depth))
+        contexts = steps.enter_context(staged(_tested_contexts(nodes, followers, n_tokens)))
         states = _states(contexts, depth, steps)
-        retained = lookup_join(followers, states.select("context", "backoff"), ["context"])
+        scales = states.selectExpr("context", "parent_count / count / backoff AS scale")
+        retained = followers.join(scales, "context")
         gains = [
             of_words,
             states.selectExpr("context phrase", "count", "log10(backoff) gain", "true is_state"),
-            retained.selectExpr("phrase", "count", "log10(chance / inherited / backoff) AS gain"),
+            retained.selectExpr("phrase", "count", "log10(weight / inherited * scale) AS gain"),
         ]
         by_phrase = union_all(gains).fillna({"base_gain": 0.0, "is_state": False}).groupBy("phrase")
         return materialize(
@@ -60,44 +63,59 @@ def phrase_gains(counts: DataFrame, depth: int, n_tokens: int, n_distinct: int)
         )
 
 
-def _followers(counts: DataFrame, root: DataFrame, depth: int, steps: ExitStack) -> DataFrame:
-    """Per phrase: the `chance` of its last token after its `context`, and the `inherited` one."""
-    chance = (F.col("count") - _DISCOUNT) / F.col("context_count")
-    # Rare words and the longest phrases are the context or suffix of no recurring phrase.
-    may_be_half = (F.col("count") >= FEWEST_OCCURRENCES) & (F.col("length") <= depth)
-    totals = counts.where(may_be_half).selectExpr("phrase AS context", "count AS context_count")
-    with staged(lookup_join(counts.where("length > 1"), totals, ["context"])) as own:
-        shorter = union_all([root, own.withColumn("chance", chance)]).where(may_be_half)
-        shorter = shorter.selectExpr("phrase AS suffix", "context AS parent", "chance AS inherited")
-        followers = lookup_join(own, shorter, ["suffix"]).drop("suffix")
-        return steps.enter_context(staged(followers)).withColumn("chance", chance)
+def _may_be_half(depth: int) -> Column:
+    """Rare words and the longest phrases are the context or suffix of no recurring phrase."""
+    return (F.col("count") >= FEWEST_OCCURRENCES) & (F.col("length") <= depth)
+
+
+def _followers(counts: DataFrame, depth: int, steps: ExitStack) -> DataFrame:
+    """Per phrase: the `weight` of its last token after its `context`, and the `inherited` one.
+
+    Divided by the counts of the context and of its parent, they are chances. Those counts are the
+    same for all followers, so they are looked up once per context, after the weights are added up.
+    """
+    suffixes = counts.where(_may_be_half(depth)).selectExpr("phrase suffix", "count suffix_count")
+    followers = steps.enter_context(staged(counts.where("length > 1").join(suffixes, "suffix")))
+    inherited = F.col("suffix_count") + F.when(F.col("length") == 2, 1.0).otherwise(-_DISCOUNT)
+    return followers.withColumns({"weight": F.col("count") - _DISCOUNT, "inherited": inherited})
+
 
+def _nodes(counts: DataFrame, followers: DataFrame, root_count: int) -> DataFrame:
+    """Each phrase as a `context`, with its `parent`, null for the root, and the counts of both."""
+    own = ("phrase AS context", "length", "count")
+    tokens = counts.where("length = 1").selectExpr(*own, f"{root_count}L AS parent_count")
+    longer = followers.selectExpr(*own, "suffix_count AS parent_count", "suffix AS parent")
+    return union_all([tokens, longer])
 
-def _tested_contexts(followers: DataFrame, n_tokens: int) -> DataFrame:
+
+def _tested_contexts(nodes: DataFrame, followers: DataFrame, n_tokens: int) -> DataFrame:
     """Each context with its `backoff`, and whether it `passes` the divergence test.
 
     Its followers get their discounted shares, and all other tokens share the rest as they do in the
     parent. It passes if the divergence of that from the parent's distribution, summed over its
     occurrences, pays for describing the followers.
     """
-    contexts = followers.groupBy("context", "parent", F.expr("length - 1 AS depth")).agg(
-        F.expr("max(context_count) AS count"),
+    sums = followers.groupBy("context").agg(
         F.expr("count(*) AS n_followers"),
-        F.expr("1 - sum(chance) AS rest"),
-        F.expr("(1 - sum(chance)) / (1 - sum(inherited)) AS backoff"),
-        F.expr("sum(chance * ln(chance / inherited)) AS of_followers"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(inherited) AS inherited"),
+        F.expr("sum(weight * ln(weight / inherited)) AS of_weights"),
+    )
+    backoff = F.expr("(1 - weight / count) / (1 - inherited / parent_count)")
+    of_followers = F.expr("of_weights + weight * ln(parent_count / count)")
+    divergence = of_followers + F.expr("count - weight") * F.ln(backoff)
+    passes = divergence > F.col("n_followers") * math.log(n_tokens)
+    return sums.join(nodes, "context").select(
+        *nodes.columns, backoff.alias("backoff"), passes.alias("passes")
     )
-    divergence = F.expr("of_followers + rest * ln(backoff)")
-    passes = F.col("count") * divergence > F.col("n_followers") * math.log(n_tokens)
-    return contexts.select("context", "parent", "depth", "count", "backoff", passes.alias("passes"))
 
 
 def _states(contexts: DataFrame, depth: int, steps: ExitStack) -> DataFrame:
     """The contexts that pass, and all their parents."""
-    levels = [contexts.where((F.col("depth") == depth) & F.col("passes"))]
+    levels = [contexts.where((F.col("length") == depth) & F.col("passes"))]
     for shallower in range(depth - 1, 0, -1):
         parents = levels[-1].selectExpr("parent AS context", "true AS is_parent").distinct()
-        level = contexts.where(F.col("depth") == shallower).join(parents, "context", "left")
+        level = contexts.where(F.col("length") == shallower).join(parents, "context", "left")
         level = level.where("passes OR is_parent").drop("is_parent")
         levels.append(steps.enter_context(staged(level)))
     return union_all(levels)

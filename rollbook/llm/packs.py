@@ -23,13 +23,12 @@ def packed(shard: np.ndarray, columns: Sequence[np.ndarray], size: int) -> list:
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     shard = shard[order]
     bounds = np.union1d(run_bounds(shard), np.arange(0, len(shard), size))
-    return [*(_binary_array(bounds, column[order]) for column in columns), shard[bounds[:-1]]]
+    return [*(pack_array(bounds, column.take(order)) for column in columns), shard[bounds[:-1]]]
 
 
 def unpacked(packs: pa.RecordBatch, *names: str, dtype: type = np.int64) -> list[np.ndarray]:
     """The numbers in all packs of each named column."""
-    columns = (packs[name].to_numpy(zero_copy_only=False) for name in names)
-    return [np.frombuffer(b"".join(column), dtype) for column in columns]
+    return [pack_parts(packs[name], dtype)[1] for name in names]
 
 
 def by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
@@ -42,7 +41,17 @@ def by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
     return groupby(runs, lambda run: run["shard"][0].as_py())
 
 
-def _binary_array(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+def pack_parts(packs: pa.Array, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the numbers of packs. They lie side by side in Arrow, and are not copied."""
+    packs = packs.cast(pa.large_binary())
+    _, offsets, content = packs.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[packs.offset : packs.offset + len(packs) + 1]
+    values = np.frombuffer(content[offsets[0] : offsets[-1]], dtype)
+    return (offsets - offsets[0]) // values.itemsize, values
+
+
+def pack_array(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """One pack per pair of neighbouring bounds."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
     buffers = [None, offsets, pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

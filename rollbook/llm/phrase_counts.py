@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import SLICE_BYTES, Batches, bounds_of, map_batches, run_bounds, slices
 from rollbook.llm.packs import by_shard, packed, unpacked
-from rollbook.llm.phrases import FEWEST_OCCURRENCES, PhraseFilter, Phrases
+from rollbook.llm.phrases import FEWEST_OCCURRENCES, PhraseFilter, Phrases, sort_phrases
 from rollbook.llm.words import combine
 from rollbook.operators.sizing import shuffle_partitions
 
@@ -44,7 +44,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 def phrase_counts(
-    texts: DataFrame, n_tokens: int, length: int, halves: Broadcast[PhraseFilter]
+    texts: DataFrame, n_tokens: int, length: int, halves: Broadcast[PhraseFilter], levels: int = 1
 ) -> DataFrame:
     """Each recurring `phrase` of `length` tokens, with its `count` and its overlapping halves.
 
@@ -55,28 +55,33 @@ def phrase_counts(
         n_tokens: how many tokens they have. This sizes the shards and changes no count.
         halves: a filter of the phrases of one token less that recur. A phrase can only recur if
             both its halves do, so no others are counted.
+        levels: how many lengths to count, from `length` up. The column `length` tells them apart.
     """
-    tasks = max(math.ceil(n_tokens / _TOKENS_PER_TASK), shuffle_partitions(texts))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_tokens / _TOKENS_PER_TASK), min(shuffle_partitions(texts), cores))
     shards = tasks * max(math.ceil(n_tokens / tasks / _TOKENS_PER_SHARD), 1)
 
     def count_slices(batches: Batches) -> Iterator[list]:
         for part in slices(batches, _COUNTING_BYTES):
-            found = (_occurrences(phrases, length, halves.value) for phrases in _read(part))
-            contexts, suffixes = map(np.concatenate, zip(*found))
-            *counted, phrases = _added_up(contexts, suffixes, np.ones_like(contexts))
-            yield packed(phrases % shards, counted, _PHRASES_PER_PACK)
+            found = (_occurrences(each, length, halves.value, levels) for each in _read(part))
+            for level, of_level in enumerate(zip(*found)):
+                contexts, suffixes = map(np.concatenate, zip(*of_level))
+                *counted, phrases = _added_up(contexts, suffixes, np.ones_like(contexts))
+                shard = level * shards + _range_of(phrases, shards)
+                yield packed(shard, counted, _PHRASES_PER_PACK)
 
     def count_shards(batches: Batches) -> Iterator[list]:
-        for _, of_shard in by_shard(batches):
+        for shard, of_shard in by_shard(batches):
             runs = (unpacked(run, "context", "suffix", "count") for run in of_shard)
-            yield _added_up(*map(np.concatenate, zip(*runs)), FEWEST_OCCURRENCES)
+            counted = _added_up(*map(np.concatenate, zip(*runs)), FEWEST_OCCURRENCES)
+            yield [*counted, np.full(len(counted[0]), length + shard // shards, np.int32)]
 
     packs = map_batches(texts, count_slices, _PACKS)
     packs = packs.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     return map_batches(
         packs.sortWithinPartitions("shard"),
         count_shards,
-        "context long, suffix long, count long, phrase long",
+        "context long, suffix long, count long, phrase long, length int",
     )
 
 
@@ -85,12 +90,20 @@ def _read(texts: pa.RecordBatch) -> Iterator[Phrases]:
     return (Phrases(part["text"].to_pylist()) for part in slices([texts]))
 
 
-def _occurrences(phrases: Phrases, length: int, halves: PhraseFilter) -> list[np.ndarray]:
-    """The context and the suffix of every phrase that may recur, once for each of its places."""
-    shorter = phrases.fingerprints(length - 1)
-    recurs = halves.may_hold(shorter)
-    places = np.flatnonzero(recurs[:-1] & recurs[1:] & phrases.in_one_text(length))
-    return [shorter[places], shorter[places + 1]]
+def _occurrences(phrases: Phrases, length: int, halves: PhraseFilter, levels: int) -> list[tuple]:
+    """Per length, the context and the suffix of every phrase that may recur, once per place."""
+    may_recur = halves.may_hold(phrases.fingerprints(length - 1))
+    found = []
+    for size in range(length, length + levels):
+        may_recur = may_recur[:-1] & may_recur[1:] & phrases.in_one_text(size)
+        places, shorter = np.flatnonzero(may_recur), phrases.fingerprints(size - 1)
+        found.append((shorter[places], shorter[places + 1]))
+    return found
+
+
+def _range_of(phrases: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of so many equal ranges each fingerprint lies in, so sorted ones need no reordering."""
+    return ((phrases >> 32) + (1 << 31)) * ranges >> 32
 
 
 def _added_up(
@@ -98,15 +111,15 @@ def _added_up(
 ) -> list[np.ndarray]:
     """The distinct pairs whose counts add up to `fewest` or more, those sums, and their phrases."""
     phrases = combine(contexts.view(np.uint64), suffixes.view(np.uint64)).view(np.int64)
-    order = np.argsort(phrases)
-    in_order = phrases[order]
+    phrases, order = sort_phrases(phrases)
+    contexts = contexts.take(order)
     # A phrase and its context determine the suffix.
-    bounds = run_bounds(in_order, contexts[order])
-    if len(bounds) > len(run_bounds(in_order)):
+    if ((phrases[1:] == phrases[:-1]) & (contexts[1:] != contexts[:-1])).any():
         # Different pairs share a fingerprint, so it takes the slower sort to bring each together.
-        order = np.lexsort((contexts, phrases))
-        bounds = run_bounds(in_order, contexts[order])
-    totals = np.diff(bounds_of(counts[order])[bounds])
-    recurring = np.flatnonzero(totals >= fewest)
-    firsts = order[bounds[recurring]]
-    return [contexts[firsts], suffixes[firsts], totals[recurring], phrases[firsts]]
+        together = np.lexsort((contexts, phrases))
+        contexts, order = contexts[together], order[together]
+    bounds = run_bounds(phrases, contexts)
+    firsts, totals = bounds[:-1], np.diff(bounds_of(counts.take(order)).take(bounds))
+    if fewest > 1:
+        firsts, totals = firsts[totals >= fewest], totals[totals >= fewest]
+    return [contexts.take(firsts), suffixes.take(order.take(firsts)), totals, phrases.take(firsts)]

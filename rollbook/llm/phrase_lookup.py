@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import Batches, list_parts, map_batches, slices
-from rollbook.llm.packs import by_shard, packed, unpacked
+from rollbook.llm.batches import SLICE_BYTES, Batches, list_parts, map_batches, slices
+from rollbook.llm.packs import by_shard, pack_parts, packed, unpacked
 from rollbook.operators.frames import union_all
 from rollbook.operators.sizing import shuffle_partitions, tasks_needed
 
@@ -32,11 +32,14 @@ def summed_gains(uses: DataFrame, table: DataFrame) -> DataFrame:
     """Per `row` with a phrase in the table: `n_seen`, its known words, `base_gain` and `gain`.
 
     Args:
-        uses: a distinct `row` number and its list of `phrases`, repeats included.
+        uses: a distinct `row` number and its `phrases`, as a list or one pack, repeats included.
         table: one row per `phrase`, with its `base_gain` and `gain`.
     """
     for_table = math.ceil(table.count() / _PHRASES_PER_SHARD)
     shards = max(for_table, tasks_needed(uses) or 0, shuffle_partitions(uses))
+    # Packs are measured in bytes, eight to a phrase.
+    is_packed = ("phrases", "binary") in uses.dtypes
+    parts, slice_size = (pack_parts, 8 * SLICE_BYTES) if is_packed else (list_parts, SLICE_BYTES)
 
     def pack_table(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -44,8 +47,8 @@ def summed_gains(uses: DataFrame, table: DataFrame) -> DataFrame:
             yield _packed(phrases % shards, phrases, *gains)
 
     def pack_uses(batches: Batches) -> Iterator[list]:
-        for part in slices(batches):
-            bounds, phrases = list_parts(part["phrases"])
+        for part in slices(batches, slice_size):
+            bounds, phrases = parts(part["phrases"])
             rows = np.repeat(part["row"].to_numpy(), np.diff(bounds))
             yield _packed(phrases % shards, phrases, rows)
 

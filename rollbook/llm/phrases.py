@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.llm.batches import bounds_of, ranges
+from rollbook.llm.batches import Batches, bounds_of, map_batches, ranges
+from rollbook.llm.packs import by_shard, packed, unpacked
 from rollbook.llm.words import LOWER_CASE, Words, combine
 
 # The fingerprints of the tokens before and after the words of a text.
@@ -21,6 +21,8 @@ FEWEST_OCCURRENCES = 3
 _BIT_SHIFTS = (40, 46, 52, 58)
 _PHRASES_PER_SLOT = 4
 _MOST_SLOTS = 1 << 22
+_SLOTS_PER_SHARD = 1 << 16
+_PHRASES_PER_PACK = 128
 
 
 class Phrases:
@@ -61,16 +63,54 @@ class PhraseFilter:
 
     @classmethod
     def of(cls, members: DataFrame) -> PhraseFilter:
-        """The filter for the column `phrase`."""
+        """The filter for the column `phrase`. Tasks fill one range of its slots at a time."""
         size = min(1 << (members.count() // _PHRASES_PER_SLOT).bit_length(), _MOST_SLOTS)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(phrase, {n}) & 63))" for n in _BIT_SHIFTS)
-        by_slot = members.groupBy(F.expr(f"int(phrase & {size - 1}) AS slot"))
-        filled = by_slot.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        width = min(size, _SLOTS_PER_SHARD)
+
+        def deal(batches: Batches) -> Iterator[list]:
+            for phrases in (batch["phrase"].to_numpy() for batch in batches):
+                yield packed((phrases & (size - 1)) // width, [phrases], _PHRASES_PER_PACK)
+
+        def fill(batches: Batches) -> Iterator[list]:
+            for shard, runs in by_shard(batches):
+                filled = np.zeros(width, np.int64)
+                for (phrases,) in (unpacked(run, "phrase") for run in runs):
+                    bits = (1 << (phrases >> shift & 63) for shift in _BIT_SHIFTS)
+                    np.bitwise_or.at(filled, phrases & (width - 1), reduce(np.bitwise_or, bits))
+                yield [[shard], [filled.tobytes()]]
+
+        packs = map_batches(members.select("phrase"), deal, "phrase binary, shard long")
+        packs = packs.repartition("shard").sortWithinPartitions("shard")
         slots = np.zeros(size, np.int64)
-        slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+        for shard, content in map_batches(packs, fill, "shard long, slots binary").collect():
+            slots[shard * width : (shard + 1) * width] = np.frombuffer(content, np.int64)
         return cls(slots)
 
     def may_hold(self, phrases: np.ndarray) -> np.ndarray:
         slots = self.slots[phrases & (len(self.slots) - 1)]
         bits = (slots >> (phrases >> shift & 63) for shift in _BIT_SHIFTS)
         return reduce(np.bitwise_and, bits, 1).astype(bool)
+
+    def error_rate(self) -> float:
+        """About what share of other phrases it lets through."""
+        others = np.frombuffer(np.random.default_rng(0).bytes(1 << 17), np.int64)
+        return float(self.may_hold(others).mean())
+
+
+def sort_phrases(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints in ascending order, and where each stood. Equal ones keep their order.
+
+    Sorting numbers is many times faster than `argsort`, above all when they repeat. So each place
+    rides in the lowest bits of its fingerprint.
+    """
+    low_bits = (1 << len(phrases).bit_length()) - 1
+    places = phrases & ~low_bits
+    places |= np.arange(len(phrases))
+    places.sort()
+    places &= low_bits
+    in_order = phrases.take(places)
+    if (in_order[1:] < in_order[:-1]).any():
+        # Some differ only in those bits. A merge sort is quick when few are out of place.
+        mended = np.argsort(in_order, kind="stable")
+        return in_order.take(mended), places.take(mended)
+    return in_order, places

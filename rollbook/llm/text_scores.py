@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import annotate, bounds_of, list_array, text_bytes
+from rollbook.llm.batches import annotate, bounds_of, text_bytes
 from rollbook.llm.context_tree import phrase_gains
+from rollbook.llm.packs import pack_array
 from rollbook.llm.phrase_counts import phrase_counts, token_counts
 from rollbook.llm.phrase_lookup import summed_gains
 from rollbook.llm.phrases import FEWEST_OCCURRENCES, START, PhraseFilter, Phrases
@@ -28,7 +29,7 @@ from rollbook.llm.tables import numbered, short_lived_shuffles
 from rollbook.operators.frames import union_all
 from rollbook.storage.scratch import staged
 
-_PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+_PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, score double, rare binary"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class TreeHead:
         The gains of those phrases are missing from the scores, for the caller to add.
         """
         phrases = Phrases(texts)
-        n_known, base_gains, gains = sums = np.zeros((3, len(texts)))
+        n_known, base_gains, gains = np.zeros((3, len(texts)))
         rare, rare_owners = [], []
         places = np.arange(len(phrases.owners))
         for length in range(1, self.depth + 2):
@@ -61,9 +62,11 @@ class TreeHead:
             rare.append(keys[is_rare])
             rare_owners.append(owners[is_rare])
             numbers, owners = numbers[~is_rare], owners[~is_rare]
-            of_root = self.base_gains[numbers]
-            for total, values in zip(sums, (of_root > 0, of_root, self.gains[numbers])):
-                total += np.bincount(owners, values, len(texts))
+            gains += np.bincount(owners, self.gains[numbers], len(texts))
+            if length == 1:
+                of_root = self.base_gains[numbers]
+                n_known += np.bincount(owners, of_root > 0, len(texts))
+                base_gains += np.bincount(owners, of_root, len(texts))
             # A phrase is in the tree only if it is there without its first token too.
             places = places[phrases.fingerprints(1)[places] != START] - 1
 
@@ -71,7 +74,7 @@ class TreeHead:
         base_scores = base_gains - n_tokens * math.log10(self.n_tokens + self.n_distinct + 1)
         owners = np.concatenate(rare_owners)
         by_text = np.concatenate(rare)[np.argsort(owners, kind="stable")]
-        left = list_array(bounds_of(np.bincount(owners, minlength=len(texts))), by_text)
+        left = pack_array(bounds_of(np.bincount(owners, minlength=len(texts))), by_text)
         return [n_tokens, n_known.astype(np.int64), base_scores, base_scores + gains, left]
 
 
@@ -140,17 +143,34 @@ def _count_levels(texts: DataFrame, longest: int, steps: ExitStack) -> list[Data
     """The counts of all tokens, and then of the recurring phrases of each length that has any."""
     levels = [steps.enter_context(staged(token_counts(texts)))]
     (n_tokens,) = levels[0].selectExpr("coalesce(sum(count), 0)").first()
-    for length in range(2, longest + 1):
-        recurring = PhraseFilter.of(levels[-1].where(F.col("count") >= FEWEST_OCCURRENCES))
-        halves = texts.sparkSession.sparkContext.broadcast(recurring)
-        level = steps.enter_context(staged(phrase_counts(texts, n_tokens, length, halves)))
+    while len(levels) < longest:
+        recurring = levels[-1].where(F.col("count") >= FEWEST_OCCURRENCES)
+        members = PhraseFilter.of(recurring)
+        first = len(levels) + 1
+        at_once = _levels_at_once(recurring, members, n_tokens, longest - len(levels))
+        halves = texts.sparkSession.sparkContext.broadcast(members)
+        counts = steps.enter_context(staged(phrase_counts(texts, n_tokens, first, halves, at_once)))
         halves.unpersist()
-        if level.isEmpty():
+        of_pass = (counts.where(F.col("length") == first + n) for n in range(at_once))
+        found = [level for level in of_pass if not level.isEmpty()]
+        levels += found
+        if len(found) < at_once:
             break
-        levels.append(level)
     return [level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1)]
 
 
+def _levels_at_once(recurring: DataFrame, members: PhraseFilter, n_tokens: int, most: int) -> int:
+    """How many levels one pass over the texts can count, and shuffle at most a phrase per token.
+
+    A phrase is counted only at the places where the filter lets its beginning through.
+    """
+    if most == 1:
+        return 1
+    (places,) = recurring.selectExpr("coalesce(sum(count), 0)").first()
+    places += (n_tokens - places) * members.error_rate()
+    return min(max(int(n_tokens / max(places, 1)), 1), most)
+
+
 def _highest_count_in_tail(tree: DataFrame, head_size: int) -> int:
     """The lowest count that at most `head_size` phrases exceed.
 

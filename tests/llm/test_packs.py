@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollbook.llm.packs import by_shard, packed, unpacked
+from rollbook.llm.packs import by_shard, pack_array, pack_parts, packed, unpacked
 
 
 @pytest.mark.parametrize("shards", [[], [0], [2, 0, 2, 2, 2, 2, 1], [1 << 40, 256, 0, 70_000, 256]])
@@ -16,3 +16,12 @@ def test_numbers_reach_their_shards_in_order_and_in_short_packs(shards):
         for shard, runs in by_shard([packs])
     }
     assert arrived == {shard: values[shards == shard].tolist() for shard in shards}
+
+
+@pytest.mark.parametrize(
+    ("first", "end", "bounds", "values"),
+    [(0, 4, [0, 2, 2, 5, 6], [0, 1, 2, 3, 4, 5]), (1, 3, [0, 0, 3], [2, 3, 4]), (1, 2, [0, 0], [])],
+)
+def test_a_slice_of_packs_gives_its_own_numbers(first, end, bounds, values):
+    packs = pack_array(np.array([0, 2, 2, 5, 6]), np.arange(6))
+    assert [part.tolist() for part in pack_parts(packs[first:end])] == [bounds, values]

@@ -50,3 +50,18 @@ def test_different_pairs_with_one_fingerprint_are_counted_apart():
     found, _, totals, phrases = _added_up(*pairs, np.ones(100, np.int64))
     assert phrases[0] == phrases[1]
     assert (found.tolist(), totals.tolist()) == ([0, 1], [50, 50])
+
+
+def test_several_lengths_are_counted_exactly_in_one_pass(spark, any_halves, like_a_cluster):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcd", k=i % 30)) for i in range(200)]
+    expected = Counter(
+        (length, phrase)
+        for text in texts
+        for length in (3, 4, 5)
+        for phrase in Phrases([text.encode()]).fingerprints(length).tolist()
+    )
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(text_bytes())
+    counts = phrase_counts(rows, 3000, 3, any_halves, levels=3)
+    found = counts.select("length", "phrase", "count").collect()
+    assert sorted(found) == sorted((*key, n) for key, n in expected.items() if n >= 3)

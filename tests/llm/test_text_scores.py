@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from rollbook.llm.phrase_counts import phrase_counts
 from rollbook.llm.text_scores import fit_text_model, score_texts
 from rollbook.storage.scratch import staged
 from tests.llm.corpus import document, frame, lower, odd_documents, spaced_words
@@ -169,3 +170,36 @@ def test_phrases_are_counted_without_shuffling_a_row_for_each(spark, training, m
     plans = capsys.readouterr().out
     assert "context#" in plans and "hashpartitioning(context" not in plans
     assert_plain_scores(spark, model, training, training[:20], max_context=1)
+
+
+def test_the_followers_of_contexts_are_stored_only_once(spark, training, monkeypatch):
+    stored = []
+
+    def noted(rows):
+        stored.append(rows.columns)
+        return staged(rows)
+
+    monkeypatch.setattr("rollbook.llm.context_tree.staged", noted)
+    model = fit_text_model(frame(spark, training), max_context=2)
+    assert sum("phrase" in columns for columns in stored) == 1
+    assert_plain_scores(spark, model, training, training[:20], max_context=2)
+
+
+@pytest.mark.parametrize(("most_slots", "passes"), [(1 << 22, [2, 3]), (1, [2, 3, 4, 5])])
+def test_long_phrases_share_a_pass_unless_the_filter_is_full(
+    spark, like_a_cluster, monkeypatch, most_slots, passes
+):
+    lengths = []
+
+    def noted(texts, n_tokens, length, *rest):
+        lengths.append(length)
+        return phrase_counts(texts, n_tokens, length, *rest)
+
+    monkeypatch.setattr("rollbook.llm.text_scores.phrase_counts", noted)
+    monkeypatch.setattr("rollbook.llm.phrases._MOST_SLOTS", most_slots)
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(500)}" for _ in range(200)) for _ in range(60)]
+    training = [document(i, text) for i, text in enumerate(texts + texts[:1] * 7 + ["", "w1"])]
+    model = fit_text_model(frame(spark, training))
+    assert lengths == passes and model.head.depth == 4
+    assert_plain_scores(spark, model, training, training[55:], max_context=4)
